@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions.id_lists import format_ids, holds_only_ids, parse_ids
 
-# The ways in which senders spell a missing value, in lower case.
-MISSING_SPELLINGS = ("", "null", "nan")
+# The ways in which senders spell a missing value: empty, null or nan, in any case.
+_MISSING = r"(?i)^(?:|null|nan)\z"
 
 # The accepted forms. Each must match the whole trimmed text; the first group is the value.
 _TIME = r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2})\z"
@@ -17,7 +17,7 @@ _MINUTES = r"(?i)^([0-9]{1,5}) *(?:min|mins|minute|minutes)?\z"
 def feed_text(raw: Column | str) -> Column:
     """The text without outer spaces, or null if it spells a missing value."""
     text = F.trim(raw)
-    return F.when(~F.lower(text).isin(*MISSING_SPELLINGS), text)
+    return F.when(~text.rlike(_MISSING), text)
 
 
 def feed_time(raw: Column | str) -> Column:

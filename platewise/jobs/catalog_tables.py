@@ -12,7 +12,7 @@ from platewise.reports import pricing
 from platewise.reports.quality import column_profile
 from platewise.reports.ratings import rated_delivery_report
 from platewise.sources.catalog import Namespace
-from platewise.sources.folders import fresh_folder
+from platewise.sources.folders import fresh_folder, materialize, scratch_folder
 from platewise.sources.inputs import read_table, read_tables
 from platewise.sources.schemas import PIZZA_TABLES, RESTAURANT_TABLES, SCHEMAS
 from platewise.sources.stored import store
@@ -89,11 +89,13 @@ def pricing_and_ratings_job(
     def store_report(name: str, rows: DataFrame) -> None:
         outputs[name] = store(published(rows), output_dir, name)
 
-    store_report("delivered_revenue", pricing.delivered_revenue(lines, deliveries, names))
-    store_report("revenue_with_extras", pricing.revenue_with_extras(lines, deliveries, names))
-    outputs[RATINGS] = rebuild_ratings(tables, ratings)
-    store_report("rated_delivery_report", rated_delivery_report(outputs[RATINGS], lines, deliveries))
-    store_report("net_profit", pricing.net_profit(lines, deliveries, names))
+    with scratch_folder(spark, "money") as scratch:
+        money = materialize(pricing.money_totals(lines, deliveries, names), scratch)
+        for report in ("delivered_revenue", "revenue_with_extras"):
+            store_report(report, money.select(F.col(report).alias("total_revenue")))
+        outputs[RATINGS] = rebuild_ratings(tables, ratings)
+        store_report("rated_delivery_report", rated_delivery_report(outputs[RATINGS], lines, deliveries))
+        store_report("net_profit", money.select("net_profit"))
     outputs.update(launch_with_every_topping(tables, names, recipes, toppings))
     return row_counts(outputs, "output_name")
 

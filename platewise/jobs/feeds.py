@@ -69,12 +69,11 @@ def order_feed_load(spark: SparkSession, input_dir: str, output_dir: str | None
 def delivery_feed_clean(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the delivery feed as typed rows, and keep the raw text of messages with unreadable fields for review."""
     messages = delivery_messages(read_table(spark, input_dir, "delivery_feed"))
-    tables = {
-        "delivery_messages": messages.drop("raw"),
-        "unreadable_delivery_messages": messages.where(F.col("unreadable_fields") > 0),
-    }
-    stored = store_together(spark, output_dir or fresh_folder(spark, "delivery-feed"), tables)
-    return published(stored["delivery_messages"])
+    output_dir = output_dir or fresh_folder(spark, "delivery-feed")
+    for_review = F.col("unreadable_fields") > 0
+    stored = store(messages.withColumn("raw", F.when(for_review, F.col("raw"))), output_dir, "delivery_messages")
+    store(stored.where(for_review), output_dir, "unreadable_delivery_messages")
+    return published(stored.drop("raw"))
 
 
 def delivery_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

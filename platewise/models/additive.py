@@ -7,6 +7,7 @@ they are learned by aggregation and stay in tables that scoring joins.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from platewise.functions.numbers import or_zero, varies
 from platewise.operators.joins import salted_join
 from platewise.operators.skew import hot_keys
+from platewise.sources.folders import materialize, scratch_folder
 from platewise.sources.stored import StoredTable
 
 INTERCEPT = "intercept"
@@ -25,6 +27,19 @@ INTERCEPT = "intercept"
 _RIDGE = 1e-3
 
 
+@dataclass(frozen=True)
+class Levels:
+    """One weight for each value, from 0 below ``count``, of a ``column`` such as the hour, times ``exposure``."""
+
+    column: str
+    count: int
+    exposure: str = "1"
+
+    def features(self) -> list[str]:
+        """One feature per value."""
+        return [f"if({self.column} = {level}, {self.exposure}, 0)" for level in range(self.count)]
+
+
 @dataclass(frozen=True)
 class Offset:
     """One learned number per value of ``key``, added to the score once per unit of ``exposure``.
@@ -40,13 +55,25 @@ class Offset:
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """What to learn. The ``label`` and ``features`` are SQL expressions, and a null feature counts as zero."""
+    """What to learn. Label, features and exposures are SQL expressions, and a null feature counts as zero.
+
+    ``inputs`` selects the columns that the features use, rounding those with many values. Examples that agree on
+    them are pooled, so the solver sees a table that does not grow with the history. ``known`` is a part of the
+    label that needs no learning; the ``bounds`` apply to the rest.
+    """
 
     label: str
+    inputs: Sequence[str]
     features: Sequence[str]
     bounds: tuple[float, float]
+    levels: Sequence[Levels] = ()
     offsets: Sequence[Offset] = ()
     logistic: bool = False
+    known: str = "0"
+
+    def weighted(self) -> list[str]:
+        """Every expression that gets a weight."""
+        return [*self.features, *(feature for levels in self.levels for feature in levels.features())]
 
 
 @dataclass
@@ -81,25 +108,37 @@ class AdditiveModel:
         weight_table = StoredTable(spark, f"{model_dir}/weights")
         version = weight_table.version()
         weights = dict(weight_table.read(version).collect())
-        if set(weights) != {INTERCEPT, *spec.features}:
+        if set(weights) != {INTERCEPT, *spec.weighted()}:
             raise ValueError(f"The model in {model_dir} was fitted with other features")
         offsets = {offset: StoredTable(spark, f"{model_dir}/{offset.name}").read(version) for offset in spec.offsets}
         return cls(spec, weights, offsets)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as column ``name``. It is never null; an unseen or null key has no offset."""
-        terms = (f"{self.weights[feature]!r}D * {_as_number(feature)}" for feature in self.spec.features)
-        score = F.expr(" + ".join(terms)) + self.weights[INTERCEPT]
+        score = F.expr(self._weighted_sum())
         joined = rows
-        for offset, values in self.offsets.items():
-            joined = salted_join(joined, values, [offset.key], "left", hot_keys(rows, offset.key))
+        for key in dict.fromkeys(offset.key for offset in self.offsets):
+            tables = [values for offset, values in self.offsets.items() if offset.key == key]
+            stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+            per_key = stacked.groupBy(key).agg(*(F.sum(column).alias(column) for column in stacked.columns[1:]))
+            joined = salted_join(joined, per_key, [key], "left", partial(hot_keys, rows, key))
+        for offset in self.offsets:
             score += or_zero(offset.name) * F.expr(_as_number(offset.exposure))
         estimate = 1 / (1 + F.exp(-score)) if self.spec.logistic else score
-        return joined.select(*rows.columns, _clip(estimate, self.spec.bounds).alias(name))
+        return joined.select(*rows.columns, (_clip(estimate, self.spec.bounds) + _known(self.spec)).alias(name))
+
+    def _weighted_sum(self) -> str:
+        """The score without offsets, as SQL. A level's weight is looked up rather than summed over every level."""
+        weight = {feature: f"{value!r}D" for feature, value in self.weights.items()}
+        terms = [weight[INTERCEPT], *(f"{weight[feature]} * {_as_number(feature)}" for feature in self.spec.features)]
+        for levels in self.spec.levels:
+            table = ", ".join(weight[feature] for feature in levels.features())
+            terms.append(_as_number(f"get(array({table}), {levels.column}) * {_as_number(levels.exposure)}"))
+        return " + ".join(terms)
 
     def _fit_offset(self, offset: Offset, examples: DataFrame) -> DataFrame:
         """One Newton step from zero, which for a linear model is the exact ridge estimate."""
-        fitted, exposure = F.col("fitted"), F.expr(_as_number(offset.exposure))
+        fitted, exposure = F.col("fitted") - _known(self.spec), F.expr(_as_number(offset.exposure))
         curvature = fitted * (1 - fitted) if self.spec.logistic else F.lit(1)
         pull = F.sum(exposure * (_label(self.spec) - fitted))
         evidence = F.sum(exposure * exposure * curvature)
@@ -108,23 +147,34 @@ class AdditiveModel:
 
 
 def _fit_weights(spec: ModelSpec, examples: DataFrame) -> dict[str, float]:
-    features = array_to_vector(F.expr(f"array({', '.join(map(_as_number, spec.features))})"))
-    training = examples.select(_label(spec).alias("label"), features.alias("features"))
-    mean, learnable = training.agg(F.avg("label"), varies("label")).first()
-    if not learnable:
-        constant = sum(spec.bounds) / 2 if mean is None else mean
-        intercept = math.log((constant + _RIDGE) / (1 - constant + _RIDGE)) if spec.logistic else constant
-        return {INTERCEPT: intercept} | dict.fromkeys(spec.features, 0.0)
-    if spec.logistic:
-        fitted = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(training)
-    else:
-        fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(training)
-    return {INTERCEPT: fitted.intercept} | dict(zip(spec.features, fitted.coefficients.toArray().tolist()))
+    labelled = examples.select(*map(F.expr, spec.inputs), _label(spec).alias("outcome"))
+    pool = labelled.columns if spec.logistic else labelled.columns[:-1]
+    features = spec.weighted()
+    vector = array_to_vector(F.expr(f"array({', '.join(map(_as_number, features))})"))
+    with scratch_folder(examples.sparkSession, "pools") as scratch:
+        pooled = labelled.groupBy(*pool).agg(F.avg("outcome").alias("label"), F.count("*").alias("examples"))
+        pools = materialize(pooled, scratch)
+        mean, learnable = pools.agg(F.avg("label"), varies("label")).first()
+        if not learnable:
+            return {INTERCEPT: _constant_score(spec, mean)} | dict.fromkeys(features, 0.0)
+        solver = LogisticRegression(tol=1e-5) if spec.logistic else LinearRegression(solver="normal")
+        fitted = solver.setRegParam(_RIDGE).setWeightCol("examples").fit(pools.withColumn("features", vector))
+    return {INTERCEPT: fitted.intercept} | dict(zip(features, fitted.coefficients.toArray().tolist()))
+
+
+def _constant_score(spec: ModelSpec, label: float | None) -> float:
+    """The score that predicts the only label seen, or the middle of the bounds if there were no examples."""
+    constant = sum(spec.bounds) / 2 if label is None else label
+    return math.log((constant + _RIDGE) / (1 - constant + _RIDGE)) if spec.logistic else constant
 
 
 def _label(spec: ModelSpec) -> Column:
-    """The label held within the bounds, so that absurd records cannot drag the fit."""
-    return _clip(F.expr(spec.label).cast("double"), spec.bounds)
+    """The part of the label to be learned, held within the bounds so that absurd records cannot drag the fit."""
+    return _clip(F.expr(spec.label).cast("double") - _known(spec), spec.bounds)
+
+
+def _known(spec: ModelSpec) -> Column:
+    return F.expr(_as_number(spec.known))
 
 
 def _clip(value: Column, bounds: tuple[float, float]) -> Column:

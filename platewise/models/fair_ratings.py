@@ -5,6 +5,8 @@ regression. Given the runners' offsets each customer's follows directly, which l
 runner. Conjugate gradients solve those, and every vector involved is a table.
 """
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ class _RunnerEquations:
         self.pairs = pairs
         self.mean = mean
         self.penalty = penalty
-        self.hot = {key: hot_keys(pairs, key) for key in ("runner_id", "customer_id")}
+        self.find_hot = {key: cache(partial(hot_keys, pairs, key)) for key in ("runner_id", "customer_id")}
 
     def start(self) -> DataFrame:
         """One row per runner with a zero ``offset``, its equation's ``residual`` and its ``diagonal`` entry.
@@ -95,7 +97,7 @@ class _RunnerEquations:
         return runners.join(absorbed, "runner_id").withColumn("image", image).drop("absorbed")
 
     def _attach(self, values: DataFrame, key: str) -> DataFrame:
-        return salted_join(self.pairs, values, [key], hot=self.hot[key])
+        return salted_join(self.pairs, values, [key], find_hot=self.find_hot[key])
 
 
 def _solve(equations: _RunnerEquations, tolerance: float, scratch: str) -> DataFrame:

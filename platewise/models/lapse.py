@@ -14,6 +14,7 @@ HORIZON_DAYS = 90
 
 LAPSE = ModelSpec(
     label="lapsed",
+    inputs=("days_away", "days_known", "visits", "recent_visits", "latest_visits", "is_member"),
     features=(
         "days_away",
         "ln(days_away)",

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.clock import seconds_between
-from platewise.models.additive import AdditiveModel, ModelSpec, Offset
+from platewise.functions.clock import epoch_minute, seconds_between
+from platewise.models.additive import AdditiveModel, Levels, ModelSpec, Offset
 from platewise.reports.ratings import rating_totals
 from platewise.rules import HIGHEST_RATING, LOWEST_RATING, is_changed, is_delivered
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
@@ -18,23 +18,27 @@ CUTOFF = date(2022, 1, 1)
 # Sizes and measures are held within a plausible range, so that an absurd record weighs no more than a large one.
 _ORDER_SIZE = ("least(pizzas, 30)", "ln(1 + pizzas)", "least(changed_pizzas, 30)")
 _KILOMETRES = "if(distance > 40, 40, distance)"
-_HOURS = tuple(f"order_hour = {hour}" for hour in range(24))
-_WEEKDAYS = tuple(f"order_weekday = {weekday}" for weekday in range(7))
+_TIME_OF_WEEK = (Levels("order_hour", 24), Levels("order_weekday", 7))
 
 # Preparation depends on the order's size and on how busy the kitchen is; the ride on distance, traffic and runner.
 DELIVERY_TIME = ModelSpec(
     label="actual_minutes",
-    features=(*_ORDER_SIZE, *_HOURS, *_WEEKDAYS, _KILOMETRES, *(f"if({hour}, {_KILOMETRES}, 0)" for hour in _HOURS)),
+    inputs=("pizzas", "changed_pizzas", "order_hour", "order_weekday", "bround(distance) AS distance"),
+    features=(*_ORDER_SIZE, _KILOMETRES),
+    levels=(*_TIME_OF_WEEK, Levels("order_hour", 24, exposure=_KILOMETRES)),
     offsets=(
         Offset("runner_pace", "runner_id", prior=100.0, exposure=_KILOMETRES),
         Offset("runner_delay", "runner_id", prior=10.0),
     ),
     bounds=(0.0, 240.0),
+    known="held_minutes",
 )
 
 CANCELLATION_RISK = ModelSpec(
     label="cancelled",
-    features=(*_ORDER_SIZE, *_HOURS, *_WEEKDAYS),
+    inputs=("pizzas", "changed_pizzas", "order_hour", "order_weekday"),
+    features=_ORDER_SIZE,
+    levels=_TIME_OF_WEEK,
     offsets=(Offset("customer_risk", "customer_id", prior=4.0),),
     bounds=(0.0, 1.0),
     logistic=True,
@@ -42,9 +46,8 @@ CANCELLATION_RISK = ModelSpec(
 
 RATING = ModelSpec(
     label="actual_rating",
+    inputs=("bround(distance) AS distance", "duration", "bround(wait_minutes) AS wait_minutes"),
     features=(
-        *_ORDER_SIZE,
-        "pizzas is null",
         _KILOMETRES,
         "distance is null",
         "if(duration between 1 and 150, duration, 0)",
@@ -58,7 +61,12 @@ RATING = ModelSpec(
 
 
 def order_features(lines: DataFrame) -> DataFrame:
-    """What is known of each order when it is placed. This is all that ``CANCELLATION_RISK`` needs to score it."""
+    """What is known of each order when it is placed. This is all that ``CANCELLATION_RISK`` needs to score it.
+
+    An order counts from its earliest line. If most of its lines came later, ``held_minutes`` says by how much.
+    """
+    first, last = epoch_minute(F.min("order_time")), epoch_minute(F.max("order_time"))
+    mostly_later = F.avg(epoch_minute("order_time")) * 2 > first + last
     return (
         lines.groupBy("order_id")
         .agg(
@@ -66,6 +74,7 @@ def order_features(lines: DataFrame) -> DataFrame:
             F.min("order_time").alias("order_time"),
             F.count("*").alias("pizzas"),
             F.count_if(is_changed()).alias("changed_pizzas"),
+            F.when(mostly_later, last - first).alias("held_minutes"),
         )
         .withColumns({"order_hour": F.hour("order_time"), "order_weekday": F.weekday("order_time")})
     )
@@ -87,6 +96,7 @@ def delivery_time_model(
         trip_features(lines, deliveries.where(is_delivered()))
         .dropna(subset=["order_time", "pickup_time", "distance", "duration"])
         .withColumn("actual_minutes", F.col("wait_minutes") + F.col("duration"))
+        .drop("customer_id", "cancellation", "pickup_time", "duration", "wait_minutes")
     )
     output_dir = output_dir or fresh_folder(spark, "models")
     return _backtest(DELIVERY_TIME, examples, "order_time", cutoff, "predicted_minutes", f"{output_dir}/delivery_time")
@@ -98,7 +108,7 @@ def cancellation_risk_model(
     """Learn the chance that an order is cancelled, and estimate it for the orders placed from ``cutoff`` on."""
     lines, deliveries = read_tables(spark, input_dir, "order_lines", "deliveries")
     outcomes = deliveries.select("order_id", (~is_delivered()).alias("cancelled"))
-    examples = order_features(lines).join(outcomes, "order_id")
+    examples = order_features(lines).drop("held_minutes").join(outcomes, "order_id")
     output_dir = output_dir or fresh_folder(spark, "models")
     return _backtest(CANCELLATION_RISK, examples, "order_time", cutoff, "risk", f"{output_dir}/cancellation_risk")
 
@@ -107,7 +117,11 @@ def rating_model(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Learn the rating that a delivery gets, and estimate it for all picked up from ``cutoff`` on, rated or not."""
     ratings, deliveries, lines = read_tables(spark, input_dir, "runner_ratings", "deliveries", "order_lines")
     scores = rating_totals(ratings).select("order_id", F.col("mean_rating").alias("actual_rating"))
-    examples = trip_features(lines, deliveries.where(is_delivered())).join(scores, "order_id", "left")
+    examples = (
+        trip_features(lines, deliveries.where(is_delivered()))
+        .select("order_id", "runner_id", "customer_id", "pickup_time", "distance", "duration", "wait_minutes")
+        .join(scores, "order_id", "left")
+    )
     output_dir = output_dir or fresh_folder(spark, "models")
     return _backtest(RATING, examples, "pickup_time", cutoff, "predicted_rating", f"{output_dir}/rating")
 

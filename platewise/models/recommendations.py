@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.numbers import sum_or_zero
 from platewise.models.tastes import learn_segments, taste_vectors
 from platewise.operators.columns import published
+from platewise.operators.lookups import inline_if_short
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
 from platewise.sources.inputs import read_tables
 from platewise.sources.stored import store
@@ -34,7 +35,7 @@ def suggest_products(tastes: DataFrame, assigned: DataFrame, menu: DataFrame, co
     return (
         bought.groupBy("customer_id", "segment")
         .agg(F.collect_list("product_id").alias("tried"))
-        .join(rankings, "segment")
+        .join(inline_if_short(rankings), "segment")
         .select("customer_id", F.posexplode(F.slice(F.array_except(head, "tried"), 1, count)).alias("place", "product_id"))
         .withColumn("place", F.col("place") + 1)
     )

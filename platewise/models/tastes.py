@@ -40,7 +40,7 @@ def learn_segments(tastes: DataFrame, segments: int, scratch: str, seed: int = 0
     K-means may leave a segment empty. Each such segment is given the customer farthest from their own centre, so
     all are used whenever there are enough different tastes.
     """
-    centres = materialize(_mean_tastes(tastes, _cluster(tastes, segments, seed)), scratch)
+    centres = materialize(_mean_tastes(tastes, _cluster(tastes, segments, scratch, seed)), scratch)
     while True:
         assigned = materialize(assign_segments(tastes, centres), scratch)
         used, farthest = assigned.agg(F.collect_set("segment"), F.max(F.struct("distance", "customer_id"))).first()
@@ -84,16 +84,21 @@ def customer_taste_segments(
         return published(store(assigned.drop("distance"), output_dir, "customer_taste_segments"))
 
 
-def _cluster(tastes: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Each customer's k-means cluster."""
-    if tastes.isEmpty():
-        return tastes.select("customer_id", F.lit(0).alias("segment"))
-    vectors = _sparse_vectors(tastes)
-    model = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("customer_id", "segment")
+def _cluster(tastes: DataFrame, segments: int, scratch: str, seed: int) -> DataFrame:
+    """Each customer's k-means cluster. Equal tastes enter as one weighted point, as Spark needs k different ones."""
+    customers = materialize(_vector_texts(tastes), scratch)
+    points = customers.groupBy("text").count()
+    clusters = points.limit(segments).count()
+    if clusters < 2:
+        return customers.select("customer_id", F.lit(0).alias("segment"))
+    features = F.from_json("text", StructType([StructField("vector", VectorUDT())]))["vector"].alias("features")
+    kmeans = KMeans(k=clusters, seed=seed, tol=1e-2, weightCol="count", predictionCol="segment")
+    model = kmeans.fit(points.select(features, "count"))
+    return model.transform(customers.select("customer_id", features)).select("customer_id", "segment")
 
 
-def _sparse_vectors(tastes: DataFrame) -> DataFrame:
+def _vector_texts(tastes: DataFrame) -> DataFrame:
+    """Each taste as the JSON of a sparse vector, which is Spark's only way to build one without leaving the JVM."""
     entries = F.sort_array(F.collect_list(F.struct("coordinate", "weight")))
     vector = F.struct(
         F.lit(0).alias("type"),
@@ -101,14 +106,12 @@ def _sparse_vectors(tastes: DataFrame) -> DataFrame:
         entries["coordinate"].alias("indices"),
         entries["weight"].alias("values"),
     )
-    # Spark has no function that builds a sparse vector, but it reads one from JSON without leaving the JVM.
-    parsed = F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType([StructField("vector", VectorUDT())]))
     return (
         tastes.repartition("customer_id")
         .groupBy("customer_id", F.pmod("product_id", F.lit(_COORDINATES)).alias("coordinate"))
         .agg(F.sum("weight").alias("weight"))
         .groupBy("customer_id")
-        .agg(parsed["vector"].alias("features"))
+        .agg(F.to_json(F.struct(vector.alias("vector"))).alias("text"))
     )
 
 

@@ -1,14 +1,14 @@
 """Joins that Spark has no single call for."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.skew import hot_keys, is_among, salt
+from platewise.operators.skew import fits_broadcast, hot_keys, is_among, salt
 from platewise.settings import SHUFFLE_PARTITIONS
 
 LookupKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -22,21 +22,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: Lo
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: LookupKind = "inner", hot: list | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: LookupKind = "inner",
+    find_hot: Callable[[], list] | None = None,
 ) -> DataFrame:
     """Join a skewed table to one that has few rows per key but may be too large to broadcast.
 
     Rows whose first join column is hot are spread over all shuffle partitions, and only their lookup rows are
-    copied to each. Pass ``hot`` if the hot values are known already.
+    copied to each. Where ``rows`` is costly to compute, ``find_hot`` can name the hot values from a cheaper source.
     """
-    hot = hot_keys(rows, on[0]) if hot is None else hot
+    hot = [] if fits_broadcast(lookup) else find_hot() if find_hot else hot_keys(rows, on[0])
     if not hot:
         return rows.join(lookup, list(on), how)
-    ways = SHUFFLE_PARTITIONS.value(rows.sparkSession)
-    is_hot = is_among(on[0], hot)
-    salted = rows.withColumn("_salt", F.when(is_hot, salt(ways)).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    is_hot, never = is_among(on[0], hot), F.lit(False)
+    return _salted(rows, is_hot, never).join(_salted(lookup, never, is_hot), [*on, "_salt"], how).drop("_salt")
+
+
+def two_way_salted_join(left: DataFrame, right: DataFrame, key: str, left_hot: list, right_hot: list) -> DataFrame:
+    """An inner join of two tables that may both repeat a key. Each side spreads its own hot keys' rows."""
+    if not left_hot and not right_hot:
+        return left.join(right, key)
+    on_left = is_among(key, left_hot)
+    on_right = is_among(key, right_hot) & ~on_left
+    return _salted(left, on_left, on_right).join(_salted(right, on_right, on_left), [key, "_salt"]).drop("_salt")
 
 
 def asof_join(
@@ -61,4 +71,11 @@ def asof_join(
         raise ValueError(f"direction must be 'forward' or 'backward', not {direction!r}")
     qualifies = beyond | (F.col(day) == F.col(anchor_day)) if inclusive else beyond
     days = rows.select(key, day).distinct().join(anchors, key).where(qualifies)
-    return rows.join(days.groupBy(key).agg(nearest(day).alias(day)), [key, day], "left_semi")
+    return salted_join(rows, days.groupBy(key).agg(nearest(day).alias(day)), [key, day], "left_semi")
+
+
+def _salted(rows: DataFrame, spread: Column, copy: Column) -> DataFrame:
+    """Add ``_salt``: one of many values where ``spread`` holds, every value where ``copy`` does, and else zero."""
+    ways = SHUFFLE_PARTITIONS.value(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.when(spread, salt(ways)).otherwise(0))
+    return salted.withColumn("_salt", F.explode(F.sequence("_salt", F.when(copy, ways - 1).otherwise(F.col("_salt")))))

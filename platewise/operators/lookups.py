@@ -1,6 +1,7 @@
-"""Decoding id lists against the topping table."""
+"""Lookups that are inlined in the plan when they prove to be short, and joined when they do not."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,6 +14,18 @@ from platewise.settings import INLINE_LOOKUP_ROWS
 _TOPPINGS = "array<struct<name:string,id:bigint>>"
 
 
+def inline_if_short(lookup: DataFrame) -> DataFrame:
+    """The rows of a derived lookup table, fetched and marked for broadcast if they are few; else the table as it is.
+
+    Spark guesses the size of a join to be the product of its sides. It would rather shuffle a large table by a
+    few hot keys than broadcast a lookup that has been through one.
+    """
+    spark = lookup.sparkSession
+    most_inlined = INLINE_LOOKUP_ROWS.value(spark)
+    rows = lookup.limit(most_inlined + 1).toArrow()
+    return F.broadcast(spark.createDataFrame(rows, lookup.schema)) if rows.num_rows <= most_inlined else lookup
+
+
 def with_toppings(rows: DataFrame, toppings: DataFrame, lists: Mapping[str, str]) -> DataFrame:
     """Add one column per entry of ``lists``, which maps the new column's name to an id-list column.
 
@@ -28,7 +41,7 @@ def with_toppings(rows: DataFrame, toppings: DataFrame, lists: Mapping[str, str]
     result = rows
     for name, source in lists.items():
         decoded = _decode_by_join(rows.select(source).distinct(), toppings, source, name)
-        result = salted_join(result, decoded, [source], "left", hot_keys(rows, source))
+        result = salted_join(result, decoded, [source], "left", partial(hot_keys, rows, source))
         result = result.withColumn(name, F.coalesce(name, F.array().cast(_TOPPINGS)))
     return result
 

@@ -8,16 +8,28 @@ from platewise.settings import HOT_KEY_ROWS
 # Any key beyond the largest 10,000 holds under 0.01% of the rows, which is a fair share for one task.
 MOST_HOT_KEYS = 10_000
 
+# The rows counted of a key right at the limit. It keeps the estimate of such a key within about a tenth.
+_SIGHTINGS = 100
+
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, that have too many rows for one task.
 
-    This runs one job over that column alone. The answer only chooses a plan; it never changes a result.
+    This runs one job, which scans that column and counts a thin draw of it, so next to nothing is shuffled. The
+    answer only chooses a plan; it never changes a result.
     """
-    counts = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS.value(rows.sparkSession))
+    limit = HOT_KEY_ROWS.value(rows.sparkSession)
+    share = _SIGHTINGS / max(limit, _SIGHTINGS)
+    counts = rows.select(key).sample(share, seed=0).groupBy(key).count().where(F.col("count") > limit * share)
     return [row[key] for row in counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check lets it broadcast these rows, in which case a join shuffles nothing."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def is_among(key: str, values: list) -> Column:
     """Whether ``key`` is one of the values. Unlike ``isin`` it matches null, and is never null itself."""
     listed = F.col(key).isin([value for value in values if value is not None])

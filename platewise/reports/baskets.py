@@ -37,16 +37,26 @@ def product_pair_affinity(purchases: DataFrame) -> DataFrame:
     )
 
 
-def frequent_product_sets(purchases: DataFrame, min_share: Fraction = Fraction(1, 200), min_baskets: int = 2) -> DataFrame:
-    """Sets of two or more products found in at least ``min_share`` of all baskets and in ``min_baskets`` of them."""
+def frequent_product_sets(
+    purchases: DataFrame, min_share: Fraction = Fraction(1, 200), min_baskets: int = 2
+) -> DataFrame:
+    """Sets of two or more products found in at least ``min_share`` of all baskets and in ``min_baskets`` of them.
+
+    Only a product with a frequent partner can be in such a set, so the others are taken out before FP-growth
+    builds its trees. Those left are at most the mean basket size over ``min_share``, however many baskets there are.
+    """
     stored = materialize(baskets(purchases))
     total = stored.count()
     needed = max(min_baskets, math.ceil(min_share * total))
-    # FP-growth rounds share times total up, so half a basket less is safe from floating-point error.
-    miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / max(total, needed))
+    frequent_pairs = cooccurrence_counts(stored, "products").where(F.col("sets") >= needed)
+    partnered = frequent_pairs.agg(F.array_union(F.collect_set("item_a"), F.collect_set("item_b"))).scalar()
+    trimmed = stored.select(F.array_intersect("products", partnered).alias("products"))
+    candidates = materialize(trimmed.where(F.size("products") >= 2))
+    # FP-growth rounds share times rows up, so half a basket less is safe from floating-point error.
+    miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / max(candidates.count(), needed))
     return (
-        miner.fit(stored)
-        .freqItemsets.where((F.size("items") >= 2) & (F.col("freq") >= needed))
+        miner.fit(candidates)
+        .freqItemsets.where(F.size("items") >= 2)
         .select(
             format_ids(F.sort_array("items")).alias("product_ids"),
             F.size("items").alias("set_size"),

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from platewise.functions.clock import minutes_between, seconds_between
 from platewise.functions.numbers import percentage, rounded_mean, rounded_ratio, varies
+from platewise.operators.joins import salted_join
 from platewise.operators.running import with_time_rank
+from platewise.operators.skew import hot_keys
 from platewise.rules import is_delivered
 
 
@@ -24,9 +26,7 @@ def avg_pickup_minutes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     An order whose lines carry several times counts once for each.
     """
     return (
-        lines.select("order_id", "order_time")
-        .distinct()
-        .join(deliveries.where(is_delivered()), "order_id")
+        _delivered_orders(lines, deliveries, "order_time")
         .select("runner_id", minutes_between("order_time", "pickup_time").alias("wait"))
         .groupBy("runner_id")
         .agg(rounded_mean("wait", places=0).cast("long").alias("avg_time_needed_for_pickup_min"))
@@ -46,9 +46,8 @@ def prep_time_by_order_size(lines: DataFrame, deliveries: DataFrame) -> DataFram
 def prep_time_correlation(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Pearson's correlation of order size and wait, and the least-squares line of wait on size."""
     spread = F.stddev_pop("size") * F.stddev_pop("wait")
-    return (
-        _sizes_and_waits(lines.where(F.isnotnull("order_time")), deliveries.where(F.isnotnull("pickup_time")))
-    ).agg(
+    points = _sizes_and_waits(lines.where(F.isnotnull("order_time")), deliveries.where(F.isnotnull("pickup_time")))
+    return points.agg(
         F.count("*").alias("points"),
         F.when(varies("size") & varies("wait"), F.try_divide(F.covar_pop("size", "wait"), spread)).alias("correlation"),
         F.when(varies("size"), F.regr_slope("wait", "size")).alias("seconds_per_pizza"),
@@ -59,9 +58,7 @@ def prep_time_correlation(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 def avg_distance_by_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each customer's mean delivery distance. An order weighs the same whatever its size."""
     return (
-        lines.select("order_id", "customer_id")
-        .distinct()
-        .join(deliveries.where(is_delivered()), "order_id")
+        _delivered_orders(lines, deliveries, "customer_id")
         .groupBy("customer_id")
         .agg(rounded_mean("distance").alias("avg_distance_per_customer"))
     )
@@ -120,18 +117,17 @@ def runner_cancellations(deliveries: DataFrame, below: float = 100) -> DataFrame
     """The cancelled orders of runners whose rounded success rate is under ``below``, numbered by pickup time."""
     flagged = runner_success_rate(deliveries).where(F.col("successful_delivery_percentage") < below)
     cancelled = deliveries.where(~is_delivered() & F.isnotnull("runner_id"))
-    return (
-        with_time_rank(cancelled, "runner_id", "pickup_time", "number_of_cancellation")
-        .join(flagged, "runner_id", "left_semi")
-        .select("runner_id", "order_id", "cancellation", "number_of_cancellation")
-    )
+    ranked = with_time_rank(cancelled, "runner_id", "pickup_time", "number_of_cancellation")
+    kept = salted_join(ranked, flagged, ["runner_id"], "left_semi", lambda: hot_keys(cancelled, "runner_id"))
+    return kept.select("runner_id", "order_id", "cancellation", "number_of_cancellation")
+
+
+def _delivered_orders(lines: DataFrame, deliveries: DataFrame, by: str) -> DataFrame:
+    """Each delivered order with its delivery and its ``size``, once for every value of ``by`` among its lines."""
+    orders = lines.groupBy("order_id", by).agg(F.count("pizza_id").alias("size"))
+    return salted_join(orders, deliveries.where(is_delivered()), ["order_id"], find_hot=lambda: hot_keys(lines, "order_id"))
 
 
 def _sizes_and_waits(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The pizzas and the seconds until pickup of each delivered order, once for every time its lines carry."""
-    return (
-        lines.groupBy("order_id", "order_time")
-        .agg(F.count("pizza_id").alias("size"))
-        .join(deliveries.where(is_delivered()), "order_id")
-        .select("size", seconds_between("order_time", "pickup_time").alias("wait"))
-    )
+    orders = _delivered_orders(lines, deliveries, "order_time")
+    return orders.select("size", seconds_between("order_time", "pickup_time").alias("wait"))

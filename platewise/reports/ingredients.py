@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from platewise.functions.clock import DAYS_PER_WEEK, date_spine
 from platewise.functions.id_lists import SEPARATOR, join_names, parse_ids
 from platewise.functions.numbers import or_zero, sum_or_zero
-from platewise.operators.lookups import with_toppings
-from platewise.reports.orders import only_delivered
+from platewise.operators.lookups import inline_if_short, with_toppings
+from platewise.reports.orders import delivered_lines
 from platewise.rules import is_changed
+from platewise.sources.folders import materialize
 
 LINE_COLUMNS = ("order_id", "customer_id", "pizza_id", "order_time", "exclusions", "extras")
 VARIANT_COLUMNS = ("pizza_id", "exclusions", "extras")
@@ -63,17 +64,24 @@ def order_ingredient_lists(lines: DataFrame, recipes: DataFrame, names: DataFram
         with_toppings(recipes, toppings, {"recipe": "toppings"})
         .where(F.size("recipe") > 0)
         .join(names, "pizza_id")
-        .select("pizza_id", "pizza_name", "recipe", join_names(F.sort_array("recipe")["name"]).alias("plain"))
+        .select(
+            "pizza_id",
+            "pizza_name",
+            F.col("recipe.id").alias("recipe_ids"),
+            _portions(F.col("recipe"), F.col("recipe.id")).alias("standard"),
+            join_names(F.sort_array("recipe")["name"]).alias("plain"),
+        )
     )
     decoded = with_toppings(lines, toppings, {"added": "extras"}).withColumn("left_off", parse_ids("exclusions"))
-    changed = F.when(is_changed(), F.nullif(_portion_list(F.col("recipe"), F.col("added"), F.col("left_off")), F.lit("")))
-    text = F.concat("pizza_name", F.lit(": "), F.coalesce(changed, "plain"))
-    return decoded.join(pizzas, "pizza_id").select(*LINE_COLUMNS, text.alias("ingredient_list"))
+    items = F.when(is_changed(), _changed_items())
+    with_items = decoded.join(inline_if_short(pizzas), "pizza_id").withColumn("items", items)
+    listed = F.when(F.exists("items", F.isnotnull), F.array_join("items", SEPARATOR)).otherwise(F.col("plain"))
+    return with_items.select(*LINE_COLUMNS, F.concat("pizza_name", F.lit(": "), listed).alias("ingredient_list"))
 
 
 def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """The portions of each topping used in delivered pizzas, most used first. See ``topping_quantities``."""
-    variants = only_delivered(lines, deliveries).groupBy(*VARIANT_COLUMNS).agg(F.count("*").alias("pizzas"))
+    variants = delivered_lines(lines, deliveries).groupBy(*VARIANT_COLUMNS).agg(F.count("*").alias("pizzas"))
     return (
         topping_quantities(variants, recipes)
         .join(toppings, "topping_id")
@@ -87,10 +95,9 @@ def daily_ingredient_demand(
 ) -> DataFrame:
     """The portions of every topping delivered on every day, without gaps, and their trailing seven-day total."""
     dated = lines.where(F.isnotnull("order_time")).withColumn("order_date", F.to_date("order_time"))
-    variants = (
-        only_delivered(dated, deliveries).groupBy("order_date", *VARIANT_COLUMNS).agg(F.count("*").alias("pizzas"))
-    )
-    span = variants.join(recipes, "pizza_id").agg(F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last")))
+    per_day = delivered_lines(dated, deliveries).groupBy("order_date", *VARIANT_COLUMNS)
+    variants = materialize(per_day.agg(F.count("*").alias("pizzas")).join(recipes, "pizza_id", "left_semi"))
+    span = variants.agg(F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last")))
     calendar = toppings.withColumn("span", span.scalar()).select(
         date_spine(F.col("span.first"), F.col("span.last")).alias("order_date"), "topping_id"
     )
@@ -200,18 +207,23 @@ def _most_common(lines: DataFrame, toppings: DataFrame, id_list: str, name: str)
     return mentions.agg(F.min(F.struct(-F.col("mentions"), "topping_name"))["topping_name"].alias(name))
 
 
-def _portion_list(recipe: Column, added: Column, left_off_ids: Column) -> Column:
-    """The toppings that remain after a line's changes, sorted by name; empty text if none does."""
-    portions = F.concat(recipe["id"], F.array_distinct(added["id"]))
+def _portions(toppings: Column, recipe_ids: Column) -> Column:
+    """The different toppings in alphabetical order, each with its number of ``portions`` in the recipe."""
+
+    def counted(topping: Column) -> Column:
+        return topping.withField("portions", F.size(recipe_ids) - F.size(F.array_remove(recipe_ids, topping["id"])))
+
+    return F.sort_array(F.transform(F.array_distinct(toppings), counted))
+
 
-    def with_quantity(topping: Column) -> Column:
-        listed = F.size(portions) - F.size(F.array_remove(portions, topping["id"]))
-        quantity = listed - F.array_contains(left_off_ids, topping["id"]).cast("int")
-        return F.struct(topping["name"].alias("name"), quantity.alias("quantity"))
+def _changed_items() -> Column:
+    """The ``standard`` and the ``added`` toppings in alphabetical order, as written; null where none remains."""
 
-    def written(item: Column) -> Column:
-        multiple = F.concat(item["quantity"].cast("string"), F.lit("x"), item["name"])
-        return F.when(item["quantity"] == 1, item["name"]).when(item["quantity"] > 1, multiple)
+    def written(topping: Column) -> Column:
+        added, left_off = (F.array_contains(ids, topping["id"]).cast("int") for ids in ("added.id", "left_off"))
+        quantity = topping["portions"] + added - left_off
+        multiple = F.concat(quantity.cast("string"), F.lit("x"), topping["name"])
+        return F.when(quantity == 1, topping["name"]).when(quantity > 1, multiple)
 
-    candidates = F.sort_array(F.array_union(recipe, added))
-    return F.array_join(F.transform(F.transform(candidates, with_quantity), written), SEPARATOR)
+    new = F.filter("added", lambda topping: ~F.array_contains("recipe_ids", topping["id"]))
+    return F.transform(F.sort_array(F.concat("standard", _portions(new, F.col("recipe_ids")))), written)

@@ -8,16 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.operators.joins import salted_join
 from platewise.rules import is_changed, is_delivered
 
 
-def only_delivered(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows whose order was delivered.
+def delivered_orders(deliveries: DataFrame) -> DataFrame:
+    """The ids of the orders that were delivered."""
+    return deliveries.where(is_delivered()).select("order_id")
 
-    A semi join streams its left side without holding any group, and adaptive execution splits the partition of
-    an order with very many rows.
-    """
-    return rows.join(deliveries.where(is_delivered()).select("order_id"), "order_id", "left_semi")
+
+def delivered_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The lines of delivered orders. An order with very many lines is spread over several tasks."""
+    return salted_join(lines, delivered_orders(deliveries), ["order_id"], "left_semi")
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def successful_deliveries(deliveries: DataFrame, by: Sequence[str] = ()) -> Data
 
 def delivered_by_product(lines: DataFrame, deliveries: DataFrame, names: DataFrame) -> DataFrame:
     """The number of delivered pizzas of each name."""
-    per_pizza = only_delivered(lines, deliveries).groupBy("pizza_id").count()
+    per_pizza = delivered_lines(lines, deliveries).groupBy("pizza_id").count()
     return per_pizza.join(names, "pizza_id").groupBy("pizza_name").agg(F.sum("count").alias("count_pizza_delivered"))
 
 
@@ -59,14 +61,14 @@ def ordered_by_customer_product(lines: DataFrame, names: DataFrame) -> DataFrame
 def largest_delivered_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The most pizzas delivered in one order. Lines that name no pizza do not count."""
     sizes = lines.groupBy("order_id").agg(F.count("pizza_id").alias("pizzas"))
-    return only_delivered(sizes, deliveries).agg(F.max("pizzas").alias("max_count_pizza_per_order"))
+    return sizes.join(delivered_orders(deliveries), "order_id").agg(F.max("pizzas").alias("max_count_pizza_per_order"))
 
 
 def delivered_by_change_status(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """For each customer, how many delivered pizzas had a change and how many had none."""
     label = F.when(is_changed(), "At least 1 change").otherwise("No Changes")
     return (
-        only_delivered(lines.select("order_id", "customer_id", label.alias("change_on_pizza")), deliveries)
+        delivered_lines(lines.select("order_id", "customer_id", label.alias("change_on_pizza")), deliveries)
         .groupBy("customer_id", "change_on_pizza")
         .agg(F.count("*").alias("count_pizza_delivered"))
         .orderBy(F.asc_nulls_last("customer_id"), "change_on_pizza")
@@ -76,7 +78,7 @@ def delivered_by_change_status(lines: DataFrame, deliveries: DataFrame) -> DataF
 def delivered_with_both_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The number of delivered pizzas that had both exclusions and extras."""
     both = lines.where(F.isnotnull("exclusions") & F.isnotnull("extras"))
-    return only_delivered(both, deliveries).agg(F.count("*").alias("count_pizza_delivered_both_exclusions_and_extras"))
+    return delivered_lines(both, deliveries).agg(F.count("*").alias("count_pizza_delivered_both_exclusions_and_extras"))
 
 
 def items_by_hour(lines: DataFrame) -> DataFrame:

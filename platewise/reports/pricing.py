@@ -1,12 +1,12 @@
 """Revenue, runner pay and profit of the pizza business, at the prices of a ``Tariff``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.clock import minutes_between, month_start
 from platewise.functions.id_lists import count_ids
 from platewise.functions.numbers import or_zero, sum_or_zero
-from platewise.reports.orders import distinct_customers, items_ordered, only_delivered, successful_deliveries
+from platewise.reports.orders import delivered_orders, distinct_customers, items_ordered, successful_deliveries
 from platewise.reports.ratings import rating_totals
 from platewise.rules import STANDARD_TARIFF, Tariff, is_changed, is_delivered
 
@@ -149,24 +149,34 @@ def order_facts(
 def revenue_rollup(
     lines: DataFrame, deliveries: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
-    """Delivered orders, pizzas and revenue by month and pizza name, with both subtotals and the grand total."""
-    order_parts = (
+    """Delivered orders, pizzas and revenue by month and pizza name, with both subtotals and the grand total.
+
+    A distinct count under a cube would shuffle every order four more times. Instead each order marks its first
+    row in every grouping while its rows lie together, and the cube only adds up marks.
+    """
+
+    def first_of(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy("order_id", *group).orderBy("order_month")) == 1
+
+    cells = (
         lines.where(F.isnotnull("order_time"))
         .join(_priced(names, tariff), "pizza_id")
         .groupBy("order_id", month_start("order_time").alias("order_month"), "pizza_name")
         .agg(F.count("*").alias("pizzas"), F.sum("price").alias("revenue"), F.sum(count_ids("extras")).alias("extras"))
+        .join(delivered_orders(deliveries), "order_id")
+        .withColumns({"in_total": first_of(), "in_month": first_of("order_month"), "in_pizza": first_of("pizza_name")})
+        .groupBy("order_month", "pizza_name", "in_total", "in_month", "in_pizza")
+        .agg(F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in ("pizzas", "revenue", "extras")))
     )
-    grains = F.array(*map(F.lit, ("month_pizza", "month", "pizza", "total")))
-    totals = (
-        only_delivered(order_parts, deliveries)
-        .cube("order_month", "pizza_name")
-        .agg(
-            F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("pizzas").alias("pizzas"),
-            sum_or_zero("revenue").alias("pizza_revenue"),
-            (F.sum("extras") * F.lit(tariff.extra_fee)).alias("extras_revenue"),
-        )
+    # In the order of the cube's grouping ids.
+    marks = {"month_pizza": F.lit(True), "month": F.col("in_month"), "pizza": F.col("in_pizza"), "total": F.col("in_total")}
+    grouping = F.grouping_id().cast("int")
+    totals = cells.cube("order_month", "pizza_name").agg(
+        F.get(F.lit(list(marks)), grouping).alias("grain"),
+        F.get(F.array(*(F.sum(F.when(mark, F.col("orders"))) for mark in marks.values())), grouping).alias("order_count"),
+        F.sum("pizzas").alias("pizzas"),
+        sum_or_zero("revenue").alias("pizza_revenue"),
+        (F.sum("extras") * F.lit(tariff.extra_fee)).alias("extras_revenue"),
     )
     return totals.select("grain", *(name for name in totals.columns if name != "grain"))
 

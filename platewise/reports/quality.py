@@ -45,9 +45,9 @@ def offending_lines(lines: DataFrame, deliveries: DataFrame, names: DataFrame, r
         "line_bad_list": ~is_tidy_list(F.col("exclusions")) | ~is_tidy_list(F.col("extras")),
     }
     flagged = (
-        lines.join(_presence(names, "pizza_id", "named"), "pizza_id", "left")
+        salted_join(lines, _presence(deliveries, "order_id", "has_delivery"), ["order_id"], "left")
+        .join(_presence(names, "pizza_id", "named"), "pizza_id", "left")
         .join(_presence(recipes, "pizza_id", "has_recipe"), "pizza_id", "left")
-        .join(_presence(deliveries, "order_id", "has_delivery"), "order_id", "left")
     )
     return _offenders(flagged, lines.columns, checks)
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.clock import minutes_between
-from platewise.operators.joins import salted_join
+from platewise.operators.joins import salted_join, two_way_salted_join
+from platewise.operators.skew import hot_keys
 from platewise.reports.delivery import speed_km_per_hour
 from platewise.rules import is_delivered, is_valid_rating
 
@@ -26,9 +27,11 @@ def rated_delivery_report(ratings: DataFrame, lines: DataFrame, deliveries: Data
 
     An order whose lines disagree on customer or time appears once for each combination.
     """
-    orders = lines.groupBy("order_id", "customer_id", "order_time").count().join(deliveries, "order_id")
+    orders = lines.groupBy("order_id", "customer_id", "order_time").count()
+    much_rated = hot_keys(ratings, "order_id")
+    rated_trips = salted_join(ratings, deliveries, ["order_id"], find_hot=lambda: much_rated)
     return (
-        salted_join(ratings, orders, ["order_id"])
+        two_way_salted_join(rated_trips, orders, "order_id", much_rated, hot_keys(lines, "order_id"))
         # The source partition lets the sort divide the rows of a much-rated order between tasks.
         .withColumn("source_partition", F.spark_partition_id())
         .orderBy("order_id", "source_partition")

@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(12,2)"
+# Spark sums decimals of up to eight digits in plain 64-bit arithmetic.
+PIZZA_PRICE_TYPE = "decimal(8,2)"
 
 # Business weeks run from Friday to Thursday, in step with this day.
 FIRST_WEEK_START = date(2021, 1, 1)
@@ -54,7 +55,7 @@ class Tariff:
         price = F.lit(None)
         for name, amount in self.pizza_prices.items():
             price = F.when(F.col("pizza_name") == name, F.lit(amount)).otherwise(price)
-        return price.cast(MONEY)
+        return price.cast(PIZZA_PRICE_TYPE)
 
     def runner_pay(self, kilometres: Column) -> Column:
         """What a runner is owed for a distance."""
