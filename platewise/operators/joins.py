@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.clock import date_spine
 from platewise.operators.skew import fits_broadcast, hot_keys, is_among, salt
 from platewise.settings import SHUFFLE_PARTITIONS
 
@@ -74,6 +75,15 @@ def asof_join(
     return salted_join(rows, days.groupBy(key).agg(nearest(day).alias(day)), [key, day], "left_semi")
 
 
+def range_join(rows: DataFrame, ranges: DataFrame, day: str, start: str, end: str) -> DataFrame:
+    """Pair each row with every date range that holds its ``day``, ``start`` included and ``end`` excluded.
+
+    Spark would run the two inequalities as a nested loop. Listing each range's days makes this an equi-join.
+    """
+    days = ranges.withColumn(day, date_spine(F.col(start), F.date_sub(end, 1)))
+    return salted_join(rows, days, [day])
+
+
 def _salted(rows: DataFrame, spread: Column, copy: Column) -> DataFrame:
     """Add ``_salt``: one of many values where ``spread`` holds, every value where ``copy`` does, and else zero."""
     ways = SHUFFLE_PARTITIONS.value(rows.sparkSession)

@@ -16,6 +16,11 @@ def signup_week_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
     return bind(fleet.signup_week_calendar, spark, input_dir, "runners")
 
 
+def fleet_workload(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Deliveries per registered runner over the trailing four weeks, to show whether hiring keeps up."""
+    return bind(fleet.fleet_workload, spark, input_dir, "runners", "deliveries")
+
+
 def avg_pickup_minutes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each runner's average minutes from order to pickup."""
     return bind(delivery.avg_pickup_minutes, spark, input_dir, "order_lines", "deliveries")

@@ -49,6 +49,11 @@ def recipe_change_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     return bind(ingredients.recipe_change_rates, spark, input_dir, "order_lines", "pizza_recipes", "pizza_toppings")
 
 
+def impossible_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often each pizza is ordered with a change that the kitchen cannot make."""
+    return bind(ingredients.impossible_changes, spark, input_dir, "order_lines", "pizza_recipes", "pizza_toppings")
+
+
 def change_list_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every different change list in use, decoded to topping names."""
     return bind(ingredients.change_list_dictionary, spark, input_dir, "order_lines", "pizza_toppings")

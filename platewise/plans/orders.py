@@ -16,11 +16,21 @@ def distinct_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     return bind(orders.distinct_customers, spark, input_dir, "order_lines")
 
 
+def distinct_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Number of different orders placed."""
+    return bind(orders.distinct_orders, spark, input_dir, "order_lines")
+
+
 def successful_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
     """Number of orders delivered."""
     return bind(orders.successful_deliveries, spark, input_dir, "deliveries")
 
 
+def successful_deliveries_by_runner(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Number of orders that each runner delivered."""
+    return bind(orders.successful_deliveries, spark, input_dir, "deliveries", by=["runner_id"])
+
+
 def delivered_by_product(spark: SparkSession, input_dir: str) -> DataFrame:
     """Number of delivered pizzas of each type."""
     return bind(orders.delivered_by_product, spark, input_dir, "order_lines", "deliveries", "pizza_names")

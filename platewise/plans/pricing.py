@@ -26,6 +26,16 @@ def revenue_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     return bind(pricing.revenue_rollup, spark, input_dir, "order_lines", "deliveries", "pizza_names")
 
 
+def cancellation_losses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders, pizzas and revenue lost to each cancellation reason."""
+    return bind(pricing.cancellation_losses, spark, input_dir, "order_lines", "deliveries", "pizza_names")
+
+
+def unpriced_pizzas(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delivered pizzas that earn nothing in the revenue reports because they have no price."""
+    return bind(pricing.unpriced_pizzas, spark, input_dir, "order_lines", "deliveries", "pizza_names")
+
+
 def rated_delivery_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every rated order with its customer, runner, wait, speed and size."""
     return bind(ratings.rated_delivery_report, spark, input_dir, "runner_ratings", "order_lines", "deliveries")

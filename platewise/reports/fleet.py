@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.clock import DAYS_PER_WEEK, add_minutes, date_spine, period_start
 from platewise.functions.numbers import or_zero
+from platewise.operators.joins import range_join
 from platewise.reports.ratings import rating_totals
 from platewise.rules import FIRST_WEEK_START, STANDARD_TARIFF, Tariff, is_delivered
 
@@ -42,6 +43,22 @@ def signup_week_calendar(runners: DataFrame, anchor: date = FIRST_WEEK_START, da
     )
 
 
+def fleet_workload(
+    runners: DataFrame, deliveries: DataFrame, weeks: int = 4, anchor: date = FIRST_WEEK_START
+) -> DataFrame:
+    """For each week of the sign-up calendar, the orders delivered in the ``weeks`` up to its end, and per runner."""
+    calendar = signup_week_calendar(runners, anchor)
+    end = F.date_add("week_start", DAYS_PER_WEEK)
+    periods = calendar.select("week_start", F.date_sub(end, weeks * DAYS_PER_WEEK).alias("start"), end.alias("end"))
+    daily = deliveries.where(is_delivered()).groupBy(F.to_date("pickup_time").alias("day")).count()
+    trips = range_join(daily, periods, "day", "start", "end").groupBy("week_start").agg(F.sum("count").alias("trips"))
+    return (
+        calendar.join(trips, "week_start", "left")
+        .select("week_start", "fleet_size", or_zero("trips").alias("trips"))
+        .withColumn("trips_per_runner", F.try_divide("trips", "fleet_size"))
+    )
+
+
 def runner_scorecard(runners: DataFrame, deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per registered or active runner. Distance, speed, duration and rating cover delivered orders only.
 

@@ -128,24 +128,11 @@ def topping_quantities(variants: DataFrame, recipes: DataFrame, by: Sequence[str
 
 def recipe_change_rates(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """The share of each pizza's lines that leave off or add each topping, for its recipe and all its changes."""
-    variants = lines.groupBy(*VARIANT_COLUMNS).count()
     pizzas = lines.groupBy("pizza_id").agg(F.count("*").alias("pizzas"))
-    mentions = (
-        variants.join(recipes, "pizza_id")
-        .withColumns({name: parse_ids(name) for name in ("toppings", "exclusions", "extras")})
-        .withColumn("topping_id", F.explode(F.array_distinct(F.concat("toppings", "exclusions", "extras"))))
-    )
-
-    def lines_naming_it(id_list: str) -> Column:
-        return sum_or_zero(F.when(F.array_contains(id_list, F.col("topping_id")), F.col("count")))
-
     return (
-        mentions.groupBy("pizza_id", "topping_id")
-        .agg(
-            F.bool_or(F.array_contains("toppings", F.col("topping_id"))).alias("in_recipe"),
-            lines_naming_it("exclusions").alias("excluded_count"),
-            lines_naming_it("extras").alias("added_count"),
-        )
+        _topping_roles(lines, recipes)
+        .groupBy("pizza_id", "topping_id", "in_recipe")
+        .agg(_lines_where("left_off").alias("excluded_count"), _lines_where("added").alias("added_count"))
         .join(toppings, "topping_id", "left_semi")
         .join(pizzas, "pizza_id")
         .select(
@@ -161,6 +148,29 @@ def recipe_change_rates(lines: DataFrame, recipes: DataFrame, toppings: DataFram
     )
 
 
+def impossible_changes(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """For each pizza with a recipe, the lines naming a topping and those asking what the kitchen cannot do.
+
+    Such lines leave off a topping that the pizza lacks, both add and leave off one, or name an unknown one. The
+    first kind is what drives totals in ``ingredient_usage`` below their true value.
+    """
+    faults = {
+        "not_in_recipe": F.col("left_off") & ~F.col("in_recipe"),
+        "contradictory": F.col("left_off") & F.col("added"),
+        "unknown_topping": F.isnull("topping_name"),
+    }
+    variants = (
+        _topping_roles(lines.where(is_changed()), recipes)
+        .where(F.col("left_off") | F.col("added"))
+        .join(toppings, "topping_id", "left")
+        .groupBy(*VARIANT_COLUMNS, "count")
+        .agg(*(F.bool_or(fault).alias(name) for name, fault in faults.items()))
+    )
+    return variants.groupBy("pizza_id").agg(
+        F.sum("count").alias("changed_pizzas"), *(_lines_where(name).alias(name) for name in faults)
+    )
+
+
 def order_topping_changes(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     """One row per id in any line's exclusions or extras. Unknown ids are kept, without a name."""
     return (
@@ -187,6 +197,23 @@ def change_list_dictionary(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     )
 
 
+def _topping_roles(lines: DataFrame, recipes: DataFrame) -> DataFrame:
+    """One row per variant, with its ``count`` of lines, and per topping id that its recipe or its lists name."""
+    ids = {"in_recipe": parse_ids("toppings"), "left_off": parse_ids("exclusions"), "added": parse_ids("extras")}
+    return (
+        lines.groupBy(*VARIANT_COLUMNS)
+        .count()
+        .join(recipes, "pizza_id")
+        .withColumns(ids)
+        .withColumn("topping_id", F.explode(F.array_distinct(F.concat(*ids))))
+        .withColumns({role: F.array_contains(role, F.col("topping_id")) for role in ids})
+    )
+
+
+def _lines_where(flag: str) -> Column:
+    return sum_or_zero(F.when(F.col(flag), F.col("count")))
+
+
 def _change_lists(lines: DataFrame) -> DataFrame:
     """One row per non-null list of a line, with its ``change_type``."""
     lists = [F.col("exclusions").alias("exclusion"), F.col("extras").alias("extra")]

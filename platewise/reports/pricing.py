@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from platewise.functions.clock import minutes_between, month_start
 from platewise.functions.id_lists import count_ids
 from platewise.functions.numbers import or_zero, sum_or_zero
-from platewise.reports.orders import delivered_orders, distinct_customers, items_ordered, successful_deliveries
+from platewise.reports.orders import (
+    delivered_lines,
+    delivered_orders,
+    distinct_customers,
+    items_ordered,
+    successful_deliveries,
+)
 from platewise.reports.ratings import rating_totals
 from platewise.rules import STANDARD_TARIFF, Tariff, is_changed, is_delivered
 
@@ -69,6 +75,37 @@ def net_profit(
     return money_totals(lines, deliveries, names, tariff).select("net_profit")
 
 
+def cancellation_losses(
+    lines: DataFrame, deliveries: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """The orders, pizzas and revenue lost to each cancellation reason, and how many had been picked up already."""
+    return (
+        deliveries.where(~is_delivered())
+        .join(order_totals(lines, names, tariff), "order_id", "left")
+        .groupBy(F.trim("cancellation").alias("reason"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count("pickup_time").alias("picked_up"),
+            sum_or_zero("pizzas").alias("pizzas"),
+            sum_or_zero("revenue").alias("lost_revenue"),
+        )
+    )
+
+
+def unpriced_pizzas(
+    lines: DataFrame, deliveries: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """The delivered pizzas that the revenue reports count as free, for lack of a name or of a price for it."""
+    return (
+        delivered_lines(lines, deliveries)
+        .groupBy("pizza_id")
+        .agg(F.count("*").alias("pizzas"))
+        .join(_priced(names, tariff), "pizza_id", "left")
+        .where(F.isnull("price"))
+        .select("pizza_id", "pizza_name", "pizzas")
+    )
+
+
 def headline_figures(
     lines: DataFrame, deliveries: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:

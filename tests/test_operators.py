@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from platewise.operators.cooccurrence import cooccurrence_counts
-from platewise.operators.joins import asof_join, salted_join, two_way_salted_join
+from platewise.operators.joins import asof_join, range_join, salted_join, two_way_salted_join
 from platewise.operators.lookups import inline_if_short, with_toppings
 from platewise.operators.running import with_time_rank, with_total_before
 from platewise.operators.similarity import nearest_sets
@@ -81,6 +81,13 @@ def test_asof_join_refuses_an_unknown_direction(table):
         asof_join(table("purchases"), table("members"), "customer_id", "order_date", "join_date", "nearest", True)
 
 
+def test_range_join_equals_a_join_on_both_bounds(spark, skewed):
+    rows = skewed.select(F.to_date("time").alias("day"))
+    ranges = spark.range(-2, 9).selectExpr("DATE'2021-01-01' + int(id) AS start", "start + int(nullif(id, 3)) AS end")
+    plain = rows.join(ranges, (F.col("day") >= F.col("start")) & (F.col("day") < F.col("end")))
+    assert bag(range_join(rows, ranges, "day", "start", "end")) == bag(plain)
+
+
 def test_inlined_and_joined_toppings_agree(spark, awkward_dir, configure):
     lines, toppings = read_tables(spark, awkward_dir, "order_lines", "pizza_toppings")
 
