@@ -14,7 +14,7 @@ _TIDY_LIST = rf"^[0-9]+(?:{SEPARATOR}[0-9]+)*+\z"
 
 def parse_ids(text: Column | str) -> Column:
     """The ids of a list, in order and with repeats. Other pieces are skipped and null gives an empty array."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_ANY_PIECE), 1).cast("array<bigint>")
+    return F.coalesce(F.regexp_extract_all(text, F.lit(_ANY_PIECE), 1).cast("array<bigint>"), F.array())
 
 
 def count_ids(text: Column | str) -> Column:

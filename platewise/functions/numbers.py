@@ -1,5 +1,7 @@
 """Exact ratios and null-safe aggregates."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,16 @@ def percentage(part: Column, whole: Column) -> Column:
     return rounded_ratio(part * 100, whole)
 
 
+def to_hundredths(amount: Column) -> Column:
+    """An amount with two decimal places as a whole number. Spark sums those much faster than wide decimals."""
+    return F.round(amount * 100).cast("long")
+
+
+def from_hundredths(hundredths: Column) -> Column:
+    """The exact decimal that ``to_hundredths`` stands for."""
+    return hundredths * F.lit(Decimal("0.01"))
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or zero in place of null."""
     return F.coalesce(value, F.lit(0))

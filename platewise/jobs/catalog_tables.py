@@ -51,7 +51,10 @@ def launch_with_every_topping(
         namespace.append(table, addition)
         return namespace.table(table)
 
-    steps = {NAMES: partial(copy_and_append, NAMES, names, name), RECIPES: partial(copy_and_append, RECIPES, recipes, recipe)}
+    steps = {
+        NAMES: partial(copy_and_append, NAMES, names, name),
+        RECIPES: partial(copy_and_append, RECIPES, recipes, recipe),
+    }
     return run_together(namespace.spark, steps)
 
 

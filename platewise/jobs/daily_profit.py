@@ -29,7 +29,8 @@ class DailyProfit:
         """Store the table as the history gives it, unless an earlier run has finished doing so."""
         if self.days.version():
             return
-        orders = order_ledger(lines, deliveries, names, self.tariff).withColumn("order_month", month_start("order_date"))
+        orders = order_ledger(lines, deliveries, names, self.tariff)
+        orders = orders.withColumn("order_month", month_start("order_date"))
         stored = self.ledger.replace(orders.sortWithinPartitions("order_month", "order_date"), ["order_month"])
         self.days.replace(daily_profit(stored, self.tariff))
 

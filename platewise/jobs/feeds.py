@@ -7,7 +7,7 @@ working copy, so the feed may come in any batches, in any order, and more than o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.jobs.steps import run_together, store_together
+from platewise.jobs.steps import run_together
 from platewise.operators.columns import published
 from platewise.reports.pricing import headline_figures
 from platewise.sources.feeds import LOADED, MESSAGE_ORDER, delivery_messages, newer_states, order_messages

@@ -3,9 +3,9 @@ WITH typed_orders AS (
         CASE WHEN order_time SIMILAR TO ' *\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d *'
             THEN try_cast(trim(order_time, ' ') AS TIMESTAMP) END AS order_time,
         CASE WHEN exclusions SIMILAR TO ' *\d{1,18}( *, *\d{1,18})* *'
-            THEN array_to_string(string_split(exclusions, ',')::BIGINT[], ', ') END AS exclusions,
+            THEN array_to_string(split(exclusions, ',')::BIGINT[], ', ') END AS exclusions,
         CASE WHEN extras SIMILAR TO ' *\d{1,18}( *, *\d{1,18})* *'
-            THEN array_to_string(string_split(extras, ',')::BIGINT[], ', ') END AS extras,
+            THEN array_to_string(split(extras, ',')::BIGINT[], ', ') END AS extras,
         lower(f.exclusions) NOT SIMILAR TO ' *(|null|nan|\d{1,18}( *, *\d{1,18})*) *'
             OR lower(f.extras) NOT SIMILAR TO ' *(|null|nan|\d{1,18}( *, *\d{1,18})*) *' AS bad_list
     FROM order_feed f
@@ -42,7 +42,7 @@ WITH typed_orders AS (
     SELECT 'after', order_id, distance FROM merged WHERE cancellation IS NULL
 ), sold AS (
     SELECT stage, order_id, sum(price)::BIGINT AS takings, max(distance) FILTER (pizza_name IS NOT NULL) AS paid_km,
-        sum(len([p FOR p IN string_split(coalesce(extras, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'])) AS fees
+        sum(len([p FOR p IN split(coalesce(extras, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'])) AS fees
     FROM lines JOIN trips USING (stage, order_id) LEFT JOIN priced USING (pizza_id)
     GROUP BY ALL
 )

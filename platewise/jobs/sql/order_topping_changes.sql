@@ -1,7 +1,7 @@
 WITH parsed AS (
     SELECT order_id, pizza_id,
-        [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(extras, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS plus,
-        [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(exclusions, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS minus
+        [p::BIGINT FOR p IN split(coalesce(extras, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS plus,
+        [p::BIGINT FOR p IN split(coalesce(exclusions, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS minus
     FROM order_lines
 ), lists AS (
     SELECT order_id, pizza_id, unnest(['exclusion', 'extra']) AS change_type, unnest([minus, plus]) AS ids FROM parsed

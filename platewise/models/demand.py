@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.clock import date_spine
+from platewise.functions.nulls import all_present
 from platewise.functions.numbers import or_zero
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
 from platewise.sources.inputs import read_tables
@@ -25,7 +26,7 @@ LEVEL_HALF_LIFE_DAYS = 21
 
 def daily_demand(lines: DataFrame) -> DataFrame:
     """The number of lines per pizza and date. Days without lines have no row."""
-    dated = lines.dropna(subset=["pizza_id", "order_time"])
+    dated = lines.where(all_present("pizza_id", "order_time"))
     return dated.groupBy("pizza_id", F.to_date("order_time").alias("order_date")).agg(F.count("*").alias("pizzas"))
 
 

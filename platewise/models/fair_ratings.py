@@ -22,7 +22,8 @@ MOST_STEPS = 500
 
 def scored_orders(ratings: DataFrame, deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """The runner, the customer and the mean valid rating, as ``score``, of each delivered order that has all three."""
-    customers = lines.where(F.isnotnull("customer_id")).groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
+    known = lines.where(F.isnotnull("customer_id"))
+    customers = known.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
     return (
         deliveries.where(is_delivered() & F.isnotnull("runner_id"))
         .join(rating_totals(ratings), "order_id")
@@ -33,7 +34,9 @@ def scored_orders(ratings: DataFrame, deliveries: DataFrame, lines: DataFrame) -
 
 def adjust_ratings(scores: DataFrame, penalty: float = 5.0, tolerance: float = 1e-8) -> DataFrame:
     """Each runner's raw and adjusted rating. The latter is within ``tolerance`` of the exact fit."""
-    per_pair = scores.groupBy("runner_id", "customer_id").agg(F.count("*").alias("orders"), F.sum("score").alias("total"))
+    per_pair = scores.groupBy("runner_id", "customer_id").agg(
+        F.count("*").alias("orders"), F.sum("score").alias("total")
+    )
     with scratch_folder(scores.sparkSession, "fair-ratings") as scratch:
         pairs = materialize(per_pair, scratch)
         mean = pairs.agg(F.sum("total") / F.sum("orders")).first()[0] or 0.0
@@ -119,6 +122,7 @@ def _solve(equations: _RunnerEquations, tolerance: float, scratch: str) -> DataF
         step = energy / curvature
         # The next residual's energy follows from these sums, which saves a second pass in every step.
         next_energy = max(energy - 2 * step * overlap + step * step * image_energy, 0.0)
-        runners = runners.withColumns({"offset": F.col("offset") + step * direction, "residual": residual - step * image})
+        runners = runners.withColumn("offset", F.col("offset") + step * direction)
+        runners = runners.withColumn("residual", residual - step * image)
         runners = runners.withColumn("direction", residual / diagonal + next_energy / energy * direction)
     raise RuntimeError(f"Adjusted ratings did not settle within {MOST_STEPS} steps")

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.nulls import all_present
 from platewise.models.additive import AdditiveModel, ModelSpec
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
 from platewise.sources.inputs import read_tables
@@ -40,7 +41,7 @@ def customer_history(purchases: DataFrame, members: DataFrame, as_of: date, hori
     age = F.col("age")
     past_age = F.when(age > 0, age)
     return (
-        purchases.dropna(subset=["customer_id", "order_date"])
+        purchases.where(all_present("customer_id", "order_date"))
         .select("customer_id", F.datediff(F.lit(as_of), "order_date").alias("age"))
         .distinct()
         .groupBy("customer_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.nulls import all_present
 from platewise.functions.numbers import or_zero
 from platewise.operators.similarity import nearest_sets
 from platewise.sources.folders import materialize
@@ -10,9 +11,9 @@ from platewise.sources.inputs import read_tables
 
 
 def product_sets(purchases: DataFrame, members: DataFrame, min_products: int = 5) -> DataFrame:
-    """The different products of each customer who has bought at least ``min_products``, and whether they are a member."""
+    """The different products and the membership of each customer who has bought at least ``min_products``."""
     return (
-        purchases.dropna(subset=["customer_id", "product_id"])
+        purchases.where(all_present("customer_id", "product_id"))
         .groupBy("customer_id")
         .agg(F.collect_set("product_id").alias("products"))
         .where(F.size("products") >= min_products)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.clock import epoch_minute, seconds_between
+from platewise.functions.nulls import all_present
 from platewise.models.additive import AdditiveModel, Levels, ModelSpec, Offset
 from platewise.reports.ratings import rating_totals
 from platewise.rules import HIGHEST_RATING, LOWEST_RATING, is_changed, is_delivered
@@ -94,7 +95,7 @@ def delivery_time_model(
     lines, deliveries = read_tables(spark, input_dir, "order_lines", "deliveries")
     examples = (
         trip_features(lines, deliveries.where(is_delivered()))
-        .dropna(subset=["order_time", "pickup_time", "distance", "duration"])
+        .where(all_present("order_time", "pickup_time", "distance", "duration"))
         .withColumn("actual_minutes", F.col("wait_minutes") + F.col("duration"))
         .drop("customer_id", "cancellation", "pickup_time", "duration", "wait_minutes")
     )
@@ -113,7 +114,9 @@ def cancellation_risk_model(
     return _backtest(CANCELLATION_RISK, examples, "order_time", cutoff, "risk", f"{output_dir}/cancellation_risk")
 
 
-def rating_model(spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def rating_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Learn the rating that a delivery gets, and estimate it for all picked up from ``cutoff`` on, rated or not."""
     ratings, deliveries, lines = read_tables(spark, input_dir, "runner_ratings", "deliveries", "order_lines")
     scores = rating_totals(ratings).select("order_id", F.col("mean_rating").alias("actual_rating"))

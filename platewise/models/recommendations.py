@@ -36,7 +36,8 @@ def suggest_products(tastes: DataFrame, assigned: DataFrame, menu: DataFrame, co
         bought.groupBy("customer_id", "segment")
         .agg(F.collect_list("product_id").alias("tried"))
         .join(inline_if_short(rankings), "segment")
-        .select("customer_id", F.posexplode(F.slice(F.array_except(head, "tried"), 1, count)).alias("place", "product_id"))
+        .withColumn("untried", F.array_except(head, "tried"))
+        .select("customer_id", F.posexplode(F.slice("untried", 1, count)).alias("place", "product_id"))
         .withColumn("place", F.col("place") + 1)
     )
 

@@ -5,10 +5,11 @@ A customer's taste is their units per product, scaled to length 1, so that it do
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from platewise.functions.nulls import all_present
 from platewise.functions.numbers import sum_or_zero
 from platewise.operators.columns import published
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
@@ -27,7 +28,7 @@ def taste_vectors(purchases: DataFrame) -> DataFrame:
     """One row per known customer and product, with the ``units`` bought and their scaled ``weight``."""
     squared = F.pow("units", 2)
     return (
-        purchases.dropna(subset=["customer_id", "product_id"])
+        purchases.where(all_present("customer_id", "product_id"))
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("units"))
         .withColumn("weight", F.sqrt(squared / F.sum(squared).over(Window.partitionBy("customer_id"))))
@@ -48,7 +49,8 @@ def learn_segments(tastes: DataFrame, segments: int, scratch: str, seed: int = 0
             return centres, assigned
         free = min(set(range(segments)) - set(used))
         outlier = tastes.where(F.col("customer_id") == farthest.customer_id).withColumn("segment", F.lit(free))
-        centres = materialize(centres.where(F.col("segment").isin(used)).union(outlier.select(centres.columns)), scratch)
+        kept = centres.where(F.col("segment").isin(used))
+        centres = materialize(kept.union(outlier.select(centres.columns)), scratch)
 
 
 def assign_segments(tastes: DataFrame, centres: DataFrame) -> DataFrame:
@@ -57,17 +59,16 @@ def assign_segments(tastes: DataFrame, centres: DataFrame) -> DataFrame:
     by_product = centres.groupBy("product_id").agg(
         *(F.sum(F.when(F.col("segment") == segment, F.col("weight"))).alias(f"centre_{segment}") for segment in lengths)
     )
-    choices = (
-        F.struct(
-            F.round(1 + length - 2 * sum_or_zero(F.col("weight") * F.col(f"centre_{segment}")), _DISTANCE_PLACES).alias("distance"),
-            F.lit(segment).alias("segment"),
-        )
-        for segment, length in lengths.items()
-    )
+
+    def choice(segment: int) -> Column:
+        overlap = sum_or_zero(F.col("weight") * F.col(f"centre_{segment}"))
+        distance = F.round(1 + lengths[segment] - 2 * overlap, _DISTANCE_PLACES)
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+
     return (
         tastes.join(by_product, "product_id", "left")
         .groupBy("customer_id")
-        .agg(F.sum("units").alias("units"), F.array_min(F.array(*choices)).alias("nearest"))
+        .agg(F.sum("units").alias("units"), F.array_min(F.array(*map(choice, lengths))).alias("nearest"))
         .select("customer_id", "units", "nearest.segment", "nearest.distance")
     )
 

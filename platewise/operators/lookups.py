@@ -1,15 +1,16 @@
 """Lookups that are inlined in the plan when they prove to be short, and joined when they do not."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewise.functions.id_lists import parse_ids
-from platewise.operators.joins import salted_join
-from platewise.operators.skew import hot_keys
+from platewise.operators.joins import join_null_safe, salted_join
+from platewise.operators.skew import fits_broadcast, hot_keys
 from platewise.settings import INLINE_LOOKUP_ROWS
+from platewise.sources.folders import materialize
 
 _TOPPINGS = "array<struct<name:string,id:bigint>>"
 
@@ -26,6 +27,24 @@ def inline_if_short(lookup: DataFrame) -> DataFrame:
     return F.broadcast(spark.createDataFrame(rows, lookup.schema)) if rows.num_rows <= most_inlined else lookup
 
 
+def reuse_for_common_values(
+    rows: DataFrame, columns: Sequence[str], extend: Callable[[DataFrame], DataFrame], most_common: int = 100_000
+) -> DataFrame:
+    """The result of ``extend(rows)``, for a costly row-by-row step that reads only ``columns``.
+
+    The step runs just once for each of the ``most_common`` values, and those answers are broadcast if their stored
+    size allows. All other rows go through the step itself, so nothing is lost and ``rows`` is never shuffled.
+    """
+    common = materialize(rows.groupBy(*columns).count().orderBy(F.desc("count")).limit(most_common).drop("count"))
+    answers = materialize(extend(common))
+    if not fits_broadcast(answers):
+        return extend(rows)
+    answered = join_null_safe(rows, F.broadcast(answers), columns)
+    if common.count() < most_common:
+        return answered
+    return answered.unionByName(extend(join_null_safe(rows, answers, columns, "left_anti")))
+
+
 def with_toppings(rows: DataFrame, toppings: DataFrame, lists: Mapping[str, str]) -> DataFrame:
     """Add one column per entry of ``lists``, which maps the new column's name to an id-list column.
 

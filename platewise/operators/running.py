@@ -10,7 +10,9 @@ from platewise.operators.joins import join_null_safe
 from platewise.operators.skew import hot_keys, is_among
 
 
-def with_total_before(rows: DataFrame, per: Sequence[str], order: str, block: Column, value: str, name: str) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, per: Sequence[str], order: str, block: Column, value: str, name: str
+) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same ``per`` group with a lower ``order``.
 
     ``order`` is unique within a group, and null sorts last. ``block`` cuts its range into stretches: it must

@@ -29,13 +29,16 @@ def nearest_sets(
     coded = sets.select("*", F.posexplode(_codes(F.col("items"), orderings)).alias("ordering", "code"))
     blocked = _with_block(coded, block_size)
     block = ["ordering", "block"]
-    shares = blocked.where(~F.col("is_candidate")).groupBy(*block).agg(F.ceil(F.count("*") / probes_per_task).alias("shares"))
+    # A block with many probes is divided into shares, each of which meets all the block's candidates.
+    probes = blocked.where(~F.col("is_candidate"))
+    shares = probes.groupBy(*block).agg(F.ceil(F.count("*") / probes_per_task).alias("shares"))
     own_share = F.array(F.pmod(F.xxhash64("id", "block"), "shares"))
     every_share = F.sequence(F.lit(0), F.col("shares") - 1)
     best = F.min(F.struct(-F.col("similarity"), "match_id"))
     return (
         blocked.join(shares, block)
-        .select(*block, "id", "items", "is_candidate", F.explode(F.when(F.col("is_candidate"), every_share).otherwise(own_share)).alias("share"))
+        .withColumn("share", F.explode(F.when(F.col("is_candidate"), every_share).otherwise(own_share)))
+        .select(*block, "share", "id", "items", "is_candidate")
         .groupBy(*block, "share")
         .applyInArrow(_block_matcher(), "id bigint, match_id bigint, similarity double")
         .where(F.col("similarity") > 0)

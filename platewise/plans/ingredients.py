@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.plans.binding import bind
-from platewise.reports import ingredients
+from platewise.reports import ingredients, tickets
 
 
 def standard_ingredients(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -23,13 +23,13 @@ def most_common_exclusion(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def order_item_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """A readable label for every ordered pizza, naming its exclusions and extras."""
-    return bind(ingredients.order_item_labels, spark, input_dir, "order_lines", "pizza_names", "pizza_toppings")
+    return bind(tickets.order_item_labels, spark, input_dir, "order_lines", "pizza_names", "pizza_toppings")
 
 
 def order_ingredient_lists(spark: SparkSession, input_dir: str) -> DataFrame:
     """The kitchen's alphabetical ingredient list for every ordered pizza."""
     tables = ("order_lines", "pizza_recipes", "pizza_names", "pizza_toppings")
-    return bind(ingredients.order_ingredient_lists, spark, input_dir, *tables)
+    return bind(tickets.order_ingredient_lists, spark, input_dir, *tables)
 
 
 def ingredient_usage(spark: SparkSession, input_dir: str) -> DataFrame:

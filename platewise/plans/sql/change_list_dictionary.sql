@@ -4,7 +4,7 @@ WITH uses AS (
     FROM (UNPIVOT order_lines ON exclusions, extras INTO NAME role VALUE id_list)
     GROUP BY ALL
 ), parsed AS (
-    SELECT id_list, [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(id_list, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS ids
+    SELECT id_list, [p::BIGINT FOR p IN split(coalesce(id_list, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS ids
     FROM uses
 ), decoded AS (
     SELECT id_list, string_agg(topping_name, ', ' ORDER BY place) AS topping_names

@@ -1,8 +1,8 @@
 WITH parsed AS (
     SELECT order_time::DATE AS order_date,
-        [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(toppings, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS base,
-        [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(extras, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS plus,
-        [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(exclusions, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS minus
+        [p::BIGINT FOR p IN split(coalesce(toppings, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS base,
+        [p::BIGINT FOR p IN split(coalesce(extras, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS plus,
+        [p::BIGINT FOR p IN split(coalesce(exclusions, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS minus
     FROM order_lines SEMI JOIN (FROM deliveries WHERE cancellation IS NULL) USING (order_id)
     JOIN pizza_recipes USING (pizza_id) WHERE order_time IS NOT NULL
 ), moves AS (

@@ -1,5 +1,5 @@
 WITH parsed AS (
-    SELECT [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(exclusions, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS ids
+    SELECT [p::BIGINT FOR p IN split(coalesce(exclusions, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS ids
     FROM order_lines
 ), counted AS (
     SELECT topping_name, count(*) AS mentions

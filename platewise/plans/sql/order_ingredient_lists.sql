@@ -2,9 +2,9 @@ WITH numbered AS MATERIALIZED (
     SELECT *, row_number() OVER () AS line FROM order_lines
 ), parsed AS (
     SELECT line,
-        [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(toppings, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS base,
-        [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(extras, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS plus,
-        [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(exclusions, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS minus
+        [p::BIGINT FOR p IN split(coalesce(toppings, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS base,
+        [p::BIGINT FOR p IN split(coalesce(extras, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS plus,
+        [p::BIGINT FOR p IN split(coalesce(exclusions, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS minus
     FROM numbered JOIN pizza_recipes USING (pizza_id)
 ), amounts AS (
     SELECT line, topping_id, topping_name, len([id FOR id IN base IF id = topping_id]) AS standard,

@@ -1,5 +1,5 @@
 WITH parsed AS (
-    SELECT id_list, [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(id_list, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS ids
+    SELECT id_list, [p::BIGINT FOR p IN split(coalesce(id_list, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS ids
     FROM (SELECT DISTINCT unnest([exclusions, extras]) AS id_list FROM order_lines)
 ), decoded AS (
     SELECT id_list, string_agg(topping_name, ', ' ORDER BY place) AS words

@@ -11,7 +11,7 @@ SELECT
         ELSE if(pizza_name IS NULL, 'month', 'month_pizza') END AS grain,
     order_month, pizza_name, count(DISTINCT order_id) AS order_count, count(*) AS pizzas,
     coalesce(sum(price), 0)::DOUBLE AS pizza_revenue,
-    sum(len([p FOR p IN string_split(coalesce(extras, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *']))::DOUBLE AS extras_revenue
+    sum(len([p FOR p IN split(coalesce(extras, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *']))::DOUBLE AS extras_revenue
 FROM sold
 GROUP BY CUBE (order_month, pizza_name)
 HAVING count(*) > 0

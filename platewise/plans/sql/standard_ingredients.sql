@@ -1,6 +1,6 @@
 WITH parsed AS (
     SELECT pizza_id,
-        [trim(p, ' ')::BIGINT FOR p IN string_split(coalesce(toppings, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS ids
+        [p::BIGINT FOR p IN split(coalesce(toppings, ''), ',') IF p SIMILAR TO ' *[0-9]{1,18} *'] AS ids
     FROM pizza_recipes
 ), items AS (
     SELECT pizza_id, unnest(ids) AS topping_id, generate_subscripts(ids, 1) AS place FROM parsed

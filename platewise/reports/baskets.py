@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.id_lists import format_ids
+from platewise.functions.nulls import all_present
 from platewise.operators.cooccurrence import cooccurrence_counts
 from platewise.sources.folders import materialize
 
@@ -15,7 +16,7 @@ from platewise.sources.folders import materialize
 def baskets(purchases: DataFrame) -> DataFrame:
     """One row per basket with its different ``products``, which are at most the product range, however many units."""
     return (
-        purchases.dropna(subset=["customer_id", "order_date", "product_id"])
+        purchases.where(all_present("customer_id", "order_date", "product_id"))
         .groupBy("customer_id", "order_date")
         .agg(F.collect_set("product_id").alias("products"))
         .select("products")

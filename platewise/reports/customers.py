@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.clock import month_start
-from platewise.functions.numbers import or_zero, sum_or_zero
+from platewise.functions.nulls import all_present
+from platewise.functions.numbers import from_hundredths, or_zero, sum_or_zero
 from platewise.operators.running import with_total_before
-from platewise.reports.loyalty import daily_spend
+from platewise.reports.loyalty import daily_spend, priced_sales
 from platewise.rules import STANDARD_POINTS, PointsScheme, is_member_sale
 from platewise.sources.folders import materialize
 
@@ -17,7 +18,7 @@ def customer_loyalty_profile(
     """One row per known buyer or member, with visits, spend, points and the favourite menu product."""
     known = purchases.where(F.isnotnull("customer_id"))
     totals = (
-        daily_spend(known.join(menu, "product_id", "left"), scheme.rate(scheme.is_bonus_product()))
+        daily_spend(priced_sales(known, menu), scheme.rate(scheme.is_bonus_product()))
         .join(members, "customer_id", "full")
         .groupBy("customer_id", "join_date")
         .agg(
@@ -26,8 +27,8 @@ def customer_loyalty_profile(
             F.count("order_date").alias("visit_days"),
             F.min("order_date").alias("first_visit"),
             F.max("order_date").alias("last_visit"),
-            sum_or_zero("spend").alias("total_amount"),
-            sum_or_zero("product_points").alias("total_point"),
+            from_hundredths(sum_or_zero("cents")).alias("total_amount"),
+            from_hundredths(sum_or_zero("point_hundredths")).alias("total_point"),
         )
     )
     favourites = (
@@ -46,13 +47,13 @@ def membership_uplift(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     before, after = offset.between(-days, -1), offset.between(1, days)
     per_member = (
         members.where(F.isnotnull("join_date"))
-        .join(daily_spend(purchases.join(menu, "product_id", "left")), "customer_id", "left")
+        .join(daily_spend(priced_sales(purchases, menu)), "customer_id", "left")
         .groupBy("customer_id", "join_date")
         .agg(
             F.count_if(before).alias("visits_before"),
             F.count_if(after).alias("visits_after"),
-            F.sum(F.when(before, F.col("spend"))).alias("spend_before"),
-            F.sum(F.when(after, F.col("spend"))).alias("spend_after"),
+            from_hundredths(F.sum(F.when(before, F.col("cents")))).alias("spend_before"),
+            from_hundredths(F.sum(F.when(after, F.col("cents")))).alias("spend_after"),
         )
     )
     measures = ("visits_before", "visits_after", "spend_before", "spend_after")
@@ -66,7 +67,7 @@ def membership_uplift(purchases: DataFrame, menu: DataFrame, members: DataFrame,
 def cohort_retention(purchases: DataFrame) -> DataFrame:
     """The share of each month's new customers who bought again in each later month."""
     active_months = (
-        purchases.dropna(subset=["customer_id", "order_date"])
+        purchases.where(all_present("customer_id", "order_date"))
         .select("customer_id", month_start("order_date").alias("month"))
         .distinct()
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -87,14 +88,14 @@ def customer_value_scores(purchases: DataFrame, menu: DataFrame, grades: int = 5
     Equal values get equal scores. No customer is ranked individually: the few values at which a score steps up
     are found from a histogram, and every customer is compared with those.
     """
-    sales = purchases.dropna(subset=["customer_id", "order_date"]).join(menu, "product_id", "left")
+    sales = priced_sales(purchases.where(all_present("customer_id", "order_date")), menu)
     customers = materialize(
         daily_spend(sales)
         .groupBy("customer_id")
         .agg(
             F.unix_date(F.max("order_date")).alias("last_day"),
             F.count("*").alias("visit_days"),
-            sum_or_zero("spend").alias("spend"),
+            from_hundredths(sum_or_zero("cents")).alias("spend"),
         )
     )
     scored = {"recency_score": "last_day", "frequency_score": "visit_days", "spend_score": "spend"}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.clock import minutes_between, seconds_between
+from platewise.functions.nulls import all_present
 from platewise.functions.numbers import percentage, rounded_mean, rounded_ratio, varies
 from platewise.operators.joins import salted_join
 from platewise.operators.running import with_time_rank
@@ -92,9 +93,8 @@ def delivery_speed(deliveries: DataFrame) -> DataFrame:
 
 def runner_speed_trend(deliveries: DataFrame) -> DataFrame:
     """Each runner's mean speed, and the km/h gained per trip by a least-squares line through their trips."""
-    trips = deliveries.where(is_delivered() & (F.col("duration") > 0)).dropna(
-        subset=["runner_id", "pickup_time", "distance"]
-    )
+    measured = all_present("runner_id", "pickup_time", "distance") & (F.col("duration") > 0)
+    trips = deliveries.where(is_delivered() & measured)
     speeds = trips.withColumn("speed", (F.col("distance") * 60).cast("double") / F.col("duration"))
     return (
         with_time_rank(speeds, "runner_id", "pickup_time", "number")
@@ -125,7 +125,8 @@ def runner_cancellations(deliveries: DataFrame, below: float = 100) -> DataFrame
 def _delivered_orders(lines: DataFrame, deliveries: DataFrame, by: str) -> DataFrame:
     """Each delivered order with its delivery and its ``size``, once for every value of ``by`` among its lines."""
     orders = lines.groupBy("order_id", by).agg(F.count("pizza_id").alias("size"))
-    return salted_join(orders, deliveries.where(is_delivered()), ["order_id"], find_hot=lambda: hot_keys(lines, "order_id"))
+    delivered = deliveries.where(is_delivered())
+    return salted_join(orders, delivered, ["order_id"], find_hot=lambda: hot_keys(lines, "order_id"))
 
 
 def _sizes_and_waits(lines: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.clock import month_start, seconds_between
 from platewise.functions.id_lists import id_set_text
+from platewise.functions.nulls import all_present
 from platewise.rules import is_changed, is_delivered
 
 PICKUP_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -13,7 +14,7 @@ PICKUP_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 def daily_customer_sketches(lines: DataFrame, precision_bits: int = 14) -> DataFrame:
     """One HyperLogLog sketch of each day's customers. At 14 bits it takes 16 KB at most and errs by about 0.8%."""
     return (
-        lines.where(F.isnotnull("customer_id") & F.isnotnull("order_time"))
+        lines.where(all_present("customer_id", "order_time"))
         .groupBy(F.to_date("order_time").alias("day"))
         .agg(F.hll_sketch_agg("customer_id", precision_bits).alias("sketch"))
     )

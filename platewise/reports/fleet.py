@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.clock import DAYS_PER_WEEK, add_minutes, date_spine, period_start
+from platewise.functions.nulls import all_present
 from platewise.functions.numbers import or_zero
 from platewise.operators.joins import range_join
 from platewise.reports.ratings import rating_totals
@@ -154,4 +155,4 @@ def peak_concurrent_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def _is_payable() -> Column:
-    return F.isnotnull("runner_id") & F.isnotnull("pickup_time") & F.isnotnull("distance")
+    return all_present("runner_id", "pickup_time", "distance")

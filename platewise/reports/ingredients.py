@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from platewise.functions.clock import DAYS_PER_WEEK, date_spine
 from platewise.functions.id_lists import SEPARATOR, join_names, parse_ids
 from platewise.functions.numbers import or_zero, sum_or_zero
-from platewise.operators.lookups import inline_if_short, with_toppings
+from platewise.operators.lookups import with_toppings
 from platewise.reports.orders import delivered_lines
 from platewise.rules import is_changed
 from platewise.sources.folders import materialize
 
-LINE_COLUMNS = ("order_id", "customer_id", "pizza_id", "order_time", "exclusions", "extras")
 VARIANT_COLUMNS = ("pizza_id", "exclusions", "extras")
 
 
@@ -43,42 +42,6 @@ def most_common_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     return _most_common(lines, toppings, "exclusions", "most_common_exclusion")
 
 
-def order_item_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """A label for every ordered pizza that has a name: ``Garden - Exclude Olive, Basil - Extra Corn``."""
-
-    def section(heading: str, decoded: str) -> Column:
-        return F.concat(F.lit(f"{heading} "), join_names(F.col(decoded)["name"]))
-
-    label = F.concat_ws(" - ", "pizza_name", section("Exclude", "left_off"), section("Extra", "added"))
-    decoded = with_toppings(lines, toppings, {"left_off": "exclusions", "added": "extras"})
-    return decoded.join(names, "pizza_id").select(*LINE_COLUMNS, label.alias("order_item"))
-
-
-def order_ingredient_lists(lines: DataFrame, recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """The kitchen's alphabetical list for every ordered pizza with a name and a recipe: ``Garden: Basil, 2xOlive``.
-
-    An extra adds one portion and an exclusion removes one, however often it is listed. A line without changes,
-    or one that leaves nothing on the pizza, gets the plain recipe, in which a doubled topping is written twice.
-    """
-    pizzas = (
-        with_toppings(recipes, toppings, {"recipe": "toppings"})
-        .where(F.size("recipe") > 0)
-        .join(names, "pizza_id")
-        .select(
-            "pizza_id",
-            "pizza_name",
-            F.col("recipe.id").alias("recipe_ids"),
-            _portions(F.col("recipe"), F.col("recipe.id")).alias("standard"),
-            join_names(F.sort_array("recipe")["name"]).alias("plain"),
-        )
-    )
-    decoded = with_toppings(lines, toppings, {"added": "extras"}).withColumn("left_off", parse_ids("exclusions"))
-    items = F.when(is_changed(), _changed_items())
-    with_items = decoded.join(inline_if_short(pizzas), "pizza_id").withColumn("items", items)
-    listed = F.when(F.exists("items", F.isnotnull), F.array_join("items", SEPARATOR)).otherwise(F.col("plain"))
-    return with_items.select(*LINE_COLUMNS, F.concat("pizza_name", F.lit(": "), listed).alias("ingredient_list"))
-
-
 def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """The portions of each topping used in delivered pizzas, most used first. See ``topping_quantities``."""
     variants = delivered_lines(lines, deliveries).groupBy(*VARIANT_COLUMNS).agg(F.count("*").alias("pizzas"))
@@ -119,7 +82,7 @@ def topping_quantities(variants: DataFrame, recipes: DataFrame, by: Sequence[str
     moves = (
         variants.join(recipes, "pizza_id")
         .withColumn("added", F.concat(parse_ids("toppings"), parse_ids("extras")))
-        .select(*by, "pizzas", F.size("added").alias("additions"), F.concat("added", parse_ids("exclusions")).alias("ids"))
+        .withColumns({"additions": F.size("added"), "ids": F.concat("added", parse_ids("exclusions"))})
         .select(*by, "pizzas", "additions", F.posexplode("ids").alias("place", "topping_id"))
     )
     portions = F.when(F.col("place") < F.col("additions"), F.col("pizzas")).otherwise(-F.col("pizzas"))
@@ -232,25 +195,3 @@ def _most_common(lines: DataFrame, toppings: DataFrame, id_list: str, name: str)
         .agg(F.sum("count").alias("mentions"))
     )
     return mentions.agg(F.min(F.struct(-F.col("mentions"), "topping_name"))["topping_name"].alias(name))
-
-
-def _portions(toppings: Column, recipe_ids: Column) -> Column:
-    """The different toppings in alphabetical order, each with its number of ``portions`` in the recipe."""
-
-    def counted(topping: Column) -> Column:
-        return topping.withField("portions", F.size(recipe_ids) - F.size(F.array_remove(recipe_ids, topping["id"])))
-
-    return F.sort_array(F.transform(F.array_distinct(toppings), counted))
-
-
-def _changed_items() -> Column:
-    """The ``standard`` and the ``added`` toppings in alphabetical order, as written; null where none remains."""
-
-    def written(topping: Column) -> Column:
-        added, left_off = (F.array_contains(ids, topping["id"]).cast("int") for ids in ("added.id", "left_off"))
-        quantity = topping["portions"] + added - left_off
-        multiple = F.concat(quantity.cast("string"), F.lit("x"), topping["name"])
-        return F.when(quantity == 1, topping["name"]).when(quantity > 1, multiple)
-
-    new = F.filter("added", lambda topping: ~F.array_contains("recipe_ids", topping["id"]))
-    return F.transform(F.sort_array(F.concat("standard", _portions(new, F.col("recipe_ids")))), written)

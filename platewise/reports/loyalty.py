@@ -8,15 +8,17 @@ step that brings a customer's rows together.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.numbers import or_zero
-from platewise.operators.joins import asof_join, salted_join
+from platewise.functions.nulls import all_present
+from platewise.functions.numbers import from_hundredths, or_zero, to_hundredths
+from platewise.operators.joins import asof_join, join_null_safe, salted_join
 from platewise.operators.ranking import top_with_ties
 from platewise.rules import STANDARD_POINTS, PointsScheme, is_member_sale
 
 
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """What each customer has spent on menu products. Anonymous purchases form one group."""
-    return purchases.join(menu, "product_id").groupBy("customer_id").agg(F.sum("price").alias("total_amount"))
+    sales = priced_sales(purchases, menu, "inner")
+    return sales.groupBy("customer_id").agg(from_hundredths(F.sum("cents")).alias("total_amount"))
 
 
 def customer_visit_days(purchases: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def best_selling_product(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """The most bought products, ties kept. Products off the menu compete too, but are not shown if they lead."""
     counts = purchases.groupBy("product_id").agg(F.count("*").alias("sales_count"))
-    return top_with_ties(counts, "sales_count").join(menu, "product_id").select("product_name", "sales_count")
+    # A plain join would filter null ids out of the counts, and Spark would count again to find the maximum.
+    named = join_null_safe(top_with_ties(counts, "sales_count"), menu, ["product_id"])
+    return named.select("product_name", "sales_count")
 
 
 def customer_favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -77,20 +81,19 @@ def last_purchase_before_joining(
 def pre_membership_spend(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """The menu units and money that each member spent before the day they joined, biggest spenders first."""
     return (
-        daily_spend(purchases.join(menu, "product_id"))
+        daily_spend(priced_sales(purchases, menu, "inner"))
         .join(members, "customer_id")
         .where(F.col("order_date") < F.col("join_date"))
         .groupBy("customer_id")
-        .agg(F.sum("units").alias("item_count"), F.sum("spend").alias("amount_spent"))
+        .agg(F.sum("units").alias("item_count"), from_hundredths(F.sum("cents")).alias("amount_spent"))
         .orderBy(F.desc_nulls_first("amount_spent"), "customer_id")
     )
 
 
 def loyalty_points(purchases: DataFrame, menu: DataFrame, scheme: PointsScheme = STANDARD_POINTS) -> DataFrame:
     """The points of every customer, member or not; null for one who bought nothing with a price."""
-    unit_points = menu.select("product_id", (F.col("price") * scheme.rate(scheme.is_bonus_product())).alias("points"))
-    sales = purchases.join(unit_points, "product_id", "left")
-    return sales.groupBy("customer_id").agg(F.sum("points").alias("total_point"))
+    points = F.sum(F.col("cents") * scheme.rate(scheme.is_bonus_product()))
+    return priced_sales(purchases, menu).groupBy("customer_id").agg(from_hundredths(points).alias("total_point"))
 
 
 def promotion_points(
@@ -106,12 +109,12 @@ def promotion_points(
     The promoted product, and everything in a member's welcome period, earns the bonus rate. Purchases made
     before joining earn points too.
     """
-    sales = purchases.where(F.month("order_date") < before_month).join(menu, "product_id", "left")
+    sales = priced_sales(purchases.where(F.month("order_date") < before_month), menu)
     return (
         daily_spend(sales, scheme.rate(F.col("product_id") == bonus_product_id))
         .join(members, "customer_id")
         .groupBy("customer_id")
-        .agg(F.sum(_day_points(scheme)).alias("jan_point"))
+        .agg(from_hundredths(F.sum(_day_points(scheme))).alias("jan_point"))
     )
 
 
@@ -119,19 +122,24 @@ def points_ledger(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, scheme: PointsScheme = STANDARD_POINTS
 ) -> DataFrame:
     """Each customer's statement: the points earned on every visit day, welcome bonus included, and the balance."""
-    days = daily_points(purchases.dropna(subset=["customer_id", "order_date"]), menu, members, scheme)
-    balance = F.sum("points_earned").over(Window.partitionBy("customer_id").orderBy("order_date"))
-    return days.select("customer_id", "order_date", "points_earned", balance.alias("balance"))
+    days = daily_points(purchases.where(all_present("customer_id", "order_date")), menu, members, scheme)
+    balance = F.sum("point_hundredths").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    return days.select(
+        "customer_id",
+        "order_date",
+        from_hundredths(F.col("point_hundredths")).alias("points_earned"),
+        from_hundredths(balance).alias("balance"),
+    )
 
 
 def daily_points(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, scheme: PointsScheme = STANDARD_POINTS
 ) -> DataFrame:
-    """The ``units`` and ``points_earned`` of each customer and day, welcome bonus included."""
+    """The ``units`` and ``point_hundredths`` of each customer and day, welcome bonus included."""
     return (
-        daily_spend(purchases.join(menu, "product_id", "left"), scheme.rate(scheme.is_bonus_product()))
+        daily_spend(priced_sales(purchases, menu), scheme.rate(scheme.is_bonus_product()))
         .join(members, "customer_id", "left")
-        .select("customer_id", "order_date", "units", or_zero(_day_points(scheme)).alias("points_earned"))
+        .select("customer_id", "order_date", "units", or_zero(_day_points(scheme)).alias("point_hundredths"))
     )
 
 
@@ -156,19 +164,25 @@ def member_purchase_ranking(purchases: DataFrame, menu: DataFrame, members: Data
     return sales.select("customer_id", "order_date", "product_name", "price", member, "ranking")
 
 
+def priced_sales(purchases: DataFrame, menu: DataFrame, how: str = "left") -> DataFrame:
+    """Purchases with their ``product_name`` and their price in whole ``cents``."""
+    prices = menu.select("product_id", "product_name", to_hundredths(F.col("price")).alias("cents"))
+    return purchases.join(prices, "product_id", how)
+
+
 def daily_spend(sales: DataFrame, product_rate: Column | None = None) -> DataFrame:
-    """Reduce priced sales to ``units`` and ``spend`` per customer and day.
+    """Reduce ``priced_sales`` to ``units`` and ``cents`` per customer and day.
 
-    With a ``product_rate`` it also sums ``product_points``: what the day earns outside a welcome period.
+    With a ``product_rate`` it also sums ``point_hundredths``: what the day earns outside a welcome period.
     """
-    totals = [F.count("*").alias("units"), F.sum("price").alias("spend")]
+    totals = [F.count("*").alias("units"), F.sum("cents").alias("cents")]
     if product_rate is not None:
-        totals.append(F.sum(F.col("price") * product_rate).alias("product_points"))
+        totals.append(F.sum(F.col("cents") * product_rate).alias("point_hundredths"))
     return sales.groupBy("customer_id", "order_date").agg(*totals)
 
 
 def _day_points(scheme: PointsScheme) -> Column:
-    return F.when(scheme.in_welcome_period(), F.col("spend") * scheme.bonus_rate).otherwise(F.col("product_points"))
+    return F.when(scheme.in_welcome_period(), F.col("cents") * scheme.bonus_rate).otherwise(F.col("point_hundredths"))
 
 
 def _member_flag(is_member: Column) -> Column:

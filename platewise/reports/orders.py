@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.nulls import all_present
 from platewise.operators.joins import salted_join
 from platewise.rules import is_changed, is_delivered
 
@@ -77,7 +78,7 @@ def delivered_by_change_status(lines: DataFrame, deliveries: DataFrame) -> DataF
 
 def delivered_with_both_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The number of delivered pizzas that had both exclusions and extras."""
-    both = lines.where(F.isnotnull("exclusions") & F.isnotnull("extras"))
+    both = lines.where(all_present("exclusions", "extras"))
     return delivered_lines(both, deliveries).agg(F.count("*").alias("count_pizza_delivered_both_exclusions_and_extras"))
 
 

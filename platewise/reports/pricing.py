@@ -206,11 +206,17 @@ def revenue_rollup(
         .agg(F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in ("pizzas", "revenue", "extras")))
     )
     # In the order of the cube's grouping ids.
-    marks = {"month_pizza": F.lit(True), "month": F.col("in_month"), "pizza": F.col("in_pizza"), "total": F.col("in_total")}
+    marks = {
+        "month_pizza": F.lit(True),
+        "month": F.col("in_month"),
+        "pizza": F.col("in_pizza"),
+        "total": F.col("in_total"),
+    }
+    order_counts = F.array(*(F.sum(F.when(mark, F.col("orders"))) for mark in marks.values()))
     grouping = F.grouping_id().cast("int")
     totals = cells.cube("order_month", "pizza_name").agg(
         F.get(F.lit(list(marks)), grouping).alias("grain"),
-        F.get(F.array(*(F.sum(F.when(mark, F.col("orders"))) for mark in marks.values())), grouping).alias("order_count"),
+        F.get(order_counts, grouping).alias("order_count"),
         F.sum("pizzas").alias("pizzas"),
         sum_or_zero("revenue").alias("pizza_revenue"),
         (F.sum("extras") * F.lit(tariff.extra_fee)).alias("extras_revenue"),

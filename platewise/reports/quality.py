@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.id_lists import is_tidy_list
+from platewise.functions.nulls import all_present
 from platewise.operators.joins import salted_join
 from platewise.rules import is_delivered
 
@@ -29,7 +30,7 @@ CHECK_NAMES = (
 def offending_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Purchases with a null column or a product that is not on the menu."""
     checks = {
-        "purchase_incomplete": _any_null("customer_id", "order_date", "product_id"),
+        "purchase_incomplete": ~all_present("customer_id", "order_date", "product_id"),
         "purchase_off_menu": F.isnotnull("product_id") & F.isnull("on_menu"),
     }
     flagged = purchases.join(_presence(menu, "product_id", "on_menu"), "product_id", "left")
@@ -64,7 +65,7 @@ def offending_deliveries(deliveries: DataFrame, lines: DataFrame, runners: DataF
     checks = {
         "delivery_without_lines": F.isnull("lines"),
         "delivery_unknown_runner": F.isnotnull("runner_id") & F.isnull("registered"),
-        "delivered_incomplete": is_delivered() & _any_null("pickup_time", "distance", "duration"),
+        "delivered_incomplete": is_delivered() & ~all_present("pickup_time", "distance", "duration"),
         "pickup_before_order": F.col("pickup_time") < F.col("earliest"),
     }
     flagged = salted_join(deliveries, _presence(runners, "runner_id", "registered"), ["runner_id"], "left")
@@ -107,10 +108,6 @@ def _presence(lookup: DataFrame, key: str, flag: str) -> DataFrame:
     return lookup.select(key, F.lit(True).alias(flag))
 
 
-def _any_null(*names: str) -> Column:
-    return reduce(or_, map(F.isnull, names))
-
-
 def _offenders(rows: DataFrame, columns: Sequence[str], checks: Mapping[str, Column]) -> DataFrame:
     failed = F.array(*(F.when(fails, name) for name, fails in checks.items()))
     offending = rows.where(reduce(or_, checks.values()))

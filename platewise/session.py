@@ -16,7 +16,9 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "platewise", local_cores: int | None = None, local_memory: str = "8g") -> SparkSession:
+def build_session(
+    app_name: str = "platewise", local_cores: int | None = None, local_memory: str = "8g"
+) -> SparkSession:
     """Start a session on ``local_cores`` cores, or wherever ``spark-submit`` points when that is not given."""
     builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
     if local_cores is not None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.numbers import from_hundredths
 from platewise.operators.columns import published
 from platewise.reports.loyalty import daily_points
 from platewise.rules import STANDARD_POINTS, PointsScheme
@@ -28,9 +29,13 @@ def add_purchases(
     not do that, and would send all of a busy account's purchases to one task.
     """
     days = daily_points(purchases.where(F.isnotnull("customer_id")), menu, members, scheme)
+    per_customer = days.groupBy("customer_id").agg(
+        F.sum("units").alias("units"),
+        from_hundredths(F.sum("point_hundredths")).alias("balance"),
+        F.max("order_date").alias("last_visit"),
+    )
     with scratch_folder(balances.spark, "points") as scratch:
-        renamed = days.withColumnsRenamed({"points_earned": "balance", "order_date": "last_visit"})
-        earned = materialize(_totals(renamed), scratch, balances.spark)
+        earned = materialize(per_customer, scratch, balances.spark)
         before = balances.lookup(earned.select("customer_id"), version - 1)
         balances.merge(_totals(earned.unionByName(before)), ["customer_id"], version=version)
 

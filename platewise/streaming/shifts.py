@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.clock import add_minutes, epoch_minute
+from platewise.functions.nulls import all_present
 from platewise.functions.numbers import sum_or_zero
 from platewise.operators.columns import published
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
@@ -16,7 +17,9 @@ from platewise.streaming.runner import Flow, run_flows
 LONGEST_BREAK_MINUTES = 120
 
 SHIFT_KEY = ["runner_id", "first_pickup"]
-SHIFTS = "runner_id bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, pickups bigint, total_km decimal(18,1)"
+SHIFTS = (
+    "runner_id bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, pickups bigint, total_km decimal(18,1)"
+)
 
 
 def shift_pieces(deliveries: DataFrame, break_minutes: int = LONGEST_BREAK_MINUTES) -> DataFrame:
@@ -24,7 +27,7 @@ def shift_pieces(deliveries: DataFrame, break_minutes: int = LONGEST_BREAK_MINUT
 
     No break fits inside a slot, so its pickups share a shift. Even the busiest runner has a few pieces a day.
     """
-    pickups = deliveries.dropna(subset=["runner_id", "pickup_time"]).select(
+    pickups = deliveries.where(all_present("runner_id", "pickup_time")).select(
         "runner_id",
         F.col("pickup_time").alias("first_pickup"),
         F.col("pickup_time").alias("last_pickup"),

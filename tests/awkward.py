@@ -21,8 +21,14 @@ BAD_TIMES = [
     *["2021-02-29 10:00:00", "2021-03-14 24:00:00", "2021-03-14 23:59:60", "2021-13-01 00:00:00"],
     *["2021-03-14t02:30:00", "2021-03-14 02:30:00.5", "2021-03-14 02:30:00Z", "2021-03-14 02:30:00\n"],
 ]
-DISTANCES = ["6.4km", "7 KM", " 12.2 ", "0", "99999.9  km", "007", "7,5 km", "1.25", "1.", "-3", "km", "123456", "", "Null"]
-DURATIONS = ["16 minutes", "41min", "24", "1 Minute", " 0 MINS ", "99999", "0:35", "3 m", "2.5", "5 minutess", "nan", ""]
+DISTANCES = [
+    *["6.4km", "7 KM", " 12.2 ", "0", "99999.9  km", "007"],
+    *["7,5 km", "1.25", "1.", "-3", "km", "123456", "", "Null"],
+]
+DURATIONS = [
+    *["16 minutes", "41min", "24", "1 Minute", " 0 MINS ", "99999"],
+    *["0:35", "3 m", "2.5", "5 minutess", "nan", ""],
+]
 
 # The hour that New York skips in spring, the one it repeats in autumn, a month's end and a year's end.
 MOMENTS = [datetime(2021, 3, 14, 1), datetime(2021, 11, 7), datetime(2021, 1, 31, 22), datetime(2021, 12, 31, 22)]

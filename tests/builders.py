@@ -19,7 +19,8 @@ def arrow_table(table: str, rows: Sequence[tuple]) -> pa.Table:
     columns = []
     for place, column in enumerate(schema):
         values = [row[place] if place < len(row) else None for row in rows]
-        columns.append(pa.array([None if value is None else str(value) for value in values], pa.string()).cast(column.type))
+        texts = pa.array([None if value is None else str(value) for value in values], pa.string())
+        columns.append(texts.cast(column.type))
     return pa.table(columns, schema=schema)
 
 

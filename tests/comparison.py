@@ -27,7 +27,8 @@ def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Compare as bags of rows: exactly, but for floating-point noise."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda column: pa.types.is_floating(column.type))
     order = [(column.name, "ascending") for column in exact_first]

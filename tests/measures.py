@@ -30,7 +30,8 @@ def delivery_time_error_ratio(result: pd.DataFrame, input_dir: str) -> float:
     median = query(
         input_dir,
         """SELECT median(date_diff('second', placed, pickup_time) / 60 + duration)
-           FROM deliveries JOIN (SELECT order_id, min(order_time) AS placed FROM order_lines GROUP BY ALL) USING (order_id)
+           FROM deliveries
+           JOIN (SELECT order_id, min(order_time) AS placed FROM order_lines GROUP BY ALL) USING (order_id)
            WHERE cancellation IS NULL AND distance IS NOT NULL AND placed < '2022-01-01'""",
     ).iat[0, 0]
     return (result.actual_minutes - result.predicted_minutes).abs().sum() / (result.actual_minutes - median).abs().sum()
@@ -51,7 +52,8 @@ def forecast_error_ratio(result: pd.DataFrame, input_dir: str) -> float:
     """Summed absolute error over that of forecasting each pizza's daily mean of February."""
     february = query(
         input_dir,
-        "SELECT pizza_id, count(*) / 28 AS mean FROM order_lines WHERE strftime(order_time, '%Y-%m') = '2022-02' GROUP BY ALL",
+        """SELECT pizza_id, count(*) / 28 AS mean FROM order_lines
+           WHERE strftime(order_time, '%Y-%m') = '2022-02' GROUP BY ALL""",
     )
     baseline = result.pizza_id.map(february.set_index("pizza_id")["mean"]).fillna(0)
     return (result.actual_pizzas - result.forecast_pizzas).abs().sum() / (result.actual_pizzas - baseline).abs().sum()
@@ -66,7 +68,7 @@ def segment_spread_ratio(result: pd.DataFrame, input_dir: str) -> float:
 
 
 def recommendation_hit_ratio(result: pd.DataFrame, input_dir: str) -> float:
-    """Customers who later bought a suggestion, over those who bought one of their five most popular untried products."""
+    """Customers who later bought a suggestion, over those who bought one of the five most popular untried items."""
     on_menu = "product_id IN (SELECT product_id FROM menu)"
     tried = unit_counts(input_dir, f"{on_menu} AND order_date < '2022-01-01'") > 0
     later = query(input_dir, "SELECT DISTINCT customer_id, product_id FROM purchases WHERE order_date >= '2022-01-01'")

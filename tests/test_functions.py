@@ -53,7 +53,11 @@ def test_very_long_lists_do_not_overflow_the_patterns(apply):
             {"2021-03-14T02:30:00 ": datetime(2021, 3, 14, 2, 30), "2020-02-29 00:00:00": datetime(2020, 2, 29)},
             ["2021-02-29 00:00:00", "2021-01-01 24:00:00", "0000-01-01 00:00:00", "2021-01-01", "2021-01-01 1:00:00"],
         ),
-        (feed_text.feed_kilometres, {"6.4km": Decimal("6.4"), " 7  KM ": 7}, ["7,5 km", "1.25", "1e3", "3 miles", "km"]),
+        (
+            feed_text.feed_kilometres,
+            {"6.4km": Decimal("6.4"), " 7  KM ": 7},
+            ["7,5 km", "1.25", "1e3", "3 miles", "km"],
+        ),
         (feed_text.feed_minutes, {"16 minutes": 16, "41MIN": 41, "024": 24}, ["0:35", "2.5", "123456", "5 m"]),
         (feed_text.feed_id_list, {" 04 ,4,0": "4, 4, 0"}, ["4,", "4 5", "4, x", "null"]),
     ],
@@ -89,7 +93,8 @@ def test_a_spine_that_ends_before_it_starts_is_empty(spark):
 def test_ratios_round_halves_away_from_zero(spark, places):
     tops = [*range(-250, 251), 10**17 + 1, 4_999_999_999_999]
     bottoms = [-200, -8, -1, 0, 2, 3, 40, 200, 10**15]
-    pairs = spark.createDataFrame(pa.Table.from_pylist([{"n": n, "d": d} for n in tops for d in bottoms if n < 10**16 or d > 99]))
+    cases = [{"n": top, "d": bottom} for top in tops for bottom in bottoms if top < 10**16 or bottom > 99]
+    pairs = spark.createDataFrame(pa.Table.from_pylist(cases))
     for top, bottom, result in listed(pairs.select("n", "d", rounded_ratio(F.col("n"), F.col("d"), places))):
         if bottom == 0:
             assert result is None

@@ -97,7 +97,7 @@ def test_overlapping_feed_batches_in_any_order_give_the_same_tables(spark, awkwa
 
 
 def test_a_replayed_order_feed_adds_nothing_and_keeps_raw_text_in_quarantine(spark, tmp_path):
-    good, twin, bad = (1, SENT, 7, 1, 1, SENT, " 04,5"), (2, SENT, 7, 1, 1, SENT, " 04,5"), (3, SENT, 7, 1, 1, SENT, "4,")
+    good, twin, bad = ((id_, SENT, 7, 1, 1, SENT, text) for id_, text in [(1, " 04,5"), (2, " 04,5"), (3, "4,")])
     input_dir = write_tables(tmp_path / "in", order_feed=[good, good, twin, bad, bad], order_lines=[(5,), (5,)])
     for _ in range(2):
         statuses = feeds.order_feed_load(spark, input_dir, str(tmp_path)).select("message_id", "status")
@@ -112,7 +112,8 @@ def test_doubtful_delivery_messages_are_kept_for_review(spark, tmp_path):
     feed = [(1, SENT, None, 4, SENT, "2km"), (2, SENT, 7, 4, "null", "7,5 km")]
     input_dir, output_dir = write_tables(tmp_path / "in", delivery_feed=feed * 2, deliveries=[]), str(tmp_path)
     feeds.delivery_feed_clean(spark, input_dir, output_dir)
-    assert listed(read_stored(spark, output_dir, "unreadable_delivery_messages").select("raw.distance")) == [("7,5 km",)]
+    unreadable = read_stored(spark, output_dir, "unreadable_delivery_messages")
+    assert listed(unreadable.select("raw.distance")) == [("7,5 km",)]
     for _ in range(2):
         assert listed(feeds.delivery_upsert(spark, input_dir, output_dir).select("outcome")) == [("inserted",)]
     assert listed(read_stored(spark, output_dir, "quarantined_delivery_messages").select("message_id")) == [(1,)]
@@ -146,7 +147,8 @@ def test_screening_accepts_at_most_one_rating_per_order(spark, awkward_rows, awk
 def test_one_month_of_order_facts_is_a_folder_of_its_own(spark, awkward_dir, tmp_path):
     facts = marts.order_fact_table(spark, awkward_dir, str(tmp_path))
     (march,) = Path(tmp_path).glob("order_facts/*/order_month=2021-03-01")
-    assert bag(spark.read.parquet(str(march)).select("order_id")) == bag(facts.where(F.month("order_time") == 3).select("order_id"))
+    orders_of_march = facts.where(F.month("order_time") == 3).select("order_id")
+    assert bag(spark.read.parquet(str(march)).select("order_id")) == bag(orders_of_march)
 
 
 def test_every_delivered_trip_is_paid_once_or_set_aside(spark, awkward_rows, awkward_dir, tmp_path):

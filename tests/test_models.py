@@ -32,14 +32,16 @@ MODELS = [
     adjusted_runner_ratings,
 ]
 
-ORDERS = "deliveries LEFT JOIN (SELECT order_id, min(order_time) AS placed FROM order_lines GROUP BY ALL) USING (order_id)"
+ORDERS = """deliveries
+    LEFT JOIN (SELECT order_id, min(order_time) AS placed FROM order_lines GROUP BY ALL) USING (order_id)"""
 
 # For each model: the rows that it must score, with their true outcomes, and the range of its estimate. The lines
 # of an awkward order span under five hours, which is the longest that one can be held.
 SCORED_ROWS = {
     delivery_time_model: (
         f"""SELECT order_id, date_diff('second', placed, pickup_time) / 60 + duration AS actual_minutes FROM {ORDERS}
-            WHERE cancellation IS NULL AND distance IS NOT NULL AND actual_minutes IS NOT NULL AND year(placed) >= 2022""",
+            WHERE cancellation IS NULL AND distance IS NOT NULL AND actual_minutes IS NOT NULL
+                AND year(placed) >= 2022""",
         (0, 240 + 5 * 60),
     ),
     cancellation_risk_model: (
@@ -54,7 +56,8 @@ SCORED_ROWS = {
     ),
     customer_lapse_model: (
         """SELECT customer_id, NOT bool_or(order_date BETWEEN '2022-01-01' AND '2022-03-31') AS lapsed FROM purchases
-           WHERE customer_id IS NOT NULL GROUP BY ALL HAVING bool_or(order_date BETWEEN '2021-10-03' AND '2021-12-31')""",
+           WHERE customer_id IS NOT NULL
+           GROUP BY ALL HAVING bool_or(order_date BETWEEN '2021-10-03' AND '2021-12-31')""",
         (0, 1),
     ),
 }
@@ -165,7 +168,8 @@ def test_segments_are_tight_and_the_stored_centres_repeat_them(spark, small_dir,
     assert measures.segment_spread_ratio(rows, small_dir) <= 0.85
 
     tastes = taste_vectors(read_table(spark, small_dir, "purchases"))
-    assert bag(assign_segments(tastes, read_stored(spark, str(tmp_path), "taste_centres")).drop("distance")) == bag(result)
+    centres = read_stored(spark, str(tmp_path), "taste_centres")
+    assert bag(assign_segments(tastes, centres).drop("distance")) == bag(result)
 
 
 def test_proportional_customers_share_a_segment(spark, tmp_path):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators.cooccurrence import cooccurrence_counts
 from platewise.operators.joins import asof_join, range_join, salted_join, two_way_salted_join
-from platewise.operators.lookups import inline_if_short, with_toppings
+from platewise.operators.lookups import inline_if_short, reuse_for_common_values, with_toppings
 from platewise.operators.running import with_time_rank, with_total_before
 from platewise.operators.similarity import nearest_sets
 from platewise.operators.skew import hot_keys
@@ -107,6 +107,15 @@ def test_only_a_short_lookup_is_inlined(spark, awkward_dir, configure):
     assert inline_if_short(menu) is menu
 
 
+@pytest.mark.parametrize("most_common", [3, 1_000])
+def test_reusing_common_answers_loses_no_row(spark, awkward_dir, most_common):
+    def extend(rows):
+        return rows.where("extras IS DISTINCT FROM '1'").withColumn("size", F.length("extras"))
+
+    lines = read_table(spark, awkward_dir, "order_lines")
+    assert bag(reuse_for_common_values(lines, ["extras"], extend, most_common)) == bag(extend(lines))
+
+
 def test_cooccurrence_counts_equal_counting_every_pair(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     draw = random.Random(0)
@@ -118,7 +127,8 @@ def test_cooccurrence_counts_equal_counting_every_pair(spark, configure):
 
 def test_nearest_sets_come_close_to_brute_force_however_they_are_partitioned(spark):
     draw = random.Random(0)
-    sets = [[1, 2, 3, 4, 5] if id_ % 3 == 0 else draw.sample(range(id_ % 7 * 20, id_ % 7 * 20 + 30), 8) for id_ in range(3_000)]
+    tastes = [range(start, start + 30) for start in range(0, 140, 20)]
+    sets = [[1, 2, 3, 4, 5] if id_ % 3 == 0 else draw.sample(tastes[id_ % 7], 8) for id_ in range(3_000)]
     holds = np.array([np.isin(np.arange(150), items) for items in sets], dtype=float)
     shared = holds @ holds.T
     exact = shared / (np.add.outer(holds.sum(axis=1), holds.sum(axis=1)) - shared)

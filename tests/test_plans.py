@@ -24,8 +24,8 @@ SORTED_BY = {
     "rated_delivery_report": ["order_id"],
 }
 
-# Its one window without a partition sees a row per week.
-SINGLE_WINDOW_QUERIES = {"signup_week_calendar"}
+# These share the sign-up calendar, whose window has no partition but sees only a row per week.
+SINGLE_WINDOW_QUERIES = {"signup_week_calendar", "fleet_workload"}
 
 
 @pytest.fixture

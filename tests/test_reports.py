@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from platewise.reports import baskets, customers, delivery, fleet, ingredients, loyalty, orders, pricing
+from platewise.reports import baskets, customers, delivery, fleet, ingredients, loyalty, orders, pricing, tickets
 from platewise.reports.ratings import rated_delivery_report
 from platewise.rules import PointsScheme, Tariff
 from tests.builders import bag, listed, only_value
@@ -62,7 +62,8 @@ def test_the_welcome_week_is_days_zero_to_six(table, menu):
 def test_same_day_member_sales_tie_and_leave_a_gap(table, menu):
     purchases = table("purchases", *((1, f"2021-01-{day:02}", 4) for day in (9, 10, 10, 11)))
     ranked = loyalty.member_purchase_ranking(purchases, menu, table("members", (1, "2021-01-10")))
-    assert listed(ranked.orderBy("order_date").select("member", "ranking")) == [("N", None), ("Y", 1), ("Y", 1), ("Y", 3)]
+    by_date = ranked.orderBy("order_date").select("member", "ranking")
+    assert listed(by_date) == [("N", None), ("Y", 1), ("Y", 1), ("Y", 3)]
 
 
 def test_equal_customers_get_equal_scores(table, menu):
@@ -106,7 +107,9 @@ def test_speeds_round_exactly_and_trips_without_a_pickup_time_come_last(table):
     assert listed(speeds) == [(1, 1.01), (2, None)]
 
 
-@pytest.mark.parametrize(("trips", "rate", "listed_cancellations"), [(3, 66.67, 1), (19_999, 99.99, 1), (20_000, 100, 0)])
+@pytest.mark.parametrize(
+    ("trips", "rate", "listed_cancellations"), [(3, 66.67, 1), (19_999, 99.99, 1), (20_000, 100, 0)]
+)
 def test_cancellations_are_listed_by_the_rounded_rate(table, trips, rate, listed_cancellations):
     deliveries = table("deliveries", (0, 9, None, None, None, ""), *((order, 9) for order in range(1, trips)))
     assert listed(delivery.runner_success_rate(deliveries)) == [(9, rate)]
@@ -144,8 +147,8 @@ def test_trips_overlap_across_midnight_but_not_end_to_start(table):
 def test_one_pizza_through_label_kitchen_and_stock(table, garden, exclusions, extras, label, kitchen_list, used):
     recipes, names, toppings = garden
     lines = table("order_lines", (1, 1, 1, None, exclusions, extras))
-    assert ingredients.order_item_labels(lines, names, toppings).first().order_item == label
-    assert ingredients.order_ingredient_lists(lines, *garden).first().ingredient_list == f"Garden: {kitchen_list}"
+    assert tickets.order_item_labels(lines, names, toppings).first().order_item == label
+    assert tickets.order_ingredient_lists(lines, *garden).first().ingredient_list == f"Garden: {kitchen_list}"
     assert dict(listed(ingredients.ingredient_usage(lines, table("deliveries", (1,)), recipes, toppings))) == used
 
 

@@ -86,7 +86,8 @@ def test_merges_insert_replace_and_remove(spark, ratings, configure, tmp_path, c
     reopened = StoredTable(spark, str(tmp_path))
     assert bag(reopened.read()) == bag([(1, 3), (2, 4), (3, 1), (None, 2)])
     assert bag(reopened.read(2)) == bag([(2, 2), (3, 1), (4, 2), (None, 2)])
-    assert bag(reopened.lookup(ratings((1,), (3,), (3,), (None,)).select("order_id"))) == bag([(1, 3), (3, 1), (None, 2)])
+    keys = ratings((1,), (3,), (3,), (None,)).select("order_id")
+    assert bag(reopened.lookup(keys)) == bag([(1, 3), (3, 1), (None, 2)])
     assert reopened.lookup(ratings().select("order_id")).isEmpty()
     assert len(reopened.superseded_folders()) == (3 if compact_after == 2 else 0)
 

@@ -66,7 +66,8 @@ def test_a_late_pickup_merges_two_shifts(spark, tmp_path):
 def test_a_handover_removes_the_first_runner_and_an_older_message_changes_nothing(spark, tmp_path):
     def rates_after(message_id, hour, runner_id, cancellation):
         message = (message_id, datetime(2022, 4, 1, hour), 7, runner_id, None, None, None, cancellation)
-        return listed(stream_runner_success(spark, write_tables(tmp_path / "in", delivery_feed=[message]), str(tmp_path)))
+        input_dir = write_tables(tmp_path / "in", delivery_feed=[message])
+        return listed(stream_runner_success(spark, input_dir, str(tmp_path)))
 
     assert rates_after(1, 10, None, "rain") == [(None, 1, 1, 0.0)]
     assert rates_after(2, 12, 5, " NaN ") == [(5, 1, 0, 100.0)]
