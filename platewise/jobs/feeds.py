@@ -63,16 +63,16 @@ def order_feed_load(spark: SparkSession, input_dir: str, output_dir: str | None
     stored, quarantined = load_order_feed(feed, lines, output_dir or fresh_folder(spark, "order-feed"))
     columns = ["message_id", *lines.columns, "status"]
     messages = stored.withColumn("status", F.lit(LOADED)).select(columns).union(quarantined.select(columns))
-    return messages.join(feed, "message_id", "left_semi")
+    return messages.join(feed.select("message_id").distinct(), "message_id", "left_semi")
 
 
 def delivery_feed_clean(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the delivery feed as typed rows, and keep the raw text of messages with unreadable fields for review."""
+    """Store the delivery feed as typed rows, and set aside the raw text of messages with unreadable fields."""
     messages = delivery_messages(read_table(spark, input_dir, "delivery_feed"))
     output_dir = output_dir or fresh_folder(spark, "delivery-feed")
-    for_review = F.col("unreadable_fields") > 0
-    stored = store(messages.withColumn("raw", F.when(for_review, F.col("raw"))), output_dir, "delivery_messages")
-    store(stored.where(for_review), output_dir, "unreadable_delivery_messages")
+    is_doubtful = F.col("unreadable_fields") > 0
+    stored = store(messages.withColumn("raw", F.when(is_doubtful, F.col("raw"))), output_dir, "delivery_messages")
+    store(stored.where(is_doubtful), output_dir, "unreadable_delivery_messages")
     return published(stored.drop("raw"))
 
 

@@ -1,7 +1,7 @@
 """Joins that Spark has no single call for."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from typing import Literal
 
@@ -34,7 +34,8 @@ def salted_join(
     Rows whose first join column is hot are spread over all shuffle partitions, and only their lookup rows are
     copied to each. Where ``rows`` is costly to compute, ``find_hot`` can name the hot values from a cheaper source.
     """
-    hot = [] if fits_broadcast(lookup) else find_hot() if find_hot else hot_keys(rows, on[0])
+    find_hot = find_hot or partial(hot_keys, rows, on[0])
+    hot = [] if fits_broadcast(lookup) or fits_broadcast(rows) else find_hot()
     if not hot:
         return rows.join(lookup, list(on), how)
     is_hot, never = is_among(on[0], hot), F.lit(False)

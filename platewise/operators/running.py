@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import or_zero
-from platewise.operators.joins import join_null_safe
+from platewise.operators.joins import join_null_safe, salted_join
 from platewise.operators.skew import hot_keys, is_among
 
 
@@ -44,7 +44,10 @@ def with_time_rank(rows: DataFrame, key: str, time: str, name: str) -> DataFrame
     if not hot:
         return rows.withColumn(name, rank)
     is_hot = is_among(key, hot)
-    hot_rows = rows.where(is_hot)
-    instants = with_total_before(hot_rows.groupBy(key, time).count(), [key], time, F.to_date(time), "count", name)
-    ranks = instants.select(key, time, (F.col(name) + 1).alias(name))
-    return rows.where(~is_hot).withColumn(name, rank).unionByName(join_null_safe(hot_rows, ranks, [key, time]))
+    instants = rows.where(is_hot).groupBy(key, time).count()
+    counted = with_total_before(instants, [key], time, F.to_date(time), "count", name)
+    # A struct matches nulls too. Its hash comes first, so that a crowded instant can be found and salted in turn.
+    join_keys = {"_hash": F.xxhash64(key, time), "_instant": F.struct(key, time)}
+    ranks = counted.withColumns(join_keys).select(*join_keys, (F.col(name) + 1).alias(name))
+    ranked = salted_join(rows.where(is_hot).withColumns(join_keys), ranks, list(join_keys)).drop(*join_keys)
+    return rows.where(~is_hot).withColumn(name, rank).unionByName(ranked)

@@ -25,7 +25,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check lets it broadcast these rows, in which case a join shuffles nothing."""
+    """Whether Spark's own size check finds these rows small enough to broadcast."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -32,16 +32,29 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class OwnFolder:
+    """A new folder that this run has made, which is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._file_system, self._path = _locate(spark, location)
+        if self._file_system.exists(self._path):
+            raise FileExistsError(location)
+        self._file_system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._file_system.delete(self._path, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A fresh folder for intermediate tables, removed again when the block ends."""
-    folder = fresh_folder(spark, label)
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
+    location = fresh_folder(spark, label)
+    folder = OwnFolder(spark, location)
     try:
-        yield folder
+        yield location
     finally:
-        file_system.delete(path, True)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, folder: str | None = None, spark: SparkSession | None = None) -> DataFrame:

@@ -25,8 +25,9 @@ def stream_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     checked_path(spark, input_dir, table)
     # The file source accepts a folder or a pattern, but not a single file. A pattern of one name matches either.
     pattern = f"{input_dir}/{{{table}}}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES.value(spark))
-    return reader.parquet(pattern)
+    # By default Spark ignores a new file whose timestamp is a week behind the newest one.
+    options = {"maxBytesPerTrigger": STREAM_BATCH_BYTES.value(spark), "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
 
 
 def checked_path(spark: SparkSession, input_dir: str, table: str) -> str:

@@ -8,10 +8,12 @@ latest snapshot plus the change sets that follow it::
         0000000001-<attempt>-snapshot/
         0000000002-<attempt>-changes/
 
-A write costs only the rows it changes, and a stopped write leaves the table as it was. Nothing is deleted;
+A write costs only the rows it changes, and a stopped write leaves the table as it was. A long-running writer
+clears away its own folders once they are two compactions old. Those of other runs are never deleted;
 ``superseded_folders`` lists what a retention policy may remove. A table has one writer at a time.
 """
 
+import re
 import time
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -23,10 +25,11 @@ from pyspark.sql.types import StructType
 from platewise.operators.joins import join_null_safe
 from platewise.operators.ranking import latest_per_key
 from platewise.settings import COMPACT_AFTER_CHANGES
-from platewise.sources.folders import children_holding
+from platewise.sources.folders import OwnFolder, children_holding
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_FOLDER_NAME = re.compile(rf"(?P<version>\d+)-\d+-(?P<kind>{_SNAPSHOT}|{_CHANGES})")
 
 # Extra columns of a merged change set. The second carries the table's key in its metadata, for readers.
 _VERSION = "_version"
@@ -47,13 +50,14 @@ class StoredTable:
         self.path = path
         self._schema = schema
         self._folder_schemas: dict[str, StructType] = {}
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def version(self) -> int:
         """The number of the last finished write, or 0."""
         return max((write.version for write in self._writes()), default=0)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest. Later writes do not affect the returned frame."""
+        """The rows as of ``version``, by default the latest. Later writes do not show in the returned frame."""
         writes = self._live_writes(version)
         if not writes:
             if self._schema is None:
@@ -82,7 +86,8 @@ class StoredTable:
         (key,) = keys.columns
         lowest, highest, has_null = keys.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
         in_range = F.col(key).between(F.lit(lowest), F.lit(highest))
-        return join_null_safe(rows.where(in_range | F.isnull(key) if has_null else in_range), keys, [key], "left_semi")
+        nearby = rows.where(in_range | F.isnull(key) if has_null else in_range)
+        return join_null_safe(nearby, keys.distinct(), [key], "left_semi")
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -121,12 +126,17 @@ class StoredTable:
         self._write(changes, version, _CHANGES)
         if len(earlier) >= COMPACT_AFTER_CHANGES.value(self.spark):
             self._write(self.read(version), version, _SNAPSHOT)
+            # The folders just compacted stay for now, because a reader or a replay may still be using them.
+            for folder in [folder for folder in self._own_folders if folder < earlier[0].folder]:
+                self._own_folders.pop(folder).remove()
+                self._folder_schemas.pop(folder, None)
 
     def _write(self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()) -> _Write:
         if version < self.version():
             raise ValueError(f"Version {version} of {self.path} cannot be written, because later ones build on it")
         folder = f"{self.path}/{version:010d}-{time.time_ns()}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        self._own_folders[folder] = OwnFolder(self.spark, folder)
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(partition_by) or None)
         self._folder_schemas[folder] = rows.schema
         return _Write(version, kind, folder)
@@ -140,11 +150,8 @@ class StoredTable:
 
     def _writes(self) -> list[_Write]:
         """Every finished write, oldest first."""
-        writes = []
-        for name in children_holding(self.spark, self.path, "_SUCCESS"):
-            version, _, kind = name.split("-")
-            writes.append(_Write(int(version), kind, f"{self.path}/{name}"))
-        return writes
+        names = filter(None, map(_FOLDER_NAME.fullmatch, children_holding(self.spark, self.path, "_SUCCESS")))
+        return [_Write(int(name["version"]), name["kind"], f"{self.path}/{name[0]}") for name in names]
 
     def _live_writes(self, version: int | None = None) -> list[_Write]:
         """The snapshot and change sets that make up a version, taking the last attempt at each."""

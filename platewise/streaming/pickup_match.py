@@ -46,7 +46,7 @@ def apply_events(pickups: StoredTable, matches: StoredTable, events: DataFrame,
     with scratch_folder(matches.spark, "pickup-match") as scratch:
         reduced = events.groupBy("order_id", "pickup_time").agg(F.min("order_time").alias("order_time"))
         news = materialize(reduced, scratch, matches.spark)
-        touched = news.select("order_id").distinct()
+        touched = news.select("order_id")
         old_pickups = pickups.lookup(touched, version - 1)
         new_pickups = news.select(old_pickups.columns).dropna().join(old_pickups, old_pickups.columns, "left_anti")
         old_orders = matches.lookup(touched, version - 1).select("order_id", "order_time")

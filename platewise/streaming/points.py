@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numbers import from_hundredths
 from platewise.operators.columns import published
+from platewise.operators.skew import fits_broadcast
 from platewise.reports.loyalty import daily_points
 from platewise.rules import STANDARD_POINTS, PointsScheme
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
@@ -28,7 +29,9 @@ def add_purchases(
     The batch is reduced to one row per customer and day before it meets ``members``. A stream-to-table join could
     not do that, and would send all of a busy account's purchases to one task.
     """
-    days = daily_points(purchases.where(F.isnotnull("customer_id")), menu, members, scheme)
+    known = purchases.where(F.isnotnull("customer_id"))
+    buying_members = members.join(known.select("customer_id").distinct(), "customer_id", "left_semi")
+    days = daily_points(known, menu, members if fits_broadcast(members) else buying_members, scheme)
     per_customer = days.groupBy("customer_id").agg(
         F.sum("units").alias("units"),
         from_hundredths(F.sum("point_hundredths")).alias("balance"),

@@ -28,7 +28,7 @@ def apply_states(states: StoredTable, rates: StoredTable, messages: DataFrame, v
         stored = states.lookup(messages.select("order_id"), version - 1)
         changes = materialize(newer_states(messages, stored), scratch, states.spark)
         moves = _tally(changes, 1).union(_tally(changes.where(F.isnotnull("old")).select("old.*"), -1))
-        before = rates.lookup(moves.select("runner_id").distinct(), version - 1).select(moves.columns)
+        before = rates.lookup(moves.select("runner_id"), version - 1).select(moves.columns)
         delivered = F.col("order_count") - F.col("cancelled")
         after = (
             moves.union(before)

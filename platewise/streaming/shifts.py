@@ -57,6 +57,7 @@ def add_deliveries(
         )
         reopened = (
             shifts.read(version - 1)
+            .where(F.col("last_pickup") >= reach.agg(F.min("reach_from")).scalar())
             .join(reach, "runner_id")
             .where((F.col("last_pickup") >= F.col("reach_from")) & (F.col("first_pickup") <= F.col("reach_to")))
             .select(pieces.columns)

@@ -108,7 +108,7 @@ def test_a_replayed_order_feed_adds_nothing_and_keeps_raw_text_in_quarantine(spa
     assert listed(quarantined.select("raw.exclusions", "status")) == [("4,", "bad_list")]
 
 
-def test_doubtful_delivery_messages_are_kept_for_review(spark, tmp_path):
+def test_doubtful_delivery_messages_are_set_aside(spark, tmp_path):
     feed = [(1, SENT, None, 4, SENT, "2km"), (2, SENT, 7, 4, "null", "7,5 km")]
     input_dir, output_dir = write_tables(tmp_path / "in", delivery_feed=feed * 2, deliveries=[]), str(tmp_path)
     feeds.delivery_feed_clean(spark, input_dir, output_dir)

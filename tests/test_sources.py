@@ -9,7 +9,7 @@ import pytest
 
 from platewise.settings import COMPACT_AFTER_CHANGES
 from platewise.sources.catalog import Namespace
-from platewise.sources.folders import materialize, scratch_folder, shared_root
+from platewise.sources.folders import OwnFolder, materialize, scratch_folder, shared_root
 from platewise.sources.inputs import read_table, stream_table
 from platewise.sources.schemas import SCHEMAS, SchemaError
 from platewise.sources.stored import StoredTable
@@ -92,6 +92,25 @@ def test_merges_insert_replace_and_remove(spark, ratings, configure, tmp_path, c
     assert len(reopened.superseded_folders()) == (3 if compact_after == 2 else 0)
 
 
+def test_a_long_running_writer_clears_only_its_own_old_folders(spark, ratings, configure, tmp_path):
+    configure(COMPACT_AFTER_CHANGES.key, 2)
+    StoredTable(spark, str(tmp_path)).replace(ratings((0, 5)))
+    spark.range(1).write.parquet(f"{tmp_path}/someone-elses")
+    earlier_folders = set(tmp_path.iterdir())
+    writer = StoredTable(spark, str(tmp_path))
+    for order in range(1, 9):
+        writer.append(ratings((order, 5)))
+    assert bag(writer.read()) == bag([(order, 5) for order in range(9)])
+    assert earlier_folders <= set(tmp_path.iterdir())
+    kept_versions = sorted(int(folder.name[:10]) for folder in set(tmp_path.iterdir()) - earlier_folders)
+    assert kept_versions == [7, 8, 9, 9]
+
+
+def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, str(tmp_path))
+
+
 def test_the_latest_version_can_be_written_again_but_no_earlier_one(spark, ratings, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     for version in (1, 2, 2):

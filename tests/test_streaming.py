@@ -1,5 +1,6 @@
 """Streams must reach the batch answer whatever the batching, the arrival order and the restarts."""
 
+import os
 import threading
 import time
 from datetime import datetime
@@ -63,6 +64,16 @@ def test_a_late_pickup_merges_two_shifts(spark, tmp_path):
     assert shifts_after((3, 9, ten, "2.0")) == bag([(9, eight, noon, 3, 3.5)])
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    input_dir = write_tables(tmp_path / "in", deliveries=[(1, 8, SENT)])
+    stream_runner_shifts(spark, input_dir, str(tmp_path))
+    seen = set(tmp_path.glob("in/*/*"))
+    write_tables(input_dir, deliveries=[(2, 9, SENT)])
+    (late_file,) = set(tmp_path.glob("in/*/*")) - seen
+    os.utime(late_file, (1_000_000_000, 1_000_000_000))
+    assert stream_runner_shifts(spark, input_dir, str(tmp_path)).count() == 2
+
+
 def test_a_handover_removes_the_first_runner_and_an_older_message_changes_nothing(spark, tmp_path):
     def rates_after(message_id, hour, runner_id, cancellation):
         message = (message_id, datetime(2022, 4, 1, hour), 7, runner_id, None, None, None, cancellation)
