@@ -5,19 +5,20 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(26,4)"
-
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """The exact quotient rounded to ``places``, halves away from zero; null when the denominator is zero.
+    """An exact number over a whole one, to ``places``, with halves away from zero; null on division by zero.
 
     Rounding a double misplaces halves such as 1.005, and decimal division rounds once before ``round`` does.
     Adding half a step and dividing in whole numbers rounds exactly once.
     """
-    steps = 10**places
-    divisor = F.nullifzero(denominator).cast(_EXACT)
+    steps = F.lit(10**places).cast("long")
+    divisor = F.nullifzero(denominator).cast("long")
     half_step = F.when(numerator < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
-    return F.call_function("div", numerator.cast(_EXACT) * (2 * steps) + half_step, divisor * 2) / steps
+    # Only the remainder is scaled up, so a large numerator cannot overflow.
+    whole = F.call_function("div", numerator, divisor)
+    fraction = F.call_function("div", numerator % divisor * 2 * steps + half_step, divisor * 2)
+    return (whole * steps + fraction) / steps
 
 
 def rounded_mean(value: Column | str, places: int = 2) -> Column:

@@ -118,15 +118,20 @@ class AdditiveModel:
         score = F.expr(self._weighted_sum())
         joined = rows
         for key in dict.fromkeys(offset.key for offset in self.offsets):
-            tables = [values for offset, values in self.offsets.items() if offset.key == key]
-            stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-            per_key = stacked.groupBy(key).agg(*(F.sum(column).alias(column) for column in stacked.columns[1:]))
-            joined = salted_join(joined, per_key, [key], "left", partial(hot_keys, rows, key))
+            joined = salted_join(joined, self._offsets_by(key), [key], "left", partial(hot_keys, rows, key))
         for offset in self.offsets:
             score += or_zero(offset.name) * F.expr(_as_number(offset.exposure))
         estimate = 1 / (1 + F.exp(-score)) if self.spec.logistic else score
         return joined.select(*rows.columns, (_clip(estimate, self.spec.bounds) + _known(self.spec)).alias(name))
 
+    def _offsets_by(self, key: str) -> DataFrame:
+        """All the offsets of one key side by side, so that the scored rows are joined on it only once."""
+        tables = [values for offset, values in self.offsets.items() if offset.key == key]
+        if len(tables) == 1:
+            return tables[0]
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+        return stacked.groupBy(key).agg(*(F.sum(name).alias(name) for name in stacked.drop(key).columns))
+
     def _weighted_sum(self) -> str:
         """The score without offsets, as SQL. A level's weight is looked up rather than summed over every level."""
         weight = {feature: f"{value!r}D" for feature, value in self.weights.items()}

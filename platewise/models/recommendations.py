@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import sum_or_zero
-from platewise.models.tastes import learn_segments, taste_vectors
+from platewise.models.tastes import learn_segments, product_units, scale_to_tastes
 from platewise.operators.columns import published
 from platewise.operators.lookups import inline_if_short
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
@@ -16,6 +16,14 @@ from platewise.sources.stored import store
 CUTOFF = date(2022, 1, 1)
 
 
+def distinctive_tastes(bought: DataFrame) -> DataFrame:
+    """Tastes from stored ``product_units`` in which repeats, and products that everybody buys, count for less."""
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    rarity = F.log1p(buyers.agg(F.max("buyers")).scalar() / F.col("buyers"))
+    weighted = bought.join(inline_if_short(buyers.select("product_id", rarity.alias("rarity"))), "product_id")
+    return scale_to_tastes(weighted, F.sqrt("units") * F.col("rarity"))
+
+
 def suggest_products(tastes: DataFrame, assigned: DataFrame, menu: DataFrame, count: int = 5) -> DataFrame:
     """Each customer's ``count`` untried products with the most buyers in their segment, best first.
 
@@ -49,7 +57,7 @@ def product_recommendations(
     purchases, menu = read_tables(spark, input_dir, "purchases", "menu")
     earlier = purchases.where(F.col("order_date") < cutoff).join(menu, "product_id", "left_semi")
     with scratch_folder(spark, "tastes") as scratch:
-        tastes = materialize(taste_vectors(earlier), scratch)
+        tastes = materialize(distinctive_tastes(materialize(product_units(earlier), scratch)), scratch)
         _, assigned = learn_segments(tastes, segments, scratch)
         suggestions = suggest_products(tastes, assigned, menu)
         return published(store(suggestions, output_dir or fresh_folder(spark, "models"), "product_recommendations"))

@@ -24,15 +24,22 @@ _COORDINATES = 4_099
 _DISTANCE_PLACES = 12
 
 
+def product_units(purchases: DataFrame) -> DataFrame:
+    """The ``units`` that each known customer bought of each product."""
+    known = purchases.where(all_present("customer_id", "product_id"))
+    return known.groupBy("customer_id", "product_id").agg(F.count("*").alias("units"))
+
+
+def scale_to_tastes(bought: DataFrame, strength: Column) -> DataFrame:
+    """Add to ``product_units`` a ``weight``: the positive ``strength``, scaled to length 1 for each customer."""
+    squared = F.pow(strength, 2)
+    weight = F.sqrt(squared / F.sum(squared).over(Window.partitionBy("customer_id")))
+    return bought.select("customer_id", "product_id", "units", weight.alias("weight"))
+
+
 def taste_vectors(purchases: DataFrame) -> DataFrame:
-    """One row per known customer and product, with the ``units`` bought and their scaled ``weight``."""
-    squared = F.pow("units", 2)
-    return (
-        purchases.where(all_present("customer_id", "product_id"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("units"))
-        .withColumn("weight", F.sqrt(squared / F.sum(squared).over(Window.partitionBy("customer_id"))))
-    )
+    """Every known customer's taste, as one row per product bought."""
+    return scale_to_tastes(product_units(purchases), F.col("units"))
 
 
 def learn_segments(tastes: DataFrame, segments: int, scratch: str, seed: int = 0) -> tuple[DataFrame, DataFrame]:

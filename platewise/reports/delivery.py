@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.clock import minutes_between, seconds_between
 from platewise.functions.nulls import all_present
-from platewise.functions.numbers import percentage, rounded_mean, rounded_ratio, varies
+from platewise.functions.numbers import percentage, rounded_mean, rounded_ratio, to_hundredths, varies
 from platewise.operators.joins import salted_join
 from platewise.operators.running import with_time_rank
 from platewise.operators.skew import hot_keys
@@ -18,7 +18,7 @@ from platewise.rules import is_delivered
 
 def speed_km_per_hour() -> Column:
     """A delivery's speed to two places; null without a distance or a non-zero duration."""
-    return rounded_ratio(F.col("distance") * 60, F.col("duration"))
+    return rounded_ratio(to_hundredths(F.col("distance")) * 60, F.col("duration").cast("long") * 100)
 
 
 def avg_pickup_minutes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:

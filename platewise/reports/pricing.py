@@ -159,14 +159,18 @@ def order_facts(
     An order without a delivery row is ``open``. Only delivered orders carry revenue and runner pay.
     """
     trips = deliveries.withColumn("status", F.when(is_delivered(), "delivered").otherwise("cancelled"))
+    scores = rating_totals(ratings).select("order_id", "mean_rating")
 
     def if_delivered(amount: Column) -> Column:
         return or_zero(F.when(F.col("status") == "delivered", amount))
 
+    def with_rating(orders: DataFrame, name: str) -> DataFrame:
+        return orders.join(scores.withColumnRenamed("mean_rating", name), "order_id", "left")
+
+    # Both sides take their rating first: a full join keeps no partitioning, so a later join would shuffle again.
     return (
-        order_totals(lines, names, tariff)
-        .join(trips, "order_id", "full")
-        .join(rating_totals(ratings), "order_id", "left")
+        with_rating(order_totals(lines, names, tariff), "order_rating")
+        .join(with_rating(trips, "trip_rating"), "order_id", "full")
         .select(
             "order_id",
             "customer_id",
@@ -178,7 +182,7 @@ def order_facts(
             minutes_between("order_time", "pickup_time").alias("wait_minutes"),
             if_delivered(F.col("revenue")).alias("revenue"),
             if_delivered(tariff.runner_pay(F.col("distance"))).alias("runner_pay"),
-            "mean_rating",
+            F.coalesce("order_rating", "trip_rating").alias("mean_rating"),
         )
     )
 

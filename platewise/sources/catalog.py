@@ -29,8 +29,11 @@ class Namespace:
         return self.spark.table(self._full_name(table))
 
     def drop(self, table: str) -> None:
-        """Drop a table; do nothing if there is none."""
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": self._full_name(table)})
+        """Drop a table; do nothing if there is none. A managed table is refused, as it would lose its files."""
+        name, catalog = self._full_name(table), self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table that was made elsewhere; drop it or use another namespace")
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table."""

@@ -74,10 +74,14 @@ def children_holding(spark: SparkSession, folder: str, file_name: str) -> list[s
     return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
 
 
-def modified_at(spark: SparkSession, location: str) -> int | None:
-    """When a file or folder last changed, in milliseconds; ``None`` if it does not exist."""
+def change_stamp(spark: SparkSession, location: str) -> tuple[int, int] | None:
+    """The time and length of a file or folder; ``None`` if it is missing or, as on object stores, has neither."""
     file_system, path = _locate(spark, location)
-    return file_system.getFileStatus(path).getModificationTime() if file_system.exists(path) else None
+    if not file_system.exists(path):
+        return None
+    status = file_system.getFileStatus(path)
+    stamp = (status.getModificationTime(), status.getLen())
+    return stamp if any(stamp) else None
 
 
 def qualified(spark: SparkSession, location: str) -> str:

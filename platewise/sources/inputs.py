@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.settings import STREAM_BATCH_BYTES
-from platewise.sources.folders import modified_at
+from platewise.sources.folders import change_stamp
 from platewise.sources.schemas import SCHEMAS, check_schema
 
 # Reading a stored schema takes a Spark job, so a table is checked again only after it has changed.
-_checked_at: dict[str, int | None] = {}
+_checked: dict[str, tuple[int, int] | None] = {}
 
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -33,8 +33,8 @@ def stream_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 def checked_path(spark: SparkSession, input_dir: str, table: str) -> str:
     """The path of a table, once its schema is known to be right. Spark would read a missing column as nulls."""
     path = f"{input_dir}/{table}.parquet"
-    changed_at = modified_at(spark, path)
-    if not changed_at or _checked_at.get(path) != changed_at:
+    stamp = change_stamp(spark, path)
+    if stamp is None or _checked.get(path) != stamp:
         check_schema(table, spark.read.parquet(path).schema)
-        _checked_at[path] = changed_at
+        _checked[path] = stamp
     return path

@@ -127,3 +127,11 @@ def test_catalog_tables_append_by_name_and_start_empty_after_a_drop(spark, ratin
         namespace.create("ratings", SCHEMAS["runner_ratings"])
         namespace.append("ratings", ratings((9, rating)).select("ratings", "order_id"))
         assert listed(spark.table("trial.ratings")) == [(9, rating)]
+
+
+def test_a_managed_table_made_elsewhere_is_not_dropped(spark, ratings, tmp_path):
+    namespace = Namespace(spark, "shared", str(tmp_path))
+    ratings((1, 1)).write.saveAsTable("shared.ratings")
+    with pytest.raises(ValueError, match="managed table"):
+        namespace.replace("ratings", ratings((2, 2)))
+    assert listed(spark.table("shared.ratings")) == [(1, 1)]
