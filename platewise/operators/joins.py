@@ -5,12 +5,11 @@ from functools import partial, reduce
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.clock import date_spine
-from platewise.operators.skew import fits_broadcast, hot_keys, is_among, salt
-from platewise.settings import SHUFFLE_PARTITIONS
+from platewise.operators.skew import HotKeys, every_salt, fits_broadcast, hot_keys, one_salt, ways_to_split
 
 LookupKind = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -27,28 +26,36 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: LookupKind = "inner",
-    find_hot: Callable[[], list] | None = None,
+    find_hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join a skewed table to one that has few rows per key but may be too large to broadcast.
 
-    Rows whose first join column is hot are spread over all shuffle partitions, and only their lookup rows are
-    copied to each. Where ``rows`` is costly to compute, ``find_hot`` can name the hot values from a cheaper source.
+    Rows whose first join column is hot are split between tasks, and only their lookup rows are copied to each.
+    Where ``rows`` is costly to compute, ``find_hot`` can name the hot values from a cheaper source.
     """
     find_hot = find_hot or partial(hot_keys, rows, on[0])
-    hot = [] if fits_broadcast(lookup) or fits_broadcast(rows) else find_hot()
+    hot = {} if fits_broadcast(lookup) or fits_broadcast(rows) else find_hot()
     if not hot:
         return rows.join(lookup, list(on), how)
-    is_hot, never = is_among(on[0], hot), F.lit(False)
-    return _salted(rows, is_hot, never).join(_salted(lookup, never, is_hot), [*on, "_salt"], how).drop("_salt")
+    ways = ways_to_split(on[0], hot)
+    split, copied = rows.withColumn("_salt", one_salt(ways)), lookup.withColumn("_salt", every_salt(ways))
+    return split.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def two_way_salted_join(left: DataFrame, right: DataFrame, key: str, left_hot: list, right_hot: list) -> DataFrame:
-    """An inner join of two tables that may both repeat a key. Each side spreads its own hot keys' rows."""
-    if not left_hot and not right_hot:
-        return left.join(right, key)
-    on_left = is_among(key, left_hot)
-    on_right = is_among(key, right_hot) & ~on_left
-    return _salted(left, on_left, on_right).join(_salted(right, on_right, on_left), [key, "_salt"]).drop("_salt")
+def two_way_salted_join(
+    left: DataFrame, right: DataFrame, key: str, left_hot: HotKeys, right_hot: HotKeys
+) -> DataFrame:
+    """An inner join of two tables that may both repeat a key. Each part of one side meets each part of the other."""
+    salts = []
+    if left_hot:
+        ways = ways_to_split(key, left_hot)
+        left, right = left.withColumn("_left", one_salt(ways)), right.withColumn("_left", every_salt(ways))
+        salts.append("_left")
+    if right_hot:
+        ways = ways_to_split(key, right_hot)
+        left, right = left.withColumn("_right", every_salt(ways)), right.withColumn("_right", one_salt(ways))
+        salts.append("_right")
+    return left.join(right, [key, *salts]).drop(*salts)
 
 
 def asof_join(
@@ -83,10 +90,3 @@ def range_join(rows: DataFrame, ranges: DataFrame, day: str, start: str, end: st
     """
     days = ranges.withColumn(day, date_spine(F.col(start), F.date_sub(end, 1)))
     return salted_join(rows, days, [day])
-
-
-def _salted(rows: DataFrame, spread: Column, copy: Column) -> DataFrame:
-    """Add ``_salt``: one of many values where ``spread`` holds, every value where ``copy`` does, and else zero."""
-    ways = SHUFFLE_PARTITIONS.value(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(spread, salt(ways)).otherwise(0))
-    return salted.withColumn("_salt", F.explode(F.sequence("_salt", F.when(copy, ways - 1).otherwise(F.col("_salt")))))

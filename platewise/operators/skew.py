@@ -1,9 +1,15 @@
 """Finding hot keys and spreading their rows."""
 
+import math
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.settings import HOT_KEY_ROWS
+from platewise.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+
+# The hot values of a column, null included, each with the number of ways in which to split its rows.
+HotKeys = dict[object, int]
 
 # Any key beyond the largest 10,000 holds under 0.01% of the rows, which is a fair share for one task.
 MOST_HOT_KEYS = 10_000
@@ -12,34 +18,49 @@ MOST_HOT_KEYS = 10_000
 _SIGHTINGS = 100
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that have too many rows for one task.
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The values of ``key`` that have too many rows for one task.
 
     This runs one job, which scans that column and counts a thin draw of it, so next to nothing is shuffled. The
     answer only chooses a plan; it never changes a result.
     """
-    limit = HOT_KEY_ROWS.value(rows.sparkSession)
-    share = _SIGHTINGS / max(limit, _SIGHTINGS)
-    counts = rows.select(key).sample(share, seed=0).groupBy(key).count().where(F.col("count") > limit * share)
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+    limit, partitions = (setting.value(rows.sparkSession) for setting in (HOT_KEY_ROWS, SHUFFLE_PARTITIONS))
+    sightings = min(limit, _SIGHTINGS)
+    counts = rows.select(key).sample(sightings / limit, seed=0).groupBy(key).count()
+    largest = counts.where(F.col("count") > sightings).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+    # Powers of four leave only a few different numbers of ways, which keeps ``ways_to_split`` cheap.
+    return {value: min(4 ** math.ceil(math.log(count / sightings, 4)), partitions) for value, count in largest}
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check finds these rows small enough to broadcast."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def is_among(key: str, values: list) -> Column:
+def is_among(key: str, values: Collection) -> Column:
     """Whether ``key`` is one of the values. Unlike ``isin`` it matches null, and is never null itself."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.isnull(key) | listed if None in values else F.isnotnull(key) & listed
 
 
-def salt(ways: int) -> Column:
+def ways_to_split(key: str, hot: HotKeys) -> Column:
+    """The number of ways in which to split a row's key, which is 1 unless the key is hot."""
+    result = F.lit(1)
+    for ways in sorted(set(hot.values())):
+        result = F.when(is_among(key, [value for value in hot if hot[value] == ways]), ways).otherwise(result)
+    return result
+
+
+def one_salt(ways: Column) -> Column:
     """A number below ``ways`` that tells apart even identical rows, as long as different tasks hold them.
 
     It comes from the task's partition rather than from a random draw or a row's position, so a task that is
     run again after a lost executor sends every row to the same place.
     """
     return F.spark_partition_id() % ways
+
+
+def every_salt(ways: Column) -> Column:
+    """One copy of the row for each number that ``one_salt`` can give."""
+    return F.explode(F.sequence(F.lit(0), ways - 1))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check finds these rows small enough to broadcast."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

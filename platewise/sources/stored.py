@@ -6,7 +6,7 @@ latest snapshot plus the change sets that follow it::
 
     deliveries/
         0000000001-<attempt>-snapshot/
-        0000000002-<attempt>-changes/
+        0000000002-<attempt>-merged/
 
 A write costs only the rows it changes, and a stopped write leaves the table as it was. A long-running writer
 clears away its own folders once they are two compactions old. Those of other runs are never deleted;
@@ -28,8 +28,9 @@ from platewise.settings import COMPACT_AFTER_CHANGES
 from platewise.sources.folders import OwnFolder, children_holding
 
 _SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-_FOLDER_NAME = re.compile(rf"(?P<version>\d+)-\d+-(?P<kind>{_SNAPSHOT}|{_CHANGES})")
+_APPENDED = "appended"
+_MERGED = "merged"
+_FOLDER_NAME = re.compile(rf"(?P<version>\d+)-\d+-(?P<kind>{_SNAPSHOT}|{_APPENDED}|{_MERGED})")
 
 # Extra columns of a merged change set. The second carries the table's key in its metadata, for readers.
 _VERSION = "_version"
@@ -67,7 +68,7 @@ class StoredTable:
         if len(writes) == 1:
             return snapshot
         changes = self._scan(writes[1:])
-        if _REMOVED not in changes.columns:
+        if writes[-1].kind == _APPENDED:
             return snapshot.unionByName(changes)
         key = changes.schema[_REMOVED].metadata["key"]
         untouched = join_null_safe(snapshot, changes.select(*key), key, "left_anti")
@@ -97,7 +98,7 @@ class StoredTable:
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows, matching columns by name. Writing a ``version`` again replaces that write."""
         version = version or self.version() + 1
-        self._add_changes(rows, rows, version)
+        self._add_changes(_APPENDED, rows, rows, version)
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None, version: int | None = None
@@ -111,19 +112,21 @@ class StoredTable:
         if removed is not None:
             changes = changes.unionByName(removed.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         changes = changes.withColumn(_VERSION, F.lit(version).cast("long")).withMetadata(_REMOVED, {"key": list(key)})
-        self._add_changes(changes, rows, version)
+        self._add_changes(_MERGED, changes, rows, version)
 
     def superseded_folders(self) -> list[str]:
         """Finished writes that neither the latest version needs nor the one before it, which a replay reads."""
         needed = {*self._live_writes(), *self._live_writes(self.version() - 1)}
         return [write.folder for write in self._writes() if write not in needed]
 
-    def _add_changes(self, changes: DataFrame, first_snapshot: DataFrame, version: int) -> None:
+    def _add_changes(self, kind: str, changes: DataFrame, first_snapshot: DataFrame, version: int) -> None:
         earlier = self._live_writes(version - 1)
         if not earlier:
             self._write(first_snapshot, version, _SNAPSHOT)
             return
-        self._write(changes, version, _CHANGES)
+        if earlier[-1].kind not in (_SNAPSHOT, kind):
+            raise ValueError(f"{self.path} can take appends or merges, but not both")
+        self._write(changes, version, kind)
         if len(earlier) >= COMPACT_AFTER_CHANGES.value(self.spark):
             self._write(self.read(version), version, _SNAPSHOT)
             # The folders just compacted stay for now, because a reader or a replay may still be using them.

@@ -40,8 +40,11 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_hot_keys_include_null(skewed):
-    assert hot_keys(skewed, "key") == [7, None]
+def test_hot_keys_include_null_and_are_split_by_their_size(skewed, configure):
+    assert hot_keys(skewed, "key") == {7: 8, None: 8}
+    configure("spark.sql.shuffle.partitions", 1_000)
+    configure(HOT_KEY_ROWS.key, 2_000)
+    assert hot_keys(skewed, "key") == {7: 16, None: 4}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -61,7 +64,8 @@ def test_two_way_salted_join_equals_a_plain_join(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     left = spark.range(300).selectExpr("least(id % 50, 30) AS key", "id AS a")
     right = spark.range(300).selectExpr("greatest(least(id % 50, 30), 10) AS key", "id AS b")
-    assert bag(two_way_salted_join(left, right, "key", [30, 12], [10, 30, None])) == bag(left.join(right, "key"))
+    joined = two_way_salted_join(left, right, "key", {30: 4, 12: 16}, {10: 8, 30: 4, None: 4})
+    assert bag(joined) == bag(left.join(right, "key"))
 
 
 def test_time_rank_equals_a_window_rank(skewed):

@@ -106,6 +106,14 @@ def test_a_long_running_writer_clears_only_its_own_old_folders(spark, ratings, c
     assert kept_versions == [7, 8, 9, 9]
 
 
+def test_appends_and_merges_do_not_mix(spark, ratings, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    stored.replace(ratings((1, 1)))
+    stored.append(ratings((1, 2)))
+    with pytest.raises(ValueError, match="not both"):
+        stored.merge(ratings((1, 3)), ["order_id"])
+
+
 def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
