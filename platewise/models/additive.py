@@ -5,6 +5,7 @@ they are learned by aggregation and stay in tables that scoring joins.
 """
 
 import math
+import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -97,6 +98,10 @@ class AdditiveModel:
         for offset in spec.offsets:
             table = StoredTable(spark, f"{model_dir}/{offset.name}")
             model.offsets[offset] = table.replace(model._fit_offset(offset, examples), version=version)
+        if spec.logistic and spec.offsets:
+            # Offsets that cancel out in log-odds still move the mean probability, so it is brought back.
+            shift = model._newton_step("1", prior=1.0)
+            model.weights[INTERCEPT] += model.predict(examples, "fitted").agg(shift).first()[0]
         # The weights go last, because ``load`` takes their version to be that of a complete model.
         weights = F.arrays_zip(F.lit(list(model.weights)), F.lit(list(model.weights.values())))
         weight_table.replace(spark.range(1, numPartitions=1).select(F.inline(weights).alias("feature", "weight")))
@@ -133,22 +138,26 @@ class AdditiveModel:
         return stacked.groupBy(key).agg(*(F.sum(name).alias(name) for name in stacked.drop(key).columns))
 
     def _weighted_sum(self) -> str:
-        """The score without offsets, as SQL. A level's weight is looked up rather than summed over every level."""
-        weight = {feature: f"{value!r}D" for feature, value in self.weights.items()}
-        terms = [weight[INTERCEPT], *(f"{weight[feature]} * {_as_number(feature)}" for feature in self.spec.features)]
+        """The score without offsets, as SQL. A level's weight is looked up, and a null level gets the mean one."""
+        terms = [f"{self.weights[INTERCEPT]!r}D"]
+        terms += [f"{self.weights[feature]!r}D * {_as_number(feature)}" for feature in self.spec.features]
         for levels in self.spec.levels:
-            table = ", ".join(weight[feature] for feature in levels.features())
-            terms.append(_as_number(f"get(array({table}), {levels.column}) * {_as_number(levels.exposure)}"))
+            weights = [self.weights[feature] for feature in levels.features()]
+            table = ", ".join(f"{weight!r}D" for weight in weights)
+            lookup = f"coalesce(get(array({table}), {levels.column}), {statistics.fmean(weights)!r}D)"
+            terms.append(f"{lookup} * {_as_number(levels.exposure)}")
         return " + ".join(terms)
 
     def _fit_offset(self, offset: Offset, examples: DataFrame) -> DataFrame:
-        """One Newton step from zero, which for a linear model is the exact ridge estimate."""
-        fitted, exposure = F.col("fitted") - _known(self.spec), F.expr(_as_number(offset.exposure))
+        scored = self.predict(examples.where(F.isnotnull(offset.key)), "fitted")
+        return scored.groupBy(offset.key).agg(self._newton_step(offset.exposure, offset.prior).alias(offset.name))
+
+    def _newton_step(self, exposure_sql: str, prior: float) -> Column:
+        """Aggregate over ``fitted`` examples: the best shift of their score. For a linear model it is exact."""
+        fitted, exposure = F.col("fitted") - _known(self.spec), F.expr(_as_number(exposure_sql))
         curvature = fitted * (1 - fitted) if self.spec.logistic else F.lit(1)
         pull = F.sum(exposure * (_label(self.spec) - fitted))
-        evidence = F.sum(exposure * exposure * curvature)
-        scored = self.predict(examples.where(F.isnotnull(offset.key)), "fitted")
-        return scored.groupBy(offset.key).agg((pull / (evidence + offset.prior)).alias(offset.name))
+        return or_zero(pull / (F.sum(exposure * exposure * curvature) + prior))
 
 
 def _fit_weights(spec: ModelSpec, examples: DataFrame) -> dict[str, float]:

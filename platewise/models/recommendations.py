@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.numbers import sum_or_zero
 from platewise.models.tastes import learn_segments, product_units, scale_to_tastes
 from platewise.operators.columns import published
-from platewise.operators.lookups import inline_if_short
+from platewise.operators.sizes import broadcast_if_small, inline_if_short
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
 from platewise.sources.inputs import read_tables
 from platewise.sources.stored import store
@@ -55,7 +55,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Store five untried menu items for every customer, learned from the menu purchases before ``cutoff``."""
     purchases, menu = read_tables(spark, input_dir, "purchases", "menu")
-    earlier = purchases.where(F.col("order_date") < cutoff).join(menu, "product_id", "left_semi")
+    earlier = purchases.where(F.col("order_date") < cutoff).join(broadcast_if_small(menu), "product_id", "left_semi")
     with scratch_folder(spark, "tastes") as scratch:
         tastes = materialize(distinctive_tastes(materialize(product_units(earlier), scratch)), scratch)
         _, assigned = learn_segments(tastes, segments, scratch)

@@ -96,11 +96,14 @@ def _cluster(tastes: DataFrame, segments: int, scratch: str, seed: int) -> DataF
     """Each customer's k-means cluster. Equal tastes enter as one weighted point, as Spark needs k different ones."""
     customers = materialize(_vector_texts(tastes), scratch)
     points = customers.groupBy("text").count()
-    clusters = points.limit(segments).count()
-    if clusters < 2:
+    different = customers.select(F.xxhash64("text")).distinct().count()
+    if min(different, segments) < 2:
         return customers.select("customer_id", F.lit(0).alias("segment"))
+    kmeans = KMeans(k=min(different, segments), seed=seed, tol=1e-2, weightCol="count", predictionCol="segment")
+    if different < 4 * segments:
+        # Among so few points the usual two seeding steps may not find enough different seeds.
+        kmeans.setInitSteps(segments)
     features = F.from_json("text", StructType([StructField("vector", VectorUDT())]))["vector"].alias("features")
-    kmeans = KMeans(k=clusters, seed=seed, tol=1e-2, weightCol="count", predictionCol="segment")
     model = kmeans.fit(points.select(features, "count"))
     return model.transform(customers.select("customer_id", features)).select("customer_id", "segment")
 

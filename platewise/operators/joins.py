@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.clock import date_spine
-from platewise.operators.skew import HotKeys, every_salt, fits_broadcast, hot_keys, one_salt, ways_to_split
+from platewise.operators.sizes import fits_broadcast
+from platewise.operators.skew import HotKeys, every_salt, hot_keys, one_salt, ways_to_split
 
 LookupKind = Literal["inner", "left", "left_semi", "left_anti"]
 

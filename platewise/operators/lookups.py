@@ -1,4 +1,4 @@
-"""Lookups that are inlined in the plan when they prove to be short, and joined when they do not."""
+"""Row-by-row lookups that avoid a shuffle where a size check allows it."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -8,25 +8,14 @@ from pyspark.sql import functions as F
 
 from platewise.functions.id_lists import parse_ids
 from platewise.operators.joins import join_null_safe, salted_join
-from platewise.operators.skew import fits_broadcast, hot_keys
+from platewise.operators.sizes import broadcast_if_small, is_small
+from platewise.operators.skew import hot_keys
 from platewise.settings import INLINE_LOOKUP_ROWS
 from platewise.sources.folders import materialize
 
 _TOPPINGS = "array<struct<name:string,id:bigint>>"
 
 
-def inline_if_short(lookup: DataFrame) -> DataFrame:
-    """The rows of a derived lookup table, fetched and marked for broadcast if they are few; else the table as it is.
-
-    Spark guesses the size of a join to be the product of its sides. It would rather shuffle a large table by a
-    few hot keys than broadcast a lookup that has been through one.
-    """
-    spark = lookup.sparkSession
-    most_inlined = INLINE_LOOKUP_ROWS.value(spark)
-    rows = lookup.limit(most_inlined + 1).toArrow()
-    return F.broadcast(spark.createDataFrame(rows, lookup.schema)) if rows.num_rows <= most_inlined else lookup
-
-
 def reuse_for_common_values(
     rows: DataFrame, columns: Sequence[str], extend: Callable[[DataFrame], DataFrame], most_common: int = 100_000
 ) -> DataFrame:
@@ -37,12 +26,12 @@ def reuse_for_common_values(
     """
     common = materialize(rows.groupBy(*columns).count().orderBy(F.desc("count")).limit(most_common).drop("count"))
     answers = materialize(extend(common))
-    if not fits_broadcast(answers):
+    if not is_small(answers):
         return extend(rows)
     answered = join_null_safe(rows, F.broadcast(answers), columns)
     if common.count() < most_common:
         return answered
-    return answered.unionByName(extend(join_null_safe(rows, answers, columns, "left_anti")))
+    return answered.unionByName(extend(join_null_safe(rows, F.broadcast(answers), columns, "left_anti")))
 
 
 def with_toppings(rows: DataFrame, toppings: DataFrame, lists: Mapping[str, str]) -> DataFrame:
@@ -79,4 +68,4 @@ def _decode_by_join(lists: DataFrame, toppings: DataFrame, source: str, name: st
     items = lists.select(source, F.posexplode(parse_ids(source)).alias("place", "topping_id"))
     topping = F.struct(F.col("topping_name").alias("name"), F.col("topping_id").alias("id")).alias("topping")
     in_order = F.sort_array(F.collect_list(F.struct("place", topping)))
-    return items.join(toppings, "topping_id").groupBy(source).agg(in_order["topping"].alias(name))
+    return items.join(broadcast_if_small(toppings), "topping_id").groupBy(source).agg(in_order["topping"].alias(name))

@@ -6,6 +6,8 @@ make up for unlucky cuts (Bawa, Condie and Ganesan, "LSH Forest", 2005). Blocks
 equal hashes, so popular items cannot make one large, and every set takes part in every ordering.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -78,7 +80,7 @@ def _codes(items: Column, orderings: int) -> Column:
     return encode(items)
 
 
-def _block_matcher():
+def _block_matcher() -> Callable[[pa.Table], pa.Table]:
     """The function that matches one block. It is a closure so that executors need not import this package."""
 
     def match(block: pa.Table) -> pa.Table:

@@ -58,9 +58,3 @@ def one_salt(ways: Column) -> Column:
 def every_salt(ways: Column) -> Column:
     """One copy of the row for each number that ``one_salt`` can give."""
     return F.explode(F.sequence(F.lit(0), ways - 1))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check finds these rows small enough to broadcast."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

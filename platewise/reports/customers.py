@@ -7,6 +7,7 @@ from platewise.functions.clock import month_start
 from platewise.functions.nulls import all_present
 from platewise.functions.numbers import from_hundredths, or_zero, sum_or_zero
 from platewise.operators.running import with_total_before
+from platewise.operators.sizes import broadcast_if_small
 from platewise.reports.loyalty import daily_spend, priced_sales
 from platewise.rules import STANDARD_POINTS, PointsScheme, is_member_sale
 from platewise.sources.folders import materialize
@@ -32,7 +33,7 @@ def customer_loyalty_profile(
         )
     )
     favourites = (
-        known.join(menu, "product_id", "left_semi")
+        known.join(broadcast_if_small(menu), "product_id", "left_semi")
         .groupBy("customer_id", "product_id")
         .count()
         .groupBy("customer_id")

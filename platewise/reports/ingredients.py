@@ -13,6 +13,7 @@ from platewise.functions.clock import DAYS_PER_WEEK, date_spine
 from platewise.functions.id_lists import SEPARATOR, join_names, parse_ids
 from platewise.functions.numbers import or_zero, sum_or_zero
 from platewise.operators.lookups import with_toppings
+from platewise.operators.sizes import broadcast_if_small
 from platewise.reports.orders import delivered_lines
 from platewise.rules import is_changed
 from platewise.sources.folders import materialize
@@ -25,8 +26,8 @@ def standard_ingredients(recipes: DataFrame, names: DataFrame, toppings: DataFra
     in_order = F.sort_array(F.collect_list(F.struct("pizza_id", "place", "topping_name")))
     return (
         recipes.select("pizza_id", F.posexplode(parse_ids("toppings")).alias("place", "topping_id"))
-        .join(toppings, "topping_id")
-        .join(names, "pizza_id")
+        .join(broadcast_if_small(toppings), "topping_id")
+        .join(broadcast_if_small(names), "pizza_id")
         .groupBy("pizza_name")
         .agg(F.array_join(in_order["topping_name"], SEPARATOR).alias("name_list_of_ingredient"))
     )
@@ -47,7 +48,7 @@ def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame
     variants = delivered_lines(lines, deliveries).groupBy(*VARIANT_COLUMNS).agg(F.count("*").alias("pizzas"))
     return (
         topping_quantities(variants, recipes)
-        .join(toppings, "topping_id")
+        .join(broadcast_if_small(toppings), "topping_id")
         .select("topping_name", F.col("quantity").alias("total_qty"))
         .orderBy(F.desc("total_qty"), "topping_name")
     )
@@ -59,14 +60,14 @@ def daily_ingredient_demand(
     """The portions of every topping delivered on every day, without gaps, and their trailing seven-day total."""
     dated = lines.where(F.isnotnull("order_time")).withColumn("order_date", F.to_date("order_time"))
     per_day = delivered_lines(dated, deliveries).groupBy("order_date", *VARIANT_COLUMNS)
-    variants = materialize(per_day.agg(F.count("*").alias("pizzas")).join(recipes, "pizza_id", "left_semi"))
-    span = variants.agg(F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last")))
+    quantities = materialize(topping_quantities(per_day.agg(F.count("*").alias("pizzas")), recipes, by=["order_date"]))
+    span = quantities.agg(F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last")))
     calendar = toppings.withColumn("span", span.scalar()).select(
         date_spine(F.col("span.first"), F.col("span.last")).alias("order_date"), "topping_id"
     )
     last_week = Window.partitionBy("topping_id").orderBy("order_date").rowsBetween(1 - DAYS_PER_WEEK, 0)
     return (
-        calendar.join(topping_quantities(variants, recipes, by=["order_date"]), ["order_date", "topping_id"], "left")
+        calendar.join(quantities, ["order_date", "topping_id"], "left")
         .withColumn("quantity", or_zero("quantity"))
         .withColumn("quantity_7d", F.sum("quantity").over(last_week))
     )
@@ -76,14 +77,15 @@ def topping_quantities(variants: DataFrame, recipes: DataFrame, by: Sequence[str
     """The net ``quantity`` of each topping id over order lines that carry a ``pizzas`` count. Works on streams too.
 
     Every mention in the recipe or the extras adds a portion. Every mention in the exclusions takes one away, even
-    if the recipe lacks it, so a total can be negative. Pizzas without a recipe are left out.
+    if the recipe lacks it, so a total can be negative. Pizzas without a recipe are left out, and those that name
+    no topping at all come under a null id.
     """
     # Additions come first in one array, so that a single explode serves both signs.
     moves = (
-        variants.join(recipes, "pizza_id")
+        variants.join(broadcast_if_small(recipes), "pizza_id")
         .withColumn("added", F.concat(parse_ids("toppings"), parse_ids("extras")))
         .withColumns({"additions": F.size("added"), "ids": F.concat("added", parse_ids("exclusions"))})
-        .select(*by, "pizzas", "additions", F.posexplode("ids").alias("place", "topping_id"))
+        .select(*by, "pizzas", "additions", F.posexplode_outer("ids").alias("place", "topping_id"))
     )
     portions = F.when(F.col("place") < F.col("additions"), F.col("pizzas")).otherwise(-F.col("pizzas"))
     return moves.groupBy(*by, "topping_id").agg(F.sum(portions).alias("quantity"))
@@ -96,7 +98,7 @@ def recipe_change_rates(lines: DataFrame, recipes: DataFrame, toppings: DataFram
         _topping_roles(lines, recipes)
         .groupBy("pizza_id", "topping_id", "in_recipe")
         .agg(_lines_where("left_off").alias("excluded_count"), _lines_where("added").alias("added_count"))
-        .join(toppings, "topping_id", "left_semi")
+        .join(broadcast_if_small(toppings), "topping_id", "left_semi")
         .join(pizzas, "pizza_id")
         .select(
             "pizza_id",
@@ -125,7 +127,7 @@ def impossible_changes(lines: DataFrame, recipes: DataFrame, toppings: DataFrame
     variants = (
         _topping_roles(lines.where(is_changed()), recipes)
         .where(F.col("left_off") | F.col("added"))
-        .join(toppings, "topping_id", "left")
+        .join(broadcast_if_small(toppings), "topping_id", "left")
         .groupBy(*VARIANT_COLUMNS, "count")
         .agg(*(F.bool_or(fault).alias(name) for name, fault in faults.items()))
     )
@@ -139,7 +141,7 @@ def order_topping_changes(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     return (
         _change_lists(lines)
         .select("*", F.posexplode(parse_ids("id_list")).alias("place", "topping_id"))
-        .join(toppings, "topping_id", "left")
+        .join(broadcast_if_small(toppings), "topping_id", "left")
         .withColumn("list_position", F.col("place") + 1)
         .select("order_id", "pizza_id", "change_type", "list_position", "topping_id", "topping_name")
     )
@@ -166,7 +168,7 @@ def _topping_roles(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     return (
         lines.groupBy(*VARIANT_COLUMNS)
         .count()
-        .join(recipes, "pizza_id")
+        .join(broadcast_if_small(recipes), "pizza_id")
         .withColumns(ids)
         .withColumn("topping_id", F.explode(F.array_distinct(F.concat(*ids))))
         .withColumns({role: F.array_contains(role, F.col("topping_id")) for role in ids})
@@ -190,7 +192,7 @@ def _most_common(lines: DataFrame, toppings: DataFrame, id_list: str, name: str)
         .groupBy(id_list)
         .count()
         .select(F.explode(parse_ids(id_list)).alias("topping_id"), "count")
-        .join(toppings, "topping_id")
+        .join(broadcast_if_small(toppings), "topping_id")
         .groupBy("topping_name")
         .agg(F.sum("count").alias("mentions"))
     )

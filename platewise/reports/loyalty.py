@@ -12,6 +12,7 @@ from platewise.functions.nulls import all_present
 from platewise.functions.numbers import from_hundredths, or_zero, to_hundredths
 from platewise.operators.joins import asof_join, join_null_safe, salted_join
 from platewise.operators.ranking import top_with_ties
+from platewise.operators.sizes import broadcast_if_small
 from platewise.rules import STANDARD_POINTS, PointsScheme, is_member_sale
 
 
@@ -40,7 +41,7 @@ def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         "product_name",
     )
     return (
-        purchases.join(menu, "product_id", "left")
+        purchases.join(broadcast_if_small(menu), "product_id", "left")
         .groupBy("customer_id")
         .agg(F.min(precedence)["product_name"].alias("first_ordered_product"))
         .where(F.isnotnull("first_ordered_product"))
@@ -145,7 +146,7 @@ def daily_points(
 
 def sales_with_membership(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every sale of a menu product, flagged ``Y`` if the buyer was a member that day and otherwise ``N``."""
-    sales = salted_join(purchases, members, ["customer_id"], "left").join(menu, "product_id")
+    sales = salted_join(purchases, members, ["customer_id"], "left").join(broadcast_if_small(menu), "product_id")
     return sales.select("customer_id", "order_date", "product_name", "price", _member_flag(is_member_sale()))
 
 
@@ -159,7 +160,8 @@ def member_purchase_ranking(purchases: DataFrame, menu: DataFrame, members: Data
         .where(is_member_sale())
         .select("customer_id", "order_date", (up_to_day - F.col("count") + 1).alias("ranking"))
     )
-    sales = salted_join(purchases, member_days, ["customer_id", "order_date"], "left").join(menu, "product_id", "left")
+    ranked = salted_join(purchases, member_days, ["customer_id", "order_date"], "left")
+    sales = ranked.join(broadcast_if_small(menu), "product_id", "left")
     member = _member_flag(F.isnotnull("ranking"))
     return sales.select("customer_id", "order_date", "product_name", "price", member, "ranking")
 
@@ -167,7 +169,7 @@ def member_purchase_ranking(purchases: DataFrame, menu: DataFrame, members: Data
 def priced_sales(purchases: DataFrame, menu: DataFrame, how: str = "left") -> DataFrame:
     """Purchases with their ``product_name`` and their price in whole ``cents``."""
     prices = menu.select("product_id", "product_name", to_hundredths(F.col("price")).alias("cents"))
-    return purchases.join(prices, "product_id", how)
+    return purchases.join(broadcast_if_small(prices), "product_id", how)
 
 
 def daily_spend(sales: DataFrame, product_rate: Column | None = None) -> DataFrame:
@@ -190,4 +192,4 @@ def _member_flag(is_member: Column) -> Column:
 
 
 def _product_names(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    return sales.join(menu, "product_id").select("customer_id", "product_name")
+    return sales.join(broadcast_if_small(menu), "product_id").select("customer_id", "product_name")

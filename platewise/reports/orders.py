@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.nulls import all_present
 from platewise.operators.joins import salted_join
+from platewise.operators.sizes import broadcast_if_small
 from platewise.rules import is_changed, is_delivered
 
 
@@ -46,13 +47,14 @@ def successful_deliveries(deliveries: DataFrame, by: Sequence[str] = ()) -> Data
 def delivered_by_product(lines: DataFrame, deliveries: DataFrame, names: DataFrame) -> DataFrame:
     """The number of delivered pizzas of each name."""
     per_pizza = delivered_lines(lines, deliveries).groupBy("pizza_id").count()
-    return per_pizza.join(names, "pizza_id").groupBy("pizza_name").agg(F.sum("count").alias("count_pizza_delivered"))
+    named = per_pizza.join(broadcast_if_small(names), "pizza_id")
+    return named.groupBy("pizza_name").agg(F.sum("count").alias("count_pizza_delivered"))
 
 
 def ordered_by_customer_product(lines: DataFrame, names: DataFrame) -> DataFrame:
     """The number of pizzas of each name that each customer ordered. Guests form one group, listed last."""
     return (
-        lines.join(names, "pizza_id")
+        lines.join(broadcast_if_small(names), "pizza_id")
         .groupBy("customer_id", "pizza_name")
         .agg(F.count("*").alias("count_pizza_ordered"))
         .orderBy(F.asc_nulls_last("customer_id"), "pizza_name")

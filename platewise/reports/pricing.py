@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platewise.functions.clock import minutes_between, month_start
 from platewise.functions.id_lists import count_ids
 from platewise.functions.numbers import or_zero, sum_or_zero
+from platewise.operators.sizes import broadcast_if_small
 from platewise.reports.orders import (
     delivered_lines,
     delivered_orders,
@@ -229,7 +230,7 @@ def revenue_rollup(
 
 
 def _priced(names: DataFrame, tariff: Tariff) -> DataFrame:
-    return names.withColumn("price", tariff.pizza_price())
+    return broadcast_if_small(names.withColumn("price", tariff.pizza_price()))
 
 
 def _trip() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from platewise.functions.id_lists import is_tidy_list
 from platewise.functions.nulls import all_present
 from platewise.operators.joins import salted_join
+from platewise.operators.sizes import broadcast_if_small
 from platewise.rules import is_delivered
 
 CHECK_NAMES = (
@@ -33,7 +34,7 @@ def offending_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         "purchase_incomplete": ~all_present("customer_id", "order_date", "product_id"),
         "purchase_off_menu": F.isnotnull("product_id") & F.isnull("on_menu"),
     }
-    flagged = purchases.join(_presence(menu, "product_id", "on_menu"), "product_id", "left")
+    flagged = purchases.join(_presence(broadcast_if_small(menu), "product_id", "on_menu"), "product_id", "left")
     return _offenders(flagged, purchases.columns, checks)
 
 
@@ -47,8 +48,8 @@ def offending_lines(lines: DataFrame, deliveries: DataFrame, names: DataFrame, r
     }
     flagged = (
         salted_join(lines, _presence(deliveries, "order_id", "has_delivery"), ["order_id"], "left")
-        .join(_presence(names, "pizza_id", "named"), "pizza_id", "left")
-        .join(_presence(recipes, "pizza_id", "has_recipe"), "pizza_id", "left")
+        .join(_presence(broadcast_if_small(names), "pizza_id", "named"), "pizza_id", "left")
+        .join(_presence(broadcast_if_small(recipes), "pizza_id", "has_recipe"), "pizza_id", "left")
     )
     return _offenders(flagged, lines.columns, checks)
 

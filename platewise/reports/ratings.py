@@ -51,7 +51,7 @@ def rated_delivery_report(ratings: DataFrame, lines: DataFrame, deliveries: Data
 
 
 def screen_ratings(ratings: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Judge each different (order, rating) against the rule of one rating on the scale per delivered order.
+    """Check each different (order, rating) against the rule of one rating on the scale per delivered order.
 
     ``status`` names the first rule broken, or is ``accepted``. ``copies`` counts the submitted rows.
     """

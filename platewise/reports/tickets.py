@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.id_lists import join_names
-from platewise.operators.lookups import inline_if_short, reuse_for_common_values, with_toppings
+from platewise.operators.lookups import reuse_for_common_values, with_toppings
+from platewise.operators.sizes import broadcast_if_small, inline_if_short
 from platewise.reports.ingredients import VARIANT_COLUMNS
 from platewise.rules import is_changed
 
@@ -25,7 +26,7 @@ def order_item_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -
 
     label = F.concat_ws(" - ", "pizza_name", section("Exclude", "left_off"), section("Extra", "added"))
     decoded = with_toppings(lines, toppings, {"left_off": "exclusions", "added": "extras"})
-    return decoded.join(names, "pizza_id").select(*LINE_COLUMNS, label.alias("order_item"))
+    return decoded.join(broadcast_if_small(names), "pizza_id").select(*LINE_COLUMNS, label.alias("order_item"))
 
 
 def order_ingredient_lists(lines: DataFrame, recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def order_ingredient_lists(lines: DataFrame, recipes: DataFrame, names: DataFram
     pizzas = inline_if_short(
         with_toppings(recipes, toppings, {"recipe": "toppings"})
         .where(F.size("recipe") > 0)
-        .join(names, "pizza_id")
+        .join(broadcast_if_small(names), "pizza_id")
         .withColumns({"recipe_ids": F.col("recipe.id"), "plain": join_names(F.sort_array("recipe")["name"])})
         .select("pizza_id", "pizza_name", "recipe_ids", "plain", _written("recipe", _in_recipe).alias("standard"))
     )

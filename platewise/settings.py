@@ -20,6 +20,9 @@ class Setting:
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.platewise.hotKeyRows", 50_000)
 
+# A catalogue table, such as the menu, is broadcast up to this many stored bytes; a larger one is shuffled.
+CATALOGUE_BYTES = Setting("spark.platewise.catalogueBytes", 10 * 1024**2)
+
 # A lookup table up to this many rows is inlined in the plan; a longer one is joined.
 INLINE_LOOKUP_ROWS = Setting("spark.platewise.inlineLookupRows", 500)
 

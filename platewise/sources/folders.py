@@ -1,6 +1,5 @@
 """Folders on the storage that all executors share, reached through Spark's own Hadoop file systems."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -21,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="platewise-"))
     return context.getCheckpointDir()

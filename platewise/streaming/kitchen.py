@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.clock import hour_start
 from platewise.functions.feed_text import feed_time
+from platewise.operators.sizes import broadcast_if_small
 from platewise.reports.ingredients import VARIANT_COLUMNS, topping_quantities
 from platewise.sources.folders import fresh_folder
 from platewise.sources.inputs import read_tables, stream_table
@@ -33,8 +34,9 @@ def hourly_orders(messages: DataFrame) -> DataFrame:
 def ingredient_totals(feed: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """The net portions of each topping in a stream of order messages, counting every message once."""
     pizzas = feed.where(F.isnotnull("order_id")).select("message_id", *VARIANT_COLUMNS).dropDuplicates(["message_id"])
-    totals = topping_quantities(pizzas.withColumn("pizzas", F.lit(1)), recipes).join(toppings, "topping_id")
-    return totals.select("topping_id", "topping_name", F.col("quantity").alias("total_qty"))
+    totals = topping_quantities(pizzas.withColumn("pizzas", F.lit(1)), recipes)
+    named = totals.join(broadcast_if_small(toppings), "topping_id")
+    return named.select("topping_id", "topping_name", F.col("quantity").alias("total_qty"))
 
 
 def stream_hourly_orders(

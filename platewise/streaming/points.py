@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numbers import from_hundredths
 from platewise.operators.columns import published
-from platewise.operators.skew import fits_broadcast
+from platewise.operators.sizes import fits_broadcast
 from platewise.reports.loyalty import daily_points
 from platewise.rules import STANDARD_POINTS, PointsScheme
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder

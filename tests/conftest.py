@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.settings import HOT_KEY_ROWS, INLINE_LOOKUP_ROWS
+from platewise.settings import CATALOGUE_BYTES, HOT_KEY_ROWS, INLINE_LOOKUP_ROWS
 from tests import awkward, builders
 
 
@@ -83,4 +83,5 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     """Make small inputs take the plans of large ones: keys count as hot and no table as small."""
     configure(HOT_KEY_ROWS.key, 12)
     configure(INLINE_LOOKUP_ROWS.key, 1)
+    configure(CATALOGUE_BYTES.key, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from platewise.operators.cooccurrence import cooccurrence_counts
 from platewise.operators.joins import asof_join, range_join, salted_join, two_way_salted_join
-from platewise.operators.lookups import inline_if_short, reuse_for_common_values, with_toppings
+from platewise.operators.lookups import reuse_for_common_values, with_toppings
 from platewise.operators.running import with_time_rank, with_total_before
 from platewise.operators.similarity import nearest_sets
+from platewise.operators.sizes import inline_if_short
 from platewise.operators.skew import hot_keys
 from platewise.settings import HOT_KEY_ROWS, INLINE_LOOKUP_ROWS
 from platewise.sources.folders import materialize

@@ -57,6 +57,11 @@ def test_per_line_texts_shuffle_nothing(plan_of, name):
     assert "partitioning" not in plan_of(name)
 
 
+def test_the_menu_is_broadcast_by_its_size_but_the_members_are_not(plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan_of("sales_with_membership")) == ["product_id"]
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of("delivered_with_both_changes", "formatted")
     assert re.search(r"PushedFilters: \[.*IsNotNull\(exclusions\), IsNotNull\(extras\)", plan)
