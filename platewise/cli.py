@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run one of them")
     run.add_argument("name")
-    run.add_argument("--input", required=True, help="the folder holding the input tables")
+    run.add_argument("--input", required=True, help="the folder holding the input tables, or several with commas")
     run.add_argument("--output", help="the folder in which to store results")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
 

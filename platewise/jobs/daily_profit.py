@@ -16,7 +16,10 @@ from platewise.sources.stored import StoredTable
 
 
 class DailyProfit:
-    """The daily table and what a refresh needs: the orders by month, and each order's latest correction."""
+    """The daily table and what a refresh needs: the orders by month, and each order's latest correction.
+
+    It covers the orders that it was built from. To take in newer ones, build it in another output folder.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, tariff: Tariff = STANDARD_TARIFF):
         self.spark = spark

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.jobs.steps import row_counts, run_together
 from platewise.plans import delivery, ingredients, loyalty, orders
 from platewise.sources.folders import fresh_folder
-from platewise.sources.inputs import checked_path
+from platewise.sources.inputs import read_tables
 from platewise.sources.stored import store
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -89,8 +89,7 @@ def store_reports(
 ) -> DataFrame:
     """Store each report under its own name. All ``inputs`` are checked first, so a bad one replaces no report."""
     output_dir = output_dir or fresh_folder(spark, "reports")
-    for table in inputs:
-        checked_path(spark, input_dir, table)
+    read_tables(spark, input_dir, *inputs)
 
     def store_report(report: Query) -> DataFrame:
         return store(report(spark, input_dir), output_dir, report.__name__)

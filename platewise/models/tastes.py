@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from platewise.functions.nulls import all_present
 from platewise.functions.numbers import sum_or_zero
 from platewise.operators.columns import published
+from platewise.operators.sizes import broadcast_if_small
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
 from platewise.sources.inputs import read_table
 from platewise.sources.stored import store
@@ -73,7 +74,7 @@ def assign_segments(tastes: DataFrame, centres: DataFrame) -> DataFrame:
         return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
 
     return (
-        tastes.join(by_product, "product_id", "left")
+        tastes.join(broadcast_if_small(by_product), "product_id", "left")
         .groupBy("customer_id")
         .agg(F.sum("units").alias("units"), F.array_min(F.array(*map(choice, lengths))).alias("nearest"))
         .select("customer_id", "units", "nearest.segment", "nearest.distance")

@@ -58,11 +58,9 @@ def prep_time_correlation(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def avg_distance_by_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each customer's mean delivery distance. An order weighs the same whatever its size."""
-    return (
-        _delivered_orders(lines, deliveries, "customer_id")
-        .groupBy("customer_id")
-        .agg(rounded_mean("distance").alias("avg_distance_per_customer"))
-    )
+    mean = rounded_ratio(F.sum(to_hundredths(F.col("distance"))), F.count("distance") * 100)
+    orders = _delivered_orders(lines, deliveries, "customer_id")
+    return orders.groupBy("customer_id").agg(mean.alias("avg_distance_per_customer"))
 
 
 def delivery_duration_spread(deliveries: DataFrame) -> DataFrame:

@@ -74,13 +74,12 @@ def children_holding(spark: SparkSession, folder: str, file_name: str) -> list[s
 
 
 def change_stamp(spark: SparkSession, location: str) -> tuple[int, int] | None:
-    """The time and length of a file or folder; ``None`` if it is missing or, as on object stores, has neither."""
+    """The time and length of a file or folder; ``None`` if it is missing. Object stores give folders two zeros."""
     file_system, path = _locate(spark, location)
     if not file_system.exists(path):
         return None
     status = file_system.getFileStatus(path)
-    stamp = (status.getModificationTime(), status.getLen())
-    return stamp if any(stamp) else None
+    return status.getModificationTime(), status.getLen()
 
 
 def qualified(spark: SparkSession, location: str) -> str:

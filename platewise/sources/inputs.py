@@ -1,18 +1,34 @@
-"""Input tables. Each is a Parquet file, or a folder of them, named ``NAME.parquet`` in one input folder."""
+"""Input tables.
+
+An ``input_dir`` is usually one folder holding a Parquet file, or a folder of them, named ``NAME.parquet`` for each
+table. It may also list several sources with commas between them, of which the first that has a table supplies it.
+A source can be a job's output folder, or ``catalog:NAMESPACE``. So ``/results,/tables`` runs any report on the
+orders and deliveries as the feeds have left them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.settings import STREAM_BATCH_BYTES
 from platewise.sources.folders import change_stamp
 from platewise.sources.schemas import SCHEMAS, check_schema
+from platewise.sources.stored import StoredTable
+
+CATALOG_PREFIX = "catalog:"
 
-# Reading a stored schema takes a Spark job, so a table is checked again only after it has changed.
-_checked: dict[str, tuple[int, int] | None] = {}
+# Reading a file's schema takes a Spark job, so a table is checked again only after it has changed.
+_checked: dict[str, tuple[int, int]] = {}
 
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema, keeping every row. Raises ``SchemaError`` if it has another."""
-    return spark.read.schema(SCHEMAS[table]).parquet(checked_path(spark, input_dir, table))
+    for source in str(input_dir).split(","):
+        if _has_checked_files(spark, source, table):
+            return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
+        maintained = _maintained_table(spark, source, table)
+        if maintained is not None:
+            check_schema(table, maintained.schema)
+            return maintained.select(SCHEMAS[table].names)
+    raise FileNotFoundError(f"There is no table {table} in {input_dir}")
 
 
 def read_tables(spark: SparkSession, input_dir: str, *tables: str) -> list[DataFrame]:
@@ -21,20 +37,32 @@ def read_tables(spark: SparkSession, input_dir: str, *tables: str) -> list[DataF
 
 
 def stream_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read a table as a stream of its files, in micro-batches of bounded size."""
-    checked_path(spark, input_dir, table)
-    # The file source accepts a folder or a pattern, but not a single file. A pattern of one name matches either.
-    pattern = f"{input_dir}/{{{table}}}.parquet"
+    """Read a table as a stream of its Parquet files, in micro-batches of bounded size."""
     # By default Spark ignores a new file whose timestamp is a week behind the newest one.
     options = {"maxBytesPerTrigger": STREAM_BATCH_BYTES.value(spark), "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
+    for source in str(input_dir).split(","):
+        if _has_checked_files(spark, source, table):
+            # The file source takes a folder or a pattern, but no single file. A pattern of one name matches either.
+            return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(f"{source}/{{{table}}}.parquet")
+    raise FileNotFoundError(f"There is no {table}.parquet in {input_dir}")
 
 
-def checked_path(spark: SparkSession, input_dir: str, table: str) -> str:
-    """The path of a table, once its schema is known to be right. Spark would read a missing column as nulls."""
-    path = f"{input_dir}/{table}.parquet"
-    stamp = change_stamp(spark, path)
-    if stamp is None or _checked.get(path) != stamp:
+def _has_checked_files(spark: SparkSession, source: str, table: str) -> bool:
+    """Whether the source has the table as files. They are checked, as Spark reads a missing column as nulls."""
+    path = f"{source}/{table}.parquet"
+    stamp = None if source.startswith(CATALOG_PREFIX) else change_stamp(spark, path)
+    if stamp is None:
+        return False
+    if not any(stamp) or _checked.get(path) != stamp:
         check_schema(table, spark.read.parquet(path).schema)
         _checked[path] = stamp
-    return path
+    return True
+
+
+def _maintained_table(spark: SparkSession, source: str, table: str) -> DataFrame | None:
+    """The table from a catalog namespace or a job's output folder, if it is there."""
+    if source.startswith(CATALOG_PREFIX):
+        name = f"{source.removeprefix(CATALOG_PREFIX)}.{table}"
+        return spark.table(name) if spark.catalog.tableExists(name) else None
+    stored = StoredTable(spark, f"{source}/{table}")
+    return stored.read() if stored.version() else None

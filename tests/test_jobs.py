@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from platewise.definitions import sql_definitions
 from platewise.jobs import audits, catalog_tables, feeds, marts, report_suites
 from platewise.jobs.daily_profit import DailyProfit, daily_profit_refresh
+from platewise.plans.pricing import net_profit
 from platewise.sources.inputs import read_table
 from platewise.sources.schemas import SchemaError
 from platewise.sources.stored import read_stored
-from tests.builders import bag, listed, write_tables
+from tests.builders import bag, listed, only_value, write_tables
 from tests.comparison import assert_matches_sql, database
 from tests.stops import Stopped, stop_at_write
 
@@ -77,6 +78,8 @@ def test_loading_the_catalog_again_replaces_its_tables(spark, awkward_dir, empty
         catalog_tables.catalog_load(spark, awkward_dir, str(tmp_path))
     assert bag(spark.table("restaurant.purchases")) == bag(read_table(spark, awkward_dir, "purchases"))
     assert spark.table("pizza_delivery.deliveries").schema == read_table(spark, awkward_dir, "deliveries").schema
+    from_catalog = net_profit(spark, "catalog:restaurant,catalog:pizza_delivery")
+    assert_matches_sql(from_catalog, DEFINITIONS["net_profit"], awkward_dir)
 
 
 @pytest.mark.parametrize("job", [feeds.nightly_refresh_job, daily_profit_refresh])
@@ -96,6 +99,13 @@ def test_overlapping_feed_batches_in_any_order_give_the_same_tables(spark, awkwa
     assert_matches_sql(result, DEFINITIONS[job.__name__], awkward_dir)
 
 
+def test_reports_run_on_refreshed_tables(spark, awkward_dir, tmp_path):
+    figures = {row.stage: row for row in feeds.nightly_refresh_job(spark, awkward_dir, str(tmp_path)).collect()}
+    assert only_value(net_profit(spark, f"{tmp_path},{awkward_dir}")) == figures["after"].net_profit
+    assert only_value(net_profit(spark, f"{awkward_dir},{tmp_path}")) == figures["before"].net_profit
+    assert figures["after"].net_profit != figures["before"].net_profit
+
+
 def test_a_replayed_order_feed_adds_nothing_and_keeps_raw_text_in_quarantine(spark, tmp_path):
     good, twin, bad = ((id_, SENT, 7, 1, 1, SENT, text) for id_, text in [(1, " 04,5"), (2, " 04,5"), (3, "4,")])
     input_dir = write_tables(tmp_path / "in", order_feed=[good, good, twin, bad, bad], order_lines=[(5,), (5,)])

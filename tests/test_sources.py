@@ -29,6 +29,12 @@ def test_a_missing_or_mistyped_column_stops_the_read(spark, tmp_path, read):
         read(spark, str(tmp_path), "menu")
 
 
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_a_table_that_no_source_has_stops_the_read(spark, tmp_path, read):
+    with pytest.raises(FileNotFoundError, match="menu"):
+        read(spark, f"{tmp_path},catalog:nowhere", "menu")
+
+
 def test_columns_are_read_by_name_and_a_changed_file_is_checked_again(spark, tmp_path):
     path = tmp_path / "runner_ratings.parquet"
     pq.write_table(pa.table({"note": ["x"], "ratings": pa.array([4], pa.int32()), "order_id": [9]}), path)
