@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from platewise.jobs.steps import run_together
 from platewise.operators.columns import published
 from platewise.reports.pricing import headline_figures
-from platewise.sources.feeds import LOADED, MESSAGE_ORDER, delivery_messages, newer_states, order_messages
+from platewise.sources.feeds import (
+    LOADED,
+    MESSAGE_ORDER,
+    delivery_messages,
+    newer_states,
+    order_messages,
+    without_resends,
+)
 from platewise.sources.folders import fresh_folder
 from platewise.sources.inputs import read_table, read_tables
 from platewise.sources.stored import StoredTable, store
@@ -52,7 +59,7 @@ def merge_delivery_feed(feed: DataFrame, deliveries: DataFrame, output_dir: str)
 
     def quarantine() -> DataFrame:
         orphans = feed.where(F.isnull("order_id"))
-        return _quarantine(orphans.distinct(), f"{output_dir}/quarantined_delivery_messages", orphans)
+        return _quarantine(orphans, f"{output_dir}/quarantined_delivery_messages", orphans)
 
     return run_together(feed.sparkSession, {"merge": merge, "quarantine": quarantine})["merge"]
 
@@ -68,7 +75,7 @@ def order_feed_load(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def delivery_feed_clean(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the delivery feed as typed rows, and set aside the raw text of messages with unreadable fields."""
-    messages = delivery_messages(read_table(spark, input_dir, "delivery_feed"))
+    messages = delivery_messages(without_resends(read_table(spark, input_dir, "delivery_feed")))
     output_dir = output_dir or fresh_folder(spark, "delivery-feed")
     is_doubtful = F.col("unreadable_fields") > 0
     stored = store(messages.withColumn("raw", F.when(is_doubtful, F.col("raw"))), output_dir, "delivery_messages")
@@ -112,5 +119,6 @@ def _quarantine(messages: DataFrame, path: str, feed: DataFrame) -> DataFrame:
 
 def _append_unseen(table: StoredTable, messages: DataFrame, feed: DataFrame) -> DataFrame:
     """Append those of a feed's messages that the table does not hold yet, and return the table."""
-    table.append(messages.join(table.lookup(feed.select("message_id")), "message_id", "left_anti"))
+    held = table.lookup(feed.select("message_id"))
+    table.append(without_resends(messages).join(held, "message_id", "left_anti"))
     return table.read()

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.nulls import all_present
-from platewise.functions.numbers import or_zero
 from platewise.operators.similarity import nearest_sets
-from platewise.sources.folders import materialize
 from platewise.sources.inputs import read_tables
 
 
@@ -24,10 +22,8 @@ def product_sets(purchases: DataFrame, members: DataFrame, min_products: int = 5
 
 def find_lookalikes(purchases: DataFrame, members: DataFrame, min_products: int = 5) -> DataFrame:
     """Each non-member's most similar member found, with the exact Jaccard similarity of their product sets."""
-    customers = materialize(product_sets(purchases, members, min_products))
-    matches = nearest_sets(customers.toDF("id", "items", "is_candidate")).toDF("customer_id", "member_id", "similarity")
-    non_members = customers.where(~F.col("is_member")).join(matches, "customer_id", "left")
-    return non_members.select("customer_id", "member_id", or_zero("similarity").alias("similarity"))
+    sets = product_sets(purchases, members, min_products).toDF("id", "items", "is_candidate")
+    return nearest_sets(sets).toDF("customer_id", "member_id", "similarity")
 
 
 def lookalike_members(spark: SparkSession, input_dir: str) -> DataFrame:

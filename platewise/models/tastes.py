@@ -96,8 +96,9 @@ def customer_taste_segments(
 def _cluster(tastes: DataFrame, segments: int, scratch: str, seed: int) -> DataFrame:
     """Each customer's k-means cluster. Equal tastes enter as one weighted point, as Spark needs k different ones."""
     customers = materialize(_vector_texts(tastes), scratch)
-    points = customers.groupBy("text").count()
-    different = customers.select(F.xxhash64("text")).distinct().count()
+    # K-means zips its input with a second pass over it, so the rows need the fixed order of a stored table.
+    points = materialize(customers.groupBy("text").count(), scratch)
+    different = points.count()
     if min(different, segments) < 2:
         return customers.select("customer_id", F.lit(0).alias("segment"))
     kmeans = KMeans(k=min(different, segments), seed=seed, tol=1e-2, weightCol="count", predictionCol="segment")

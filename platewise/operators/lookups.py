@@ -21,15 +21,18 @@ def reuse_for_common_values(
 ) -> DataFrame:
     """The result of ``extend(rows)``, for a costly row-by-row step that reads only ``columns``.
 
-    The step runs just once for each of the ``most_common`` values, and those answers are broadcast if their stored
-    size allows. All other rows go through the step itself, so nothing is lost and ``rows`` is never shuffled.
+    The step runs just once for each of up to ``most_common`` values, and those answers are broadcast if their
+    stored size allows. All other rows go through the step itself, so nothing is lost and ``rows`` is never shuffled.
     """
-    common = materialize(rows.groupBy(*columns).count().orderBy(F.desc("count")).limit(most_common).drop("count"))
-    answers = materialize(extend(common))
+    counts = materialize(rows.groupBy(*columns).count())
+    different, total = counts.agg(F.count("*"), F.sum("count")).first()
+    has_rare_values = different > most_common
+    common = counts.where(F.col("count") >= total / most_common) if has_rare_values else counts
+    answers = materialize(extend(common.drop("count").hint("rebalance")))
     if not is_small(answers):
         return extend(rows)
     answered = join_null_safe(rows, F.broadcast(answers), columns)
-    if common.count() < most_common:
+    if not has_rare_values:
         return answered
     return answered.unionByName(extend(join_null_safe(rows, F.broadcast(answers), columns, "left_anti")))
 

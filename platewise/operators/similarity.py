@@ -13,7 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.numbers import or_zero
+from platewise.operators.joins import salted_join
 from platewise.operators.running import with_total_before
+from platewise.sources.folders import materialize
 
 _HASHES_PER_CODE = 10
 _BITS_PER_HASH = 6
@@ -24,21 +27,22 @@ def nearest_sets(
 ) -> DataFrame:
     """For each probe, the ``match_id`` of the most similar candidate found, and their exact ``similarity``.
 
-    ``sets`` is a stored table of a unique ``id``, non-empty ``items`` (different whole numbers) and a flag
-    ``is_candidate``; the other rows are the probes. A probe that shares no item with any candidate it meets has no
-    row. The answer does not depend on partitioning, and is exact while the candidates fit one block.
+    ``sets`` has a unique ``id``, non-empty ``items`` (different whole numbers) and a flag ``is_candidate``; the
+    other rows are the probes. A probe that shares no item with any candidate it meets gets a null match and
+    similarity 0. The answer does not depend on partitioning, and is exact while the candidates fit one block.
     """
-    coded = sets.select("*", F.posexplode(_codes(F.col("items"), orderings)).alias("ordering", "code"))
-    blocked = _with_block(coded, block_size)
-    block = ["ordering", "block"]
+    with_codes = materialize(sets.withColumn("codes", _codes(F.col("items"), orderings)))
+    coded = with_codes.select(*sets.columns, F.posexplode("codes").alias("ordering", "code"))
+    blocked = materialize(_with_block(coded, block_size).select(*sets.columns, "block", "ordering"))
+    block = ["block", "ordering"]
     # A block with many probes is divided into shares, each of which meets all the block's candidates.
     probes = blocked.where(~F.col("is_candidate"))
     shares = probes.groupBy(*block).agg(F.ceil(F.count("*") / probes_per_task).alias("shares"))
     own_share = F.array(F.pmod(F.xxhash64("id", "block"), "shares"))
     every_share = F.sequence(F.lit(0), F.col("shares") - 1)
     best = F.min(F.struct(-F.col("similarity"), "match_id"))
-    return (
-        blocked.join(shares, block)
+    matches = (
+        salted_join(blocked, shares, block)
         .withColumn("share", F.explode(F.when(F.col("is_candidate"), every_share).otherwise(own_share)))
         .select(*block, "share", "id", "items", "is_candidate")
         .groupBy(*block, "share")
@@ -47,6 +51,8 @@ def nearest_sets(
         .groupBy("id")
         .agg(best["match_id"].alias("match_id"), F.max("similarity").alias("similarity"))
     )
+    every_probe = with_codes.where(~F.col("is_candidate")).join(matches, "id", "left")
+    return every_probe.select("id", "match_id", or_zero("similarity").alias("similarity"))
 
 
 def _with_block(coded: DataFrame, block_size: int) -> DataFrame:
@@ -56,7 +62,7 @@ def _with_block(coded: DataFrame, block_size: int) -> DataFrame:
     placed = with_total_before(counts, ["ordering"], "code", leading_hashes, "candidates", "before")
     among_equals = F.try_mod(F.shiftrightunsigned(F.xxhash64("id", "ordering"), 1), "candidates")
     position = F.coalesce(F.col("before") + among_equals, F.greatest(F.col("before") - 1, F.lit(0)))
-    return coded.join(placed, ["ordering", "code"]).withColumn("block", F.floor(position / block_size))
+    return salted_join(coded, placed, ["code", "ordering"]).withColumn("block", F.floor(position / block_size))
 
 
 def _codes(items: Column, orderings: int) -> Column:

@@ -33,3 +33,8 @@ COMPACT_AFTER_CHANGES = Setting("spark.platewise.compactAfterChanges", 32)
 STREAM_BATCH_BYTES = Setting("spark.platewise.streamBatchBytes", 8 * 1024**3)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")

@@ -1,6 +1,8 @@
-"""Typed rows from the raw order and delivery feeds. A resent message has the same ``message_id`` and counts once."""
+"""Typed rows from the raw order and delivery feeds. A resent message is an exact copy, ``message_id`` included."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.feed_text import (
@@ -23,7 +25,7 @@ _DELIVERY_READERS = {"pickup_time": feed_time, "distance": feed_kilometres, "dur
 
 
 def order_messages(feed: DataFrame) -> DataFrame:
-    """One typed row per order message, with the sender's text in ``raw``.
+    """Order messages as typed rows, with the sender's text in ``raw``.
 
     ``status`` is ``loaded``, or the first fault among ``no_order``, ``bad_time`` and ``bad_list``.
     """
@@ -37,13 +39,18 @@ def order_messages(feed: DataFrame) -> DataFrame:
 
 
 def delivery_messages(feed: DataFrame) -> DataFrame:
-    """One typed row per delivery message, with the sender's text in ``raw`` and a count of ``unreadable_fields``."""
+    """Delivery messages as typed rows, with the sender's text in ``raw`` and a count of ``unreadable_fields``."""
     unreadable = (is_unreadable(f"raw.{name}", name).cast("int") for name in _DELIVERY_READERS)
     return _typed(feed, _DELIVERY_READERS).withColumns(
         {"cancellation": feed_text("cancellation"), "unreadable_fields": sum(unreadable)}
     )
 
 
+def without_resends(messages: DataFrame) -> DataFrame:
+    """One row per ``message_id``. Copies are dropped within each task before the shuffle."""
+    return messages.dropDuplicates(["message_id"])
+
+
 def newer_states(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Each order's latest message, if it is newer than the order's ``stored`` row, which comes along as ``old``.
 
@@ -56,6 +63,6 @@ def newer_states(messages: DataFrame, stored: DataFrame) -> DataFrame:
     return with_old.where(F.isnull("old.message_id") | (F.struct(*MESSAGE_ORDER) > old_place))
 
 
-def _typed(feed: DataFrame, readers: dict) -> DataFrame:
+def _typed(feed: DataFrame, readers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     values = {name: read(name) for name, read in readers.items()}
-    return feed.dropDuplicates(["message_id"]).withColumns(values | {"raw": F.struct(*readers)})
+    return feed.withColumns(values | {"raw": F.struct(*readers)})

@@ -7,6 +7,7 @@ from platewise.functions.clock import hour_start
 from platewise.functions.feed_text import feed_time
 from platewise.operators.sizes import broadcast_if_small
 from platewise.reports.ingredients import VARIANT_COLUMNS, topping_quantities
+from platewise.sources.feeds import without_resends
 from platewise.sources.folders import fresh_folder
 from platewise.sources.inputs import read_tables, stream_table
 from platewise.sources.stored import StoredTable
@@ -33,7 +34,7 @@ def hourly_orders(messages: DataFrame) -> DataFrame:
 
 def ingredient_totals(feed: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """The net portions of each topping in a stream of order messages, counting every message once."""
-    pizzas = feed.where(F.isnotnull("order_id")).select("message_id", *VARIANT_COLUMNS).dropDuplicates(["message_id"])
+    pizzas = without_resends(feed.where(F.isnotnull("order_id")).select("message_id", *VARIANT_COLUMNS))
     totals = topping_quantities(pizzas.withColumn("pizzas", F.lit(1)), recipes)
     named = totals.join(broadcast_if_small(toppings), "topping_id")
     return named.select("topping_id", "topping_name", F.col("quantity").alias("total_qty"))
@@ -52,7 +53,7 @@ def stream_hourly_orders(
     skipped = StoredTable(spark, f"{output_dir}/skipped_order_messages", feed.schema)
     flows = [
         Flow("hourly_orders", counts, merge_into(hours, ["hour_start"])),
-        Flow("skipped_order_messages", feed.where(~usable).dropDuplicates(["message_id"]), skipped.append),
+        Flow("skipped_order_messages", without_resends(feed.where(~usable)), skipped.append),
     ]
     run_flows(spark, output_dir, flows, every)
     return hours.read()

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from platewise.settings import SHUFFLE_PARTITIONS, is_single_machine
 from platewise.sources.stored import StoredTable
 
 # State without a watermark only grows, so it belongs on disk rather than on the executors' heaps.
@@ -65,9 +66,13 @@ def _start(flow: Flow, output_dir: str, every: str | None) -> StreamingQuery:
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves unset, just while streams start and copy them."""
-    unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if is_single_machine(spark):
+        # Every shuffle partition opens a state store, and adaptive execution cannot merge them.
+        defaults[SHUFFLE_PARTITIONS.key] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_STORE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -18,7 +18,6 @@ from platewise.operators.similarity import nearest_sets
 from platewise.operators.sizes import inline_if_short
 from platewise.operators.skew import hot_keys
 from platewise.settings import HOT_KEY_ROWS, INLINE_LOOKUP_ROWS
-from platewise.sources.folders import materialize
 from platewise.sources.inputs import read_table, read_tables
 from tests.builders import bag, listed
 
@@ -141,7 +140,7 @@ def test_nearest_sets_come_close_to_brute_force_however_they_are_partitioned(spa
     rows = spark.createDataFrame(pa.table({"id": ids, "items": sets, "is_candidate": ids % 2 == 0}))
 
     def search(partitions):
-        return listed(nearest_sets(materialize(rows.repartition(partitions)), block_size=32, probes_per_task=50))
+        return listed(nearest_sets(rows.repartition(partitions), block_size=32, probes_per_task=50))
 
     found = search(1)
     assert sorted(id_ for id_, _, _ in found) == list(ids[1::2])
