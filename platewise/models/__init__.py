@@ -1,5 +1,5 @@
 """Learned models.
 
-Each module can fit and store a model and score new rows with it. Its entry point learns from the rows before a
-cut-off date and scores the later ones beside what really happened, so that accuracy can be measured.
+The predictive entry points learn from the rows before a cut-off date and score the later ones beside what really
+happened, so that their accuracy can be measured. Fitted models and segment centres are stored for new rows.
 """

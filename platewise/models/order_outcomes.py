@@ -107,13 +107,30 @@ def cancellation_risk_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Learn the chance that an order is cancelled, and estimate it for the orders placed from ``cutoff`` on."""
-    lines, deliveries = read_tables(spark, input_dir, "order_lines", "deliveries")
-    outcomes = deliveries.select("order_id", (~is_delivered()).alias("cancelled"))
-    examples = order_features(lines).drop("held_minutes").join(outcomes, "order_id")
+    examples = _closed_orders(*read_tables(spark, input_dir, "order_lines", "deliveries"))
     output_dir = output_dir or fresh_folder(spark, "models")
     return _backtest(CANCELLATION_RISK, examples, "order_time", cutoff, "risk", f"{output_dir}/cancellation_risk")
 
 
+def open_order_risk(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the cancellation risk of every order that has no delivery row yet, for dispatchers to watch.
+
+    It uses the model that ``cancellation_risk_model`` left in ``output_dir``, or else first learns one from all
+    closed orders.
+    """
+    lines, deliveries = read_tables(spark, input_dir, "order_lines", "deliveries")
+    output_dir = output_dir or fresh_folder(spark, "models")
+    model_dir = f"{output_dir}/cancellation_risk"
+    try:
+        model = AdditiveModel.load(spark, CANCELLATION_RISK, model_dir)
+    except FileNotFoundError:
+        with scratch_folder(spark, "examples") as scratch:
+            closed = _closed_orders(lines, deliveries).where(F.isnotnull("order_time"))
+            model = AdditiveModel.fit(CANCELLATION_RISK, materialize(closed, scratch), model_dir)
+    scored = model.predict(order_features(lines).join(deliveries, "order_id", "left_anti"), "risk")
+    return store(scored.select("order_id", "customer_id", "order_time", "risk"), output_dir, "open_order_risk")
+
+
 def rating_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
@@ -129,6 +146,11 @@ def rating_model(
     return _backtest(RATING, examples, "pickup_time", cutoff, "predicted_rating", f"{output_dir}/rating")
 
 
+def _closed_orders(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    outcomes = deliveries.select("order_id", (~is_delivered()).alias("cancelled"))
+    return order_features(lines).drop("held_minutes").join(outcomes, "order_id")
+
+
 def _backtest(spec: ModelSpec, examples: DataFrame, time: str, cutoff: date, name: str, model_dir: str) -> DataFrame:
     """Fit on the labelled examples before ``cutoff``, and store the predictions for those from then on."""
     is_past = F.to_date(time) < cutoff

@@ -23,6 +23,7 @@ from tests.builders import bag, listed, write_tables
 MODELS = [
     delivery_time_model,
     cancellation_risk_model,
+    order_outcomes.open_order_risk,
     rating_model,
     customer_lapse_model,
     pizza_demand_forecast,

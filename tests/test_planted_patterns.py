@@ -6,9 +6,10 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from platewise.models.lapse import customer_lapse_model
-from platewise.models.order_outcomes import cancellation_risk_model, delivery_time_model, rating_model
+from platewise.models.order_outcomes import cancellation_risk_model, delivery_time_model, open_order_risk, rating_model
 from platewise.models.recommendations import product_recommendations
 from platewise.models.tastes import customer_taste_segments
+from platewise.sources.stored import StoredTable
 from tests import measures
 from tests.builders import write_tables
 
@@ -30,6 +31,7 @@ def shop_dir(tmp_path_factory):
         ratings.append((order, round(5.4 - (wait + ride) / 16) - (customer == 2)))
     lines += [(-1, None, None, "2021-11-01 12:00:00"), (-2, 1, 1, None), (-3, None, 1, "2022-01-05 12:00:00")]
     deliveries += [(-1, None, "1999-01-01 00:00:00", "99999.9", 10**9), (-2, 1), (-3, 99, "2022-01-05 12:10:00", 2, 5)]
+    lines += [(-4, 1, 1, "2022-02-05 02:00:00"), (-5, 3, 1, "2022-02-05 15:00:00"), (-6,)]
     ratings += [(None, 3), (7, 55), (-1, 1)]
     tables = {"order_lines": lines, "deliveries": deliveries, "runner_ratings": ratings}
     return write_tables(tmp_path_factory.mktemp("shop"), **tables)
@@ -57,6 +59,14 @@ def test_cancellation_risk_follows_hour_and_customer(spark, shop_dir):
     assert measures.area_under_roc(result.cancelled, result.risk) > 0.8
 
 
+def test_open_orders_are_scored_and_the_model_is_learned_only_once(spark, shop_dir, tmp_path):
+    risks = {row.order_id: row.risk for row in open_order_risk(spark, shop_dir, str(tmp_path)).collect()}
+    assert risks.keys() == {-4, -5, -6}
+    assert 0 < risks[-5] < 0.15 and 0.6 < risks[-4] < 1 and 0 < risks[-6] < 1
+    assert {row.order_id: row.risk for row in open_order_risk(spark, shop_dir, str(tmp_path)).collect()} == risks
+    assert StoredTable(spark, f"{tmp_path}/cancellation_risk/weights").version() == 1
+
+
 def test_rating_follows_time_and_customer(spark, shop_dir):
     assert measures.rating_error_ratio(rating_model(spark, shop_dir).toPandas(), shop_dir) < 0.5
 
