@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from platewise.registry import entry_points
 from platewise.session import build_session
+from platewise.sources.schemas import SchemaError
 from platewise.sources.stored import read_stored, store
 
 
@@ -13,13 +14,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, by default the process's own."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        _list()
-    elif options.command == "run":
-        _run(parser, options)
-    else:
-        spark = build_session(local_cores=options.local_cores)
-        read_stored(spark, options.output, options.table).show(options.rows, truncate=False)
+    try:
+        if options.command == "list":
+            _list()
+        elif options.command == "run":
+            _run(parser, options)
+        else:
+            spark = build_session(local_cores=options.local_cores)
+            read_stored(spark, options.output, options.table).show(options.rows, truncate=False)
+    except (FileNotFoundError, SchemaError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _list() -> None:

@@ -8,12 +8,12 @@ from platewise.settings import CATALOGUE_BYTES, INLINE_LOOKUP_ROWS
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows of its own accord."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def is_small(catalogue: DataFrame) -> bool:
     """Whether a table that should not grow with the business is as small as expected."""
-    return _estimated_bytes(catalogue) <= CATALOGUE_BYTES.value(catalogue.sparkSession)
+    return estimated_bytes(catalogue) <= CATALOGUE_BYTES.value(catalogue.sparkSession)
 
 
 def broadcast_if_small(catalogue: DataFrame) -> DataFrame:
@@ -36,6 +36,6 @@ def inline_if_short(lookup: DataFrame) -> DataFrame:
     return F.broadcast(spark.createDataFrame(rows, lookup.schema)) if rows.num_rows <= most_inlined else lookup
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from file sizes and takes no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

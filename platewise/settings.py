@@ -26,7 +26,7 @@ CATALOGUE_BYTES = Setting("spark.platewise.catalogueBytes", 10 * 1024**2)
 # A lookup table up to this many rows is inlined in the plan; a longer one is joined.
 INLINE_LOOKUP_ROWS = Setting("spark.platewise.inlineLookupRows", 500)
 
-# A stored table is rewritten as one snapshot once it has this many change sets.
+# A stored table is compacted once it has this many change sets.
 COMPACT_AFTER_CHANGES = Setting("spark.platewise.compactAfterChanges", 32)
 
 # A stream takes at most this many bytes of new files into one micro-batch, and the rest into later ones.

@@ -8,7 +8,8 @@ latest snapshot plus the change sets that follow it::
         0000000001-<attempt>-snapshot/
         0000000002-<attempt>-merged/
 
-A write costs only the rows it changes, and a stopped write leaves the table as it was. A long-running writer
+A write costs only the rows it changes, and a stopped write leaves the table as it was. Many change sets are
+compacted into one, or into a new snapshot once they amount to a good part of the table. A long-running writer
 clears away its own folders once they are two compactions old. Those of other runs are never deleted;
 ``superseded_folders`` lists what a retention policy may remove. A table has one writer at a time.
 """
@@ -24,13 +25,17 @@ from pyspark.sql.types import StructType
 
 from platewise.operators.joins import join_null_safe
 from platewise.operators.ranking import latest_per_key
+from platewise.operators.sizes import estimated_bytes
 from platewise.settings import COMPACT_AFTER_CHANGES
 from platewise.sources.folders import OwnFolder, children_holding
 
 _SNAPSHOT = "snapshot"
 _APPENDED = "appended"
 _MERGED = "merged"
-_FOLDER_NAME = re.compile(rf"(?P<version>\d+)-\d+-(?P<kind>{_SNAPSHOT}|{_APPENDED}|{_MERGED})")
+_FOLDER_NAME = re.compile(rf"(?P<version>\d+)-\d+-(?P<kind>{_SNAPSHOT}|{_APPENDED}|{_MERGED})(?P<cumulative>-all)?")
+
+# Changes smaller than this share of the snapshot are not worth rewriting it for.
+_REWRITE_SHARE = 0.1
 
 # Extra columns of a merged change set. The second carries the table's key in its metadata, for readers.
 _VERSION = "_version"
@@ -41,6 +46,8 @@ class _Write(NamedTuple):
     version: int
     kind: str
     folder: str
+    # Whether it holds all changes since the snapshot, and so stands in for the change sets before it.
+    cumulative: bool = False
 
 
 class StoredTable:
@@ -67,13 +74,11 @@ class StoredTable:
         snapshot = self._scan(writes[:1])
         if len(writes) == 1:
             return snapshot
-        changes = self._scan(writes[1:])
+        changes = self._net_changes(writes[1:])
         if writes[-1].kind == _APPENDED:
             return snapshot.unionByName(changes)
-        key = changes.schema[_REMOVED].metadata["key"]
-        untouched = join_null_safe(snapshot, changes.select(*key), key, "left_anti")
-        if len(writes) > 2:
-            changes = latest_per_key(changes, key, [_VERSION])
+        key = _key_of(changes)
+        untouched = join_null_safe(snapshot, self._scan(writes[1:]).select(*key), key, "left_anti")
         return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED))
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
@@ -116,7 +121,7 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Finished writes that neither the latest version needs nor the one before it, which a replay reads."""
-        needed = {*self._live_writes(), *self._live_writes(self.version() - 1)}
+        needed = {*self._live_writes(), *self._live_writes(max(self.version() - 1, 0))}
         return [write.folder for write in self._writes() if write not in needed]
 
     def _add_changes(self, kind: str, changes: DataFrame, first_snapshot: DataFrame, version: int) -> None:
@@ -128,21 +133,40 @@ class StoredTable:
             raise ValueError(f"{self.path} can take appends or merges, but not both")
         self._write(changes, version, kind)
         if len(earlier) >= COMPACT_AFTER_CHANGES.value(self.spark):
-            self._write(self.read(version), version, _SNAPSHOT)
+            self._compact(version)
             # The folders just compacted stay for now, because a reader or a replay may still be using them.
-            for folder in [folder for folder in self._own_folders if folder < earlier[0].folder]:
-                self._own_folders.pop(folder).remove()
-                self._folder_schemas.pop(folder, None)
+            self._remove_own([write for write in self._writes() if write.version < version and write not in earlier])
 
-    def _write(self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()) -> _Write:
+    def _compact(self, version: int) -> None:
+        snapshot, *changes = self._live_writes(version)
+        if estimated_bytes(self._scan(changes)) >= _REWRITE_SHARE * estimated_bytes(self._scan([snapshot])):
+            self._write(self.read(version), version, _SNAPSHOT)
+        else:
+            self._write(self._net_changes(changes), version, changes[-1].kind, cumulative=True)
+
+    def _net_changes(self, writes: list[_Write]) -> DataFrame:
+        """All appended rows, or the last change to each merged key."""
+        changes = self._scan(writes)
+        if writes[-1].kind == _APPENDED or len(writes) == 1:
+            return changes
+        return latest_per_key(changes, _key_of(changes), [_VERSION])
+
+    def _remove_own(self, writes: list[_Write]) -> None:
+        for folder in self._own_folders.keys() & {write.folder for write in writes}:
+            self._own_folders.pop(folder).remove()
+            self._folder_schemas.pop(folder, None)
+
+    def _write(
+        self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = (), cumulative: bool = False
+    ) -> _Write:
         if version < self.version():
             raise ValueError(f"Version {version} of {self.path} cannot be written, because later ones build on it")
-        folder = f"{self.path}/{version:010d}-{time.time_ns()}-{kind}"
+        folder = f"{self.path}/{version:010d}-{time.time_ns()}-{kind}" + ("-all" if cumulative else "")
         self._own_folders[folder] = OwnFolder(self.spark, folder)
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(partition_by) or None)
         self._folder_schemas[folder] = rows.schema
-        return _Write(version, kind, folder)
+        return _Write(version, kind, folder, cumulative)
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         schema = self._folder_schemas.get(writes[-1].folder, self._schema if writes[-1].kind == _SNAPSHOT else None)
@@ -154,14 +178,23 @@ class StoredTable:
     def _writes(self) -> list[_Write]:
         """Every finished write, oldest first."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, children_holding(self.spark, self.path, "_SUCCESS")))
-        return [_Write(int(name["version"]), name["kind"], f"{self.path}/{name[0]}") for name in names]
+        return [
+            _Write(int(name["version"]), name["kind"], f"{self.path}/{name[0]}", bool(name["cumulative"]))
+            for name in names
+        ]
 
     def _live_writes(self, version: int | None = None) -> list[_Write]:
         """The snapshot and change sets that make up a version, taking the last attempt at each."""
         attempts = {write.version: write for write in self._writes() if version is None or write.version <= version}
         live: list[_Write] = []
         for write in attempts.values():
-            live = [write] if write.kind == _SNAPSHOT else [*live, write]
+            if write.kind == _SNAPSHOT:
+                live.clear()
+            elif write.cumulative:
+                del live[1:]
+            live.append(write)
+        if version and version not in attempts:
+            raise FileNotFoundError(f"{self.path} does not hold version {version}")
         return live
 
 
@@ -173,3 +206,7 @@ def store(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[st
 def read_stored(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The current rows of a table that a job has stored in ``output_dir``."""
     return StoredTable(spark, f"{output_dir}/{name}").read()
+
+
+def _key_of(changes: DataFrame) -> list[str]:
+    return changes.schema[_REMOVED].metadata["key"]

@@ -28,3 +28,9 @@ def test_what_run_stores_can_be_shown(tiny_dir, tmp_path, capsys, name, column):
 def test_impossible_runs_are_refused(tiny_dir, arguments):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments, "--input", tiny_dir])
+
+
+def test_a_missing_table_is_reported_in_one_line(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run", "items_ordered", "--input", str(tmp_path)])
+    assert capsys.readouterr().err == f"platewise: There is no table order_lines in {tmp_path}\n"

@@ -110,6 +110,25 @@ def test_a_long_running_writer_clears_only_its_own_old_folders(spark, ratings, c
     assert earlier_folders <= set(tmp_path.iterdir())
     kept_versions = sorted(int(folder.name[:10]) for folder in set(tmp_path.iterdir()) - earlier_folders)
     assert kept_versions == [7, 8, 9, 9]
+    with pytest.raises(FileNotFoundError, match="version 4"):
+        writer.read(4)
+
+
+@pytest.mark.parametrize("merging", [False, True])
+def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, ratings, configure, tmp_path, merging):
+    configure(COMPACT_AFTER_CHANGES.key, 3)
+    stored = StoredTable(spark, str(tmp_path))
+    stored.replace(spark.range(100_000).selectExpr("id AS order_id", "0 AS ratings"))
+    for step in range(1, 9):
+        if merging:
+            stored.merge(ratings((0, step)), ["order_id"], removed=ratings((step,)))
+        else:
+            stored.append(ratings((0, step)))
+    appended = [(order, 0) for order in range(10)] + [(0, step) for step in range(1, 9)]
+    reopened = StoredTable(spark, str(tmp_path)).read()
+    assert bag(reopened.where("order_id < 10")) == bag([(0, 8), (9, 0)] if merging else appended)
+    assert len({Path(file).parent for file in reopened.inputFiles()}) == 3
+    assert [folder.name[:10] for folder in tmp_path.glob("*-snapshot")] == ["0000000001"]
 
 
 def test_appends_and_merges_do_not_mix(spark, ratings, tmp_path):
