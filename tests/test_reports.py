@@ -48,6 +48,7 @@ def test_the_join_day_counts_as_before_unless_told_otherwise(table, menu):
 def test_points_follow_the_scheme(table, menu):
     purchases = table("purchases", (1, None, 7), (1, None, 4), (2, None, 99))
     assert dict(listed(loyalty.loyalty_points(purchases, menu))) == {1: 30, 2: None}
+    assert listed(loyalty.customer_spend(purchases, menu)) == [(1, 2)]
     scheme = PointsScheme(base_rate=1, bonus_rate=5, bonus_product_name="ramen")
     assert dict(listed(loyalty.loyalty_points(purchases, menu, scheme)))[1] == 6
 
@@ -116,6 +117,14 @@ def test_cancellations_are_listed_by_the_rounded_rate(table, trips, rate, listed
     assert delivery.runner_cancellations(deliveries).count() == listed_cancellations
 
 
+def test_cancelled_trips_without_a_pickup_tie_behind_the_delivered_one(table):
+    cancelled = [(order, 9, None, None, None, "rain") for order in (1, 2)]
+    deliveries = table("deliveries", *cancelled, (3, 9, "2021-01-01 10:00:00", 2, 15))
+    assert listed(delivery.extreme_deliveries(deliveries).select("order_id", "number_of_pickup")) == [(3, 1)]
+    assert listed(delivery.runner_success_rate(deliveries)) == [(9, 33.33)]
+    assert bag(delivery.runner_cancellations(deliveries)) == bag([(9, 1, "rain", 1), (9, 2, "rain", 1)])
+
+
 def test_a_constant_wait_has_a_line_but_no_correlation(table):
     lines = table("order_lines", *((order, 1, 1, "2021-01-01 10:00:00") for order in (1, 2, 2, 3, 3, 3)))
     deliveries = table("deliveries", *((order, 9, "2021-01-01 10:00:07") for order in (1, 2, 3)))
@@ -152,6 +161,17 @@ def test_one_pizza_through_label_kitchen_and_stock(table, garden, exclusions, ex
     assert dict(listed(ingredients.ingredient_usage(lines, table("deliveries", (1,)), recipes, toppings))) == used
 
 
+def test_the_lowest_name_wins_a_tie_for_most_common(table, garden):
+    lines = table("order_lines", (1, 1, 1, None, None, "1"), (1, 1, 1, None, None, "2, 99, 99"))
+    assert only_value(ingredients.most_common_extra(lines, garden[2])) == "Basil"
+    assert only_value(ingredients.most_common_exclusion(lines, garden[2])) is None
+
+
+def test_identical_lines_each_get_a_kitchen_list(table, garden):
+    lists = tickets.order_ingredient_lists(table("order_lines", (1, 1, 1), (1, 1, 1)), *garden)
+    assert listed(lists.select("ingredient_list")) == [("Garden: Basil, Olive",)] * 2
+
+
 def test_money_follows_the_tariff(table):
     lines = table("order_lines", (1, 1, 1), (1, 1, 1), (2, 1, 99, None, None, "1, 1"))
     inputs = (lines, table("deliveries", (1, 9, None, 10), (2, 9, None, 50)), table("pizza_names", (1, "Meatlovers")))
