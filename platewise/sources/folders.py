@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +69,13 @@ def materialize(rows: DataFrame, folder: str | None = None, spark: SparkSession
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def children_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The sorted names of the subfolders that hold a file of this name."""
     file_system, pattern = _locate(spark, f"{folder}/*/{file_name}")
