@@ -1,19 +1,18 @@
 """Byte-pair encoding by forced boundaries, and decoding.
 
 If two neighbouring bytes stand side by side in no token of the vocabulary, no merge can ever join them. A word can
-be cut there for certain, its fragments merged independently, and their ids concatenated. Fragments are shorter than
-words and repeat more often, so most are answered from a cache.
+be cut there for certain, its fragments merged independently, and their ids concatenated. Being short and
+independent, thousands of fragments are merged at once as arrays.
 
 The vocabulary comes from a ``tokenizer.json`` file. The tokenizers package supplies only that file's text
 normalization and word splitting.
 """
 
-import heapq
 import json
 import re
 from collections.abc import Sequence
-from functools import lru_cache, partial
-from itertools import pairwise
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +22,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from platewise.llm.arrays import binary_column, bytes_of, list_column, list_offsets, offsets_of, sums_of
+from platewise.llm.merges import MergeTable
 from platewise.llm.pieces import ENCODING_SLICE_BYTES, PieceEncoder, broadcast_tokenizer, steps_of
 from platewise.llm.tasks import with_computed
 
-_CACHED_FRAGMENTS = 100_000
-_LONGEST_CACHED_FRAGMENT = 64
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -67,64 +65,61 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 class FragmentEncoder:
-    """Encodes a string by cutting its words at forced boundaries. Words are spelled with one character per byte."""
+    """Encodes strings by cutting their words at forced boundaries.
+
+    A word is spelled as the vocabulary spells it, with one character per byte. An added token is a word of one
+    character from beyond that alphabet.
+    """
 
     def __init__(self, definition: dict):
-        model = definition["model"]
-        self._vocabulary = vocabulary = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
+        model, added = definition["model"], definition["added_tokens"]
+        vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._merged = [vocabulary[left + right] for left, right in merges]
+        self._merges = MergeTable([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges])
+
+        alphabet = list(map(chr, range(ord(max(_byte_of_character())) + 1)))
+        self._inner_ids, self._last_ids = (
+            np.array([vocabulary.get(letter + suffix, -1) for letter in alphabet] + [token["id"] for token in added])
+            for suffix in ("", word_end)
+        )
         # Every pair of bytes inside a token was the seam of one of the merges that made it.
-        self._inner_pairs = {(left[-1], right[0]) for left, right in merges}
-        self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        self._is_boundary = np.ones((len(self._inner_ids),) * 2, bool)
+        self._is_boundary[[ord(left[-1]) for left, _ in merges], [ord(right[0]) for _, right in merges]] = False
+
+        self._added = {token["content"]: chr(place) for place, token in enumerate(added, len(alphabet))}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         front = Tokenizer.from_str(json.dumps(definition | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
-        self._merge_short = lru_cache(_CACHED_FRAGMENTS)(self._merge)
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a string."""
-        ids = []
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each string."""
+        split = list(map(self._words, texts))
+        words = list(chain.from_iterable(split))
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        word_offsets = offsets_of(list(map(len, words)))
+        symbols, ends = self._inner_ids[letters], word_offsets[1:] - 1
+        symbols[ends] = self._last_ids[letters[ends]]
+        if (symbols < 0).any():
+            raise ValueError("The vocabulary does not have a token for every byte")
+        cuts = np.union1d(word_offsets, self.boundaries(letters))
+        ids, offsets = self._merges.apply(symbols, cuts)
+        text_starts = word_offsets[offsets_of(list(map(len, split)))]
+        return list_column(ids.astype(np.int32), offsets[np.searchsorted(cuts, text_starts)])
+
+    def boundaries(self, letters: np.ndarray) -> np.ndarray:
+        """The places between these characters that no token can span."""
+        return np.flatnonzero(self._is_boundary[letters[:-1], letters[1:]]) + 1
+
+    def _words(self, text: str) -> list[str]:
+        words = []
         for part in self._added_pattern.split(text):
             if part in self._added:
-                ids.append(self._added[part])
-                continue
-            for word, _ in self._split(self._normalize(part)):
-                for start, stop in pairwise(self.boundaries(word)):
-                    merge = self._merge_short if stop - start <= _LONGEST_CACHED_FRAGMENT else self._merge
-                    ids += merge(word[start:stop], stop == len(word))
-        return ids
-
-    def boundaries(self, word: str) -> list[int]:
-        """The two ends of a word, and between them each place that no token can span."""
-        forced = [place for place, pair in enumerate(pairwise(word), 1) if pair not in self._inner_pairs]
-        return [0, *forced, len(word)]
-
-    def _merge(self, fragment: str, ends_word: bool) -> tuple[int, ...]:
-        """Apply the merges, best rank first and then from the left, in time n log n."""
-        ids = [self._vocabulary[byte] for byte in fragment] + [None]
-        if ends_word:
-            ids[-2] = self._vocabulary[fragment[-1] + self._word_end]
-        rank_of = self._ranks.get
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        queue = [(rank, place) for place, rank in enumerate(map(rank_of, pairwise(ids))) if rank is not None]
-        heapq.heapify(queue)
-        while queue:
-            rank, place = heapq.heappop(queue)
-            absorbed = after[place]
-            if rank_of((ids[place], ids[absorbed])) != rank:
-                continue
-            ids[place], ids[absorbed] = self._merged[rank], None
-            after[place] = after[absorbed]
-            before[after[place]] = place
-            for left in (before[place], place):
-                if (next_rank := rank_of((ids[left], ids[after[left]] if left >= 0 else None))) is not None:
-                    heapq.heappush(queue, (next_rank, left))
-        return tuple([token for token in ids if token is not None])
+                words.append(self._added[part])
+            else:
+                words += [word for word, _ in self._split(self._normalize(part))]
+        return words
 
 
 class _Decoder:
@@ -147,7 +142,7 @@ class _Decoder:
 @lru_cache(maxsize=1)
 def _encoder(shipped: Broadcast) -> PieceEncoder:
     definition = json.loads(shipped.value)
-    return PieceEncoder(definition, partial(map, FragmentEncoder(definition).encode))
+    return PieceEncoder(definition, FragmentEncoder(definition).encode)
 
 
 @lru_cache(maxsize=1)

@@ -1,8 +1,7 @@
 """Encoding each different word of a corpus once per worker, instead of every time that it occurs."""
 
 import os
-from collections.abc import Callable, Iterable
-from itertools import chain
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from platewise.llm.arrays import binary_column, bytes_of, list_column, list_offsets, offsets_of
+from platewise.llm.arrays import binary_column, bytes_of, list_offsets
 from platewise.llm.words import WHITE_SPACE, is_visible
 
 # Larger slices repeat more of their words, and so consult the memory less often.
@@ -88,7 +87,7 @@ class PieceEncoder:
     cuts, each text is a single piece.
     """
 
-    def __init__(self, definition: dict, encode_pieces: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, definition: dict, encode_pieces: Callable[[list[str]], pa.ListArray]):
         self._may_cut = splits_at_pieces(definition)
         self._added_leads = {token["content"].encode()[0] for token in definition["added_tokens"]}
         self._encode_pieces = encode_pieces
@@ -126,5 +125,4 @@ class PieceEncoder:
         return self._ids.take(places)
 
     def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
-        ids = list(self._encode_pieces(pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()))
-        return list_column(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
+        return self._encode_pieces(pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())

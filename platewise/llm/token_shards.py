@@ -138,7 +138,8 @@ def _encoder(shipped: Broadcast) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_pieces(pieces: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def encode_pieces(pieces: list[str]) -> pa.ListArray:
+        encodings = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     return PieceEncoder(json.loads(shipped.value), encode_pieces)

@@ -2,9 +2,10 @@
 
 import json
 import random
-from functools import cache, partial
+from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
@@ -45,7 +46,7 @@ def assert_encodes_alike(encoder: PieceEncoder, tokenizer: Tokenizer, texts: lis
 def test_any_text_encodes_as_it_does_whole(name, texts):
     fragments, tokenizer = encoders(name)
     assert splits_at_pieces(definition(name))
-    assert_encodes_alike(PieceEncoder(definition(name), partial(map, fragments.encode)), tokenizer, texts)
+    assert_encodes_alike(PieceEncoder(definition(name), fragments.encode), tokenizer, texts)
 
 
 @BOTH
@@ -53,21 +54,23 @@ def test_boundaries_are_exactly_the_pairs_inside_no_token(name):
     tokens = [token.removesuffix("</w>") for token in definition(name)["model"]["vocab"]]
     inside = {token[place : place + 2] for token in tokens for place in range(len(token) - 1)}
     alphabet = {token for token in tokens if len(token) == 1}
-    uncut = {a + b for a in alphabet for b in alphabet if encoders(name)[0].boundaries(a + b) == [0, 2]}
+    all_pairs = "".join(a + b for a in alphabet for b in alphabet)
+    cuts = set(encoders(name)[0].boundaries(np.array(list(map(ord, all_pairs)))).tolist())
+    uncut = {all_pairs[place - 1 : place + 1] for place in range(1, len(all_pairs)) if place not in cuts}
     assert uncut == inside and len(inside) < len(alphabet) ** 2 / 10
 
 
 def test_forgetting_pieces_changes_nothing(monkeypatch):
     monkeypatch.setattr(pieces, "_MEMORY_BYTES", 500)
     (fragments, tokenizer), draw = encoders(BYTE_TOKENIZER), random.Random(1)
-    encoder = PieceEncoder(definition(BYTE_TOKENIZER), partial(map, fragments.encode))
+    encoder = PieceEncoder(definition(BYTE_TOKENIZER), fragments.encode)
     for _ in range(20):
         assert_encodes_alike(encoder, tokenizer, ["".join(draw.choices("abc ", k=300)), "x" * 1_000])
 
 
 def test_a_tokenizer_with_other_steps_gets_whole_texts():
     changed = definition(BYTE_TOKENIZER) | {"normalizer": {"type": "Prepend", "prepend": "_"}}
-    encoder = PieceEncoder(changed, partial(map, FragmentEncoder(changed).encode))
+    encoder = PieceEncoder(changed, FragmentEncoder(changed).encode)
     assert_encodes_alike(encoder, Tokenizer.from_str(json.dumps(changed)), ["one two, three", ""])
 
 
