@@ -21,12 +21,13 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from platewise.functions.numbers import or_zero
-from platewise.llm.arrays import binary_column, list_column, offsets_of, pack, unpack
+from platewise.llm.arrays import binary_column, bytes_of, list_column, offsets_of, pack, unpack
 from platewise.llm.documents import identified
 from platewise.llm.grammar import Grammar
-from platewise.llm.pieces import ENCODING_SLICE_BYTES, PieceEncoder, broadcast_tokenizer
+from platewise.llm.pieces import ENCODING_SLICE_BYTES, PieceEncoder, broadcast_tokenizer, splits_at_pieces
 from platewise.llm.tasks import arrow_schema, map_slices, ship_library, slices
 from platewise.operators.running import with_total_before
 from platewise.operators.sizes import broadcast_if_small
@@ -36,6 +37,7 @@ _SHARDS = (
     " doc_ids array<long>, doc_tokens array<long>, grammar binary"
 )
 _PARTS = "part int, part_start long"
+_RUN_CHARACTERS = 600
 
 # A shard is a large value, so Parquet must check its sizes after every row. Small row groups let readers skip shards.
 _WRITE_OPTIONS = {
@@ -130,16 +132,58 @@ def _grammar(shard: pa.RecordBatch) -> Grammar:
     return Grammar(*unpack(shard["grammar"][0].as_py()))
 
 
-@lru_cache(maxsize=1)
-def _encoder(shipped: Broadcast) -> PieceEncoder:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(shipped.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_pieces(pieces: list[str]) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+class _PackageEncoder:
+    """Encodes pieces with the tokenizers package.
+
+    A call costs as much as a word does. So if tokens spell out the text byte for byte, pieces that the tokenizer is
+    sure to part again are passed to it together, and their ids are divided by the lengths of the tokens.
+    """
+
+    def __init__(self, definition: dict):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(json.dumps(definition | {"truncation": None, "padding": None}))
+        self._token_bytes = _token_bytes(definition)
+
+    def encode(self, pieces: list[str]) -> pa.ListArray:
+        if self._token_bytes is None:
+            return self._encode_each(pieces)
+        runs = [""]
+        for piece in pieces:
+            if piece[0] == " " and piece[1:2].isalpha() and len(runs[-1]) < _RUN_CHARACTERS:
+                runs[-1] += piece
+            else:
+                runs.append(piece)
+        ids = self._encode_each(runs).flatten().to_numpy()
+        _, piece_offsets = bytes_of(pa.array(pieces))
+        return list_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), piece_offsets))
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
-    return PieceEncoder(json.loads(shipped.value), encode_pieces)
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The number of bytes that each id stands for, if the tokenizer neither changes nor drops any."""
+    model, added = definition["model"], definition["added_tokens"]
+    if (
+        not splits_at_pieces(definition)
+        or (definition["normalizer"], definition["pre_tokenizer"]["type"], model["type"]) != (None, "ByteLevel", "BPE")
+        or any(map(model.get, ("end_of_word_suffix", "continuing_subword_prefix")))
+        or not model["vocab"].keys() >= set(ByteLevel.alphabet())
+        or any(token["content"][0].isalpha() for token in added)
+    ):
+        return None
+    lengths = {number: len(token) for token, number in model["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+
+
+def package_encoder(definition: dict) -> PieceEncoder:
+    """An encoder of whole texts that gets the ids of new pieces from the tokenizers package."""
+    return PieceEncoder(definition, _PackageEncoder(definition).encode)
+
+
+@lru_cache(maxsize=1)
+def _encoder(shipped: Broadcast) -> PieceEncoder:
+    return package_encoder(json.loads(shipped.value))

@@ -16,6 +16,7 @@ from platewise.llm import pieces
 from platewise.llm.bpe import FragmentEncoder, decode_documents, encode_documents
 from platewise.llm.pieces import PieceEncoder, splits_at_pieces, tokenizer_path
 from platewise.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from platewise.llm.token_shards import package_encoder
 from tests.llm.samples import ODD_TEXTS, assert_passed_through, documents, with_clashing_columns
 
 BOTH = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
@@ -33,6 +34,11 @@ def encoders(name: str) -> tuple[FragmentEncoder, Tokenizer]:
     return FragmentEncoder(definition(name)), Tokenizer.from_file(tokenizer_path(name))
 
 
+@cache
+def remembering(name: str) -> PieceEncoder:
+    return package_encoder(definition(name))
+
+
 def assert_encodes_alike(encoder: PieceEncoder, tokenizer: Tokenizer, texts: list[str]) -> None:
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -47,6 +53,7 @@ def test_any_text_encodes_as_it_does_whole(name, texts):
     fragments, tokenizer = encoders(name)
     assert splits_at_pieces(definition(name))
     assert_encodes_alike(PieceEncoder(definition(name), fragments.encode), tokenizer, texts)
+    assert_encodes_alike(remembering(name), tokenizer, texts)
 
 
 @BOTH
