@@ -29,11 +29,12 @@ from platewise.llm.tasks import with_computed
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, packed: bool = False, decode: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``: the ids that a byte-level BPE tokenizer gives each whole ``text``.
 
     The ids are an array, or if ``packed`` a binary of little-endian unsigned 32-bit numbers. Nothing is added,
-    padded or cut off, and a special token spelled out in a text gets its own id.
+    padded or cut off, and a special token spelled out in a text gets its own id. With ``decode``, the same pass also
+    adds ``decoded`` as ``decode_documents`` would, which saves each task a second Python worker.
 
     A null or empty text has no tokens. Each row is encoded by itself, whatever its id and however often it is
     repeated. An empty table gives an empty result.
@@ -43,9 +44,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, packed: bool = False)
 
     def encode(batch: pa.RecordBatch) -> Sequence:
         ids, offsets = _encoder(definition).encode(batch["text"])
-        return binary_column(ids.astype("<u4"), offsets) if packed else list_column(ids, offsets), np.diff(offsets)
+        columns = [binary_column(ids.astype("<u4"), offsets) if packed else list_column(ids, offsets), np.diff(offsets)]
+        return [*columns, _decoder(definition).decode(ids, offsets)] if decode else columns
 
-    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long{', decoded string' if decode else ''}"
     return with_computed(docs, ["text"], encode, schema, ENCODING_SLICE_BYTES)
 
 

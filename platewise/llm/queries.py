@@ -7,7 +7,7 @@ spans and ids themselves, call the operators.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm.bpe import decode_documents, encode_documents
+from platewise.llm.bpe import encode_documents
 from platewise.llm.decontamination import flag_contaminated
 from platewise.llm.language_id import identify_languages, train_language_model
 from platewise.llm.line_dedup import drop_repeated_lines
@@ -65,7 +65,7 @@ def near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document encoded with the word-end vocabulary and decoded again: its token count and both digests."""
     tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
-    decoded = decode_documents(encode_documents(_documents(spark, input_dir), tokenizer, packed=True), tokenizer)
+    decoded = encode_documents(_documents(spark, input_dir), tokenizer, packed=True, decode=True)
     return decoded.select("doc_id", "n_tokens", _sha256("token_ids", "ids"), _sha256("decoded", "decoded"))
 
 
