@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm.bpe import decode_documents, encode_documents
+from platewise.llm.bpe import encode_documents
 from platewise.llm.decontamination import drop_contaminated
 from platewise.llm.line_dedup import strip_repeated_lines
 from platewise.llm.near_dedup import drop_near_duplicates
@@ -52,8 +52,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids``, ``n_tokens`` and a digest of what they decode to. Null has no tokens."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    decoded = decode_documents(encode_documents(docs, tokenizer), tokenizer)
+    decoded = encode_documents(docs, tokenizer_path(WORD_TOKENIZER), decode=True)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("text", "decoded")
 
 
