@@ -55,7 +55,7 @@ class ShingleSets(NamedTuple):
         to bin ``b``, so no bin of a set with a shingle stays empty. A set drops out once it is full, which takes
         about ``bins * log(bins)`` placements, and the number of agreeing bins obeys Chernoff bounds.
         """
-        sketches = np.full((len(self.sizes), bins), EMPTY_BIN)
+        sketches = np.full((len(self.sizes), bins), EMPTY_BIN, np.uint64)
         unfilled, done = np.flatnonzero(self.sizes), 0
         while len(unfilled):
             # Rounds are taken in growing groups. One too many changes nothing, as it only offers larger values.
