@@ -23,9 +23,10 @@ from tokenizers import Tokenizer
 
 from platewise.llm.arrays import binary_column, bytes_of, list_column, list_offsets, offsets_of, sums_of
 from platewise.llm.merges import MergeTable
-from platewise.llm.pieces import ENCODING_SLICE_BYTES, PieceEncoder, broadcast_tokenizer, steps_of
+from platewise.llm.pieces import PieceEncoder, broadcast_tokenizer, steps_of
 from platewise.llm.tasks import with_computed
 
+_MEMORY_BYTES = 12 * 1024**2
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -48,7 +49,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, packed: bool = False,
         return [*columns, _decoder(definition).decode(ids, offsets)] if decode else columns
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long{', decoded string' if decode else ''}"
-    return with_computed(docs, ["text"], encode, schema, ENCODING_SLICE_BYTES)
+    return with_computed(docs, ["text"], encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -144,7 +145,7 @@ class _Decoder:
 @lru_cache(maxsize=1)
 def _encoder(shipped: Broadcast) -> PieceEncoder:
     definition = json.loads(shipped.value)
-    return PieceEncoder(definition, FragmentEncoder(definition).encode)
+    return PieceEncoder(definition, FragmentEncoder(definition).encode, _MEMORY_BYTES)
 
 
 @lru_cache(maxsize=1)

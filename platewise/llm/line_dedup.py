@@ -33,7 +33,7 @@ LINE_INDEX_BYTES = Setting("spark.platewise.lineIndexBytes", 32 * 1024**2)
 LINE_SHARD_KEYS = Setting("spark.platewise.lineShardKeys", 500_000)
 
 _MOST_BYTES_PER_KEY = 25
-_PROBE_SLICE_BYTES = 8 * 1024**2
+_PROBE_SLICE_BYTES = 2 * 1024**2
 _RESULT_NAMES = ("kept_text", "n_lines", "n_dropped")
 
 

@@ -13,10 +13,6 @@ from pyspark.sql import SparkSession
 from platewise.llm.arrays import binary_column, bytes_of, list_offsets
 from platewise.llm.words import WHITE_SPACE, is_visible
 
-# Larger slices repeat more of their words, and so consult the memory less often.
-ENCODING_SLICE_BYTES = 4 * 1024**2
-
-_MEMORY_BYTES = 40 * 1024**2
 _NEW_PIECES_AT_ONCE = 2_000
 
 # The split pattern of the tokenizers that drop white space.
@@ -81,13 +77,14 @@ def steps_of(stage: dict | None) -> list[dict]:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, remembering a bounded number of pieces. The ids equal those of the whole texts.
+    """Encodes texts piece by piece, remembering ``memory_bytes`` of them. The ids equal those of the whole texts.
 
     ``encode_pieces`` gives the ids of each string in a list. For a tokenizer whose steps are not known to allow
     cuts, each text is a single piece.
     """
 
-    def __init__(self, definition: dict, encode_pieces: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, definition: dict, encode_pieces: Callable[[list[str]], pa.ListArray], memory_bytes: int):
+        self._memory_bytes = memory_bytes
         self._may_cut = splits_at_pieces(definition)
         self._added_leads = {token["content"].encode()[0] for token in definition["added_tokens"]}
         self._encode_pieces = encode_pieces
@@ -110,7 +107,7 @@ class PieceEncoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
         # The pieces that came first are mostly the common ones, so the later ones are forgotten.
-        while self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+        while self._pieces.nbytes + self._ids.nbytes > self._memory_bytes:
             kept = len(self._pieces) * 3 // 4
             self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
         wanted_as = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()

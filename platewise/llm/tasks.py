@@ -53,6 +53,8 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and Arrow would otherwise hold on to the most that any of them needed.
+        pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(schema: str) -> pa.Schema:

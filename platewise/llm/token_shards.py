@@ -27,7 +27,7 @@ from platewise.functions.numbers import or_zero
 from platewise.llm.arrays import binary_column, bytes_of, list_column, offsets_of, pack, unpack
 from platewise.llm.documents import identified
 from platewise.llm.grammar import Grammar
-from platewise.llm.pieces import ENCODING_SLICE_BYTES, PieceEncoder, broadcast_tokenizer, splits_at_pieces
+from platewise.llm.pieces import PieceEncoder, broadcast_tokenizer, splits_at_pieces
 from platewise.llm.tasks import arrow_schema, map_slices, ship_library, slices
 from platewise.operators.running import with_total_before
 from platewise.operators.sizes import broadcast_if_small
@@ -38,6 +38,7 @@ _SHARDS = (
 )
 _PARTS = "part int, part_start long"
 _RUN_CHARACTERS = 600
+_MEMORY_BYTES = 40 * 1024**2
 
 # A shard is a large value, so Parquet must check its sizes after every row. Small row groups let readers skip shards.
 _WRITE_OPTIONS = {
@@ -48,7 +49,7 @@ _WRITE_OPTIONS = {
 
 
 def write_token_shards(
-    docs: DataFrame, store: str, tokenizer_file: str, end_id: int = 0, shard_bytes: int = ENCODING_SLICE_BYTES
+    docs: DataFrame, store: str, tokenizer_file: str, end_id: int = 0, shard_bytes: int = 4 * 1024**2
 ) -> None:
     """Encode every whole text with the tokenizers package, append ``end_id``, and write a new store at ``store``.
 
@@ -181,7 +182,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
 
 def package_encoder(definition: dict) -> PieceEncoder:
     """An encoder of whole texts that gets the ids of new pieces from the tokenizers package."""
-    return PieceEncoder(definition, _PackageEncoder(definition).encode)
+    return PieceEncoder(definition, _PackageEncoder(definition).encode, _MEMORY_BYTES)
 
 
 @lru_cache(maxsize=1)

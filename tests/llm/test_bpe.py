@@ -12,7 +12,6 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from platewise.llm import pieces
 from platewise.llm.bpe import FragmentEncoder, decode_documents, encode_documents
 from platewise.llm.pieces import PieceEncoder, splits_at_pieces, tokenizer_path
 from platewise.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -52,7 +51,7 @@ def assert_encodes_alike(encoder: PieceEncoder, tokenizer: Tokenizer, texts: lis
 def test_any_text_encodes_as_it_does_whole(name, texts):
     fragments, tokenizer = encoders(name)
     assert splits_at_pieces(definition(name))
-    assert_encodes_alike(PieceEncoder(definition(name), fragments.encode), tokenizer, texts)
+    assert_encodes_alike(PieceEncoder(definition(name), fragments.encode, memory_bytes=500), tokenizer, texts)
     assert_encodes_alike(remembering(name), tokenizer, texts)
 
 
@@ -67,17 +66,16 @@ def test_boundaries_are_exactly_the_pairs_inside_no_token(name):
     assert uncut == inside and len(inside) < len(alphabet) ** 2 / 10
 
 
-def test_forgetting_pieces_changes_nothing(monkeypatch):
-    monkeypatch.setattr(pieces, "_MEMORY_BYTES", 500)
+def test_forgetting_pieces_changes_nothing():
     (fragments, tokenizer), draw = encoders(BYTE_TOKENIZER), random.Random(1)
-    encoder = PieceEncoder(definition(BYTE_TOKENIZER), fragments.encode)
+    encoder = PieceEncoder(definition(BYTE_TOKENIZER), fragments.encode, memory_bytes=500)
     for _ in range(20):
         assert_encodes_alike(encoder, tokenizer, ["".join(draw.choices("abc ", k=300)), "x" * 1_000])
 
 
 def test_a_tokenizer_with_other_steps_gets_whole_texts():
     changed = definition(BYTE_TOKENIZER) | {"normalizer": {"type": "Prepend", "prepend": "_"}}
-    encoder = PieceEncoder(changed, FragmentEncoder(changed).encode)
+    encoder = PieceEncoder(changed, FragmentEncoder(changed).encode, memory_bytes=500)
     assert_encodes_alike(encoder, Tokenizer.from_str(json.dumps(changed)), ["one two, three", ""])
 
 
