@@ -27,6 +27,11 @@ INTERCEPT = "intercept"
 # Just enough ridge penalty to keep the fit unique when features repeat each other or never vary.
 _RIDGE = 1e-3
 
+# A column's plausible range is that of its middle 90%, widened by so many times its width below and above.
+_USUAL_SHARES = [0.05, 0.95]
+_WIDTHS_BELOW, _WIDTHS_ABOVE = 1, 3
+_ENDS = ("lowest", "highest")
+
 
 @dataclass(frozen=True)
 class Levels:
@@ -60,18 +65,27 @@ class ModelSpec:
 
     ``inputs`` selects the columns that the features use, rounding those with many values. Examples that agree on
     them are pooled, so the solver sees a table that does not grow with the history. ``known`` is a part of the
-    label that needs no learning; the ``bounds`` apply to the rest.
+    label that needs no learning; the ``bounds`` apply to the rest, and are learned if they are not given.
+
+    A plausible range is learned for each ``clipped`` and each ``screened`` column, so that absurd records cannot
+    drag the fit. Beyond it, the former count as its nearest end and the latter as null.
     """
 
     label: str
     inputs: Sequence[str]
     features: Sequence[str]
-    bounds: tuple[float, float]
+    bounds: tuple[float, float] | None = None
+    clipped: Sequence[str] = ()
+    screened: Sequence[str] = ()
     levels: Sequence[Levels] = ()
     offsets: Sequence[Offset] = ()
     logistic: bool = False
     known: str = "0"
 
+    def ranged(self) -> list[str]:
+        """The label and every column that has a range."""
+        return [self.label, *self.clipped, *self.screened]
+
     def weighted(self) -> list[str]:
         """Every expression that gets a weight."""
         return [*self.features, *(feature for levels in self.levels for feature in levels.features())]
@@ -83,6 +97,7 @@ class AdditiveModel:
 
     spec: ModelSpec
     weights: dict[str, float]
+    ranges: dict[str, tuple[float, float]]
     offsets: dict[Offset, DataFrame] = field(default_factory=dict)
 
     @classmethod
@@ -94,7 +109,8 @@ class AdditiveModel:
         spark = examples.sparkSession
         weight_table = StoredTable(spark, f"{model_dir}/weights")
         version = weight_table.version() + 1
-        model = cls(spec, _fit_weights(spec, examples))
+        ranges = _learn_ranges(spec, examples)
+        model = cls(spec, _fit_weights(spec, _tamed(examples, spec, ranges), ranges[spec.label]), ranges)
         for offset in spec.offsets:
             table = StoredTable(spark, f"{model_dir}/{offset.name}")
             model.offsets[offset] = table.replace(model._fit_offset(offset, examples), version=version)
@@ -103,7 +119,8 @@ class AdditiveModel:
             shift = model._newton_step("1", prior=1.0)
             model.weights[INTERCEPT] += model.predict(examples, "fitted").agg(shift).first()[0]
         # The weights go last, because ``load`` takes their version to be that of a complete model.
-        weights = F.arrays_zip(F.lit(list(model.weights)), F.lit(list(model.weights.values())))
+        numbers = model.weights | {f"{end} {name}": value for name in ranges for end, value in zip(_ENDS, ranges[name])}
+        weights = F.arrays_zip(F.lit(list(numbers)), F.lit(list(numbers.values())))
         weight_table.replace(spark.range(1, numPartitions=1).select(F.inline(weights).alias("feature", "weight")))
         return model
 
@@ -113,21 +130,23 @@ class AdditiveModel:
         weight_table = StoredTable(spark, f"{model_dir}/weights")
         version = weight_table.version()
         weights = dict(weight_table.read(version).collect())
-        if set(weights) != {INTERCEPT, *spec.weighted()}:
+        ranges = {name: tuple(weights.pop(f"{end} {name}", None) for end in _ENDS) for name in spec.ranged()}
+        if set(weights) != {INTERCEPT, *spec.weighted()} or (None, None) in ranges.values():
             raise ValueError(f"The model in {model_dir} was fitted with other features")
         offsets = {offset: StoredTable(spark, f"{model_dir}/{offset.name}").read(version) for offset in spec.offsets}
-        return cls(spec, weights, offsets)
+        return cls(spec, weights, ranges, offsets)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as column ``name``. It is never null; an unseen or null key has no offset."""
         score = F.expr(self._weighted_sum())
-        joined = rows
+        joined = _tamed(rows.withColumn("_given", F.struct("*")), self.spec, self.ranges)
         for key in dict.fromkeys(offset.key for offset in self.offsets):
             joined = salted_join(joined, self._offsets_by(key), [key], "left", partial(hot_keys, rows, key))
         for offset in self.offsets:
             score += or_zero(offset.name) * F.expr(_as_number(offset.exposure))
         estimate = 1 / (1 + F.exp(-score)) if self.spec.logistic else score
-        return joined.select(*rows.columns, (_clip(estimate, self.spec.bounds) + _known(self.spec)).alias(name))
+        prediction = _clip(estimate, self.ranges[self.spec.label]) + _known(self.spec)
+        return joined.select("_given.*", prediction.alias(name))
 
     def _offsets_by(self, key: str) -> DataFrame:
         """All the offsets of one key side by side, so that the scored rows are joined on it only once."""
@@ -156,12 +175,30 @@ class AdditiveModel:
         """Aggregate over ``fitted`` examples: the best shift of their score. For a linear model it is exact."""
         fitted, exposure = F.col("fitted") - _known(self.spec), F.expr(_as_number(exposure_sql))
         curvature = fitted * (1 - fitted) if self.spec.logistic else F.lit(1)
-        pull = F.sum(exposure * (_label(self.spec) - fitted))
+        pull = F.sum(exposure * (_clip(_label(self.spec), self.ranges[self.spec.label]) - fitted))
         return or_zero(pull / (F.sum(exposure * exposure * curvature) + prior))
 
 
-def _fit_weights(spec: ModelSpec, examples: DataFrame) -> dict[str, float]:
-    labelled = examples.select(*map(F.expr, spec.inputs), _label(spec).alias("outcome"))
+def _learn_ranges(spec: ModelSpec, examples: DataFrame) -> dict[str, tuple[float, float]]:
+    def plausible(value: Column) -> Column:
+        usual = F.percentile_approx(value, _USUAL_SHARES, 1_000)
+        width = usual[1] - usual[0]
+        lowest = F.greatest(usual[0] - _WIDTHS_BELOW * width, F.min(value))
+        return F.array(or_zero(lowest), or_zero(usual[1] + _WIDTHS_ABOVE * width))
+
+    values = [_label(spec), *(F.col(name).cast("double") for name in spec.ranged()[1:])]
+    learned = dict(zip(spec.ranged(), map(tuple, examples.agg(*map(plausible, values)).first())))
+    return learned | ({spec.label: spec.bounds} if spec.bounds else {})
+
+
+def _tamed(rows: DataFrame, spec: ModelSpec, ranges: dict[str, tuple[float, float]]) -> DataFrame:
+    clipped = {name: F.when(F.isnotnull(name), _clip(F.col(name), ranges[name])) for name in spec.clipped}
+    screened = {name: F.when(F.col(name).between(*ranges[name]), F.col(name)) for name in spec.screened}
+    return rows.withColumns(clipped | screened)
+
+
+def _fit_weights(spec: ModelSpec, examples: DataFrame, bounds: tuple[float, float]) -> dict[str, float]:
+    labelled = examples.select(*map(F.expr, spec.inputs), _clip(_label(spec), bounds).alias("outcome"))
     pool = labelled.columns if spec.logistic else labelled.columns[:-1]
     features = spec.weighted()
     vector = array_to_vector(F.expr(f"array({', '.join(map(_as_number, features))})"))
@@ -170,21 +207,21 @@ def _fit_weights(spec: ModelSpec, examples: DataFrame) -> dict[str, float]:
         pools = materialize(pooled, scratch)
         mean, learnable = pools.agg(F.avg("label"), varies("label")).first()
         if not learnable:
-            return {INTERCEPT: _constant_score(spec, mean)} | dict.fromkeys(features, 0.0)
+            constant = sum(bounds) / 2 if mean is None else mean
+            return {INTERCEPT: _constant_score(spec, constant)} | dict.fromkeys(features, 0.0)
         solver = LogisticRegression(tol=1e-5) if spec.logistic else LinearRegression(solver="normal")
         fitted = solver.setRegParam(_RIDGE).setWeightCol("examples").fit(pools.withColumn("features", vector))
     return {INTERCEPT: fitted.intercept} | dict(zip(features, fitted.coefficients.toArray().tolist()))
 
 
-def _constant_score(spec: ModelSpec, label: float | None) -> float:
-    """The score that predicts the only label seen, or the middle of the bounds if there were no examples."""
-    constant = sum(spec.bounds) / 2 if label is None else label
+def _constant_score(spec: ModelSpec, constant: float) -> float:
+    """The score that always predicts this label."""
     return math.log((constant + _RIDGE) / (1 - constant + _RIDGE)) if spec.logistic else constant
 
 
 def _label(spec: ModelSpec) -> Column:
-    """The part of the label to be learned, held within the bounds so that absurd records cannot drag the fit."""
-    return _clip(F.expr(spec.label).cast("double") - _known(spec), spec.bounds)
+    """The part of the label to be learned."""
+    return F.expr(spec.label).cast("double") - _known(spec)
 
 
 def _known(spec: ModelSpec) -> Column:

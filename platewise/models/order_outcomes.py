@@ -16,22 +16,20 @@ from platewise.sources.stored import store
 
 CUTOFF = date(2022, 1, 1)
 
-# Sizes and measures are held within a plausible range, so that an absurd record weighs no more than a large one.
-_ORDER_SIZE = ("least(pizzas, 30)", "ln(1 + pizzas)", "least(changed_pizzas, 30)")
-_KILOMETRES = "if(distance > 40, 40, distance)"
+_ORDER_SIZE = ("pizzas", "ln(1 + pizzas)", "changed_pizzas")
 _TIME_OF_WEEK = (Levels("order_hour", 24), Levels("order_weekday", 7))
 
 # Preparation depends on the order's size and on how busy the kitchen is; the ride on distance, traffic and runner.
 DELIVERY_TIME = ModelSpec(
     label="actual_minutes",
     inputs=("pizzas", "changed_pizzas", "order_hour", "order_weekday", "bround(distance) AS distance"),
-    features=(*_ORDER_SIZE, _KILOMETRES),
-    levels=(*_TIME_OF_WEEK, Levels("order_hour", 24, exposure=_KILOMETRES)),
+    features=(*_ORDER_SIZE, "distance"),
+    levels=(*_TIME_OF_WEEK, Levels("order_hour", 24, exposure="distance")),
     offsets=(
-        Offset("runner_pace", "runner_id", prior=100.0, exposure=_KILOMETRES),
+        Offset("runner_pace", "runner_id", prior=100.0, exposure="distance"),
         Offset("runner_delay", "runner_id", prior=10.0),
     ),
-    bounds=(0.0, 240.0),
+    clipped=("pizzas", "changed_pizzas", "distance"),
     known="held_minutes",
 )
 
@@ -42,6 +40,7 @@ CANCELLATION_RISK = ModelSpec(
     levels=_TIME_OF_WEEK,
     offsets=(Offset("customer_risk", "customer_id", prior=4.0),),
     bounds=(0.0, 1.0),
+    clipped=("pizzas", "changed_pizzas"),
     logistic=True,
 )
 
@@ -49,15 +48,17 @@ RATING = ModelSpec(
     label="actual_rating",
     inputs=("bround(distance) AS distance", "duration", "bround(wait_minutes) AS wait_minutes"),
     features=(
-        _KILOMETRES,
+        "distance",
         "distance is null",
-        "if(duration between 1 and 150, duration, 0)",
-        "duration between 1 and 150",
-        "if(wait_minutes between 0 and 90, wait_minutes, 0)",
-        "wait_minutes between 0 and 90",
+        "greatest(duration, 0)",
+        "duration > 0",
+        "greatest(wait_minutes, 0)",
+        "wait_minutes >= 0",
     ),
     offsets=(Offset("runner_manner", "runner_id", prior=8.0), Offset("customer_generosity", "customer_id", prior=2.0)),
     bounds=(float(LOWEST_RATING), float(HIGHEST_RATING)),
+    clipped=("distance",),
+    screened=("duration", "wait_minutes"),
 )
 
 

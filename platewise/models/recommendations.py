@@ -27,16 +27,19 @@ def distinctive_tastes(bought: DataFrame) -> DataFrame:
 def suggest_products(tastes: DataFrame, assigned: DataFrame, menu: DataFrame, count: int = 5) -> DataFrame:
     """Each customer's ``count`` untried products with the most buyers in their segment, best first.
 
-    Once a segment's products run out, the rest of the menu follows by its buyers overall. The work per customer
-    is one pass over a ranked menu; customers are never paired with each other or with every product.
+    Once a segment's products run out, those of segments with similar purchases follow, and then the rest of the menu
+    by its buyers overall. The work per customer is one pass over a ranked menu; customers are never paired with each
+    other or with every product.
     """
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("buyers"), "product_id")))["product_id"]
     bought = tastes.join(assigned.select("customer_id", "segment"), "customer_id")
     buyers = bought.groupBy("segment", "product_id").agg(F.count("*").alias("buyers"))
     overall = menu.join(buyers, "product_id", "left").groupBy("product_id").agg(sum_or_zero("buyers").alias("buyers"))
+    own_first = F.sort_array(F.collect_list(F.struct(-F.col("buyers"), -F.col("nearby"), "product_id")))["product_id"]
     rankings = (
-        buyers.groupBy("segment")
-        .agg(best_first.alias("own"))
+        _with_nearby_buyers(buyers)
+        .groupBy("segment")
+        .agg(own_first.alias("own"))
         .select("segment", F.array_union("own", overall.agg(best_first).scalar()).alias("ranking"))
     )
     head = F.slice("ranking", 1, F.size("tried") + count)
@@ -50,6 +53,23 @@ def suggest_products(tastes: DataFrame, assigned: DataFrame, menu: DataFrame, co
     )
 
 
+def _with_nearby_buyers(buyers: DataFrame) -> DataFrame:
+    """Per segment and product: its own ``buyers``, and those of all segments weighted by the purchases in common."""
+    others = buyers.toDF("other", "product_id", "theirs")
+    in_common = F.sum(F.least("buyers", "theirs")).cast("double").alias("in_common")
+    return (
+        buyers.join(others, "product_id")
+        .groupBy("segment", "other")
+        .agg(in_common)
+        .join(others, "other")
+        .groupBy("segment", "product_id")
+        .agg(
+            sum_or_zero(F.when(F.col("segment") == F.col("other"), F.col("theirs"))).alias("buyers"),
+            F.sum(F.col("in_common") * F.col("theirs")).alias("nearby"),
+        )
+    )
+
+
 def product_recommendations(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF, segments: int = 16
 ) -> DataFrame:

@@ -17,9 +17,8 @@ from platewise.sources.folders import fresh_folder, materialize, scratch_folder
 from platewise.sources.inputs import read_table
 from platewise.sources.stored import store
 
-# K-means sees product ids folded onto this many coordinates, which bounds its model whatever the product range.
-# The stored centres and all assignments use the real products. A prime keeps evenly spaced ids apart.
-_COORDINATES = 4_099
+# More than Spark's usual two, so that seeding finds enough different seeds even among very few points.
+_SEEDING_STEPS = 5
 
 # Distances that agree to this many places are equal, so that rounding noise cannot part equal tastes.
 _DISTANCE_PLACES = 12
@@ -95,34 +94,34 @@ def customer_taste_segments(
 
 def _cluster(tastes: DataFrame, segments: int, scratch: str, seed: int) -> DataFrame:
     """Each customer's k-means cluster. Equal tastes enter as one weighted point, as Spark needs k different ones."""
-    customers = materialize(_vector_texts(tastes), scratch)
+    customers = materialize(_vector_texts(tastes, scratch), scratch)
     # K-means zips its input with a second pass over it, so the rows need the fixed order of a stored table.
     points = materialize(customers.groupBy("text").count(), scratch)
     different = points.count()
     if min(different, segments) < 2:
         return customers.select("customer_id", F.lit(0).alias("segment"))
     kmeans = KMeans(k=min(different, segments), seed=seed, tol=1e-2, weightCol="count", predictionCol="segment")
-    if different < 4 * segments:
-        # Among so few points the usual two seeding steps may not find enough different seeds.
-        kmeans.setInitSteps(segments)
     features = F.from_json("text", StructType([StructField("vector", VectorUDT())]))["vector"].alias("features")
-    model = kmeans.fit(points.select(features, "count"))
+    model = kmeans.setInitSteps(_SEEDING_STEPS).fit(points.select(features, "count"))
     return model.transform(customers.select("customer_id", features)).select("customer_id", "segment")
 
 
-def _vector_texts(tastes: DataFrame) -> DataFrame:
-    """Each taste as the JSON of a sparse vector, which is Spark's only way to build one without leaving the JVM."""
+def _vector_texts(tastes: DataFrame, scratch: str) -> DataFrame:
+    """Each taste as the JSON of a sparse vector, which is Spark's only way to build one without leaving the JVM.
+
+    Every product bought has a coordinate of its own. The window that numbers them sees one row per product.
+    """
+    coordinate = F.row_number().over(Window.orderBy("product_id")) - 1
+    products = materialize(tastes.select("product_id").distinct().withColumn("coordinate", coordinate), scratch)
     entries = F.sort_array(F.collect_list(F.struct("coordinate", "weight")))
     vector = F.struct(
         F.lit(0).alias("type"),
-        F.lit(_COORDINATES).alias("size"),
+        F.lit(products.count()).alias("size"),
         entries["coordinate"].alias("indices"),
         entries["weight"].alias("values"),
     )
     return (
-        tastes.repartition("customer_id")
-        .groupBy("customer_id", F.pmod("product_id", F.lit(_COORDINATES)).alias("coordinate"))
-        .agg(F.sum("weight").alias("weight"))
+        tastes.join(broadcast_if_small(products), "product_id")
         .groupBy("customer_id")
         .agg(F.to_json(F.struct(vector.alias("vector"))).alias("text"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from platewise.functions.numbers import or_zero
 from platewise.operators.joins import salted_join
 from platewise.operators.running import with_total_before
-from platewise.sources.folders import materialize
+from platewise.sources.folders import materialize, scratch_folder
 
 _HASHES_PER_CODE = 10
 _BITS_PER_HASH = 6
@@ -31,9 +31,14 @@ def nearest_sets(
     other rows are the probes. A probe that shares no item with any candidate it meets gets a null match and
     similarity 0. The answer does not depend on partitioning, and is exact while the candidates fit one block.
     """
-    with_codes = materialize(sets.withColumn("codes", _codes(F.col("items"), orderings)))
+    with scratch_folder(sets.sparkSession, "nearest-sets") as scratch:
+        return materialize(_search(sets, orderings, block_size, probes_per_task, scratch))
+
+
+def _search(sets: DataFrame, orderings: int, block_size: int, probes_per_task: int, scratch: str) -> DataFrame:
+    with_codes = materialize(sets.withColumn("codes", _codes(F.col("items"), orderings)), scratch)
     coded = with_codes.select(*sets.columns, F.posexplode("codes").alias("ordering", "code"))
-    blocked = materialize(_with_block(coded, block_size).select(*sets.columns, "block", "ordering"))
+    blocked = materialize(_with_block(coded, block_size).select(*sets.columns, "block", "ordering"), scratch)
     block = ["block", "ordering"]
     # A block with many probes is divided into shares, each of which meets all the block's candidates.
     probes = blocked.where(~F.col("is_candidate"))
@@ -92,6 +97,8 @@ def _block_matcher() -> Callable[[pa.Table], pa.Table]:
     def match(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
         ids, is_candidate = block["id"].to_numpy(), block["is_candidate"].to_numpy()
+        if not is_candidate.any():
+            return pa.table({"id": ids[:0], "match_id": ids[:0], "similarity": np.zeros(0)})
         items = block["items"].combine_chunks()
         values, sizes = items.flatten().to_numpy(), items.value_lengths().to_numpy()
         owners = np.repeat(np.arange(len(ids)), sizes)

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from platewise.models import order_outcomes
 from platewise.models.additive import AdditiveModel, ModelSpec, Offset
@@ -36,14 +37,14 @@ MODELS = [
 ORDERS = """deliveries
     LEFT JOIN (SELECT order_id, min(order_time) AS placed FROM order_lines GROUP BY ALL) USING (order_id)"""
 
-# For each model: the rows that it must score, with their true outcomes, and the range of its estimate. The lines
-# of an awkward order span under five hours, which is the longest that one can be held.
+# For each model: the rows that it must score, with their true outcomes, and the range of its estimate. Delivery
+# times have a learned range: awkward ones lie between -600 and 4,300 minutes, and it reaches three widths above.
 SCORED_ROWS = {
     delivery_time_model: (
         f"""SELECT order_id, date_diff('second', placed, pickup_time) / 60 + duration AS actual_minutes FROM {ORDERS}
             WHERE cancellation IS NULL AND distance IS NOT NULL AND actual_minutes IS NOT NULL
                 AND year(placed) >= 2022""",
-        (0, 240 + 5 * 60),
+        (-600, 4_300 + 3 * 4_900),
     ),
     cancellation_risk_model: (
         f"SELECT order_id, cancellation IS NOT NULL AS cancelled FROM {ORDERS} WHERE year(placed) >= 2022",
@@ -93,6 +94,17 @@ def test_delivery_times_beat_the_median_and_the_stored_model_repeats_them(spark,
     np.testing.assert_allclose(again.minutes[result.index], result.predicted_minutes)
 
 
+def test_ranges_are_learned_and_hold_up_with_ten_times_the_distances(spark, small_dir, tmp_path):
+    lines, deliveries = read_tables(spark, small_dir, "order_lines", "deliveries")
+    longer = {name: (F.col(name) * 10.0).try_cast(deliveries.schema[name].dataType) for name in ("distance", "duration")}
+    lines.write.parquet(f"{tmp_path}/order_lines.parquet")
+    deliveries.withColumns(longer).write.parquet(f"{tmp_path}/deliveries.parquet")
+    result = delivery_time_model(spark, str(tmp_path), str(tmp_path)).toPandas()
+    assert measures.delivery_time_error_ratio(result, str(tmp_path)) <= 0.5
+    ranges = AdditiveModel.load(spark, order_outcomes.DELIVERY_TIME, f"{tmp_path}/delivery_time").ranges
+    assert 100 < ranges["distance"][1] < 2_000 and 500 < ranges["actual_minutes"][1] < 5_000
+
+
 def test_an_order_is_held_only_if_most_of_its_lines_came_later(table):
     early, late = "2022-01-01 10:00:00", "2022-01-02 10:00:00"
     times = {1: [early, late, late, None], 2: [early, early, late], 3: [early, late], 4: [None]}
@@ -181,7 +193,7 @@ def test_proportional_customers_share_a_segment(spark, tmp_path):
     assert result.segment[1] == result.segment[2] != result.segment[3]
 
 
-def test_all_segments_are_used_even_if_kmeans_cannot_tell_products_apart(spark, tmp_path):
+def test_all_segments_are_used_even_among_few_customers(spark, tmp_path):
     purchases = [(customer, None, 4_099 * customer) for customer in range(12)]
     result = customer_taste_segments(spark, write_tables(tmp_path, purchases=purchases), segments=4)
     assert {row.segment for row in result.collect()} == {0, 1, 2, 3}
@@ -191,6 +203,20 @@ def test_suggestions_beat_the_most_popular_products(spark, small_dir):
     assert measures.recommendation_hit_ratio(product_recommendations(spark, small_dir).toPandas(), small_dir) >= 1.1
 
 
+def test_tastes_hold_up_with_spaced_ids_and_thousands_of_products(spark, small_dir, tmp_path):
+    purchases, menu = read_tables(spark, small_dir, "purchases", "menu")
+    rare = spark.range(10_000, 15_000)
+    tables = {
+        "purchases": purchases.union(rare.selectExpr("-1 - id % 5", "DATE'2021-06-01'", "id")),
+        "menu": menu.union(rare.selectExpr("id", "'rare'", "NULL")),
+    }
+    for name, rows in tables.items():
+        rows.withColumn("product_id", F.col("product_id") * 4_099).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    assert measures.segment_spread_ratio(customer_taste_segments(spark, folder).toPandas(), folder) <= 0.85
+    assert measures.recommendation_hit_ratio(product_recommendations(spark, folder).toPandas(), folder) >= 1.1
+
+
 def test_suggestions_are_untried_menu_items_until_the_menu_runs_out(spark, awkward_rows, awkward_dir):
     menu = {row[0] for row in awkward_rows["menu"]}
     tried = {}
@@ -219,6 +245,12 @@ def test_a_customer_unlike_any_member_has_no_lookalike(spark, tmp_path):
     assert listed(lookalike_members(spark, input_dir)) == [(2, None, 0.0)]
 
 
+@pytest.mark.parametrize("members", [[], [(1,)]], ids=["no members", "members with too few products"])
+def test_without_a_member_to_compare_nobody_has_a_lookalike(spark, tmp_path, members):
+    purchases = [(1, None, 0), *((2, None, product) for product in range(5))]
+    assert listed(lookalike_members(spark, write_tables(tmp_path, purchases=purchases, members=members))) == [(2, None, 0)]
+
+
 def assert_exact_ratings(spark, input_dir):
     result = by_key(adjusted_runner_ratings(spark, input_dir).toPandas())
     pd.testing.assert_frame_equal(result, measures.exact_adjusted_ratings(input_dir), rtol=0, atol=1e-8)
