@@ -32,10 +32,10 @@ def salted_join(
     """Join a skewed table to one that has few rows per key but may be too large to broadcast.
 
     Rows whose first join column is hot are split between tasks, and only their lookup rows are copied to each.
-    Where ``rows`` is costly to compute, ``find_hot`` can name the hot values from a cheaper source.
+    Where ``rows`` is a stream or costly to compute, ``find_hot`` names the hot values from a cheaper source.
     """
     find_hot = find_hot or partial(hot_keys, rows, on[0])
-    hot = {} if fits_broadcast(lookup) or fits_broadcast(rows) else find_hot()
+    hot = {} if fits_broadcast(lookup) or (not rows.isStreaming and fits_broadcast(rows)) else find_hot()
     if not hot:
         return rows.join(lookup, list(on), how)
     ways = ways_to_split(on[0], hot)

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from platewise.sources.folders import qualified
+from platewise.sources.folders import change_stamp, move_folder, qualified
 
 
 class Namespace:
@@ -51,6 +51,29 @@ class Namespace:
         self.drop(table)
         self.spark.catalog.createTable(self._full_name(table), path=folder, source="parquet", schema=rows.schema)
 
+    def publish(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, both under its name and as plain Parquet at ``published_folder``.
+
+        The rows are written aside and then moved into place, so no reader meets a mixture. The folder that was
+        there is kept beside the table's others, for a retention policy. After a stop, publishing again completes it.
+        """
+        staged, folder = self._new_folder(table), self.published_folder(table)
+        rows.write.parquet(staged)
+        if self.is_published(table):
+            move_folder(self.spark, folder, f"{self._new_folder(table)}-superseded")
+        move_folder(self.spark, staged, folder)
+        self.drop(table)
+        self.spark.catalog.createTable(self._full_name(table), path=folder, source="parquet", schema=rows.schema)
+        self.spark.catalog.refreshTable(self._full_name(table))
+
+    def published_folder(self, table: str) -> str:
+        """The one location of a published table."""
+        return f"{self.location}/{table}.parquet"
+
+    def is_published(self, table: str) -> bool:
+        """Whether a table lies at its published location."""
+        return change_stamp(self.spark, self.published_folder(table)) is not None
+
     def _full_name(self, table: str) -> str:
         return f"{self.name}.{table}"
 

@@ -51,13 +51,18 @@ def without_resends(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
+def latest_states(messages: DataFrame) -> DataFrame:
+    """The delivery message that holds each order's current state."""
+    return latest_per_key(messages.where(F.isnotnull("order_id")), ["order_id"], MESSAGE_ORDER)
+
+
 def newer_states(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Each order's latest message, if it is newer than the order's ``stored`` row, which comes along as ``old``.
 
     Comparing with the stored message is what makes late, reordered and replayed batches harmless. A stored row
     that no message has written yet is older than any message.
     """
-    latest = latest_per_key(messages.where(F.isnotnull("order_id")), ["order_id"], MESSAGE_ORDER)
+    latest = latest_states(messages)
     old_place = F.struct(*(f"old.{name}" for name in MESSAGE_ORDER))
     with_old = latest.join(stored.select("order_id", F.struct("*").alias("old")), "order_id", "left")
     return with_old.where(F.isnull("old.message_id") | (F.struct(*MESSAGE_ORDER) > old_place))

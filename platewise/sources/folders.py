@@ -76,6 +76,14 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not in use."""
+    file_system, path = _locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def children_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The sorted names of the subfolders that hold a file of this name."""
     file_system, pattern = _locate(spark, f"{folder}/*/{file_name}")

@@ -6,16 +6,19 @@ A source can be a job's output folder, or ``catalog:NAMESPACE``. So ``/results,/
 orders and deliveries as the feeds have left them.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.settings import STREAM_BATCH_BYTES
+from platewise.sources.file_checks import check_files
 from platewise.sources.folders import change_stamp
 from platewise.sources.schemas import SCHEMAS, check_schema
 from platewise.sources.stored import StoredTable
 
 CATALOG_PREFIX = "catalog:"
 
-# Reading a file's schema takes a Spark job, so a table is checked again only after it has changed.
+# Checking a table's files takes Spark jobs, so a table is checked again only after it has changed.
 _checked: dict[str, tuple[int, int]] = {}
 
 
@@ -40,10 +43,34 @@ def stream_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Read a table as a stream of its Parquet files, in micro-batches of bounded size."""
     # By default Spark ignores a new file whose timestamp is a week behind the newest one.
     options = {"maxBytesPerTrigger": STREAM_BATCH_BYTES.value(spark), "maxFileAge": "36500d"}
+    # The file source takes a folder or a pattern, but no single file. A pattern of one name matches either.
+    pattern = f"{_source_with_files(spark, input_dir, table)}/{{{table}}}.parquet"
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
+
+
+class Arrivals:
+    """The files that reach some streamed tables after those that were there, and checked, at the start."""
+
+    def __init__(self, spark: SparkSession, input_dir: str, *tables: str):
+        self._spark = spark
+        self._paths = {table: f"{_source_with_files(spark, input_dir, table)}/{table}.parquet" for table in tables}
+        self._known = {table: self._files(table) for table in tables}
+
+    def check(self) -> None:
+        """Raise ``SchemaError`` if a file that has come since the last call does not have the declared schema."""
+        for table, known in self._known.items():
+            if new := self._files(table) - known:
+                check_files(self._spark, table, [unquote(file) for file in sorted(new)])
+                known |= new
+
+    def _files(self, table: str) -> set[str]:
+        return set(self._spark.read.schema(SCHEMAS[table]).parquet(self._paths[table]).inputFiles())
+
+
+def _source_with_files(spark: SparkSession, input_dir: str, table: str) -> str:
     for source in str(input_dir).split(","):
         if _has_checked_files(spark, source, table):
-            # The file source takes a folder or a pattern, but no single file. A pattern of one name matches either.
-            return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(f"{source}/{{{table}}}.parquet")
+            return source
     raise FileNotFoundError(f"There is no {table}.parquet in {input_dir}")
 
 
@@ -54,7 +81,7 @@ def _has_checked_files(spark: SparkSession, source: str, table: str) -> bool:
     if stamp is None:
         return False
     if not any(stamp) or _checked.get(path) != stamp:
-        check_schema(table, spark.read.parquet(path).schema)
+        check_files(spark, table, [path])
         _checked[path] = stamp
     return True
 

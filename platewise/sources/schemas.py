@@ -74,7 +74,13 @@ FEED_TABLES = {
     ),
 }
 
-SCHEMAS = RESTAURANT_TABLES | PIZZA_TABLES | FEED_TABLES
+SUPPLEMENTARY_TABLES = {
+    "order_backfill": FEED_TABLES["order_feed"],
+    "pizza_prices": _schema(pizza_id=_ID, valid_from=_DATE, valid_to=_DATE, price=DecimalType(12, 2)),
+    "point_redemptions": _schema(customer_id=_ID, redeemed_on=_DATE, points=LongType()),
+}
+
+SCHEMAS = RESTAURANT_TABLES | PIZZA_TABLES | FEED_TABLES | SUPPLEMENTARY_TABLES
 
 
 def check_schema(table: str, found: StructType) -> None:

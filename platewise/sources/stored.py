@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewise.operators.joins import join_null_safe
+from platewise.operators.pruning import rows_with_keys
 from platewise.operators.ranking import latest_per_key
 from platewise.operators.sizes import estimated_bytes
 from platewise.settings import COMPACT_AFTER_CHANGES
@@ -82,18 +83,9 @@ class StoredTable:
         return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED))
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows matching the single column of ``keys``, null included.
-
-        The range of the keys is pushed into the scan, so Parquet skips the row groups outside it.
-        """
+        """The rows matching the single column of ``keys``. Merges keep key order, so little else is read."""
         rows = self.read(version)
-        if not self._live_writes(version):
-            return rows
-        (key,) = keys.columns
-        lowest, highest, has_null = keys.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
-        in_range = F.col(key).between(F.lit(lowest), F.lit(highest))
-        nearby = rows.where(in_range | F.isnull(key) if has_null else in_range)
-        return join_null_safe(nearby, keys.distinct(), [key], "left_semi")
+        return rows_with_keys(rows, keys) if self._live_writes(version) else rows
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -117,7 +109,11 @@ class StoredTable:
         if removed is not None:
             changes = changes.unionByName(removed.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         changes = changes.withColumn(_VERSION, F.lit(version).cast("long")).withMetadata(_REMOVED, {"key": list(key)})
-        self._add_changes(_MERGED, changes, rows, version)
+        self._add_changes(_MERGED, changes.sortWithinPartitions(*key), rows.sortWithinPartitions(*key), version)
+
+    def current_folders(self) -> list[str]:
+        """The latest snapshot, which is plain Parquet, and then any change sets that follow it."""
+        return [write.folder for write in self._live_writes()]
 
     def superseded_folders(self) -> list[str]:
         """Finished writes that neither the latest version needs nor the one before it, which a replay reads."""
@@ -139,10 +135,12 @@ class StoredTable:
 
     def _compact(self, version: int) -> None:
         snapshot, *changes = self._live_writes(version)
-        if estimated_bytes(self._scan(changes)) >= _REWRITE_SHARE * estimated_bytes(self._scan([snapshot])):
-            self._write(self.read(version), version, _SNAPSHOT)
-        else:
-            self._write(self._net_changes(changes), version, changes[-1].kind, cumulative=True)
+        scanned, kind = self._scan(changes), changes[-1].kind
+        is_rewrite = estimated_bytes(scanned) >= _REWRITE_SHARE * estimated_bytes(self._scan([snapshot]))
+        rows = self.read(version) if is_rewrite else self._net_changes(changes)
+        if kind == _MERGED:
+            rows = rows.orderBy(*_key_of(scanned))
+        self._write(rows, version, _SNAPSHOT if is_rewrite else kind, cumulative=not is_rewrite)
 
     def _net_changes(self, writes: list[_Write]) -> DataFrame:
         """All appended rows, or the last change to each merged key."""

@@ -9,7 +9,7 @@ from platewise.operators.sizes import broadcast_if_small
 from platewise.reports.ingredients import VARIANT_COLUMNS, topping_quantities
 from platewise.sources.feeds import without_resends
 from platewise.sources.folders import fresh_folder
-from platewise.sources.inputs import read_tables, stream_table
+from platewise.sources.inputs import Arrivals, read_tables, stream_table
 from platewise.sources.stored import StoredTable
 from platewise.streaming.runner import Flow, merge_into, run_flows
 
@@ -55,7 +55,7 @@ def stream_hourly_orders(
         Flow("hourly_orders", counts, merge_into(hours, ["hour_start"])),
         Flow("skipped_order_messages", without_resends(feed.where(~usable)), skipped.append),
     ]
-    run_flows(spark, output_dir, flows, every)
+    run_flows(spark, output_dir, flows, Arrivals(spark, input_dir, "order_feed"), every)
     return hours.read()
 
 
@@ -67,5 +67,6 @@ def stream_ingredient_usage(
     catalogue = read_tables(spark, input_dir, "pizza_recipes", "pizza_toppings")
     totals = ingredient_totals(stream_table(spark, input_dir, "order_feed"), *catalogue)
     table = StoredTable(spark, f"{output_dir}/ingredient_totals", totals.schema)
-    run_flows(spark, output_dir, [Flow("ingredient_totals", totals, merge_into(table, ["topping_id"]))], every)
+    flows = [Flow("ingredient_totals", totals, merge_into(table, ["topping_id"]))]
+    run_flows(spark, output_dir, flows, Arrivals(spark, input_dir, "order_feed"), every)
     return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.clock import add_minutes, seconds_between
 from platewise.functions.feed_text import feed_time
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
-from platewise.sources.inputs import stream_table
+from platewise.sources.inputs import Arrivals, stream_table
 from platewise.sources.stored import StoredTable
 from platewise.streaming.runner import Flow, run_flows
 
@@ -51,7 +51,7 @@ def apply_events(pickups: StoredTable, matches: StoredTable, events: DataFrame,
         new_pickups = news.select(old_pickups.columns).dropna().join(old_pickups, old_pickups.columns, "left_anti")
         old_orders = matches.lookup(touched, version - 1).select("order_id", "order_time")
         orders = news.select(old_orders.columns).dropna().union(old_orders)
-        pickups.append(new_pickups, version)
+        pickups.append(new_pickups.sortWithinPartitions("order_id"), version)
         matches.merge(match_pickups(orders, new_pickups.union(old_pickups)), ["order_id"], version=version)
 
 
@@ -63,5 +63,6 @@ def stream_order_pickup_match(
     events = order_events(stream_table(spark, input_dir, "order_feed"), stream_table(spark, input_dir, "delivery_feed"))
     pickups = StoredTable(spark, f"{output_dir}/reported_pickups", PICKUPS)
     matches = StoredTable(spark, f"{output_dir}/order_pickups", MATCHES)
-    run_flows(spark, output_dir, [Flow("order_pickups", events, partial(apply_events, pickups, matches))], every)
+    flows = [Flow("order_pickups", events, partial(apply_events, pickups, matches))]
+    run_flows(spark, output_dir, flows, Arrivals(spark, input_dir, "order_feed", "delivery_feed"), every)
     return matches.read()

@@ -1,66 +1,59 @@
 """Live loyalty point balances."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.numbers import from_hundredths
+from platewise.functions.numbers import from_hundredths, sum_or_zero
 from platewise.operators.columns import published
-from platewise.operators.sizes import fits_broadcast
-from platewise.reports.loyalty import daily_points
+from platewise.operators.joins import salted_join
+from platewise.operators.skew import HotKeys, hot_keys
+from platewise.reports.loyalty import priced_sales
 from platewise.rules import STANDARD_POINTS, PointsScheme
-from platewise.sources.folders import fresh_folder, materialize, scratch_folder
-from platewise.sources.inputs import read_tables, stream_table
+from platewise.sources.folders import fresh_folder
+from platewise.sources.inputs import Arrivals, read_tables, stream_table
 from platewise.sources.stored import StoredTable
-from platewise.streaming.runner import Flow, run_flows
-
-BALANCES = "customer_id bigint, units bigint, balance decimal(38,2), last_visit date"
+from platewise.streaming.runner import Flow, merge_into, run_flows
 
 
-def add_purchases(
-    balances: StoredTable,
+def points_balances(
     purchases: DataFrame,
     menu: DataFrame,
     members: DataFrame,
-    version: int,
+    find_hot: Callable[[], HotKeys],
     scheme: PointsScheme = STANDARD_POINTS,
-) -> None:
-    """Add one micro-batch of purchases to the balances of its customers.
+) -> DataFrame:
+    """Each customer's units, points and last visit in a stream of purchases. ``find_hot`` names the busy accounts.
 
-    The batch is reduced to one row per customer and day before it meets ``members``. A stream-to-table join could
-    not do that, and would send all of a busy account's purchases to one task.
+    These are sums and a maximum, so Spark's state store keeps them, and a micro-batch touches only its own customers.
     """
-    known = purchases.where(F.isnotnull("customer_id"))
-    buying_members = members.join(known.select("customer_id").distinct(), "customer_id", "left_semi")
-    days = daily_points(known, menu, members if fits_broadcast(members) else buying_members, scheme)
-    per_customer = days.groupBy("customer_id").agg(
-        F.sum("units").alias("units"),
-        from_hundredths(F.sum("point_hundredths")).alias("balance"),
-        F.max("order_date").alias("last_visit"),
+    known = salted_join(purchases.where(F.isnotnull("customer_id")), members, ["customer_id"], "left", find_hot)
+    points = F.col("cents") * scheme.rate(scheme.is_bonus_product() | scheme.in_welcome_period())
+    return (
+        priced_sales(known, menu)
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("units"),
+            from_hundredths(sum_or_zero(points)).cast("decimal(38,2)").alias("balance"),
+            F.max("order_date").alias("last_visit"),
+        )
     )
-    with scratch_folder(balances.spark, "points") as scratch:
-        earned = materialize(per_customer, scratch, balances.spark)
-        before = balances.lookup(earned.select("customer_id"), version - 1)
-        balances.merge(_totals(earned.unionByName(before)), ["customer_id"], version=version)
 
 
 def stream_points_balance(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    scheme: PointsScheme = STANDARD_POINTS,
 ) -> DataFrame:
     """Keep every restaurant customer's units, points balance and last visit current as purchases arrive."""
     output_dir = output_dir or fresh_folder(spark, "points-balances")
-    menu, members = read_tables(spark, input_dir, "menu", "members")
-    balances = StoredTable(spark, f"{output_dir}/points_balances", BALANCES)
-
-    def write(purchases: DataFrame, version: int) -> None:
-        add_purchases(balances, purchases, menu, members, version)
-
-    run_flows(spark, output_dir, [Flow("points_balances", stream_table(spark, input_dir, "purchases"), write)], every)
+    so_far, menu, members = read_tables(spark, input_dir, "purchases", "menu", "members")
+    purchases = stream_table(spark, input_dir, "purchases")
+    totals = points_balances(purchases, menu, members, lambda: hot_keys(so_far, "customer_id"), scheme)
+    balances = StoredTable(spark, f"{output_dir}/points_balances", totals.schema)
+    flows = [Flow("points_balances", totals, merge_into(balances, ["customer_id"]))]
+    run_flows(spark, output_dir, flows, Arrivals(spark, input_dir, "purchases"), every)
     return published(balances.read())
-
-
-def _totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("customer_id").agg(
-        F.sum("units").alias("units"),
-        F.sum("balance").cast("decimal(38,2)").alias("balance"),
-        F.max("last_visit").alias("last_visit"),
-    )

@@ -4,10 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.settings import SHUFFLE_PARTITIONS, is_single_machine
+from platewise.sources.inputs import Arrivals
 from platewise.sources.stored import StoredTable
 
 # State without a watermark only grows, so it belongs on disk rather than on the executors' heaps.
@@ -37,27 +39,40 @@ def merge_into(table: StoredTable, key: Sequence[str]) -> Callable[[DataFrame, i
     return lambda rows, version: table.merge(rows, key, version=version)
 
 
-def run_flows(spark: SparkSession, output_dir: str, flows: Sequence[Flow], every: str | None = None) -> None:
-    """Run the flows until they have caught up, or at intervals of ``every`` until one of them stops or fails."""
+def run_flows(
+    spark: SparkSession, output_dir: str, flows: Sequence[Flow], arrivals: Arrivals, every: str | None = None
+) -> None:
+    """Run the flows until they have caught up, or at intervals of ``every`` until one of them stops or fails.
+
+    The ``arrivals`` are checked before each micro-batch, so no row of a file with another schema is taken in.
+    """
     queries: list[StreamingQuery] = []
     try:
         with _state_store_defaults(spark):
             for flow in flows:
-                queries.append(_start(flow, output_dir, every))
+                queries.append(_start(flow, output_dir, arrivals, every))
         finished = any if every else all
         while not finished([query.awaitTermination(timeout=1) for query in queries]):
             continue
+    except StreamingQueryException:
+        # If a file was the cause, report it as the SchemaError that it is.
+        arrivals.check()
+        raise
     finally:
         for query in queries:
             query.stop()
 
 
-def _start(flow: Flow, output_dir: str, every: str | None) -> StreamingQuery:
+def _start(flow: Flow, output_dir: str, arrivals: Arrivals, every: str | None) -> StreamingQuery:
+    def take_in(rows: DataFrame, batch_id: int) -> None:
+        arrivals.check()
+        flow.write(rows, batch_id + 1)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         flow.rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_dir}/checkpoints/{flow.name}")
-        .foreachBatch(lambda rows, batch_id: flow.write(rows, batch_id + 1))
+        .foreachBatch(take_in)
         .trigger(**trigger)
         .start()
     )

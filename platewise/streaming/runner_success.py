@@ -9,7 +9,7 @@ from platewise.functions.feed_text import feed_text
 from platewise.functions.numbers import percentage
 from platewise.sources.feeds import MESSAGE_ORDER, newer_states
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
-from platewise.sources.inputs import stream_table
+from platewise.sources.inputs import Arrivals, stream_table
 from platewise.sources.stored import StoredTable
 from platewise.streaming.runner import Flow, run_flows
 
@@ -49,7 +49,8 @@ def stream_runner_success(
     messages = order_states(stream_table(spark, input_dir, "delivery_feed"))
     states = StoredTable(spark, f"{output_dir}/order_states", messages.schema)
     rates = StoredTable(spark, f"{output_dir}/runner_success", RATES)
-    run_flows(spark, output_dir, [Flow("runner_success", messages, partial(apply_states, states, rates))], every)
+    flows = [Flow("runner_success", messages, partial(apply_states, states, rates))]
+    run_flows(spark, output_dir, flows, Arrivals(spark, input_dir, "delivery_feed"), every)
     return rates.read()
 
 

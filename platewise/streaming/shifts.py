@@ -10,7 +10,7 @@ from platewise.functions.nulls import all_present
 from platewise.functions.numbers import sum_or_zero
 from platewise.operators.columns import published
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
-from platewise.sources.inputs import stream_table
+from platewise.sources.inputs import Arrivals, stream_table
 from platewise.sources.stored import StoredTable
 from platewise.streaming.runner import Flow, run_flows
 
@@ -73,7 +73,8 @@ def stream_runner_shifts(
     output_dir = output_dir or fresh_folder(spark, "runner-shifts")
     shifts = StoredTable(spark, f"{output_dir}/runner_shifts", SHIFTS)
     deliveries = stream_table(spark, input_dir, "deliveries")
-    run_flows(spark, output_dir, [Flow("runner_shifts", deliveries, partial(add_deliveries, shifts))], every)
+    flows = [Flow("runner_shifts", deliveries, partial(add_deliveries, shifts))]
+    run_flows(spark, output_dir, flows, Arrivals(spark, input_dir, "deliveries"), every)
     return published(shifts.read())
 
 

@@ -36,9 +36,9 @@ DAYS = [date(2020, 12, 26), date(2021, 1, 24), date(2021, 9, 28), date(2021, 12,
 
 
 def tables(seed: int) -> dict[str, list[tuple]]:
-    """The rows of all twelve input tables."""
+    """The rows of all input tables."""
     draw = _Draw(seed)
-    return _restaurant(draw) | _pizza_history(draw) | _feeds(draw)
+    return _restaurant(draw) | _pizza_history(draw) | _feeds(draw) | _supplements(draw)
 
 
 class _Draw(random.Random):
@@ -118,3 +118,20 @@ def _feeds(draw: _Draw) -> dict[str, list[tuple]]:
         "order_feed": draw.with_copies([order_message(id_, draw.order(140)) for id_ in message_ids]),
         "delivery_feed": draw.with_copies([delivery_message(id_, draw.order(140)) for id_ in message_ids]),
     }
+
+
+def _supplements(draw: _Draw) -> dict[str, list[tuple]]:
+    def order_day() -> date:
+        return draw.choice(MOMENTS).date() + timedelta(draw.randint(-1, 2))
+
+    def redemption() -> tuple:
+        day, points = draw.day() + timedelta(draw.choice([0, 0, 364, 365])), draw.choice([-5, 0, 1, 30, 150, 2**63 - 1])
+        return tuple(map(draw.maybe, (draw.key(45), day, points)))
+
+    amounts = ["0.00", "8.50", "9.99", "12.00", None]
+    prices = [(draw.key(9), order_day(), draw.maybe(order_day(), 0.3), draw.choice(amounts)) for _ in range(60)]
+    return {
+        "order_backfill": _feeds(draw)["order_feed"],
+        "pizza_prices": draw.with_copies(prices),
+        "point_redemptions": draw.with_copies([redemption() for _ in range(250)]),
+    }

@@ -10,10 +10,12 @@ import pytest
 from platewise.settings import COMPACT_AFTER_CHANGES
 from platewise.sources.catalog import Namespace
 from platewise.sources.folders import OwnFolder, materialize, scratch_folder, shared_root
-from platewise.sources.inputs import read_table, stream_table
+from platewise.sources.inputs import Arrivals, read_table, stream_table
 from platewise.sources.schemas import SCHEMAS, SchemaError
 from platewise.sources.stored import StoredTable
-from tests.builders import bag, listed
+from platewise.streaming.runner import Flow, run_flows
+from tests.builders import arrow_table, bag, listed, write_tables
+from tests.executions import rows_scanned
 from tests.stops import Stopped, stop_at_write
 
 
@@ -35,6 +37,46 @@ def test_a_table_that_no_source_has_stops_the_read(spark, tmp_path, read):
         read(spark, f"{tmp_path},catalog:nowhere", "menu")
 
 
+@pytest.mark.parametrize("column", ["cancellation", "pickup_time", "distance", "duration", "runner_id"])
+def test_a_column_missing_from_a_later_file_stops_the_read(spark, tmp_path, column):
+    input_dir = write_tables(tmp_path / "a b+c", deliveries=[(1,)])
+    pq.write_table(arrow_table("deliveries", [(2,)]).drop(column), f"{input_dir}/deliveries.parquet/z.parquet")
+    with pytest.raises(SchemaError, match=f"{column} is missing"):
+        read_table(spark, input_dir, "deliveries")
+
+
+@pytest.mark.parametrize("wrong", [pa.string(), pa.int32()])
+def test_a_column_mistyped_in_a_later_file_stops_the_read(spark, tmp_path, wrong):
+    input_dir = write_tables(tmp_path, members=[(1,)])
+    later = arrow_table("members", [(2,)]).set_column(0, "customer_id", pa.array([2]).cast(wrong))
+    pq.write_table(later, f"{input_dir}/members.parquet/z.parquet")
+    with pytest.raises(SchemaError, match="different types"):
+        read_table(spark, input_dir, "members")
+
+
+def test_extreme_values_and_columns_of_nulls_are_no_schema_error(spark, tmp_path):
+    input_dir = write_tables(tmp_path, files=2, deliveries=[(1, None, "9999-12-30 00:00:00", "-99998.7"), (2,)])
+    assert read_table(spark, input_dir, "deliveries").count() == 2
+
+
+def test_a_bad_file_that_arrives_later_stops_a_stream_before_it_writes(spark, tmp_path):
+    input_dir, written = write_tables(tmp_path, members=[(1,)]), []
+    flow = Flow("members", stream_table(spark, input_dir, "members"), lambda *batch: written.append(batch))
+    arrivals = Arrivals(spark, input_dir, "members")
+    pq.write_table(pa.table({"customer_id": [2]}), f"{input_dir}/members.parquet/z.parquet")
+    with pytest.raises(SchemaError, match="join_date is missing"):
+        run_flows(spark, input_dir, [flow], arrivals)
+    assert not written
+
+
+def test_one_old_key_among_recent_ones_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    stored.merge(spark.range(1_000_000, numPartitions=2).selectExpr("id * 7 % 1000000 AS id", "id AS value"), ["id"])
+    found = stored.lookup(spark.range(999_900, 1_000_000).union(spark.range(5, 6)))
+    assert len(found.collect()) == 101
+    assert 0 < rows_scanned(spark) < 100_000
+
+
 def test_columns_are_read_by_name_and_a_changed_file_is_checked_again(spark, tmp_path):
     path = tmp_path / "runner_ratings.parquet"
     pq.write_table(pa.table({"note": ["x"], "ratings": pa.array([4], pa.int32()), "order_id": [9]}), path)
