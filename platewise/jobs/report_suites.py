@@ -1,13 +1,19 @@
 """Jobs that store a whole family of reports, each as a table of its own, and return their row counts."""
 
+import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.jobs.steps import row_counts, run_together
+from platewise.operators.columns import published
 from platewise.plans import delivery, ingredients, loyalty, orders
-from platewise.sources.folders import fresh_folder
+from platewise.reports import delivery as delivery_reports
+from platewise.reports import orders as order_reports
+from platewise.rules import FIRST_WEEK_START, STANDARD_POINTS, PointsScheme
+from platewise.sources.folders import fresh_folder, materialize, scratch_folder
 from platewise.sources.inputs import read_tables
 from platewise.sources.stored import store
 
@@ -63,19 +69,31 @@ INGREDIENT_REPORTS = (
 )
 
 
-def loyalty_report_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def loyalty_report_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    scheme: PointsScheme = STANDARD_POINTS,
+    bonus_product_id: int = 2,
+    before_month: int = 2,
+) -> DataFrame:
     """Store the twelve reports on restaurant sales and loyalty."""
-    return store_reports(spark, input_dir, output_dir, ["purchases", "menu", "members"], LOYALTY_REPORTS)
+    rules = {"scheme": scheme, "bonus_product_id": bonus_product_id, "before_month": before_month}
+    return store_reports(spark, input_dir, output_dir, ["purchases", "menu", "members"], LOYALTY_REPORTS, **rules)
 
 
 def order_metrics_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ten reports on pizza order volumes."""
-    return store_reports(spark, input_dir, output_dir, ["order_lines", "deliveries", "pizza_names"], ORDER_REPORTS)
+    inputs = ["order_lines", "deliveries", "pizza_names"]
+    return store_reports(spark, input_dir, output_dir, inputs, ORDER_REPORTS, _from_delivered_lines)
 
 
-def delivery_report_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def delivery_report_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, anchor: date = FIRST_WEEK_START
+) -> DataFrame:
     """Store the nine reports on courier performance."""
-    return store_reports(spark, input_dir, output_dir, ["order_lines", "deliveries", "runners"], DELIVERY_REPORTS)
+    inputs = ["order_lines", "deliveries", "runners"]
+    return store_reports(spark, input_dir, output_dir, inputs, DELIVERY_REPORTS, _from_order_trips, anchor=anchor)
 
 
 def ingredient_report_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,14 +103,50 @@ def ingredient_report_job(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def store_reports(
-    spark: SparkSession, input_dir: str, output_dir: str | None, inputs: Sequence[str], reports: Sequence[Query]
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    inputs: Sequence[str],
+    reports: Sequence[Query],
+    share: Callable[..., dict[Query, DataFrame]] | None = None,
+    **rules: object,
 ) -> DataFrame:
-    """Store each report under its own name. All ``inputs`` are checked first, so a bad one replaces no report."""
+    """Store each report under its own name, giving it those of the ``rules`` that it takes.
+
+    All ``inputs`` are checked first, so a bad one replaces no report. ``share`` gets a scratch folder and the
+    inputs, and returns the results of those reports that can be made from one stored join.
+    """
     output_dir = output_dir or fresh_folder(spark, "reports")
-    read_tables(spark, input_dir, *inputs)
+    tables = read_tables(spark, input_dir, *inputs)
+    with scratch_folder(spark, "shared-join") as scratch:
+        shared = share(scratch, *tables) if share else {}
 
-    def store_report(report: Query) -> DataFrame:
-        return store(report(spark, input_dir), output_dir, report.__name__)
+        def store_report(report: Query) -> DataFrame:
+            taken = {name: rule for name, rule in rules.items() if name in inspect.signature(report).parameters}
+            rows = published(shared[report]) if report in shared else report(spark, input_dir, **taken)
+            return store(rows, output_dir, report.__name__)
 
-    stored = run_together(spark, {report.__name__: partial(store_report, report) for report in reports})
+        stored = run_together(spark, {report.__name__: partial(store_report, report) for report in reports})
     return row_counts(stored, "report")
+
+
+def _from_delivered_lines(
+    scratch: str, lines: DataFrame, deliveries: DataFrame, names: DataFrame
+) -> dict[Query, DataFrame]:
+    flagged = order_reports.with_change_flags(lines).drop("order_time")
+    delivered = materialize(order_reports.delivered_lines(flagged, deliveries), scratch)
+    return {
+        orders.delivered_by_product: order_reports.count_by_name(delivered, names),
+        orders.largest_delivered_order: order_reports.largest_order(order_reports.order_sizes(delivered)),
+        orders.delivered_by_change_status: order_reports.count_by_change_status(delivered),
+        orders.delivered_with_both_changes: order_reports.count_with_both_changes(delivered),
+    }
+
+
+def _from_order_trips(scratch: str, lines: DataFrame, deliveries: DataFrame, *_: DataFrame) -> dict[Query, DataFrame]:
+    trips = materialize(delivery_reports.order_trips(lines, deliveries, "order_time", "customer_id"), scratch)
+    return {
+        delivery.avg_pickup_minutes: delivery_reports.waits_by_runner(trips),
+        delivery.prep_time_by_order_size: delivery_reports.waits_by_size(trips),
+        delivery.avg_distance_by_customer: delivery_reports.distances_by_customer(trips),
+    }

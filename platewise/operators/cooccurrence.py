@@ -1,9 +1,5 @@
 """Counting how often items occur in the same set."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,31 +7,14 @@ from pyspark.sql import functions as F
 def cooccurrence_counts(sets: DataFrame, items: str) -> DataFrame:
     """``item_a``, ``item_b`` and the number of sets holding both, for each pair with ``item_a < item_b`` in any set.
 
-    ``items`` is an array of different whole numbers. The counts are the product of the set-by-item matrix with
-    its own transpose. Each task multiplies its share of the sets and emits only the non-zero totals, so a set of
-    k items never turns into k * k rows.
+    ``items`` is an array of different whole numbers. Pairs are summed in the task that lists them, so the shuffle is
+    bounded by the range of items and not by the number of sets.
     """
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column(0).value_lengths().to_numpy()
-            ids, columns = np.unique(batch.column(0).flatten().to_numpy(), return_inverse=True)
-            set_ends = np.repeat(np.cumsum(sizes), sizes)
-            by_item = np.split(np.argsort(columns, kind="stable"), np.cumsum(np.bincount(columns))[:-1])
-            totals = []
-            for item, places in zip(ids, by_item):
-                # Sets are sorted, so an item's greater partners are whatever follows it up to its set's end.
-                lengths = set_ends[places] - places - 1
-                followers = np.arange(lengths.sum()) + np.repeat(set_ends[places] - np.cumsum(lengths), lengths)
-                partners, counts = np.unique(columns[followers], return_counts=True)
-                totals.append(np.stack([np.full(len(partners), item), ids[partners], counts]))
-            if totals:
-                yield pa.record_batch(list(np.hstack(totals)), names=["item_a", "item_b", "sets"])
-
+    ordered = sets.where(F.size(items) >= 2).select(F.sort_array(items).cast("array<bigint>").alias("items"))
+    followers = F.slice("items", F.col("place") + 2, F.size("items") - F.col("place") - 1)
     return (
-        sets.where(F.size(items) >= 2)
-        .select(F.sort_array(items).cast("array<bigint>"))
-        .mapInArrow(multiply, "item_a bigint, item_b bigint, sets bigint")
+        ordered.select("items", F.posexplode("items").alias("place", "item_a"))
+        .select("item_a", F.explode(followers).alias("item_b"))
         .groupBy("item_a", "item_b")
-        .agg(F.sum("sets").alias("sets"))
+        .agg(F.count("*").alias("sets"))
     )

@@ -1,6 +1,6 @@
 """Row-by-row lookups that avoid a shuffle where a size check allows it."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -8,33 +8,29 @@ from pyspark.sql import functions as F
 
 from platewise.functions.id_lists import parse_ids
 from platewise.operators.joins import join_null_safe, salted_join
-from platewise.operators.sizes import broadcast_if_small, is_small
+from platewise.operators.sizes import broadcast_if_small
 from platewise.operators.skew import hot_keys
-from platewise.settings import INLINE_LOOKUP_ROWS
-from platewise.sources.folders import materialize
+from platewise.settings import CATALOGUE_BYTES, INLINE_LOOKUP_ROWS
 
 _TOPPINGS = "array<struct<name:string,id:bigint>>"
 
 
-def reuse_for_common_values(
-    rows: DataFrame, columns: Sequence[str], extend: Callable[[DataFrame], DataFrame], most_common: int = 100_000
+def with_common_answers(
+    rows: DataFrame, values: DataFrame, answer: Callable[[DataFrame], DataFrame], most_common: int = 4_000
 ) -> DataFrame:
-    """The result of ``extend(rows)``, for a costly row-by-row step that reads only ``columns``.
+    """Add the columns that a costly step ``answer`` adds to ``values``, but only for the most common values.
 
-    The step runs just once for each of up to ``most_common`` values, and those answers are broadcast if their
-    stored size allows. All other rows go through the step itself, so nothing is lost and ``rows`` is never shuffled.
+    ``values`` is some columns of ``rows``. At most ``most_common`` of them are answered, each once, and as many as
+    fit the size of a catalogue are broadcast. All other rows get nulls, for the caller to work out in the same scan.
     """
-    counts = materialize(rows.groupBy(*columns).count())
-    different, total = counts.agg(F.count("*"), F.sum("count")).first()
-    has_rare_values = different > most_common
-    common = counts.where(F.col("count") >= total / most_common) if has_rare_values else counts
-    answers = materialize(extend(common.drop("count").hint("rebalance")))
-    if not is_small(answers):
-        return extend(rows)
-    answered = join_null_safe(rows, F.broadcast(answers), columns)
-    if not has_rare_values:
-        return answered
-    return answered.unionByName(extend(join_null_safe(rows, F.broadcast(answers), columns, "left_anti")))
+    spark, columns = rows.sparkSession, values.columns
+    repeated = values.groupBy(*columns).count().where(F.col("count") > 1)
+    answers = answer(repeated.orderBy(F.desc("count"), *columns).limit(most_common).drop("count"))
+    fetched = answers.toArrow()
+    while len(fetched) and fetched.nbytes > CATALOGUE_BYTES.value(spark):
+        fetched = fetched.slice(0, len(fetched) // 2)
+    known = F.broadcast(spark.createDataFrame(fetched, answers.schema)) if len(fetched) else answers.limit(0)
+    return join_null_safe(rows, known, columns, "left")
 
 
 def with_toppings(rows: DataFrame, toppings: DataFrame, lists: Mapping[str, str]) -> DataFrame:

@@ -51,3 +51,17 @@ def with_time_rank(rows: DataFrame, key: str, time: str, name: str) -> DataFrame
     ranks = counted.withColumns(join_keys).select(*join_keys, (F.col(name) + 1).alias(name))
     ranked = salted_join(rows.where(is_hot).withColumns(join_keys), ranks, list(join_keys)).drop(*join_keys)
     return rows.where(~is_hot).withColumn(name, rank).unionByName(ranked)
+
+
+def with_rank_among(chosen: DataFrame, rows: DataFrame, key: str, time: str, name: str) -> DataFrame:
+    """Add to a stored table of ``chosen`` rows the rank that ``with_time_rank`` would give them among all ``rows``.
+
+    The rows are only counted: per instant on the days on which their key has a chosen row, and else per day.
+    """
+    day = F.to_date(time)
+    wanted = chosen.select(key, day.alias("_day"), F.lit(True).alias("_wanted")).distinct()
+    marked = join_null_safe(rows.select(key, time, day.alias("_day")), wanted, [key, "_day"], "left")
+    instant = F.when(F.col("_wanted"), F.col(time)).otherwise(day.cast(rows.schema[time].dataType))
+    counts = join_null_safe(marked.groupBy(key, instant.alias(time)).count(), chosen.select(key), [key], "left_semi")
+    ranks = with_total_before(counts, [key], time, day, "count", name).select(key, time, (F.col(name) + 1).alias(name))
+    return join_null_safe(chosen, ranks, [key, time])

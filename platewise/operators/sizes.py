@@ -25,7 +25,7 @@ def broadcast_if_small(catalogue: DataFrame) -> DataFrame:
 
 
 def inline_if_short(lookup: DataFrame) -> DataFrame:
-    """The rows of a derived lookup table, fetched and marked for broadcast if they are few; else the table as it is.
+    """The rows of a derived lookup table, fetched and marked for broadcast if few and small; else as it is.
 
     Spark guesses the size of a join to be the product of its sides. It would rather shuffle a large table by a
     few hot keys than broadcast a lookup that has been through one.
@@ -33,7 +33,8 @@ def inline_if_short(lookup: DataFrame) -> DataFrame:
     spark = lookup.sparkSession
     most_inlined = INLINE_LOOKUP_ROWS.value(spark)
     rows = lookup.limit(most_inlined + 1).toArrow()
-    return F.broadcast(spark.createDataFrame(rows, lookup.schema)) if rows.num_rows <= most_inlined else lookup
+    fits = rows.num_rows <= most_inlined and rows.nbytes <= CATALOGUE_BYTES.value(spark)
+    return F.broadcast(spark.createDataFrame(rows, lookup.schema)) if fits else lookup
 
 
 def estimated_bytes(rows: DataFrame) -> int:

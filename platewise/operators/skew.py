@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.operators.sizes import estimated_bytes
 from platewise.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 # The hot values of a column, null included, each with the number of ways in which to split its rows.
@@ -17,16 +18,29 @@ MOST_HOT_KEYS = 10_000
 # The rows counted of a key right at the limit. It keeps the estimate of such a key within about a tenth.
 _SIGHTINGS = 100
 
+_MOST_REMEMBERED = 256
+_remembered: dict[tuple, HotKeys] = {}
+
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of ``key`` that have too many rows for one task.
 
     This runs one job, which scans that column and counts a thin draw of it, so next to nothing is shuffled. The
-    answer only chooses a plan; it never changes a result.
+    answer only chooses a plan and never changes a result, so it is reused for as long as the table keeps its size.
     """
     limit, partitions = (setting.value(rows.sparkSession) for setting in (HOT_KEY_ROWS, SHUFFLE_PARTITIONS))
+    column = rows.select(key)
+    question = column.semanticHash(), *column.dtypes, str(estimated_bytes(column)), limit, partitions
+    if (answer := _remembered.get(question)) is None:
+        if len(_remembered) >= _MOST_REMEMBERED:
+            _remembered.clear()
+        answer = _remembered[question] = _search(column, key, limit, partitions)
+    return answer
+
+
+def _search(column: DataFrame, key: str, limit: int, partitions: int) -> HotKeys:
     sightings = min(limit, _SIGHTINGS)
-    counts = rows.select(key).sample(sightings / limit, seed=0).groupBy(key).count()
+    counts = column.sample(sightings / limit, seed=0).groupBy(key).count()
     largest = counts.where(F.col("count") > sightings).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
     # Powers of four leave only a few different numbers of ways, which keeps ``ways_to_split`` cheap.
     return {value: min(4 ** math.ceil(math.log(count / sightings, 4)), partitions) for value, count in largest}

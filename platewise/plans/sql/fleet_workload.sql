@@ -1,7 +1,10 @@
 WITH span AS (
-    SELECT DATE '2021-01-01' AS first_day, greatest(max(registration_date), first_day) AS last_day FROM runners
+    SELECT DATE '2021-01-01' AS first_day,
+        (SELECT max(pickup_time)::DATE FROM deliveries WHERE cancellation IS NULL) AS last_pickup,
+        greatest((SELECT max(registration_date) FROM runners), first_day) AS last_signup
 ), weeks AS (
-    SELECT unnest(generate_series(first_day, last_day, INTERVAL 7 DAY))::DATE AS week_start FROM span
+    SELECT unnest(generate_series(first_day, greatest(last_signup, last_pickup), INTERVAL 7 DAY))::DATE AS week_start
+    FROM span
 ), counted AS (
     SELECT week_start,
         (SELECT count(*) FROM runners WHERE registration_date <= week_start + 6) AS fleet_size,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platewise.functions.id_lists import format_ids
 from platewise.functions.nulls import all_present
 from platewise.operators.cooccurrence import cooccurrence_counts
-from platewise.sources.folders import materialize
+from platewise.sources.folders import materialize, scratch_folder
 
 
 def baskets(purchases: DataFrame) -> DataFrame:
@@ -46,13 +46,17 @@ def frequent_product_sets(
     Only a product with a frequent partner can be in such a set, so the others are taken out before FP-growth
     builds its trees. Those left are at most the mean basket size over ``min_share``, however many baskets there are.
     """
-    stored = materialize(baskets(purchases))
+    with scratch_folder(purchases.sparkSession, "baskets") as scratch:
+        return materialize(_frequent_sets(materialize(baskets(purchases), scratch), min_share, min_baskets, scratch))
+
+
+def _frequent_sets(stored: DataFrame, min_share: Fraction, min_baskets: int, scratch: str) -> DataFrame:
     total = stored.count()
     needed = max(min_baskets, math.ceil(min_share * total))
     frequent_pairs = cooccurrence_counts(stored, "products").where(F.col("sets") >= needed)
     partnered = frequent_pairs.agg(F.array_union(F.collect_set("item_a"), F.collect_set("item_b"))).scalar()
     trimmed = stored.select(F.array_intersect("products", partnered).alias("products"))
-    candidates = materialize(trimmed.where(F.size("products") >= 2))
+    candidates = materialize(trimmed.where(F.size("products") >= 2), scratch)
     # FP-growth rounds share times rows up, so half a basket less is safe from floating-point error.
     miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / max(candidates.count(), needed))
     return (

@@ -4,6 +4,8 @@ One runner may hold much of ``deliveries``, so pickups are numbered with ``with_
 window over each runner.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from platewise.functions.clock import minutes_between, seconds_between
 from platewise.functions.nulls import all_present
 from platewise.functions.numbers import percentage, rounded_mean, rounded_ratio, to_hundredths, varies
 from platewise.operators.joins import salted_join
-from platewise.operators.running import with_time_rank
+from platewise.operators.running import with_rank_among, with_time_rank
 from platewise.operators.skew import hot_keys
 from platewise.rules import is_delivered
+from platewise.sources.folders import materialize
 
 
 def speed_km_per_hour() -> Column:
@@ -26,8 +29,13 @@ def avg_pickup_minutes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     An order whose lines carry several times counts once for each.
     """
+    return waits_by_runner(order_trips(lines, deliveries, "order_time"))
+
+
+def waits_by_runner(trips: DataFrame) -> DataFrame:
+    """``avg_pickup_minutes`` from ``order_trips`` by order time."""
     return (
-        _delivered_orders(lines, deliveries, "order_time")
+        _by(trips, "order_time")
         .select("runner_id", minutes_between("order_time", "pickup_time").alias("wait"))
         .groupBy("runner_id")
         .agg(rounded_mean("wait", places=0).cast("long").alias("avg_time_needed_for_pickup_min"))
@@ -37,8 +45,13 @@ def avg_pickup_minutes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def prep_time_by_order_size(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The mean seconds from order to pickup for each size of delivered order."""
+    return waits_by_size(order_trips(lines, deliveries, "order_time"))
+
+
+def waits_by_size(trips: DataFrame) -> DataFrame:
+    """``prep_time_by_order_size`` from ``order_trips`` by order time."""
     return (
-        _sizes_and_waits(lines, deliveries)
+        _sizes_and_waits(trips)
         .groupBy(F.col("size").alias("number_of_pizza_per_order"))
         .agg(rounded_mean("wait").alias("avg_time_needed_for_pickup_second"))
     )
@@ -47,8 +60,8 @@ def prep_time_by_order_size(lines: DataFrame, deliveries: DataFrame) -> DataFram
 def prep_time_correlation(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Pearson's correlation of order size and wait, and the least-squares line of wait on size."""
     spread = F.stddev_pop("size") * F.stddev_pop("wait")
-    points = _sizes_and_waits(lines.where(F.isnotnull("order_time")), deliveries.where(F.isnotnull("pickup_time")))
-    return points.agg(
+    timed = lines.where(F.isnotnull("order_time")), deliveries.where(F.isnotnull("pickup_time"))
+    return _sizes_and_waits(order_trips(*timed, "order_time")).agg(
         F.count("*").alias("points"),
         F.when(varies("size") & varies("wait"), F.try_divide(F.covar_pop("size", "wait"), spread)).alias("correlation"),
         F.when(varies("size"), F.regr_slope("wait", "size")).alias("seconds_per_pizza"),
@@ -58,9 +71,13 @@ def prep_time_correlation(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def avg_distance_by_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each customer's mean delivery distance. An order weighs the same whatever its size."""
+    return distances_by_customer(order_trips(lines, deliveries, "customer_id"))
+
+
+def distances_by_customer(trips: DataFrame) -> DataFrame:
+    """``avg_distance_by_customer`` from ``order_trips`` by customer."""
     mean = rounded_ratio(F.sum(to_hundredths(F.col("distance"))), F.count("distance") * 100)
-    orders = _delivered_orders(lines, deliveries, "customer_id")
-    return orders.groupBy("customer_id").agg(mean.alias("avg_distance_per_customer"))
+    return _by(trips, "customer_id").groupBy("customer_id").agg(mean.alias("avg_distance_per_customer"))
 
 
 def delivery_duration_spread(deliveries: DataFrame) -> DataFrame:
@@ -70,13 +87,10 @@ def delivery_duration_spread(deliveries: DataFrame) -> DataFrame:
 
 def extreme_deliveries(deliveries: DataFrame) -> DataFrame:
     """The longest and the shortest trips, each numbered among all its runner's pickups, cancelled ones too."""
-    shortest = deliveries.agg(F.min("duration")).scalar()
-    longest = deliveries.agg(F.max("duration")).scalar()
-    return (
-        with_time_rank(deliveries, "runner_id", "pickup_time", "number_of_pickup")
-        .where((F.col("duration") == shortest) | (F.col("duration") == longest))
-        .select("order_id", "runner_id", "distance", "duration", "number_of_pickup")
-    )
+    durations = deliveries.agg(F.min("duration"), F.max("duration")).first()
+    extremes = materialize(deliveries.where(F.col("duration").isin(*durations)).drop("cancellation"))
+    ranked = with_rank_among(extremes, deliveries, "runner_id", "pickup_time", "number_of_pickup")
+    return ranked.select("order_id", "runner_id", "distance", "duration", "number_of_pickup")
 
 
 def delivery_speed(deliveries: DataFrame) -> DataFrame:
@@ -120,13 +134,23 @@ def runner_cancellations(deliveries: DataFrame, below: float = 100) -> DataFrame
     return kept.select("runner_id", "order_id", "cancellation", "number_of_cancellation")
 
 
-def _delivered_orders(lines: DataFrame, deliveries: DataFrame, by: str) -> DataFrame:
-    """Each delivered order with its delivery and its ``size``, once for every value of ``by`` among its lines."""
-    orders = lines.groupBy("order_id", by).agg(F.count("pizza_id").alias("size"))
-    delivered = deliveries.where(is_delivered())
-    return salted_join(orders, delivered, ["order_id"], find_hot=lambda: hot_keys(lines, "order_id"))
+def order_trips(lines: DataFrame, deliveries: DataFrame, *grains: str) -> DataFrame:
+    """Each delivered order with its trip and ``size``, once for every value that its lines have in a ``grain`` column.
+
+    Several reports can share one join by asking for all their grains at once.
+    """
+    sizes = (
+        lines.groupBy("order_id", grain).agg(F.lit(grain).alias("grain"), F.count("pizza_id").alias("size"))
+        for grain in grains
+    )
+    orders = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sizes)
+    delivered = deliveries.where(is_delivered()).select("order_id", "runner_id", "pickup_time", "distance")
+    return salted_join(orders, delivered, ["order_id"], find_hot=lambda: hot_keys(lines, "order_id")).drop("order_id")
+
+
+def _by(trips: DataFrame, grain: str) -> DataFrame:
+    return trips.where(F.col("grain") == grain)
 
 
-def _sizes_and_waits(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    orders = _delivered_orders(lines, deliveries, "order_time")
-    return orders.select("size", seconds_between("order_time", "pickup_time").alias("wait"))
+def _sizes_and_waits(trips: DataFrame) -> DataFrame:
+    return _by(trips, "order_time").select("size", seconds_between("order_time", "pickup_time").alias("wait"))

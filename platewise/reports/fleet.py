@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from platewise.functions.clock import DAYS_PER_WEEK, add_minutes, date_spine, period_start
 from platewise.functions.nulls import all_present
-from platewise.functions.numbers import or_zero
+from platewise.functions.numbers import or_zero, sum_or_zero
 from platewise.operators.joins import range_join
+from platewise.operators.running import with_total_before
 from platewise.reports.ratings import rating_totals
 from platewise.rules import FIRST_WEEK_START, STANDARD_TARIFF, Tariff, is_delivered
 
@@ -28,13 +29,18 @@ def signup_week_calendar(runners: DataFrame, anchor: date = FIRST_WEEK_START, da
 
     Runners who signed up before ``anchor`` belong to the fleet but to no period's sign-ups.
     """
+    return _fleet_calendar(runners, runners.select(F.col("registration_date").alias("day")), anchor, days)
+
+
+def _fleet_calendar(runners: DataFrame, covered: DataFrame, anchor: date, days: int) -> DataFrame:
+    """Sign-ups and fleet size for every period from ``anchor`` to the last ``day`` that is to be ``covered``."""
     first = F.lit(anchor)
     weekly = (
         runners.where(F.isnotnull("registration_date"))
         .groupBy(F.greatest(period_start("registration_date", anchor, days), first).alias("week_start"))
         .agg(F.count_if(F.col("registration_date") >= first).alias("signups"), F.count("*").alias("arrivals"))
     )
-    calendar = runners.agg(F.greatest(F.max("registration_date"), first).alias("last")).select(
+    calendar = covered.agg(F.greatest(F.max("day"), first).alias("last")).select(
         date_spine(first, F.col("last"), days).alias("week_start")
     )
     # The window has no partition, but it sees only one row per period.
@@ -47,11 +53,15 @@ def signup_week_calendar(runners: DataFrame, anchor: date = FIRST_WEEK_START, da
 def fleet_workload(
     runners: DataFrame, deliveries: DataFrame, weeks: int = 4, anchor: date = FIRST_WEEK_START
 ) -> DataFrame:
-    """For each week of the sign-up calendar, the orders delivered in the ``weeks`` up to its end, and per runner."""
-    calendar = signup_week_calendar(runners, anchor)
+    """For each week, the orders delivered in the ``weeks`` up to its end, in all and per registered runner.
+
+    The weeks run from ``anchor`` to the last sign-up or the last delivered pickup, whichever is later.
+    """
+    pickups = deliveries.where(is_delivered()).select(F.to_date("pickup_time").alias("day"))
+    calendar = _fleet_calendar(runners, pickups.union(runners.select("registration_date")), anchor, DAYS_PER_WEEK)
     end = F.date_add("week_start", DAYS_PER_WEEK)
     periods = calendar.select("week_start", F.date_sub(end, weeks * DAYS_PER_WEEK).alias("start"), end.alias("end"))
-    daily = deliveries.where(is_delivered()).groupBy(F.to_date("pickup_time").alias("day")).count()
+    daily = pickups.groupBy("day").count()
     trips = range_join(daily, periods, "day", "start", "end").groupBy("week_start").agg(F.sum("count").alias("trips"))
     return (
         calendar.join(trips, "week_start", "left")
@@ -116,6 +126,29 @@ def runner_weekly_pay(
     )
 
 
+def pay_adjustments(
+    paid: DataFrame, updates: DataFrame, tariff: Tariff = STANDARD_TARIFF, anchor: date = FIRST_WEEK_START
+) -> DataFrame:
+    """The top-ups and clawbacks that follow when ``updates``, one row per order, replace deliveries already ``paid``.
+
+    Pay is booked to an order, a runner and a week. A trip that moves to another runner or week is taken back in one
+    row and booked in another. Orders without an update cannot differ, so only the others are compared.
+    """
+
+    def bookings(deliveries: DataFrame, side: str) -> DataFrame:
+        week, pay = period_start("pickup_time", anchor).alias("week_start"), tariff.runner_pay(F.col("distance"))
+        return deliveries.where(is_delivered() & _is_payable()).select("order_id", "runner_id", week, pay.alias(side))
+
+    return (
+        bookings(paid.join(updates, "order_id", "left_semi"), "paid")
+        .unionByName(bookings(updates, "due"), allowMissingColumns=True)
+        .groupBy("order_id", "runner_id", "week_start")
+        .agg(sum_or_zero("paid").alias("paid"), sum_or_zero("due").alias("due"))
+        .withColumn("adjustment", F.col("due") - F.col("paid"))
+        .where(F.col("adjustment") != 0)
+    )
+
+
 def unpayable_deliveries(deliveries: DataFrame) -> DataFrame:
     """Delivered orders that the pay run cannot place, for lack of a runner, a pickup time or a distance."""
     return deliveries.where(is_delivered() & ~_is_payable())
@@ -142,10 +175,11 @@ def peak_concurrent_deliveries(deliveries: DataFrame) -> DataFrame:
         .groupBy("instant")
         .agg(F.sum("change").alias("change"))
         .withColumn("trip_date", F.to_date("instant"))
-        .withColumn("on_road", F.sum("change").over(Window.partitionBy("trip_date").orderBy("instant")))
     )
     return (
-        sweep.where(F.col("on_road") > 0)
+        with_total_before(sweep, ["trip_date"], "instant", F.hour("instant"), "change", "earlier")
+        .withColumn("on_road", F.col("earlier") + F.col("change"))
+        .where(F.col("on_road") > 0)
         .groupBy("trip_date")
         .agg(
             F.max("on_road").alias("peak_deliveries"),

@@ -46,8 +46,12 @@ def successful_deliveries(deliveries: DataFrame, by: Sequence[str] = ()) -> Data
 
 def delivered_by_product(lines: DataFrame, deliveries: DataFrame, names: DataFrame) -> DataFrame:
     """The number of delivered pizzas of each name."""
-    per_pizza = delivered_lines(lines, deliveries).groupBy("pizza_id").count()
-    named = per_pizza.join(broadcast_if_small(names), "pizza_id")
+    return count_by_name(delivered_lines(lines, deliveries), names)
+
+
+def count_by_name(delivered: DataFrame, names: DataFrame) -> DataFrame:
+    """``delivered_by_product`` from ``delivered_lines``."""
+    named = delivered.groupBy("pizza_id").count().join(broadcast_if_small(names), "pizza_id")
     return named.groupBy("pizza_name").agg(F.sum("count").alias("count_pizza_delivered"))
 
 
@@ -63,16 +67,35 @@ def ordered_by_customer_product(lines: DataFrame, names: DataFrame) -> DataFrame
 
 def largest_delivered_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The most pizzas delivered in one order. Lines that name no pizza do not count."""
-    sizes = lines.groupBy("order_id").agg(F.count("pizza_id").alias("pizzas"))
-    return sizes.join(delivered_orders(deliveries), "order_id").agg(F.max("pizzas").alias("max_count_pizza_per_order"))
+    return largest_order(order_sizes(lines).join(delivered_orders(deliveries), "order_id"))
+
+
+def order_sizes(lines: DataFrame) -> DataFrame:
+    """The number of lines of each order that name a pizza."""
+    return lines.groupBy("order_id").agg(F.count("pizza_id").alias("pizzas"))
+
+
+def largest_order(sizes: DataFrame) -> DataFrame:
+    """The greatest of some ``order_sizes``."""
+    return sizes.agg(F.max("pizzas").alias("max_count_pizza_per_order"))
 
 
 def delivered_by_change_status(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """For each customer, how many delivered pizzas had a change and how many had none."""
-    label = F.when(is_changed(), "At least 1 change").otherwise("No Changes")
+    return count_by_change_status(delivered_lines(with_change_flags(lines), deliveries))
+
+
+def with_change_flags(lines: DataFrame) -> DataFrame:
+    """Replace the two change lists by ``any_change`` and ``both_changes``, which are far cheaper to shuffle."""
+    flags = {"any_change": is_changed(), "both_changes": all_present("exclusions", "extras")}
+    return lines.withColumns(flags).drop("exclusions", "extras")
+
+
+def count_by_change_status(delivered: DataFrame) -> DataFrame:
+    """``delivered_by_change_status`` from ``delivered_lines`` with change flags."""
+    label = F.when(F.col("any_change"), "At least 1 change").otherwise("No Changes")
     return (
-        delivered_lines(lines.select("order_id", "customer_id", label.alias("change_on_pizza")), deliveries)
-        .groupBy("customer_id", "change_on_pizza")
+        delivered.groupBy("customer_id", label.alias("change_on_pizza"))
         .agg(F.count("*").alias("count_pizza_delivered"))
         .orderBy(F.asc_nulls_last("customer_id"), "change_on_pizza")
     )
@@ -80,8 +103,12 @@ def delivered_by_change_status(lines: DataFrame, deliveries: DataFrame) -> DataF
 
 def delivered_with_both_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The number of delivered pizzas that had both exclusions and extras."""
-    both = lines.where(all_present("exclusions", "extras"))
-    return delivered_lines(both, deliveries).agg(F.count("*").alias("count_pizza_delivered_both_exclusions_and_extras"))
+    return count_with_both_changes(delivered_lines(with_change_flags(lines).where("both_changes"), deliveries))
+
+
+def count_with_both_changes(delivered: DataFrame) -> DataFrame:
+    """``delivered_with_both_changes`` from ``delivered_lines`` with change flags."""
+    return delivered.agg(F.count_if("both_changes").alias("count_pizza_delivered_both_exclusions_and_extras"))
 
 
 def items_by_hour(lines: DataFrame) -> DataFrame:

@@ -4,19 +4,21 @@ Both are worked out within each row, so the order lines are not shuffled. Unknow
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.id_lists import join_names
-from platewise.operators.lookups import reuse_for_common_values, with_toppings
+from platewise.operators.lookups import with_common_answers, with_toppings
 from platewise.operators.sizes import broadcast_if_small, inline_if_short
 from platewise.reports.ingredients import VARIANT_COLUMNS
 from platewise.rules import is_changed
 
 LINE_COLUMNS = ("order_id", "customer_id", "pizza_id", "order_time", "exclusions", "extras")
 
+# Only changes of up to so many characters are answered in advance, which bounds the size of those answers.
+_LONGEST_COMMON_CHANGES = 100
+
 
 def order_item_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """A label for every ordered pizza that has a name: ``Garden - Exclude Olive, Basil - Extra Corn``."""
@@ -42,21 +44,31 @@ def order_ingredient_lists(lines: DataFrame, recipes: DataFrame, names: DataFram
         .withColumns({"recipe_ids": F.col("recipe.id"), "plain": join_names(F.sort_array("recipe")["name"])})
         .select("pizza_id", "pizza_name", "recipe_ids", "plain", _written("recipe", _in_recipe).alias("standard"))
     )
-    listed = reuse_for_common_values(lines, VARIANT_COLUMNS, partial(_with_ingredient_list, pizzas, toppings))
-    return listed.select(*LINE_COLUMNS, "ingredient_list")
+
+    def answer(variants: DataFrame) -> DataFrame:
+        unknown = variants.withColumn("ingredient_list", F.lit(None).cast("string"))
+        return _with_ingredient_list(pizzas, toppings, unknown)
+
+    is_short = F.length(F.concat_ws("", "exclusions", "extras")) <= _LONGEST_COMMON_CHANGES
+    known = with_common_answers(lines, lines.where(is_changed() & is_short).select(*VARIANT_COLUMNS), answer)
+    return _with_ingredient_list(pizzas, toppings, known).select(*LINE_COLUMNS, "ingredient_list")
 
 
 def _with_ingredient_list(pizzas: DataFrame, toppings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fill in ``ingredient_list`` where it is null."""
+    is_open = F.isnull("ingredient_list")
+    open_lists = {f"open_{name}": F.when(is_open, F.col(name)) for name in ("extras", "exclusions")}
     # Lambdas are interpreted, so only the toppings that a line names are worked out; the rest come ready written.
     untouched = F.filter("standard", lambda topping: ~F.array_contains("touched.id", topping["id"]))
     items = F.sort_array(F.concat(untouched, _written("touched", _after_changes)))["text"]
     text = F.concat("pizza_name", F.lit(": "), F.coalesce(join_names(F.col("items")), "plain"))
     return (
-        with_toppings(lines, toppings, {"added": "extras", "left_off": "exclusions"})
+        with_toppings(lines.withColumns(open_lists), toppings, {"added": "open_extras", "left_off": "open_exclusions"})
         .join(pizzas, "pizza_id")
         .withColumn("touched", F.concat("added", "left_off"))
-        .withColumn("items", F.when(is_changed(), items))
-        .select(*lines.columns, text.alias("ingredient_list"))
+        .withColumn("items", F.when(is_open & is_changed(), items))
+        .withColumn("ingredient_list", F.coalesce("ingredient_list", text))
+        .select(lines.columns)
     )
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from platewise.operators.cooccurrence import cooccurrence_counts
 from platewise.operators.joins import asof_join, range_join, salted_join, two_way_salted_join
-from platewise.operators.lookups import reuse_for_common_values, with_toppings
-from platewise.operators.running import with_time_rank, with_total_before
+from platewise.operators.lookups import with_common_answers, with_toppings
+from platewise.operators.running import with_rank_among, with_time_rank, with_total_before
 from platewise.operators.similarity import nearest_sets
 from platewise.operators.sizes import inline_if_short
 from platewise.operators.skew import hot_keys
-from platewise.settings import HOT_KEY_ROWS, INLINE_LOOKUP_ROWS
+from platewise.settings import CATALOGUE_BYTES, HOT_KEY_ROWS, INLINE_LOOKUP_ROWS
 from platewise.sources.inputs import read_table, read_tables
 from tests.builders import bag, listed
 
@@ -73,6 +73,13 @@ def test_time_rank_equals_a_window_rank(skewed):
     assert bag(with_time_rank(skewed, "key", "time", "rank")) == bag(skewed.withColumn("rank", plain))
 
 
+def test_ranking_a_few_rows_equals_ranking_all(skewed):
+    plain = F.rank().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("time")))
+    is_chosen = F.isnull("time") | (F.hash("key", "time") % 50 == 0)
+    ranked = with_rank_among(skewed.where(is_chosen), skewed, "key", "time", "rank")
+    assert bag(ranked) == bag(skewed.withColumn("rank", plain).where(is_chosen))
+
+
 def test_total_before_equals_a_running_sum(spark):
     rows = spark.range(-50, 50).selectExpr("nullif(id % 2, 0) AS group", "nullif(id, 10) AS place", "id * id AS value")
     earlier = Window.partitionBy("group").orderBy(F.asc_nulls_last("place")).rowsBetween(Window.unboundedPreceding, -1)
@@ -109,19 +116,24 @@ def test_only_a_short_lookup_is_inlined(spark, awkward_dir, configure):
     assert bag(inline_if_short(menu)) == bag(menu) and not inline_if_short(menu).inputFiles()
     configure(INLINE_LOOKUP_ROWS.key, menu.count() - 1)
     assert inline_if_short(menu) is menu
+    configure(INLINE_LOOKUP_ROWS.key, menu.count())
+    configure(CATALOGUE_BYTES.key, 50)
+    assert inline_if_short(menu) is menu
 
 
 @pytest.mark.parametrize("most_common", [3, 1_000])
 def test_reusing_common_answers_loses_no_row(spark, awkward_dir, most_common):
-    def extend(rows):
-        return rows.where("extras IS DISTINCT FROM '1'").withColumn("size", F.length("extras"))
-
     lines = read_table(spark, awkward_dir, "order_lines")
-    assert bag(reuse_for_common_values(lines, ["extras"], extend, most_common)) == bag(extend(lines))
+    known = with_common_answers(
+        lines, lines.select("extras").dropna(), lambda rows: rows.withColumn("size", F.length("extras")), most_common
+    )
+    assert bag(known.drop("size")) == bag(lines)
+    answers = dict(listed(known.select("extras", "size").dropna()))
+    repeated = [text for (text,), count in bag(lines.select("extras").dropna()).items() if count > 1]
+    assert len(answers) == min(most_common, len(repeated)) and all(len(text) == answers[text] for text in answers)
 
 
-def test_cooccurrence_counts_equal_counting_every_pair(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+def test_cooccurrence_counts_equal_counting_every_pair(spark):
     draw = random.Random(0)
     sets = [draw.sample([-5, 2**40, *range(60)], draw.choice([0, 1, 2, 3, 5, 62])) for _ in range(300)]
     pairs = Counter(pair for items in sets for pair in itertools.combinations(sorted(items), 2))

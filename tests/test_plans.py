@@ -1,12 +1,14 @@
 """The order of sorted results, and the shape of the physical plans."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from platewise.definitions import sql_definitions
 from platewise.registry import entry_points
 from tests.comparison import database
+from tests.executions import count_matching, executed_nodes
 
 QUERIES = {name: query for name, query in entry_points().items() if query.__module__.startswith("platewise.plans")}
 
@@ -37,6 +39,16 @@ def plan_of(spark, tiny_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def nodes_of(spark, tiny_dir):
+    def run(name):
+        with executed_nodes(spark) as nodes:
+            entry_points()[name](spark, tiny_dir).collect()
+        return nodes
+
+    return run
+
+
 @pytest.mark.parametrize("name", SORTED_BY)
 def test_rows_come_in_the_defined_order(spark, awkward_dir, name):
     result = QUERIES[name](spark, awkward_dir).toArrow()
@@ -52,9 +64,39 @@ def test_large_inputs_meet_no_cross_join_forced_broadcast_or_single_window(plan_
     assert bool(single_window) == (name in SINGLE_WINDOW_QUERIES)
 
 
-@pytest.mark.parametrize("name", ["order_item_labels", "order_ingredient_lists"])
-def test_per_line_texts_shuffle_nothing(plan_of, name):
-    assert "partitioning" not in plan_of(name)
+def test_labels_shuffle_nothing(nodes_of):
+    assert count_matching(nodes_of("order_item_labels"), "partitioning") == 0
+
+
+def test_ingredient_lists_scan_the_lines_twice_and_shuffle_only_counts(nodes_of, plan_of):
+    nodes = nodes_of("order_ingredient_lists")
+    assert count_matching(nodes, "FileScan.*exclusions") == 2
+    assert count_matching(nodes, "Exchange .*partitioning") == 1
+    assert "partitioning" not in plan_of("order_ingredient_lists")
+
+
+def test_extreme_deliveries_count_rows_instead_of_ranking_them(nodes_of, as_if_large):
+    nodes = nodes_of("extreme_deliveries")
+    assert count_matching(nodes, r"rank\(") == 0
+    assert 0 < count_matching(nodes, "FileScan.*deliveries") <= 4
+
+
+@pytest.mark.parametrize("name", ["order_metrics_job", "delivery_report_job"])
+def test_a_suite_joins_lines_to_deliveries_once(nodes_of, as_if_large, name):
+    assert count_matching(nodes_of(name), r"Join.* \[order_id") == 1
+
+
+def test_hot_keys_are_searched_once_per_table_and_key(nodes_of, as_if_large):
+    assert count_matching(nodes_of("runner_cancellations"), "^Sample") <= 2
+    assert count_matching(nodes_of("runner_cancellations"), "^Sample") == 0
+
+
+@pytest.mark.parametrize("name", ["order_ingredient_lists", "frequent_product_sets", "lookalike_members"])
+def test_a_query_leaves_only_the_folders_that_its_result_reads(spark, tiny_dir, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    read = " ".join(entry_points()[name](spark, tiny_dir).inputFiles())
+    assert all(folder.name in read for folder in set(shared.iterdir()) - before)
 
 
 def test_the_menu_is_broadcast_by_its_size_but_the_members_are_not(plan_of, configure):
