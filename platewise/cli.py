@@ -1,13 +1,14 @@
-"""The command line: list the entry points, run one, or show a stored table."""
+"""The command line: list the entry points, run one, or show a stored table or its folders."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
+from platewise.parameters import business_defaults, parse_parameters
 from platewise.registry import entry_points
 from platewise.session import build_session
 from platewise.sources.schemas import SchemaError
-from platewise.sources.stored import read_stored, store
+from platewise.sources.stored import StoredTable, read_stored, store
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -19,6 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             _list()
         elif options.command == "run":
             _run(parser, options)
+        elif options.command == "folders":
+            _folders(options)
         else:
             spark = build_session(local_cores=options.local_cores)
             read_stored(spark, options.output, options.table).show(options.rows, truncate=False)
@@ -28,7 +31,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _list() -> None:
     for name, function in entry_points().items():
-        print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
+        parameters = ", ".join(business_defaults(function))
+        print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}" + (f" [{parameters}]" if parameters else ""))
+
+
+def _folders(options: argparse.Namespace) -> None:
+    table = StoredTable(build_session(local_cores=options.local_cores), f"{options.output}/{options.table}")
+    if not table.version():
+        raise FileNotFoundError(f"No table has been stored at {table.path}")
+    for status, folders in (("current", table.current_folders()), ("superseded", table.superseded_folders())):
+        for folder in folders:
+            print(f"{status}\t{folder}")
 
 
 def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
@@ -38,7 +51,10 @@ def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
     accepted = inspect.signature(function).parameters
     if options.every and "every" not in accepted:
         parser.error(f"{options.name} is not a stream, so --every does not apply")
-    offered = {"output_dir": options.output, "every": options.every}
+    try:
+        offered = parse_parameters(function, options.set) | {"output_dir": options.output, "every": options.every}
+    except ValueError as error:
+        parser.error(str(error))
     spark = build_session(f"platewise {options.name}", options.local_cores)
     result = function(spark, options.input, **{name: value for name, value in offered.items() if name in accepted})
     if options.output and "output_dir" not in accepted:
@@ -60,8 +76,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="the folder holding the input tables, or several with commas")
     run.add_argument("--output", help="the folder in which to store results")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as tariff.pay_per_km=0.35")
 
-    show = commands.add_parser("show", parents=[shared], help="print a stored table")
-    show.add_argument("table")
-    show.add_argument("--output", required=True, help="the folder in which it was stored")
+    for name, purpose in ("show", "print a stored table"), ("folders", "list its current and superseded folders"):
+        command = commands.add_parser(name, parents=[shared], help=purpose)
+        command.add_argument("table")
+        command.add_argument("--output", required=True, help="the folder in which it was stored")
     return parser

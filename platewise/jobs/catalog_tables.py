@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.id_lists import format_ids
+from platewise.functions.numbers import or_zero
 from platewise.jobs.steps import row_counts, run_together
 from platewise.operators.columns import published
+from platewise.operators.joins import join_null_safe
 from platewise.reports import pricing
 from platewise.reports.quality import column_profile
 from platewise.reports.ratings import rated_delivery_report
+from platewise.rules import STANDARD_TARIFF, Tariff
 from platewise.sources.catalog import Namespace
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
 from platewise.sources.inputs import read_table, read_tables
@@ -30,6 +33,23 @@ def rebuild_ratings(namespace: Namespace, ratings: DataFrame) -> DataFrame:
     return namespace.table(RATINGS)
 
 
+def append_ratings(namespace: Namespace, batch: DataFrame) -> DataFrame:
+    """Append a batch to the existing ratings table, by column name and enforcing nothing. Its rows are not rewritten.
+
+    Returns each different order and rating in the table, with its stored ``copies_before`` and ``copies_after``.
+    """
+    pair = SCHEMAS[RATINGS].names
+
+    def copies(name: str) -> DataFrame:
+        return namespace.table(RATINGS).groupBy(*pair).agg(F.count("*").alias(name))
+
+    with scratch_folder(namespace.spark, "ratings") as scratch:
+        before = materialize(copies("copies_before"), scratch)
+        namespace.append(RATINGS, batch)
+        compared = join_null_safe(copies("copies_after"), before, pair, "left")
+        return materialize(compared.select(*pair, or_zero("copies_before").alias("copies_before"), "copies_after"))
+
+
 def launch_with_every_topping(
     namespace: Namespace,
     names: DataFrame,
@@ -68,18 +88,28 @@ def ratings_table_rebuild(
 
 
 def launch_pizza(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, namespace: str = "pizza_launch"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    namespace: str = "pizza_launch",
+    pizza_id: int = 3,
+    pizza_name: str = "Supreme",
 ) -> DataFrame:
-    """Add the Supreme, which has every topping, to copies of the name and recipe tables, and list both."""
+    """Add a pizza with every topping to copies of the name and recipe tables, and list both."""
     catalogue = read_tables(spark, input_dir, NAMES, RECIPES, "pizza_toppings")
     output_dir = output_dir or fresh_folder(spark, "launch")
-    stored = launch_with_every_topping(Namespace(spark, namespace, f"{output_dir}/{namespace}"), *catalogue)
+    tables = Namespace(spark, namespace, f"{output_dir}/{namespace}")
+    stored = launch_with_every_topping(tables, *catalogue, pizza_id, pizza_name)
     entries = (rows.select(F.lit(table), "*").toDF("table_name", "pizza_id", "entry") for table, rows in stored.items())
     return reduce(DataFrame.union, entries)
 
 
 def pricing_and_ratings_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, namespace: str = "pizza_pricing"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    namespace: str = "pizza_pricing",
+    tariff: Tariff = STANDARD_TARIFF,
 ) -> DataFrame:
     """Store the revenue, rating and profit reports, then launch the new pizza, which none of them may see."""
     lines, deliveries, ratings, names, recipes, toppings = read_tables(
@@ -93,7 +123,7 @@ def pricing_and_ratings_job(
         outputs[name] = store(published(rows), output_dir, name)
 
     with scratch_folder(spark, "money") as scratch:
-        money = materialize(pricing.money_totals(lines, deliveries, names), scratch)
+        money = materialize(pricing.money_totals(lines, deliveries, names, tariff), scratch)
         for report in ("delivered_revenue", "revenue_with_extras"):
             store_report(report, money.select(F.col(report).alias("total_revenue")))
         outputs[RATINGS] = rebuild_ratings(tables, ratings)

@@ -6,9 +6,9 @@ from platewise.plans.binding import bind
 from platewise.reports import baskets, customers
 
 
-def membership_uplift(spark: SparkSession, input_dir: str) -> DataFrame:
+def membership_uplift(spark: SparkSession, input_dir: str, days: int = 28) -> DataFrame:
     """Members' visits and spend in the four weeks before and after joining."""
-    return bind(customers.membership_uplift, spark, input_dir, "purchases", "menu", "members")
+    return bind(customers.membership_uplift, spark, input_dir, "purchases", "menu", "members", days=days)
 
 
 def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,24 +1,32 @@
 """Queries on deliveries and runners."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.functions.clock import DAYS_PER_WEEK
 from platewise.plans.binding import bind
 from platewise.reports import delivery, estimates, fleet
+from platewise.rules import FIRST_WEEK_START
 
 
-def signups_by_period(spark: SparkSession, input_dir: str) -> DataFrame:
+def signups_by_period(
+    spark: SparkSession, input_dir: str, anchor: date = FIRST_WEEK_START, days: int = DAYS_PER_WEEK
+) -> DataFrame:
     """Runner sign-ups per week, counted from the first day of 2021."""
-    return bind(fleet.signups_by_period, spark, input_dir, "runners")
+    return bind(fleet.signups_by_period, spark, input_dir, "runners", anchor=anchor, days=days)
 
 
-def signup_week_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
+def signup_week_calendar(
+    spark: SparkSession, input_dir: str, anchor: date = FIRST_WEEK_START, days: int = DAYS_PER_WEEK
+) -> DataFrame:
     """A gap-free weekly calendar of runner sign-ups and fleet size."""
-    return bind(fleet.signup_week_calendar, spark, input_dir, "runners")
+    return bind(fleet.signup_week_calendar, spark, input_dir, "runners", anchor=anchor, days=days)
 
 
-def fleet_workload(spark: SparkSession, input_dir: str) -> DataFrame:
+def fleet_workload(spark: SparkSession, input_dir: str, weeks: int = 4, anchor: date = FIRST_WEEK_START) -> DataFrame:
     """Deliveries per registered runner over the trailing four weeks, to show whether hiring keeps up."""
-    return bind(fleet.fleet_workload, spark, input_dir, "runners", "deliveries")
+    return bind(fleet.fleet_workload, spark, input_dir, "runners", "deliveries", weeks=weeks, anchor=anchor)
 
 
 def avg_pickup_minutes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,9 +79,9 @@ def runner_success_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     return bind(delivery.runner_success_rate, spark, input_dir, "deliveries")
 
 
-def runner_cancellations(spark: SparkSession, input_dir: str) -> DataFrame:
+def runner_cancellations(spark: SparkSession, input_dir: str, below: float = 100.0) -> DataFrame:
     """The cancelled orders of runners whose success rate is below 100 percent."""
-    return bind(delivery.runner_cancellations, spark, input_dir, "deliveries")
+    return bind(delivery.runner_cancellations, spark, input_dir, "deliveries", below=below)
 
 
 def runner_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:

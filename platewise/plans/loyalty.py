@@ -1,9 +1,12 @@
 """Queries on restaurant sales and the loyalty scheme."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.plans.binding import bind
-from platewise.reports import loyalty
+from platewise.reports import expiry, loyalty
+from platewise.rules import STANDARD_POINTS, PointsScheme
 
 
 def customer_spend(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -31,14 +34,16 @@ def customer_favourite_products(spark: SparkSession, input_dir: str) -> DataFram
     return bind(loyalty.customer_favourite_products, spark, input_dir, "purchases", "menu")
 
 
-def first_purchase_after_joining(spark: SparkSession, input_dir: str) -> DataFrame:
+def first_purchase_after_joining(spark: SparkSession, input_dir: str, include_join_day: bool = False) -> DataFrame:
     """What each member bought first after joining."""
-    return bind(loyalty.first_purchase_after_joining, spark, input_dir, "purchases", "members", "menu")
+    tables = ("purchases", "members", "menu")
+    return bind(loyalty.first_purchase_after_joining, spark, input_dir, *tables, include_join_day=include_join_day)
 
 
-def last_purchase_before_joining(spark: SparkSession, input_dir: str) -> DataFrame:
+def last_purchase_before_joining(spark: SparkSession, input_dir: str, include_join_day: bool = True) -> DataFrame:
     """What each member bought just before joining."""
-    return bind(loyalty.last_purchase_before_joining, spark, input_dir, "purchases", "members", "menu")
+    tables = ("purchases", "members", "menu")
+    return bind(loyalty.last_purchase_before_joining, spark, input_dir, *tables, include_join_day=include_join_day)
 
 
 def pre_membership_spend(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,14 +51,21 @@ def pre_membership_spend(spark: SparkSession, input_dir: str) -> DataFrame:
     return bind(loyalty.pre_membership_spend, spark, input_dir, "purchases", "members", "menu")
 
 
-def loyalty_points(spark: SparkSession, input_dir: str) -> DataFrame:
+def loyalty_points(spark: SparkSession, input_dir: str, scheme: PointsScheme = STANDARD_POINTS) -> DataFrame:
     """Every customer's points, with the bonus product earning double."""
-    return bind(loyalty.loyalty_points, spark, input_dir, "purchases", "menu")
+    return bind(loyalty.loyalty_points, spark, input_dir, "purchases", "menu", scheme=scheme)
 
 
-def promotion_points(spark: SparkSession, input_dir: str) -> DataFrame:
+def promotion_points(
+    spark: SparkSession,
+    input_dir: str,
+    scheme: PointsScheme = STANDARD_POINTS,
+    bonus_product_id: int = 2,
+    before_month: int = 2,
+) -> DataFrame:
     """Members' January points, doubled in their first week and on the promoted product."""
-    return bind(loyalty.promotion_points, spark, input_dir, "purchases", "members", "menu")
+    rules = {"scheme": scheme, "bonus_product_id": bonus_product_id, "before_month": before_month}
+    return bind(loyalty.promotion_points, spark, input_dir, "purchases", "members", "menu", **rules)
 
 
 def sales_with_membership(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -66,6 +78,14 @@ def member_purchase_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     return bind(loyalty.member_purchase_ranking, spark, input_dir, "purchases", "menu", "members")
 
 
-def points_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
+def points_ledger(spark: SparkSession, input_dir: str, scheme: PointsScheme = STANDARD_POINTS) -> DataFrame:
     """Each customer's points per visit day, with the running balance."""
-    return bind(loyalty.points_ledger, spark, input_dir, "purchases", "menu", "members")
+    return bind(loyalty.points_ledger, spark, input_dir, "purchases", "menu", "members", scheme=scheme)
+
+
+def points_expiry(
+    spark: SparkSession, input_dir: str, cutoff: date = expiry.STATEMENT_DATE, scheme: PointsScheme = STANDARD_POINTS
+) -> DataFrame:
+    """Each customer's usable points, when points are redeemed oldest first and lapse after a year."""
+    tables = ("purchases", "menu", "members", "point_redemptions")
+    return bind(expiry.points_expiry, spark, input_dir, *tables, cutoff=cutoff, scheme=scheme)

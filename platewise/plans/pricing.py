@@ -3,39 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.plans.binding import bind
-from platewise.reports import pricing, ratings
+from platewise.reports import price_history, pricing, ratings
+from platewise.rules import STANDARD_TARIFF, Tariff
 
 
-def delivered_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+def delivered_revenue(spark: SparkSession, input_dir: str, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Revenue from delivered pizzas, with no charge for changes."""
-    return bind(pricing.delivered_revenue, spark, input_dir, "order_lines", "deliveries", "pizza_names")
+    return bind(pricing.delivered_revenue, spark, input_dir, "order_lines", "deliveries", "pizza_names", tariff=tariff)
 
 
-def revenue_with_extras(spark: SparkSession, input_dir: str) -> DataFrame:
+def revenue_with_extras(spark: SparkSession, input_dir: str, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Revenue from delivered pizzas when every extra costs 1."""
-    return bind(pricing.revenue_with_extras, spark, input_dir, "order_lines", "deliveries", "pizza_names")
+    tables = ("order_lines", "deliveries", "pizza_names")
+    return bind(pricing.revenue_with_extras, spark, input_dir, *tables, tariff=tariff)
 
 
-def net_profit(spark: SparkSession, input_dir: str) -> DataFrame:
+def net_profit(spark: SparkSession, input_dir: str, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Money left from delivered pizzas after paying the runners."""
-    return bind(pricing.net_profit, spark, input_dir, "order_lines", "deliveries", "pizza_names")
+    return bind(pricing.net_profit, spark, input_dir, "order_lines", "deliveries", "pizza_names", tariff=tariff)
 
 
-def revenue_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, input_dir: str, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Delivered orders, pizzas and revenue by month and pizza, with subtotals."""
-    return bind(pricing.revenue_rollup, spark, input_dir, "order_lines", "deliveries", "pizza_names")
+    return bind(pricing.revenue_rollup, spark, input_dir, "order_lines", "deliveries", "pizza_names", tariff=tariff)
 
 
-def cancellation_losses(spark: SparkSession, input_dir: str) -> DataFrame:
+def cancellation_losses(spark: SparkSession, input_dir: str, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Orders, pizzas and revenue lost to each cancellation reason."""
-    return bind(pricing.cancellation_losses, spark, input_dir, "order_lines", "deliveries", "pizza_names")
+    tables = ("order_lines", "deliveries", "pizza_names")
+    return bind(pricing.cancellation_losses, spark, input_dir, *tables, tariff=tariff)
 
 
-def unpriced_pizzas(spark: SparkSession, input_dir: str) -> DataFrame:
+def unpriced_pizzas(spark: SparkSession, input_dir: str, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Delivered pizzas that earn nothing in the revenue reports because they have no price."""
-    return bind(pricing.unpriced_pizzas, spark, input_dir, "order_lines", "deliveries", "pizza_names")
+    return bind(pricing.unpriced_pizzas, spark, input_dir, "order_lines", "deliveries", "pizza_names", tariff=tariff)
 
 
 def rated_delivery_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every rated order with its customer, runner, wait, speed and size."""
     return bind(ratings.rated_delivery_report, spark, input_dir, "runner_ratings", "order_lines", "deliveries")
+
+
+def priced_revenue(spark: SparkSession, input_dir: str, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """Revenue and profit by month, at the price in force when each pizza was ordered."""
+    tables = ("order_lines", "deliveries", "pizza_names", "pizza_prices")
+    return bind(price_history.priced_revenue, spark, input_dir, *tables, tariff=tariff)

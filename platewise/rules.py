@@ -26,6 +26,7 @@ class PointsScheme:
     bonus_rate: int = 20
     bonus_product_name: str = "sushi"
     welcome_days: int = 7
+    lifetime_days: int = 365
 
     def rate(self, earns_bonus: Column) -> Column:
         """The bonus rate where the condition holds; the base rate where it is false or null."""

@@ -1,9 +1,17 @@
 """The command line."""
 
+from datetime import date
+
 import pytest
 
 from platewise import cli
 from platewise.definitions import sql_definitions
+from platewise.parameters import parse_parameters
+from platewise.registry import entry_points
+from platewise.sources.stored import read_stored
+from tests.builders import only_value, write_tables
+
+BAD_SETTINGS = [["net_profit", "--set", text] for text in ("tariff", "tariff=1", "tariff.tax=1", "tariff.extra_fee=x")]
 
 
 @pytest.fixture(autouse=True)
@@ -24,7 +32,7 @@ def test_what_run_stores_can_be_shown(tiny_dir, tmp_path, capsys, name, column):
     assert column in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [["no_such_query"], ["customer_spend", "--every", "1 minute"]])
+@pytest.mark.parametrize("arguments", [["no_such_query"], ["customer_spend", "--every", "1 minute"], *BAD_SETTINGS])
 def test_impossible_runs_are_refused(tiny_dir, arguments):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments, "--input", tiny_dir])
@@ -34,3 +42,32 @@ def test_a_missing_table_is_reported_in_one_line(tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["run", "items_ordered", "--input", str(tmp_path)])
     assert capsys.readouterr().err == f"platewise: There is no table order_lines in {tmp_path}\n"
+
+
+def test_prices_can_be_set_and_the_current_folder_is_plain_parquet(spark, tmp_path, capsys):
+    tables = {"order_lines": [(1, 1, 3)], "deliveries": [(1, 1, None, 10)], "pizza_names": [(3, "St. Mary")]}
+    run = ["run", "net_profit", "--input", write_tables(tmp_path / "in", **tables), "--output", str(tmp_path)]
+    # The version before the latest is not superseded yet, since a replay may read it.
+    for _ in range(2):
+        cli.main(run)
+    cli.main([*run, "--set", "tariff.pizza_prices.St. Mary=14.50", "--set", "tariff.pay_per_km=0.4"])
+    capsys.readouterr()
+    cli.main(["folders", "net_profit", "--output", str(tmp_path)])
+    folders = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert only_value(spark.read.parquet(folders["current"])) == 10.5
+    assert only_value(read_stored(spark, str(tmp_path), "net_profit")) == 10.5
+    assert only_value(spark.read.parquet(folders["superseded"])) is None
+
+
+@pytest.mark.parametrize(
+    ("name", "parameter", "text", "value"),
+    [
+        ("signups_by_period", "anchor", "2021-01-04", date(2021, 1, 4)),
+        ("rating_model", "cutoff", "2022-02-01", date(2022, 2, 1)),
+        ("loyalty_report_job", "before_month", "4", 4),
+        ("last_purchase_before_joining", "include_join_day", "false", False),
+        ("launch_pizza", "pizza_name", "a=b", "a=b"),
+    ],
+)
+def test_parameters_take_the_type_of_their_default(name, parameter, text, value):
+    assert parse_parameters(entry_points()[name], [f"{parameter}={text}"])[parameter] == value
