@@ -1,72 +1,169 @@
-"""A stored daily profit table that follows late delivery corrections without being rebuilt."""
+"""A stored daily profit table that follows new orders, late lines and delivery corrections without being rebuilt."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.clock import month_start
 from platewise.operators.columns import published
-from platewise.reports.pricing import correct_ledger, daily_profit, order_ledger
+from platewise.operators.pruning import rows_with_keys
+from platewise.reports.pricing import daily_profit, order_ledger
 from platewise.rules import STANDARD_TARIFF, Tariff
-from platewise.sources.feeds import MESSAGE_ORDER, delivery_messages, newer_states
-from platewise.sources.folders import fresh_folder
+from platewise.sources.feeds import LOADED, delivery_messages, newer_states, order_messages, without_resends
+from platewise.sources.folders import fresh_folder, materialize, scratch_folder
 from platewise.sources.inputs import read_tables
 from platewise.sources.stored import StoredTable
 
+_LINE = ("order_id", "pizza_id", "order_time")
+_TRIP = ("order_id", "distance", "cancellation")
+_FACTS = ("order_date", "revenue", "trip", "order_month")
+
+_LEDGER = (
+    "order_id bigint, order_date date, revenue decimal(18,2),"
+    " trip struct<delivered:boolean,distance:decimal(6,1)>, order_month date"
+)
+_ADDED_LINES = "feed string, message_id bigint, order_id bigint, pizza_id bigint, order_time timestamp_ntz"
+_CORRECTIONS = "order_id bigint, distance decimal(6,1), cancellation string, sent_at timestamp_ntz, message_id bigint"
+_PROGRESS = "stale_days array<date>, settled_for string"
+
 
 class DailyProfit:
-    """The daily table and what a refresh needs: the orders by month, and each order's latest correction.
+    """The daily table, a ledger of the orders behind it, and the messages taken in so far.
 
-    It covers the orders that it was built from. To take in newer ones, build it in another output folder.
+    An update finds the orders whose ledger row changes, and recomputes both their old and their new days. It notes
+    those days before it touches the ledger, and notes its sources once it is done. So the next run can tell what a
+    stopped one left undone, whichever messages it is given. Call ``build`` first in every run.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, tariff: Tariff = STANDARD_TARIFF):
         self.spark = spark
-        self.output_dir = output_dir
         self.tariff = tariff
         self.days = StoredTable(spark, f"{output_dir}/daily_profit")
-        self.ledger = StoredTable(spark, f"{output_dir}/order_ledger")
+        self.ledger = StoredTable(spark, f"{output_dir}/order_ledger", _LEDGER)
+        self.added_lines = StoredTable(spark, f"{output_dir}/added_lines", _ADDED_LINES)
+        self.corrections = StoredTable(spark, f"{output_dir}/delivery_corrections", _CORRECTIONS)
+        self._progress = StoredTable(spark, f"{output_dir}/daily_profit_progress", _PROGRESS)
+        self._history: tuple[DataFrame, ...] = ()
+        self._checksum = ""
 
     def build(self, lines: DataFrame, deliveries: DataFrame, names: DataFrame) -> None:
-        """Store the table as the history gives it, unless an earlier run has finished doing so."""
-        if self.days.version():
-            return
-        orders = order_ledger(lines, deliveries, names, self.tariff)
-        orders = orders.withColumn("order_month", month_start("order_date"))
-        stored = self.ledger.replace(orders.sortWithinPartitions("order_month", "order_date"), ["order_month"])
-        self.days.replace(daily_profit(stored, self.tariff))
-
-    def refresh(self, feed: DataFrame) -> list[date]:
-        """Recompute the days of the orders that the feed mentions, reading only their months. Returns those days.
-
-        The days follow from the feed rather than from what it changed, so a run that stopped after recording the
-        corrections is completed by the next.
+        """Store the table as the history gives it. If it exists, update the days on which the history now differs.
+
+        An unchanged history is recognized by its checksum, which takes a scan but no shuffle.
         """
+        self._history = lines.select(*_LINE), deliveries.select(*_TRIP), names
+        self._checksum = _checksum(self._history)
+        if not self.days.version():
+            orders = self._orders().hint("rebalance", "order_month").sortWithinPartitions("order_month", "order_id")
+            self.days.replace(daily_profit(self.ledger.replace(orders, ["order_month"]), self.tariff))
+            self._note([], self._sources())
+        elif self._noted()[1] != self._sources():
+            self._update(self._orders(), self.ledger.read())
+
+    def refresh(
+        self, delivery_feed: DataFrame | None = None, order_feeds: Mapping[str, DataFrame] | None = None
+    ) -> list[date]:
+        """Take in messages, and return the days recomputed. Each named order feed numbers its own messages."""
+        mentioned = [self._record_lines(name, feed) for name, feed in (order_feeds or {}).items()]
+        if delivery_feed is not None:
+            mentioned.append(self._record_corrections(delivery_feed))
+        if not mentioned:
+            return []
+        orders = reduce(DataFrame.union, mentioned)
+        return self._update(self._orders(orders), self.ledger.lookup(orders))
+
+    def _record_lines(self, name: str, feed: DataFrame) -> DataFrame:
+        good = order_messages(feed).where(F.col("status") == LOADED).select("message_id", *_LINE)
+        held = self.added_lines.lookup(feed.select("message_id")).where(F.col("feed") == name)
+        unseen = without_resends(good).join(held, "message_id", "left_anti")
+        self.added_lines.append(unseen.select(F.lit(name).alias("feed"), "*"))
+        return feed.select("order_id").dropna()
+
+    def _record_corrections(self, feed: DataFrame) -> DataFrame:
         orders = feed.select("order_id").dropna()
-        corrections = self._record_corrections(feed, orders)
-        days = sorted(row.order_date for row in self.ledger.lookup(orders).select("order_date").distinct().collect())
-        if days:
-            months = sorted({day.replace(day=1) for day in days})
-            affected = self.ledger.read().where(F.col("order_month").isin(months) & F.col("order_date").isin(days))
-            fresh = daily_profit(correct_ledger(affected, corrections), self.tariff)
-            emptied = self.days.read().where(F.col("order_date").isin(days)).join(fresh, "order_date", "left_anti")
-            self.days.merge(fresh, ["order_date"], removed=emptied)
+        stored = self.corrections.lookup(orders)
+        self.corrections.merge(newer_states(delivery_messages(feed), stored).select(stored.columns), ["order_id"])
+        return orders
+
+    def _orders(self, only: DataFrame | None = None) -> DataFrame:
+        """Ledger rows as the history and all recorded messages give them, for every order or ``only`` some."""
+        lines, deliveries, names = self._history
+        corrections = self.corrections.read().select(*_TRIP)
+        lines = lines.union(self.added_lines.read().select(*_LINE))
+        trips = deliveries.join(corrections, "order_id", "left_anti").union(corrections)
+        if only is not None:
+            lines, trips = rows_with_keys(lines, only), rows_with_keys(trips, only)
+        return order_ledger(lines, trips, names, self.tariff).withColumn("order_month", month_start("order_date"))
+
+    def _update(self, current: DataFrame, stored: DataFrame) -> list[date]:
+        new, old = F.col("new"), F.col("old")
+        compared = current.select("order_id", F.struct(*_FACTS).alias("new")).join(
+            stored.select("order_id", F.struct(*_FACTS).alias("old")), "order_id", "full"
+        )
+        with scratch_folder(self.spark, "ledger-changes") as scratch:
+            changes = materialize(compared.where(~new.eqNullSafe(old)), scratch)
+            new_days, old_days = changes.agg(F.collect_set("new.order_date"), F.collect_set("old.order_date")).first()
+            days = sorted({*self._noted()[0], *new_days, *old_days})
+            if days:
+                self._note(days, None)
+                rows = changes.where(new.isNotNull()).select("order_id", "new.*")
+                self.ledger.merge(rows, ["order_id"], removed=changes.where(new.isNull()))
+                self._recompute(days, scratch)
+        self._note([], self._sources())
         return days
 
-    def _record_corrections(self, feed: DataFrame, orders: DataFrame) -> DataFrame:
-        messages = delivery_messages(feed).select("order_id", "distance", "cancellation", *MESSAGE_ORDER)
-        table = StoredTable(self.spark, f"{self.output_dir}/delivery_corrections", messages.schema)
-        table.merge(newer_states(messages, table.lookup(orders)).drop("old"), ["order_id"])
-        return table.read()
+    def _recompute(self, days: list[date], scratch: str) -> None:
+        """Replace these days from the ledger's rows of their months, removing those left without orders."""
+        on_days, months = F.col("order_date").isin(days), sorted({day.replace(day=1) for day in days})
+        affected = self.ledger.read().where(F.col("order_month").isin(months) & on_days)
+        fresh = materialize(daily_profit(affected, self.tariff), scratch)
+        emptied = self.days.read().where(on_days).join(fresh, "order_date", "left_anti")
+        self.days.merge(fresh, ["order_date"], removed=emptied)
 
+    def _sources(self) -> str:
+        return f"{self._checksum} {self.added_lines.version()} {self.corrections.version()} {self.tariff}"
 
-def daily_profit_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the daily profit table if it is missing, then replace the days that the delivery feed touches."""
-    lines, deliveries, feed, names = read_tables(
-        spark, input_dir, "order_lines", "deliveries", "delivery_feed", "pizza_names"
-    )
-    profit = DailyProfit(spark, output_dir or fresh_folder(spark, "daily-profit"))
-    profit.build(lines, deliveries, names)
+    def _note(self, stale_days: list[date], settled_for: str | None) -> None:
+        days = F.lit(stale_days).cast("array<date>").alias("stale_days")
+        sources = F.lit(settled_for).cast("string").alias("settled_for")
+        self._progress.replace(self.spark.range(1, numPartitions=1).select(days, sources))
+
+    def _noted(self) -> tuple[list[date], str | None]:
+        return self._progress.read().first() or ([], None)
+
+
+def daily_profit_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """Bring the daily profit table in line with the history, then replace the days that the delivery feed changes."""
+    feed, *history = read_tables(spark, input_dir, "delivery_feed", "order_lines", "deliveries", "pizza_names")
+    profit = DailyProfit(spark, output_dir or fresh_folder(spark, "daily-profit"), tariff)
+    profit.build(*history)
     profit.refresh(feed)
     return published(profit.days.read())
+
+
+def daily_profit_with_new_orders(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """Keep the daily profit table right through both feeds and then the backfill, whose lines may move an order."""
+    order_feed, delivery_feed, backfill, *history = read_tables(
+        spark, input_dir, "order_feed", "delivery_feed", "order_backfill", "order_lines", "deliveries", "pizza_names"
+    )
+    profit = DailyProfit(spark, output_dir or fresh_folder(spark, "daily-profit"), tariff)
+    profit.build(*history)
+    profit.refresh(delivery_feed, {"order_feed": order_feed})
+    profit.refresh(order_feeds={"order_backfill": backfill})
+    return published(profit.days.read())
+
+
+def _checksum(tables: Sequence[DataFrame]) -> str:
+    """A value that changes with any row. A hash skips nulls, so whether each column is null is hashed too."""
+    hashes = (
+        rows.select(F.xxhash64(F.lit(number), *rows.columns, *map(F.isnull, rows.columns)).alias("hash"))
+        for number, rows in enumerate(tables)
+    )
+    return str(reduce(DataFrame.union, hashes).agg(F.sum(F.col("hash").cast("decimal(38,0)"))).first()[0])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from platewise.jobs.steps import run_together
 from platewise.operators.columns import published
 from platewise.reports.pricing import headline_figures
+from platewise.rules import STANDARD_TARIFF, Tariff
 from platewise.sources.feeds import (
     LOADED,
     MESSAGE_ORDER,
@@ -32,8 +33,8 @@ def load_order_feed(feed: DataFrame, lines: DataFrame, output_dir: str) -> tuple
     is_good = F.col("status") == LOADED
 
     def append_lines() -> DataFrame:
-        table = _working_copy(lines.withColumn("message_id", F.lit(None).cast("long")), f"{output_dir}/order_lines")
-        return _append_unseen(table, messages.where(is_good).select(*lines.columns, "message_id"), feed)
+        table = working_copy(lines.withColumn("message_id", F.lit(None).cast("long")), f"{output_dir}/order_lines")
+        return append_unseen(table, messages.where(is_good).select(*lines.columns, "message_id"), feed)
 
     def quarantine() -> DataFrame:
         return _quarantine(messages.where(~is_good), f"{output_dir}/quarantined_order_messages", feed)
@@ -51,7 +52,7 @@ def merge_delivery_feed(feed: DataFrame, deliveries: DataFrame, output_dir: str)
     def merge() -> DataFrame:
         no_message = {name: F.lit(None).cast(messages.schema[name].dataType) for name in MESSAGE_ORDER}
         history = deliveries.withColumns(no_message | {"outcome": F.lit("kept")})
-        table = _working_copy(history, f"{output_dir}/deliveries")
+        table = working_copy(history, f"{output_dir}/deliveries")
         stored = table.lookup(feed.select("order_id").dropna())
         outcome = F.when(F.col("old.outcome") != "inserted", "replaced").otherwise("inserted")
         table.merge(newer_states(messages, stored).withColumn("outcome", outcome).select(history.columns), ["order_id"])
@@ -90,7 +91,9 @@ def delivery_upsert(spark: SparkSession, input_dir: str, output_dir: str | None
     return published(merged.select(*deliveries.columns, "outcome"))
 
 
-def nightly_refresh_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def nightly_refresh_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """Take in both feeds, then store the headline figures from before and after."""
     order_feed, delivery_feed, lines, deliveries, names = read_tables(
         spark, input_dir, "order_feed", "delivery_feed", "order_lines", "deliveries", "pizza_names"
@@ -101,12 +104,13 @@ def nightly_refresh_job(spark: SparkSession, input_dir: str, output_dir: str | N
         "deliveries": lambda: merge_delivery_feed(delivery_feed, deliveries, output_dir),
     }
     updated = run_together(spark, intake)
-    before = headline_figures(lines, deliveries, names).select(F.lit("before").alias("stage"), "*")
-    after = headline_figures(updated["lines"], updated["deliveries"], names).select(F.lit("after").alias("stage"), "*")
+    before = headline_figures(lines, deliveries, names, tariff).select(F.lit("before").alias("stage"), "*")
+    after = headline_figures(*updated.values(), names, tariff).select(F.lit("after").alias("stage"), "*")
     return store(published(before.union(after)), output_dir, "headline_figures")
 
 
-def _working_copy(history: DataFrame, path: str) -> StoredTable:
+def working_copy(history: DataFrame, path: str) -> StoredTable:
+    """The table at ``path``, which starts as a copy of ``history`` unless an earlier run has made it."""
     table = StoredTable(history.sparkSession, path, history.schema)
     if not table.version():
         table.replace(history)
@@ -114,10 +118,10 @@ def _working_copy(history: DataFrame, path: str) -> StoredTable:
 
 
 def _quarantine(messages: DataFrame, path: str, feed: DataFrame) -> DataFrame:
-    return _append_unseen(StoredTable(messages.sparkSession, path, messages.schema), messages, feed)
+    return append_unseen(StoredTable(messages.sparkSession, path, messages.schema), messages, feed)
 
 
-def _append_unseen(table: StoredTable, messages: DataFrame, feed: DataFrame) -> DataFrame:
+def append_unseen(table: StoredTable, messages: DataFrame, feed: DataFrame) -> DataFrame:
     """Append those of a feed's messages that the table does not hold yet, and return the table."""
     held = table.lookup(feed.select("message_id"))
     table.append(without_resends(messages).join(held, "message_id", "left_anti"))

@@ -1,19 +1,26 @@
 """Jobs that store one reusable table each."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions.clock import month_start
 from platewise.jobs.steps import store_together
 from platewise.operators.columns import published
+from platewise.operators.pruning import rows_with_keys
 from platewise.reports import customers, estimates, fleet, ingredients, pricing
+from platewise.rules import FIRST_WEEK_START, STANDARD_POINTS, STANDARD_TARIFF, PointsScheme, Tariff
+from platewise.sources.feeds import delivery_messages, latest_states
 from platewise.sources.folders import fresh_folder
 from platewise.sources.inputs import read_table, read_tables
 from platewise.sources.stored import store
 
 
-def customer_loyalty_profile(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_loyalty_profile(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, scheme: PointsScheme = STANDARD_POINTS
+) -> DataFrame:
     """Store one row per restaurant customer with visits, spend, points, membership and favourite product."""
-    profiles = customers.customer_loyalty_profile(*read_tables(spark, input_dir, "purchases", "menu", "members"))
+    profiles = customers.customer_loyalty_profile(*read_tables(spark, input_dir, "purchases", "menu", "members"), scheme)
     return published(store(profiles, output_dir or fresh_folder(spark, "marts"), "customer_loyalty_profile"))
 
 
@@ -23,24 +30,47 @@ def order_topping_changes(spark: SparkSession, input_dir: str, output_dir: str |
     return published(store(changes, output_dir or fresh_folder(spark, "marts"), "order_topping_changes"))
 
 
-def order_fact_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_fact_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """Store one row per pizza order, partitioned by ``order_month``. Undated orders form a partition of their own."""
     tables = read_tables(spark, input_dir, "order_lines", "deliveries", "pizza_names", "runner_ratings")
-    facts = pricing.order_facts(*tables).withColumn("order_month", month_start("order_time"))
-    stored = store(facts, output_dir or fresh_folder(spark, "marts"), "order_facts", partition_by=["order_month"])
+    facts = pricing.order_facts(*tables, tariff).withColumn("order_month", month_start("order_time"))
+    by_month = facts.hint("rebalance", "order_month")
+    stored = store(by_month, output_dir or fresh_folder(spark, "marts"), "order_facts", partition_by=["order_month"])
     return published(stored.drop("order_month"))
 
 
-def runner_weekly_pay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def runner_weekly_pay(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tariff: Tariff = STANDARD_TARIFF,
+    anchor: date = FIRST_WEEK_START,
+) -> DataFrame:
     """Store what each runner is owed per week, and set aside the delivered trips that cannot be paid."""
     deliveries = read_table(spark, input_dir, "deliveries")
     tables = {
-        "runner_weekly_pay": fleet.runner_weekly_pay(deliveries),
+        "runner_weekly_pay": fleet.runner_weekly_pay(deliveries, tariff, anchor),
         "unpayable_deliveries": fleet.unpayable_deliveries(deliveries),
     }
     return published(store_together(spark, output_dir or fresh_folder(spark, "marts"), tables)["runner_weekly_pay"])
 
 
+def runner_pay_adjustments(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tariff: Tariff = STANDARD_TARIFF,
+    anchor: date = FIRST_WEEK_START,
+) -> DataFrame:
+    """Store the top-ups and clawbacks that the delivery feed brings to trips already paid. A rerun replaces them."""
+    deliveries, feed = read_tables(spark, input_dir, "deliveries", "delivery_feed")
+    paid = rows_with_keys(deliveries, feed.select("order_id"))
+    adjustments = fleet.pay_adjustments(paid, latest_states(delivery_messages(feed)), tariff, anchor)
+    return published(store(adjustments, output_dir or fresh_folder(spark, "marts"), "runner_pay_adjustments"))
+
+
 def approx_active_customers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each day's pizza customers, and estimate days, months and the total from the sketches."""
     sketches = estimates.daily_customer_sketches(read_table(spark, input_dir, "order_lines"))

@@ -132,12 +132,6 @@ def order_ledger(
     )
 
 
-def correct_ledger(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Give the orders that have a row in ``corrections``, a table of deliveries, that row's trip."""
-    corrected = ledger.join(corrections.select("order_id", _trip().alias("correction")), "order_id", "left")
-    return corrected.withColumn("trip", F.coalesce("correction", "trip")).drop("correction")
-
-
 def daily_profit(ledger: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Delivered orders, revenue, runner pay and profit for each day of an ``order_ledger``."""
     return (

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from platewise.definitions import sql_definitions
 from platewise.jobs import audits, catalog_tables, feeds, marts, report_suites
-from platewise.jobs.daily_profit import DailyProfit, daily_profit_refresh
+from platewise.jobs.daily_profit import DailyProfit, daily_profit_refresh, daily_profit_with_new_orders
+from platewise.jobs.publishing import publish_current_tables
+from platewise.jobs.state_history import delivery_state_history
 from platewise.plans.pricing import net_profit
 from platewise.sources.inputs import read_table
 from platewise.sources.schemas import SchemaError
@@ -21,6 +23,13 @@ from tests.stops import Stopped, stop_at_write
 
 DEFINITIONS = sql_definitions()
 SENT = "2022-04-01 12:00:00"
+FEED_JOBS = [
+    feeds.nightly_refresh_job,
+    daily_profit_refresh,
+    daily_profit_with_new_orders,
+    delivery_state_history,
+    publish_current_tables,
+]
 
 
 def defined_count(name, input_dir):
@@ -82,7 +91,7 @@ def test_loading_the_catalog_again_replaces_its_tables(spark, awkward_dir, empty
     assert_matches_sql(from_catalog, DEFINITIONS["net_profit"], awkward_dir)
 
 
-@pytest.mark.parametrize("job", [feeds.nightly_refresh_job, daily_profit_refresh])
+@pytest.mark.parametrize("job", FEED_JOBS)
 def test_stopping_after_every_write_changes_nothing(spark, awkward_dir, tmp_path, job):
     for number, finished in [(1, False), (1, True), (2, False), (1, True), (2, True)]:
         with stop_at_write(tmp_path, number, finished), pytest.raises(Stopped):
@@ -91,10 +100,10 @@ def test_stopping_after_every_write_changes_nothing(spark, awkward_dir, tmp_path
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), DEFINITIONS[job.__name__], awkward_dir)
 
 
-@pytest.mark.parametrize("job", [feeds.delivery_upsert, feeds.nightly_refresh_job, daily_profit_refresh])
+@pytest.mark.parametrize("job", [feeds.delivery_upsert, *FEED_JOBS])
 def test_overlapping_feed_batches_in_any_order_give_the_same_tables(spark, awkward_rows, awkward_dir, tmp_path, job):
     for number, part in enumerate([slice(200, None), slice(120), slice(100, 250)]):
-        batch = {name: awkward_rows[name][part] for name in ("order_feed", "delivery_feed")}
+        batch = {name: awkward_rows[name][part] for name in ("order_feed", "delivery_feed", "order_backfill")}
         result = job(spark, write_tables(tmp_path / str(number), **awkward_rows | batch), str(tmp_path / "out"))
     assert_matches_sql(result, DEFINITIONS[job.__name__], awkward_dir)
 
