@@ -19,7 +19,8 @@ from platewise.llm.token_shards import package_encoder
 from tests.llm.samples import ODD_TEXTS, assert_passed_through, documents, with_clashing_columns
 
 BOTH = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
-SCRAPS = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'ll", "the", "aaa", "ΣΣ", *" \n\t\x1c\x85\u00a0\u2003\u0301.,!'é1A"]
+SCRAPS = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'ll", "the", "aaa", "ΣΣ"]
+SCRAPS += " \n\t\x1c\x85\u00a0\u2003\u0301.,!'é1A"
 TEXTS = st.lists(st.lists(st.sampled_from(SCRAPS) | st.text(max_size=4), max_size=25).map("".join), max_size=5)
 
 

@@ -49,7 +49,8 @@ def test_tiles_match_the_definition(pattern, text, min_length):
 def test_seeds_lose_no_leak(spark, configure, part_bytes):
     configure(BENCHMARK_PART_BYTES.key, part_bytes)
     draw, rule = random.Random(1), LeakRule(min_tile=3, min_coverage=0.7, sure_tile=7)
-    items, docs = ([words(draw, draw.randint(0, most), 4) for _ in range(count)] for count, most in ((20, 20), (30, 50)))
+    items = [words(draw, draw.randint(0, 20), 4) for _ in range(20)]
+    docs = [words(draw, draw.randint(0, 50), 4) for _ in range(30)]
     expected = []
     for doc_id, doc in enumerate(docs):
         for item_id, item in enumerate(items):
@@ -58,7 +59,8 @@ def test_seeds_lose_no_leak(spark, configure, part_bytes):
                 expected.append((doc_id, item_id, coverage, tiles[0][2], sorted(tiles)))
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
     assert len(expected) > 20
-    assert sorted(find_leaks(documents(spark, list(enumerate(map(" ".join, docs)))), benchmark, rule).collect()) == expected
+    corpus = documents(spark, list(enumerate(map(" ".join, docs))))
+    assert sorted(find_leaks(corpus, benchmark, rule).collect()) == expected
 
 
 def test_reordered_items_are_caught_and_clean_documents_left(spark):

@@ -34,7 +34,8 @@ def test_probabilities_match_plain_naive_bayes(spark, model):
     labels = Counter(lang for _, lang in EXAMPLES)
     counts = {lang: Counter(gram for text, of in EXAMPLES if of == lang for gram in grams(text)) for lang in labels}
     known = set().union(*counts.values())
-    for row in identify_languages(documents(spark, [(1, "und"), (2, "A dog?"), (3, "и"), (4, "q")], 1), model).collect():
+    docs = documents(spark, [(1, "und"), (2, "A dog?"), (3, "и"), (4, "q")], partitions=1)
+    for row in identify_languages(docs, model).collect():
         seen = [gram for gram in grams(row.text) if gram in known]
         odds = {
             lang: labels[lang] * math.prod((held[gram] + 5) / (held.total() + 5 * len(known)) for gram in seen)

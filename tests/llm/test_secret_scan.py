@@ -27,13 +27,15 @@ def strong_spans(text):
 
 
 def scrambled(draw, count):
-    scraps = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "\n", "\n\n", "🍕", "abc", "abcdefg", "AKIA", "z" * 70]
+    scraps = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "\n", "\n\n", "🍕", "abc", "abcdefg", "AKIA"]
+    scraps.append("z" * 70)
     return "".join(draw.choices([*scraps, ACCESS, HEX, HEX[:12], " user=bob ", " pin=12 ", " ftp://a.test "], k=count))
 
 
 def test_strong_spans_match_brute_force_on_odd_rows(spark):
     draw = random.Random(2)
-    texts = [scrambled(draw, 40) for _ in range(200)] + ["token=token: abcdefgh", "a" * 300_000, scrambled(draw, 60_000)]
+    texts = [scrambled(draw, 40) for _ in range(200)]
+    texts += ["token=token: abcdefgh", "a" * 300_000, scrambled(draw, 60_000)]
     rows = [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (0, texts[1]), (None, texts[2]), (None, texts[3])]
     result = find_secrets(with_clashing_columns(documents(spark, rows))).collect()
     found = [(row.doc_id, [span[:3] for span in row.secrets if span.kind in STRONG_NAMES]) for row in result]

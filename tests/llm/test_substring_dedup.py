@@ -49,7 +49,7 @@ def test_matches_brute_force_on_odd_rows(spark, window, vocabulary):
 
     def patchwork():
         cuts = [draw.randrange(400) for _ in range(3)]
-        pieces = [source[cut : cut + draw.randint(10, 90)] + words(draw, draw.randint(0, 30), vocabulary) for cut in cuts]
+        pieces = [source[at : at + draw.randint(10, 90)] + words(draw, draw.randint(0, 30), vocabulary) for at in cuts]
         return "".join(word + draw.choice([" ", " ", "\n", " \t "]) for piece in pieces for word in piece)
 
     texts = [*(patchwork() for _ in range(60)), *ODD_TEXTS, "la " * 200, "la " * 70, "La " * 70]

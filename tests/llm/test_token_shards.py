@@ -89,4 +89,5 @@ def test_random_access_by_position(spark, stored, start, stop):
 
 def test_empty_table(spark, tmp_path):
     write_token_shards(documents(spark, []), str(tmp_path), tokenizer_path(BYTE_TOKENIZER))
-    assert read_documents(spark, str(tmp_path)).collect() == read_token_range(spark, str(tmp_path), 0, 9).collect() == []
+    assert read_documents(spark, str(tmp_path)).collect() == []
+    assert read_token_range(spark, str(tmp_path), 0, 9).collect() == []
