@@ -20,7 +20,8 @@ def customer_loyalty_profile(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, scheme: PointsScheme = STANDARD_POINTS
 ) -> DataFrame:
     """Store one row per restaurant customer with visits, spend, points, membership and favourite product."""
-    profiles = customers.customer_loyalty_profile(*read_tables(spark, input_dir, "purchases", "menu", "members"), scheme)
+    tables = read_tables(spark, input_dir, "purchases", "menu", "members")
+    profiles = customers.customer_loyalty_profile(*tables, scheme)
     return published(store(profiles, output_dir or fresh_folder(spark, "marts"), "customer_loyalty_profile"))
 
 

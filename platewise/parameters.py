@@ -13,7 +13,7 @@ def business_defaults(entry_point: Callable) -> dict[str, object]:
 
 
 def parse_parameters(entry_point: Callable, assignments: Sequence[str]) -> dict[str, object]:
-    """The entry point's business parameters after these assignments. Raises ``ValueError`` for one that cannot apply."""
+    """The entry point's business parameters after these assignments. Raises ``ValueError`` if one cannot apply."""
     values = business_defaults(entry_point)
     for assignment in assignments:
         try:

@@ -28,7 +28,7 @@ def rows_scanned(spark: SparkSession) -> int:
     store, execution = _store(spark), _last_execution(spark)
     values = {pair._1(): pair._2() for pair in _items(store.executionMetrics(execution).toList())}
     scans = [node for node in _items(store.planGraph(execution).allNodes()) if node.name().startswith("Scan parquet")]
-    metrics = [metric for scan in scans for metric in _items(scan.metrics()) if metric.name() == "number of output rows"]
+    metrics = [each for scan in scans for each in _items(scan.metrics()) if each.name() == "number of output rows"]
     return sum(int(values[metric.accumulatorId()].replace(",", "")) for metric in metrics)
 
 

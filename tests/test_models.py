@@ -96,7 +96,8 @@ def test_delivery_times_beat_the_median_and_the_stored_model_repeats_them(spark,
 
 def test_ranges_are_learned_and_hold_up_with_ten_times_the_distances(spark, small_dir, tmp_path):
     lines, deliveries = read_tables(spark, small_dir, "order_lines", "deliveries")
-    longer = {name: (F.col(name) * 10.0).try_cast(deliveries.schema[name].dataType) for name in ("distance", "duration")}
+    types = dict(deliveries.dtypes)
+    longer = {name: (F.col(name) * 10.0).try_cast(types[name]) for name in ("distance", "duration")}
     lines.write.parquet(f"{tmp_path}/order_lines.parquet")
     deliveries.withColumns(longer).write.parquet(f"{tmp_path}/deliveries.parquet")
     result = delivery_time_model(spark, str(tmp_path), str(tmp_path)).toPandas()
@@ -248,7 +249,8 @@ def test_a_customer_unlike_any_member_has_no_lookalike(spark, tmp_path):
 @pytest.mark.parametrize("members", [[], [(1,)]], ids=["no members", "members with too few products"])
 def test_without_a_member_to_compare_nobody_has_a_lookalike(spark, tmp_path, members):
     purchases = [(1, None, 0), *((2, None, product) for product in range(5))]
-    assert listed(lookalike_members(spark, write_tables(tmp_path, purchases=purchases, members=members))) == [(2, None, 0)]
+    input_dir = write_tables(tmp_path, purchases=purchases, members=members)
+    assert listed(lookalike_members(spark, input_dir)) == [(2, None, 0)]
 
 
 def assert_exact_ratings(spark, input_dir):

@@ -99,13 +99,15 @@ def test_an_order_counts_once_on_each_of_its_weekdays(run):
 def test_preparation_time_is_averaged_over_delivered_orders_of_a_size(run):
     lines = [(order, 1, pizza, noon(1)) for order, pizza in [(1, 1), (2, 1), (2, None), (3, 1), (3, 1), (4, 1)]]
     deliveries = [(1, 1, noon(1, 10)), (2, 1, noon(1, 15)), (3, 1, noon(1, 20)), (4, 1, noon(1, 59), 1, 1, "")]
-    assert run("prep_time_by_order_size", {"order_lines": lines, "deliveries": deliveries}) == bag([(1, 750), (2, 1_200)])
+    tables = {"order_lines": lines, "deliveries": deliveries}
+    assert run("prep_time_by_order_size", tables) == bag([(1, 750), (2, 1_200)])
 
 
 def test_speed_trend_is_the_slope_over_a_runners_measured_trips(run):
     trips = [(1, 1, 10, 60), (1, 2, 10, 30), (1, 3, 10, 0), (1, 4, 10, 20), (2, 1, 5, 60), (2, 1, 15, 60)]
     deliveries = [(order, runner, noon(day), km, minutes) for order, (runner, day, km, minutes) in enumerate(trips)]
-    assert sorted(run("runner_speed_trend", {"deliveries": deliveries})) == [(1, 3, 20, pytest.approx(10)), (2, 2, 10, None)]
+    trends = run("runner_speed_trend", {"deliveries": deliveries})
+    assert sorted(trends) == [(1, 3, 20, pytest.approx(10)), (2, 2, 10, None)]
 
 
 def test_workload_goes_on_after_hiring_stops(run):
@@ -161,14 +163,16 @@ def test_money_is_lost_to_cancellations_and_to_missing_prices(run):
 
 
 def test_an_offer_lies_on_top_of_the_list_price_until_it_ends(run):
-    prices = [(1, january(2), None, 10), (1, january(5), january(7), 8), (1, january(5), january(6), 6), (1, january(3))]
+    prices = [(1, january(2), None, 10), (1, january(5), january(7), 8), (1, january(5), january(6), 6)]
+    prices.append((1, january(3), None, None))
     lines = [*((1, 1, 1, noon(day)) for day in (1, 4, 5, 6, 7, 40)), (2, 1, 1), (2, 1, 9, noon(4))]
-    tables = {"order_lines": lines, "deliveries": [(1, 1, None, 10), (2,)], "pizza_names": NAMES, "pizza_prices": prices}
+    deliveries = [(1, 1, None, 10), (2,)]
+    tables = {"order_lines": lines, "deliveries": deliveries, "pizza_names": NAMES, "pizza_prices": prices}
     assert run("priced_revenue", tables) == bag([(january(1), 1, 6, 1, 44, 3, 41), (None, 1, 1, 1, 0, 0, 0)])
 
 
 def test_a_launched_pizza_lists_every_topping_in_numeric_order(run):
     tables = {"pizza_names": [(7, "Old")], "pizza_recipes": [(7, " 9")], "pizza_toppings": [(10, "a"), (9, "b")]}
-    assert run("launch_pizza", tables, pizza_id=7, pizza_name="New") == bag(
-        [("pizza_names", 7, "Old"), ("pizza_names", 7, "New"), ("pizza_recipes", 7, " 9"), ("pizza_recipes", 7, "9, 10")]
-    )
+    names = [("pizza_names", 7, "Old"), ("pizza_names", 7, "New")]
+    recipes = [("pizza_recipes", 7, " 9"), ("pizza_recipes", 7, "9, 10")]
+    assert run("launch_pizza", tables, pizza_id=7, pizza_name="New") == bag(names + recipes)
