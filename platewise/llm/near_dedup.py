@@ -74,7 +74,7 @@ def group_near_duplicates(
 
         sketched = keep(map_slices(texts, sketch, _SKETCHED))
         worded = sketched.where(F.col("n_shingles") > 0)
-        copies = keep(_exact_copies(worded))
+        copies = _exact_copies(worded, keep)
         originals = worded.join(broadcast_if_small(copies), ["doc_id", *_DIGEST], "left_anti")
         members = _cell_members(originals, block_bytes, keep)
         links = confirm(_opening_tiles(members))
@@ -94,11 +94,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
-def _exact_copies(sketched: DataFrame) -> DataFrame:
-    """Each document whose set a smaller id has too, with the smallest such id as its ``original``."""
+def _exact_copies(sketched: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each document whose set a smaller id has too, with the smallest such id as its ``original``.
+
+    The shared digests are stored before the join. Straight after their grouping, Spark could neither tell their size
+    nor split a large group of copies between tasks.
+    """
     digests = sketched.select("doc_id", *_DIGEST)
-    copied = _shared_keys(digests, _DIGEST).withColumnRenamed("leader", "original")
-    return salted_join(digests, copied, _DIGEST).where(F.col("doc_id") != F.col("original"))
+    copied = keep(_shared_keys(digests, _DIGEST).withColumnRenamed("leader", "original"))
+    return keep(salted_join(digests, copied, _DIGEST).where(F.col("doc_id") != F.col("original")))
 
 
 def _shared_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
