@@ -17,6 +17,11 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(*id_and_text()).where(F.isnotnull("doc_id"))
 
 
+def has_repeats(rows: DataFrame, column: str) -> bool:
+    """Whether two rows have the same value in a column. This runs one job, which reads only that column."""
+    return rows.groupBy(column).count().where(F.col("count") > 1).count() > 0
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add or replace the other columns of ``findings``, a stored table with at most one row per ``doc_id``.
 

@@ -6,6 +6,8 @@
 3. Cells are compared on their full sets, in tiles of bounded size. A tile returns one link per document, never pairs.
 4. A cell too large for one tile is dealt into blocks twice over, which joins up its bulk in linear work. Only the
    documents that this leaves outside the bulk then meet every block, so no link is lost.
+
+Steps 2 to 4 know a row by a ``key`` that only identical rows share, so tiles stay bounded however often an id occurs.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.arrays import list_column
 from platewise.llm.components import connected_components
-from platewise.llm.documents import identified
+from platewise.llm.documents import has_repeats, identified
 from platewise.llm.shingles import ShingleSets
 from platewise.llm.tasks import map_groups, map_slices
 from platewise.operators.joins import salted_join
@@ -35,7 +37,7 @@ COMPARISON_BLOCK_BYTES = Setting("spark.platewise.comparisonBlockBytes", 2 * 102
 _LEAST_WEIGHT = 4 * 1024
 
 _DIGEST = ["digest_high", "digest_low"]
-_SKETCHED = "doc_id long, n_shingles long, weight long, digest_high long, digest_low long, buckets array<long>"
+_SKETCHED = "doc_id long, key long, n_shingles long, weight long, digest_high long, digest_low long, buckets array<long>"
 
 
 def group_near_duplicates(
@@ -55,6 +57,9 @@ def group_near_duplicates(
     if not 0 < similarity <= 1 or min(shingle_words, bands, band_bins) < 1:
         raise ValueError("similarity must lie above 0 and up to 1, and the other parameters must be positive")
     spark, texts = docs.sparkSession, identified(docs)
+    # Ids compress better than hashes in a shuffle, so they are the keys wherever they tell all rows apart.
+    ids_repeat = has_repeats(texts, "doc_id")
+    texts = texts.withColumn("key", F.xxhash64("doc_id", "text") if ids_repeat else F.col("doc_id"))
     block_bytes = COMPARISON_BLOCK_BYTES.value(spark)
     threshold = Fraction(similarity).limit_denominator(1_000_000)
 
@@ -62,13 +67,14 @@ def group_near_duplicates(
         sets = ShingleSets.of(batch["text"], shingle_words)
         weights = np.clip(pc.binary_length(batch["text"]).to_numpy(), _LEAST_WEIGHT, block_bytes)
         buckets = list_column(sets.buckets(bands, band_bins).ravel(), np.arange(len(batch) + 1) * bands)
-        return batch["doc_id"], sets.sizes, weights, *sets.digests(), buckets
+        return batch["doc_id"], batch["key"], sets.sizes, weights, *sets.digests(), buckets
 
     with scratch_folder(spark, "near-duplicates") as scratch:
         keep = partial(materialize, folder=scratch)
 
         def confirm(tiles: DataFrame) -> DataFrame:
-            filled = texts.join(broadcast_if_small(keep(tiles)), "doc_id")
+            filled = texts.join(broadcast_if_small(keep(tiles)), "key").drop("key")
+            filled = filled.distinct() if ids_repeat else filled
             compare = partial(_links_in_tile, shingle_words=shingle_words, threshold=threshold)
             return keep(map_groups(filled, ["cell", "row", "column"], compare, "doc_id long, other long"))
 
@@ -101,28 +107,29 @@ def _exact_copies(sketched: DataFrame, keep: Callable[[DataFrame], DataFrame]) -
     nor split a large group of copies between tasks.
     """
     digests = sketched.select("doc_id", *_DIGEST)
-    copied = keep(_shared_keys(digests, _DIGEST).withColumnRenamed("leader", "original"))
+    copied = keep(_shared_values(digests, _DIGEST, "doc_id").withColumnRenamed("leader", "original"))
     return keep(salted_join(digests, copied, _DIGEST).where(F.col("doc_id") != F.col("original")))
 
 
-def _shared_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that several documents have, each with the smallest of their ids as its ``leader``."""
-    spread = rows.groupBy(*key).agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+def _shared_values(rows: DataFrame, columns: Sequence[str], holder: str) -> DataFrame:
+    """The values of ``columns`` that have more than one ``holder``, each with the smallest as its ``leader``."""
+    spread = rows.groupBy(*columns).agg(F.min(holder).alias("leader"), F.max(holder).alias("last"))
     return spread.where(F.col("leader") < F.col("last")).drop("last")
 
 
 def _cell_members(sketched: DataFrame, block_bytes: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One row per ``cell`` and ``doc_id``, with the document's ``weight`` and the cell's number of ``blocks``.
+    """One row per ``cell`` and ``key``, with its ``doc_id`` and ``weight`` and the cell's number of ``blocks``.
 
     A bucket's cell is the smallest document that its leader meets in any bucket. Taking just this one step merges
     the buckets of a group of near copies, but does not let chance meetings chain the corpus together.
     """
-    entries = sketched.select("doc_id", F.explode("buckets").alias("bucket"))
-    leaders = keep(_shared_keys(entries, ["bucket"]))
-    meetings = keep(salted_join(entries, leaders, ["bucket"]).select("leader", "doc_id").distinct())
-    homes = meetings.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "cell")
-    members = salted_join(meetings, homes, ["leader"]).select("cell", "doc_id").distinct()
-    members = keep(members.join(sketched.select("doc_id", "weight"), "doc_id"))
+    entries = sketched.select("key", F.explode("buckets").alias("bucket"))
+    leaders = keep(_shared_values(entries, ["bucket"], "key"))
+    meetings = keep(salted_join(entries, leaders, ["bucket"]).select("leader", "key").distinct())
+    homes = meetings.groupBy("key").agg(F.min("leader")).toDF("leader", "cell")
+    members = salted_join(meetings, homes, ["leader"]).select("cell", "key").distinct()
+    weights = sketched.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("weight").alias("weight"))
+    members = keep(members.join(weights, "key"))
     cells = members.groupBy("cell").agg(_blocks(F.col("weight"), block_bytes).alias("blocks"))
     return keep(salted_join(members, cells, ["cell"]))
 
@@ -135,7 +142,7 @@ def _opening_tiles(members: DataFrame) -> DataFrame:
     """One tile per small cell. A large one is dealt twice, so that the blocks of each deal tie those of the other."""
     deals = F.sequence(F.lit(0), F.least(F.col("blocks") - 1, F.lit(1)))
     dealt = members.withColumn("row", F.explode(deals))
-    return dealt.select("doc_id", "cell", "row", F.pmod(F.xxhash64("doc_id", "row"), "blocks").alias("column"))
+    return dealt.select("key", "cell", "row", F.pmod(F.xxhash64("key", "row"), "blocks").alias("column"))
 
 
 def _closing_tiles(
@@ -146,22 +153,22 @@ def _closing_tiles(
     The outsiders fill the first blocks of a cell and the bulk fills the rest. Tile (r, c) holds blocks r and c, where
     r is a block of outsiders and c is not before it.
     """
-    members = keep(_with_component(members.select("cell", "doc_id", "weight"), components))
+    members = keep(_with_component(members.select("cell", "key", "doc_id", "weight"), components))
     weights = members.groupBy("cell", "component_id").agg(F.sum("weight").alias("weight"))
     cells = weights.groupBy("cell").agg(
         F.max(F.struct("weight", "component_id"))["component_id"].alias("bulk"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("outer"),
         F.ceil(F.max("weight") / block_bytes).alias("inner"),
     )
-    outer, inner, spread = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
+    outer, inner, spread = F.col("outer"), F.col("inner"), F.xxhash64("key")
     in_bulk = F.col("component_id") == F.col("bulk")
     paired = salted_join(members, cells.where(outer > 0), ["cell"]).select(
-        "doc_id",
+        "key",
         "cell",
         F.when(in_bulk, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)).alias("own"),
         F.explode(F.sequence(F.lit(0), F.when(in_bulk, outer).otherwise(outer + inner) - 1)).alias("met"),
     )
-    return paired.select("doc_id", "cell", F.least("own", "met").alias("row"), F.greatest("own", "met").alias("column"))
+    return paired.select("key", "cell", F.least("own", "met").alias("row"), F.greatest("own", "met").alias("column"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

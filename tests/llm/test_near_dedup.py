@@ -81,6 +81,19 @@ def test_no_link_is_lost_in_a_group_too_large_for_one_task(spark, configure, as_
     assert sorted(group_near_duplicates(documents(spark, rows), shingle_words=2).collect()) == expected
 
 
+def test_an_id_may_hold_most_rows_and_its_wordless_rows_link_nothing(spark):
+    draw = random.Random(7)
+    original = words(draw, 100)
+    # The text of 3 is close enough to that of 1 to be compared with it, but not to be linked.
+    near, far = edited(draw, original, 1), original[:86] + words(draw, 14)
+    rows = [(1, " ".join(original)), (2, " ".join(near)), (3, " ".join(far)), (1, None), (3, " ")]
+    rows += [(1, " ".join(words(draw, 20))) for _ in range(50)]
+    expected = brute_force(rows, 2)
+    assert {(row[0], row[2]) for row in expected} == {(1, 1), (2, 1), (3, 3)}
+    found = group_near_duplicates(documents(spark, rows + rows[:1] * 3_000), shingle_words=2).collect()
+    assert sorted(found) == sorted(expected + brute_force(rows[:1], 2) * 3_000)
+
+
 def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
     original = words(random.Random(5), 200)
     rows = [(7, " ".join(original)), (3, " ".join(original[:-5])), (9, "other"), (None, "other"), (1, None), (2, None)]
