@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.arrays import list_offsets, opens_run, owners_of, pack, ranges, unpack
+from platewise.llm.arrays import list_offsets, owners_of, pack, ranges, unpack
 from platewise.llm.cover_tree import CoverTree, DualTreeSearch
+from platewise.llm.documents import has_repeats
 from platewise.llm.tasks import arrow_schema, map_groups
 
 _MOST_TREES_PER_TASK = 16
@@ -43,7 +44,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, data = (rows.select(F.col("vec_id").cast("long"), "vector") for rows in (queries, data))
+    queries, data = _one_row_per_id(queries), _one_row_per_id(data)
     (n_queries, query_width), (n_data, data_width) = (
         rows.agg(F.count("vector"), F.max(F.size("vector"))).first() for rows in (queries, data)
     )
@@ -70,12 +71,21 @@ def top_inner_products(
     return ranked.where(F.col("rank") <= k)
 
 
+def _one_row_per_id(rows: DataFrame) -> DataFrame:
+    """Shards go by id, so repeats are reduced first, and no id can overfill its shard."""
+    rows = rows.select(F.col("vec_id").cast("long"), "vector").where(F.isnotnull("vec_id"))
+    if not has_repeats(rows, "vec_id"):
+        return rows
+    whole = rows.where(F.forall("vector", lambda component: component.isNotNull()))
+    return whole.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def _each(count: int, name: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
 
 
 def _trees(rows: DataFrame, shards: int, width: int) -> DataFrame:
-    dealt = rows.where(F.isnotnull("vec_id")).withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
+    dealt = rows.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
     return map_groups(dealt, ["shard"], partial(_build_tree, width=width), "shard int, tree binary")
 
 
@@ -87,9 +97,8 @@ def _build_tree(rows: pa.RecordBatch, width: int) -> Sequence:
     points[owners, ranges(0, np.diff(offsets))] = components.fill_null(0).to_numpy()
     is_whole = vectors.is_valid().to_numpy(zero_copy_only=False)
     is_whole[owners[components.is_null().to_numpy(zero_copy_only=False)]] = False
-    order = np.lexsort((*points.T[::-1], ids))
+    order = np.argsort(ids)
     order = order[is_whole[order]]
-    order = order[opens_run(ids[order])]
     if not len(order):
         return [], []
     return rows["shard"][:1], [pack(CoverTree.build(ids[order], points[order]))]

@@ -65,6 +65,14 @@ def test_odd_rows(spark):
     assert sorted(top_inner_products(table, table).collect()) == list(brute_force(usable, usable, 10))
 
 
+@pytest.mark.parametrize("repeats", [0, 2_000])
+def test_broken_vectors_are_skipped_however_often_an_id_occurs(spark, repeats):
+    usable = [(1, [2, 1]), (2, [3, 0]), (3, [-1, 4])]
+    rows = [*usable, (4, None), (5, [1, None]), *[(1, [2, 1]), (1, [0, None]), (1, [7, 7])] * repeats]
+    table = spark.createDataFrame(rows, VECTORS)
+    assert sorted(top_inner_products(table, table).collect()) == list(brute_force(usable, usable, 10))
+
+
 def test_scores_stop_at_the_limit_of_64_bits():
     search = DualTreeSearch(CoverTree.build(np.array([0]), np.array([[2**62]])), k=3, skip_own_id=True)
     search.visit(CoverTree.build(np.array([1, 2, 3]), np.array([[-(2**63)], [1], [5]])))
