@@ -126,7 +126,7 @@ def _cell_members(sketched: DataFrame, block_bytes: int, keep: Callable[[DataFra
     entries = sketched.select("key", F.explode("buckets").alias("bucket"))
     leaders = keep(_shared_values(entries, ["bucket"], "key"))
     meetings = keep(salted_join(entries, leaders, ["bucket"]).select("leader", "key").distinct())
-    homes = meetings.groupBy("key").agg(F.min("leader")).toDF("leader", "cell")
+    homes = keep(meetings.groupBy("key").agg(F.min("leader")).toDF("leader", "cell"))
     members = salted_join(meetings, homes, ["leader"]).select("cell", "key").distinct()
     weights = sketched.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("weight").alias("weight"))
     members = keep(members.join(weights, "key"))
