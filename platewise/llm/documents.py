@@ -22,11 +22,12 @@ def has_repeats(rows: DataFrame, column: str) -> bool:
     return rows.groupBy(column).count().where(F.col("count") > 1).count() > 0
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add or replace the other columns of ``findings``, a stored table with at most one row per ``doc_id``.
+def with_findings(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> DataFrame:
+    """Add or replace the other columns of ``findings``, a stored table whose first column has no value twice.
 
-    They are null for a document without a row. While the stored findings are small, no text is shuffled.
+    That column is matched with ``key``, by default ``doc_id``. The others are null for a document without a row.
+    While the stored findings are small, no text is shuffled.
     """
-    key = spare_name()
-    renamed = broadcast_if_small(findings).withColumnRenamed("doc_id", key)
-    return docs.drop(*renamed.columns).join(renamed, F.col("doc_id") == F.col(key), "left").drop(key)
+    key, matched = F.col("doc_id") if key is None else key, spare_name()
+    renamed = broadcast_if_small(findings).withColumnRenamed(findings.columns[0], matched)
+    return docs.drop(*renamed.columns).join(renamed, key == F.col(matched), "left").drop(matched)

@@ -6,6 +6,8 @@ copies of a long window still always hold the same anchor at the same offset.
 
 An anchor that two documents share is then extended to the full windows around it. The extensions are compared by
 fingerprint rather than pair by pair, so a passage in a million documents costs a million rows and not their square.
+
+Findings belong to a text's ``key``: its id, mixed with a ``variant`` that tells apart different texts under one id.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import binary_column, list_offsets, mix, offsets_of, opens_run, owners_of, ranges, sums_of
-from platewise.llm.documents import id_and_text, identified, with_findings
+from platewise.llm.documents import has_repeats, id_and_text, identified, with_findings
 from platewise.llm.tasks import map_slices, spare_name, with_computed
 from platewise.llm.words import SPACE, RollingHash, Words
 from platewise.operators.sizes import broadcast_if_small
@@ -42,7 +44,7 @@ DIFFERENCE_COVERS = {
 _SLICE_BYTES = 4 * 1024**2
 
 # A hash seen at a ``start``; or, with a ``settled`` length, a stretch that needs no comparison with other slices.
-_SIGHTINGS = "doc_id long, start int, settled int, hash long, check int"
+_SIGHTINGS = "doc_id long, variant long, start int, settled int, hash long, check int"
 
 
 class _Stretches(NamedTuple):
@@ -77,28 +79,36 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     are read whole.
 
     A null text has no words. A row without an id neither loses words nor takes them from others. Rows that share an
-    id never take words from each other; should their texts differ, each loses the positions found for any of them.
-    An empty table gives an empty result.
+    id never take words from each other, and each is judged on its own text. An empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
     # A longer period needs fewer anchors, but shorter ones, which unrelated texts share more often.
     period = max(period for period in DIFFERENCE_COVERS if period == 1 or 3 * period <= 2 * window)
     texts, column = identified(docs), spare_name()
+    ids_repeat = has_repeats(texts, "doc_id")
+    # Zeros take next to no room in a shuffle, so texts are hashed only where ids do not tell them apart.
+    variant = F.xxhash64("text") if ids_repeat else F.lit(0).cast("long")
     same_hash = Window.partitionBy("hash", "check", "settled")
     earliest, latest = F.min("doc_id").over(same_hash), F.max("doc_id").over(same_hash)
 
     with scratch_folder(docs.sparkSession, "anchors") as scratch:
+        texts = materialize(texts.distinct(), scratch) if ids_repeat else texts
+        texts = texts.withColumn("variant", variant)
         anchors = map_slices(texts, partial(_anchors, window=window, period=period), _SIGHTINGS, _SLICE_BYTES)
         anchored = materialize(_stretches_where(anchors, earliest < latest, period), scratch)
-        suspects = texts.join(broadcast_if_small(anchored), "doc_id")
+        suspects = texts.withColumn("key", _key(variant)).join(broadcast_if_small(anchored), "key")
         windows = map_slices(suspects, partial(_extensions, window=window), _SIGHTINGS, _SLICE_BYTES)
         repeated = materialize(_stretches_where(windows, F.col("doc_id") > earliest, window))
-    marked = with_findings(docs, repeated.withColumnRenamed("stretches", column))
+    marked = with_findings(docs, repeated.withColumnRenamed("stretches", column), _key(variant))
     inputs = [*id_and_text(), F.col(column).alias("stretches")]
     return with_computed(marked, inputs, _cut_out, "kept_text string, n_words long, n_removed long").drop(column)
 
 
+def _key(variant: Column) -> Column:
+    return F.col("doc_id").cast("long").bitwiseXOR(variant)
+
+
 def _anchors(batch: pa.RecordBatch, window: int, period: int) -> Sequence:
     """Sightings of the anchors. Each stands for the ``period`` windows that hold it, and starts at the first."""
     words, length = Words.of(batch["text"]), window - period + 1
@@ -111,7 +121,7 @@ def _anchors(batch: pa.RecordBatch, window: int, period: int) -> Sequence:
     hashes = RollingHash(words.hashes()).of(words.offsets[rows] + places, length)
     doc_ids, checks = batch["doc_id"].to_numpy()[rows], np.zeros(len(rows), np.int32)
     earliest, latest = _id_range(doc_ids, hashes, checks)
-    return _sightings(doc_ids, places - period + 1, hashes, checks, doc_ids == earliest, earliest < latest, period)
+    return _sightings(batch, rows, places - period + 1, hashes, checks, doc_ids == earliest, earliest < latest, period)
 
 
 def _extensions(batch: pa.RecordBatch, window: int) -> Sequence:
@@ -124,7 +134,7 @@ def _extensions(batch: pa.RecordBatch, window: int) -> Sequence:
     checks = (RollingHash(mix(tokens)).of(firsts, window) >> 32).astype(np.int32)
     doc_ids = batch["doc_id"].to_numpy()[rows]
     earliest, _ = _id_range(doc_ids, hashes, checks)
-    return _sightings(doc_ids, places, hashes, checks, doc_ids == earliest, doc_ids > earliest, window)
+    return _sightings(batch, rows, places, hashes, checks, doc_ids == earliest, doc_ids > earliest, window)
 
 
 def _id_range(doc_ids: np.ndarray, hashes: np.ndarray, checks: np.ndarray) -> Iterator[np.ndarray]:
@@ -137,7 +147,8 @@ def _id_range(doc_ids: np.ndarray, hashes: np.ndarray, checks: np.ndarray) -> It
 
 
 def _sightings(
-    doc_ids: np.ndarray,
+    batch: pa.RecordBatch,
+    rows: np.ndarray,
     starts: np.ndarray,
     hashes: np.ndarray,
     checks: np.ndarray,
@@ -145,21 +156,24 @@ def _sightings(
     is_settled: np.ndarray,
     length: int,
 ) -> Sequence:
-    """The rows for the shuffle. A settled stretch carries its document's id for a hash, which spreads them evenly."""
-    owners, firsts, stops = _Stretches(doc_ids[is_settled], starts[is_settled], starts[is_settled] + length).merged()
-    sent = doc_ids, starts, np.zeros_like(starts), hashes.view(np.int64), checks
-    settled = owners, firsts, stops - firsts, owners, np.zeros(len(owners), np.int32)
-    return [np.concatenate([column[is_sent], more]) for column, more in zip(sent, settled)]
+    """The rows for the shuffle. A settled stretch carries its text's key for a hash, which spreads them evenly."""
+    doc_ids, variants = batch["doc_id"].to_numpy(), batch["variant"].to_numpy()
+    owners, firsts, stops = _Stretches(rows[is_settled], starts[is_settled], starts[is_settled] + length).merged()
+    sent = rows, starts, np.zeros_like(starts), hashes.view(np.int64), checks
+    settled = owners, firsts, stops - firsts, (doc_ids ^ variants)[owners], np.zeros(len(owners), np.int32)
+    rows, *details = (np.concatenate([column[is_sent], more]) for column, more in zip(sent, settled))
+    return doc_ids[rows], variants[rows], *details
 
 
 def _stretches_where(sightings: DataFrame, condition: Column, length: int) -> DataFrame:
-    """Per document, the ``stretches`` that are settled or begin at a sighting that meets the condition."""
+    """Per ``key``, the ``stretches`` that are settled or begin at a sighting that meets the condition."""
     is_settled = F.col("settled") > 0
     stop = F.col("start") + F.when(is_settled, F.col("settled")).otherwise(length)
-    found = sightings.withColumn("found", is_settled | condition).where("found").select("doc_id", "start", stop)
-    in_order = found.repartition("doc_id").sortWithinPartitions("doc_id", "start")
-    merged = map_slices(in_order, _merge_rows, "doc_id long, start int, stop int", 4 * _SLICE_BYTES)
-    return merged.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
+    found = sightings.withColumn("found", is_settled | condition).where("found")
+    keyed = found.select(_key(F.col("variant")).alias("key"), "start", stop)
+    in_order = keyed.repartition("key").sortWithinPartitions("key", "start")
+    merged = map_slices(in_order, _merge_rows, "key long, start int, stop int", 4 * _SLICE_BYTES)
+    return merged.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
 
 
 def _merge_rows(batch: pa.RecordBatch) -> Sequence:

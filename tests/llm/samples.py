@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 CLASHING_NAMES = (
     "hash", "fingerprint", "shard", "start", "stretches", "cell", "bucket", "document", "kind", "label", "part",
     "kept_text", "n_lines", "n_words", "score", "token_ids", "item_id", "coverage", "secrets", "lang_pred", "a.b",
+    "key", "variant",
 )
 
 ODD_TEXTS = [

@@ -68,10 +68,19 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark, as_if_large)
     assert sorted(result) == sorted(brute_force(rows, 50))
 
 
-def test_different_texts_under_one_id_lose_the_same_positions(spark):
+def test_different_texts_under_one_id_lose_only_their_own_passages(spark):
     rows = [(1, "a b c"), (2, "x a b c"), (2, "p q")]
     result = remove_repeated_passages(documents(spark, rows), window=3).select("doc_id", "kept_text").collect()
-    assert sorted(result) == [(1, "a b c"), (2, "p"), (2, "x")]
+    assert sorted(result) == [(1, "a b c"), (2, "p q"), (2, "x")]
+
+
+def test_an_id_may_hold_most_rows(spark, as_if_large):
+    draw = random.Random(3)
+    passage, private = words(draw, 60), words(draw, 60)
+    texts = [" ".join(words(draw, draw.randint(0, 90)) + draw.choice([passage, private, []])) for _ in range(150)]
+    rows = [(1, " ".join(passage)), *((2, text) for text in texts + texts[:3] * 300), (2, None), (3, " ".join(private))]
+    result = remove_repeated_passages(documents(spark, rows)).select(*RESULT).collect()
+    assert sorted(result) == sorted(brute_force(rows, 50))
 
 
 def test_empty_table(spark):
