@@ -86,7 +86,8 @@ def credential_parts(docs: DataFrame) -> DataFrame:
     """Every strong or weak match, as ``document``, ``scope``, ``role``, ``kind``, ``start`` and ``end``.
 
     Spark gives the matches of a pattern and the gaps between them, but no positions. Those are the running sum of
-    both lengths, so only lengths are shuffled, and never the text or a secret.
+    both lengths, so only lengths are shuffled, and never the text or a secret. The matches of repeated rows are
+    reduced to one copy before a document's matches are gathered.
     """
     kinds = STRONG_KINDS + WEAK_KINDS
     scanned = docs.select(_document().alias("document"), "text", *(_matches(kind).alias(kind.name) for kind in kinds))
@@ -95,7 +96,7 @@ def credential_parts(docs: DataFrame) -> DataFrame:
     matches = scanned.select("document", F.inline(F.concat(*map(_measured, (*kinds, _SCOPE_BREAK)))))
 
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("document", "pattern").orderBy("place"))
-    placed = matches.repartition("document").distinct().withColumns({"end": end, "start": end - F.col("length")})
+    placed = matches.distinct().repartition("document").withColumns({"end": end, "start": end - F.col("length")})
     is_break = F.col("role") == _SCOPE_BREAK.role
     scoped = placed.withColumn("scope", F.count_if(is_break).over(Window.partitionBy("document").orderBy("start")))
     return scoped.where(~is_break).select("document", "scope", "role", "kind", "start", "end")
