@@ -87,8 +87,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = ST
     or text. Rows that share an id share their result. ``find_leaks`` gives the details and the other rules.
     """
     with scratch_folder(docs.sparkSession, "leaks") as scratch:
-        leaks = find_leaks(docs, benchmark, rule, scratch).repartition("doc_id").groupBy("doc_id")
-        summary = leaks.agg(
+        leaks = find_leaks(docs, benchmark, rule, scratch)
+        summary = leaks.groupBy("doc_id").agg(
             F.count_distinct("item_id").alias("n_items"),
             F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"].alias("item_id"),
             F.max("coverage").alias("coverage"),
