@@ -2,10 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.clock import add_minutes, seconds_between
+from platewise.functions.clock import add_minutes, epoch_minute, seconds_between
 from platewise.functions.feed_text import feed_time
 from platewise.sources.folders import fresh_folder, materialize, scratch_folder
 from platewise.sources.inputs import Arrivals, stream_table
@@ -26,11 +26,17 @@ def order_events(order_feed: DataFrame, delivery_feed: DataFrame) -> DataFrame:
 
 
 def match_pickups(orders: DataFrame, pickups: DataFrame, within_minutes: int = 60) -> DataFrame:
-    """Each order's earliest time and its earliest pickup at most ``within_minutes`` later, null without one."""
+    """Each order's earliest time and its earliest pickup at most ``within_minutes`` later, null without one.
+
+    The sides meet by order and hour. Feed times are whole seconds, so however many different pickups an order
+    has, at most 3,600 share a join key.
+    """
     placed = orders.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
-    in_time = F.col("pickup_time").between(F.col("order_time"), add_minutes(F.col("order_time"), within_minutes))
+    earliest, latest = F.col("order_time"), add_minutes(F.col("order_time"), within_minutes)
+    in_time = F.col("pickup_time").between(earliest, latest)
     return (
-        placed.join(pickups, "order_id", "left")
+        placed.withColumn("hour", F.explode(F.sequence(_epoch_hour(earliest), _epoch_hour(latest))))
+        .join(pickups.withColumn("hour", _epoch_hour("pickup_time")), ["order_id", "hour"], "left")
         .groupBy("order_id", "order_time")
         .agg(F.min(F.when(in_time, F.col("pickup_time"))).alias("pickup_time"))
         .withColumn("wait_seconds", seconds_between("order_time", "pickup_time"))
@@ -66,3 +72,7 @@ def stream_order_pickup_match(
     flows = [Flow("order_pickups", events, partial(apply_events, pickups, matches))]
     run_flows(spark, output_dir, flows, Arrivals(spark, input_dir, "order_feed", "delivery_feed"), every)
     return matches.read()
+
+
+def _epoch_hour(time: Column | str) -> Column:
+    return F.floor(epoch_minute(time) / 60)

@@ -3,7 +3,7 @@
 import os
 import threading
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +13,7 @@ from platewise.registry import entry_points
 from platewise.settings import COMPACT_AFTER_CHANGES, STREAM_BATCH_BYTES
 from platewise.sources.stored import StoredTable, read_stored
 from platewise.streaming.kitchen import stream_hourly_orders
-from platewise.streaming.pickup_match import stream_order_pickup_match
+from platewise.streaming.pickup_match import PICKUPS, match_pickups, stream_order_pickup_match
 from platewise.streaming.runner import STATE_STORE_DEFAULTS
 from platewise.streaming.runner_success import stream_runner_success
 from platewise.streaming.shifts import stream_runner_shifts
@@ -97,6 +97,17 @@ def test_a_late_order_line_brings_an_earlier_pickup_into_reach(spark, tmp_path):
     assert matches_after([(3, SENT, 7, 1, 1, eight)], []) == [(7, eight, None, None)]
 
 
+def test_an_order_with_pickups_all_day_is_matched_across_the_hour(spark):
+    # Many zones skip the hour from two to three on this day.
+    placed = datetime(2022, 3, 13, 1, 59, 59)
+    waits = {1: range(-43_197, 43_200, 10), 2: [-1, 3_600], 3: [3_601]}
+    rows = [(order, placed + timedelta(seconds=wait)) for order in waits for wait in waits[order]]
+    orders = spark.createDataFrame([(order, placed) for order in waits], "order_id bigint, order_time timestamp_ntz")
+    for minutes, expected in [(60, {1: 3, 2: 3_600, 3: None}), (150, {1: 3, 2: 3_600, 3: 3_601})]:
+        matched = match_pickups(orders, spark.createDataFrame(rows, PICKUPS), minutes)
+        assert bag(matched.select("order_id", "wait_seconds")) == bag(list(expected.items()))
+
+
 def test_a_stream_with_an_interval_keeps_running_until_stopped(spark, tmp_path):
     shifts = StoredTable(spark, f"{tmp_path}/runner_shifts")
 
