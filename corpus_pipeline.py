@@ -5,6 +5,7 @@ before it kept. Its result is written as Parquet and read again, so no stage is
 
 In every stage, other columns pass through whatever their names, texts of any length are read whole, and an empty
 table gives an empty result. A row without an id cannot be compared with others, so only the first stage may drop it.
+To bound executor memory, the stages limit the session's Arrow batches unless it has a limit already.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -22,6 +23,7 @@ from platewise.llm.pieces import tokenizer_path
 from platewise.llm.quality import drop_low_quality
 from platewise.llm.queries import GOOD_SCORE, WORD_TOKENIZER, quality_model
 from platewise.llm.tables import read_corpus_table
+from platewise.llm.tasks import use_small_batches
 from platewise.session import build_session
 from platewise.sources.folders import OwnFolder, fresh_folder, materialize
 
@@ -31,27 +33,32 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Repeated rows are judged alike. If no document has a label, all stay.
     """
+    use_small_batches(spark)
     return drop_low_quality(docs, quality_model(docs, sf_dir), GOOD_SCORE)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate lines out of the texts, and bring ``n_chars`` up to date. Every row stays; null stays null."""
+    use_small_batches(spark)
     stripped = strip_repeated_lines(docs, min_documents=5, min_length=40)
     return stripped.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else stripped
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, with all rows that have it. Wordless texts all stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``, with all rows that have their id."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids``, ``n_tokens`` and a digest of what they decode to. Null has no tokens."""
+    use_small_batches(spark)
     decoded = encode_documents(docs, tokenizer_path(WORD_TOKENIZER), decode=True)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("text", "decoded")
 

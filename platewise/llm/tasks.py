@@ -27,6 +27,8 @@ SLICE_BYTES = 1 << 20
 # What a row weighs besides its values, so that very short rows do not crowd a slice.
 _ROW_BYTES = 1 << 10
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts: WeakSet = WeakSet()
 
 
@@ -46,6 +48,15 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python a few slices at a time, unless the session has a limit of its own.
+
+    A task holds several copies of a batch outside the JVM's heap, and by default a batch of texts may reach 64 MiB.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, 3 * SLICE_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in order, in slices that hold at most ``slice_bytes`` after their first row. None is empty."""
     for batch in filter(len, batches):

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from platewise.llm.tasks import ARROW_BATCH_SETTING, SLICE_BYTES, use_small_batches
 from tests.llm.samples import ODD_TEXTS, assert_passed_through, documents, with_clashing_columns, words
 
 FOOTER = "subscribe to our newsletter for weekly offers"
@@ -63,6 +64,14 @@ def test_odd_rows_and_other_columns_reach_the_end(after):
     assert_passed_through(last, "token_ids")
 
 
+def test_batches_are_limited_unless_the_session_has_its_own_limit(spark):
+    unlimited, limited = spark.newSession(), spark.newSession()
+    limited.conf.set(ARROW_BATCH_SETTING, "1000")
+    for session, expected in [(unlimited, 3 * SLICE_BYTES), (limited, 1000)]:
+        use_small_batches(session)
+        assert session.conf.get(ARROW_BATCH_SETTING) == str(expected)
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])
 def test_without_labels_or_benchmark_every_text_is_encoded(spark, tmp_path, texts):
     result = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, list(enumerate(texts)), [], []))
