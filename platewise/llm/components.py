@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
     edges = materialize(links.select(*ends).where(F.col("node") != F.col("parent")).distinct(), folder)
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), folder)), folder)
+        edges = materialize(_small_star(materialize(_large_star(edges, folder), folder)), folder)
     return edges
 
 
@@ -25,9 +25,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node hands its larger neighbours to its smallest one."""
-    joined = salted_join(edges, _lowest_neighbours(edges).toDF("parent", "lowest"), ["parent"], "left")
+def _large_star(edges: DataFrame, folder: str) -> DataFrame:
+    """Each node hands its larger neighbours to its smallest one.
+
+    Only a node that is both parent and child has any to hand on. Those few are stored first, so that Spark knows
+    their size and need not shuffle the edges by parent, of which a large group of copies has just one.
+    """
+    inner = _lowest_neighbours(edges).toDF("parent", "lowest").join(edges.select("parent").distinct(), "parent")
+    joined = salted_join(edges, materialize(inner, folder), ["parent"], "left")
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
