@@ -1,9 +1,11 @@
-"""Size checks that come before any broadcast."""
+"""Size checks that come before any broadcast, and that choose the number of tasks for a shuffle."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.settings import CATALOGUE_BYTES, INLINE_LOOKUP_ROWS
+from platewise.settings import CATALOGUE_BYTES, INLINE_LOOKUP_ROWS, SHUFFLE_PARTITIONS, TASK_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -37,6 +39,26 @@ def inline_if_short(lookup: DataFrame) -> DataFrame:
     return F.broadcast(spark.createDataFrame(rows, lookup.schema)) if fits else lookup
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """A number of tasks that keeps the cores busy and gives each a bounded share of the tables, however large.
+
+    It goes by the sources that the tables are read from, since Spark's guess for anything joined is far too high.
+    If the size of a source is unknown, the session's number of shuffle partitions is the least it gives.
+    """
+    spark = tables[0].sparkSession
+    sizes = [size for table in tables for size in _source_bytes(table)]
+    known = [size for size in sizes if size < spark._jconf.defaultSizeInBytes()]
+    fewest = SHUFFLE_PARTITIONS.value(spark)
+    if known == sizes:
+        fewest = min(fewest, spark.sparkContext.defaultParallelism)
+    return max(fewest, math.ceil(sum(known) / TASK_BYTES.value(spark)))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from file sizes and takes no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _source_bytes(rows: DataFrame) -> list[int]:
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [sources.apply(place).stats().sizeInBytes() for place in range(sources.size())]

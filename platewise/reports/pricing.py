@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from platewise.functions.clock import minutes_between, month_start
 from platewise.functions.id_lists import count_ids
 from platewise.functions.numbers import or_zero, sum_or_zero
-from platewise.operators.sizes import broadcast_if_small
+from platewise.operators.sizes import broadcast_if_small, tasks_for
+from platewise.operators.skew import hot_keys, is_among
 from platewise.reports.orders import (
     delivered_lines,
     delivered_orders,
@@ -189,20 +190,36 @@ def revenue_rollup(
 
     A distinct count under a cube would shuffle every order four more times. Instead each order marks its first
     row in every grouping while its rows lie together, and the cube only adds up marks.
+
+    Marking sorts all that a task holds, so the number of tasks follows the size of the tables. Only an order with
+    very many lines is added up before that shuffle: the others would fill a hash table and hardly shrink.
     """
+    cell = ["order_id", "order_month", "pizza_name"]
+    sums = [F.sum(name).alias(name) for name in ("pizzas", "revenue", "extras")]
 
     def first_of(*group: str) -> Column:
-        return F.row_number().over(Window.partitionBy("order_id", *group).orderBy("order_month")) == 1
+        # Ordering by the rest of the cell lets one sort serve both the total and the month.
+        rest = [name for name in ("order_month", "pizza_name") if name not in group]
+        return F.row_number().over(Window.partitionBy("order_id", *group).orderBy(*rest)) == 1
 
-    cells = (
+    sold = (
         lines.where(F.isnotnull("order_time"))
         .join(_priced(names, tariff), "pizza_id")
-        .groupBy("order_id", month_start("order_time").alias("order_month"), "pizza_name")
-        .agg(F.count("*").alias("pizzas"), F.sum("price").alias("revenue"), F.sum(count_ids("extras")).alias("extras"))
-        .join(delivered_orders(deliveries), "order_id")
+        .withColumn("order_month", month_start("order_time"))
+        .select(*cell, F.lit(1).alias("pizzas"), F.col("price").alias("revenue"), count_ids("extras").alias("extras"))
+    )
+    if hot := hot_keys(lines, "order_id"):
+        is_hot = is_among("order_id", hot)
+        sold = sold.where(~is_hot).unionByName(sold.where(is_hot).groupBy(cell).agg(*sums))
+    tasks = tasks_for(lines, deliveries)
+    cells = (
+        sold.repartition(tasks, "order_id")
+        .groupBy(cell)
+        .agg(*sums)
+        .join(delivered_orders(deliveries).repartition(tasks, "order_id"), "order_id")
         .withColumns({"in_total": first_of(), "in_month": first_of("order_month"), "in_pizza": first_of("pizza_name")})
         .groupBy("order_month", "pizza_name", "in_total", "in_month", "in_pizza")
-        .agg(F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in ("pizzas", "revenue", "extras")))
+        .agg(F.count("*").alias("orders"), *sums)
     )
     # In the order of the cube's grouping ids.
     marks = {

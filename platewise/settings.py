@@ -26,6 +26,9 @@ CATALOGUE_BYTES = Setting("spark.platewise.catalogueBytes", 10 * 1024**2)
 # A lookup table up to this many rows is inlined in the plan; a longer one is joined.
 INLINE_LOOKUP_ROWS = Setting("spark.platewise.inlineLookupRows", 500)
 
+# A shuffle that is sized to its input gets one task for this many stored bytes.
+TASK_BYTES = Setting("spark.platewise.taskBytes", 8 * 1024**2)
+
 # A stored table is compacted once it has this many change sets.
 COMPACT_AFTER_CHANGES = Setting("spark.platewise.compactAfterChanges", 32)
 

@@ -32,6 +32,15 @@ def rows_scanned(spark: SparkSession) -> int:
     return sum(int(values[metric.accumulatorId()].replace(",", "")) for metric in metrics)
 
 
+def rows_shuffled(spark: SparkSession) -> int:
+    """The rows that the shuffles of the last plan wrote."""
+    store, execution = _store(spark), _last_execution(spark)
+    values = {pair._1(): pair._2() for pair in _items(store.executionMetrics(execution).toList())}
+    shuffles = [node for node in _items(store.planGraph(execution).allNodes()) if node.name() == "Exchange"]
+    metrics = [each for node in shuffles for each in _items(node.metrics()) if each.name() == "shuffle records written"]
+    return sum(int(values[metric.accumulatorId()].replace(",", "")) for metric in metrics)
+
+
 def _store(spark: SparkSession) -> JavaObject:
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     return spark._jsparkSession.sharedState().statusStore()

@@ -15,9 +15,9 @@ from platewise.operators.joins import asof_join, range_join, salted_join, two_wa
 from platewise.operators.lookups import with_common_answers, with_toppings
 from platewise.operators.running import with_rank_among, with_time_rank, with_total_before
 from platewise.operators.similarity import nearest_sets
-from platewise.operators.sizes import inline_if_short
+from platewise.operators.sizes import inline_if_short, tasks_for
 from platewise.operators.skew import hot_keys
-from platewise.settings import CATALOGUE_BYTES, HOT_KEY_ROWS, INLINE_LOOKUP_ROWS
+from platewise.settings import CATALOGUE_BYTES, HOT_KEY_ROWS, INLINE_LOOKUP_ROWS, TASK_BYTES
 from platewise.sources.inputs import read_table, read_tables
 from tests.builders import bag, listed
 
@@ -68,6 +68,19 @@ def test_two_way_salted_join_equals_a_plain_join(spark, configure):
     assert bag(joined) == bag(left.join(right, "key"))
 
 
+def test_tasks_follow_the_size_of_the_sources_even_through_a_join(spark, configure):
+    configure(TASK_BYTES.key, 8_000)
+    left, right = spark.range(100_000), spark.range(50_000)
+    assert tasks_for(left) == 100
+    assert tasks_for(left, right) == tasks_for(left.join(right, "id")) == 150
+
+
+def test_a_small_table_gets_a_task_per_core_and_one_of_unknown_size_the_shuffle_partitions(spark, configure):
+    configure("spark.sql.shuffle.partitions", 5_000)
+    assert tasks_for(spark.range(0)) == spark.sparkContext.defaultParallelism
+    assert tasks_for(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long")) == 5_000
+
+
 def test_time_rank_equals_a_window_rank(skewed):
     plain = F.rank().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("time")))
     assert bag(with_time_rank(skewed, "key", "time", "rank")) == bag(skewed.withColumn("rank", plain))

@@ -7,8 +7,10 @@ import pytest
 
 from platewise.definitions import sql_definitions
 from platewise.registry import entry_points
+from platewise.settings import TASK_BYTES
+from tests.builders import listed, write_tables
 from tests.comparison import database
-from tests.executions import count_matching, executed_nodes
+from tests.executions import count_matching, executed_nodes, rows_shuffled
 
 QUERIES = {name: query for name, query in entry_points().items() if query.__module__.startswith("platewise.plans")}
 
@@ -49,6 +51,22 @@ def nodes_of(spark, tiny_dir):
     return run
 
 
+@pytest.fixture
+def rollup_of(spark, tmp_path_factory):
+    """The revenue rollup of one delivered pizza for each id given."""
+
+    def build(order_ids):
+        folder = write_tables(
+            tmp_path_factory.mktemp("orders"),
+            order_lines=[(order, 1, 1, "2021-01-05 12:00:00") for order in order_ids],
+            deliveries=[(order,) for order in set(order_ids)],
+            pizza_names=[(1, "Meatlovers")],
+        )
+        return QUERIES["revenue_rollup"](spark, folder)
+
+    return build
+
+
 @pytest.mark.parametrize("name", SORTED_BY)
 def test_rows_come_in_the_defined_order(spark, awkward_dir, name):
     result = QUERIES[name](spark, awkward_dir).toArrow()
@@ -81,6 +99,24 @@ def test_extreme_deliveries_count_rows_instead_of_ranking_them(nodes_of, as_if_l
     assert 0 < count_matching(nodes, "FileScan.*deliveries") <= 4
 
 
+@pytest.mark.parametrize("orders", [10_000, 40_000])
+def test_a_rollup_task_sorts_a_bounded_number_of_orders(spark, rollup_of, configure, orders):
+    configure(TASK_BYTES.key, 8 * 1024)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rollup = rollup_of(range(orders))
+    with executed_nodes(spark) as nodes:
+        assert ("total", None, None, orders, orders, 12 * orders, 0) in listed(rollup)
+    tasks = [int(count) for count in re.findall(r"Exchange hashpartitioning\(order_id.*, (\d+)\)", "\n".join(nodes))]
+    assert orders / min(tasks) < 1_000
+    assert len(tasks) == 2
+    assert count_matching(nodes, "^Sort .*order_month") == 2
+
+
+def test_a_rollup_adds_up_a_very_large_order_before_it_is_shuffled(spark, rollup_of):
+    assert ("total", None, None, 3, 100_002, 1_200_024, 0) in listed(rollup_of([1, 2, *[3] * 100_000]))
+    assert rows_shuffled(spark) < 100
+
+
 @pytest.mark.parametrize("name", ["order_metrics_job", "delivery_report_job"])
 def test_a_suite_joins_lines_to_deliveries_once(nodes_of, as_if_large, name):
     assert count_matching(nodes_of(name), r"Join.* \[order_id") == 1
